@@ -1,0 +1,21 @@
+"""Drops repeated rows from a stream."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
+
+
+def thin_out_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies of a row that lie close together, without a shuffle.
+
+    A streaming `dropDuplicates` has no map-side step, so all copies of a row would meet in one
+    task. Run before it, this leaves one copy per Arrow batch.
+    """
+    return stream.mapInArrow(_distinct_per_batch, stream.schema)
