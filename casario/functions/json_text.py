@@ -30,18 +30,43 @@ def is_json(text: Column) -> Column:
     return F.slice(values, 2, 2).eqNullSafe(F.array(F.lit(_END_MARK)))
 
 
+def parse_strictly(text: Column, data_type: str) -> Column:
+    """`from_json` that gives null unless the text is exactly one strict JSON value.
+
+    Nearly all texts are valid and fit the type, and a single parse inside an envelope proves both.
+    Only the others are parsed again, to tell broken JSON from a field of an unexpected type.
+    """
+    envelope = F.from_json(
+        F.concat(F.lit('{"values":['), text, F.lit(f',null],"{_END_MARK}":true}}')),
+        f"struct<values: array<{data_type}>, `{_END_MARK}`: boolean, flaw: string>",
+        {**STRICT_JSON, "columnNameOfCorruptRecord": "flaw"},
+    )
+
+    def unwrap(parsed: Column) -> Column:
+        is_flawless = parsed["flaw"].isNull() & parsed[_END_MARK] & (F.size(parsed["values"]) == 2)
+        second_look = F.when(is_json(text), F.from_json(text, data_type, STRICT_JSON))
+        return F.when(is_flawless, parsed["values"][0]).otherwise(second_look)
+
+    return _once(envelope, unwrap)
+
+
 def json_objects(text: Column, object_schema: str) -> Column:
     """The objects of a JSON array of objects (or of one bare object); null for any other text."""
-    parsed = F.when(is_json(text), F.from_json(text, f"array<{object_schema}>", STRICT_JSON))
+    parsed = parse_strictly(text, f"array<{object_schema}>")
     return _once(parsed, lambda found: F.when(~F.exists(found, F.isnull), found))
 
 
-def top_level_string(text: Column, key: str) -> Column:
-    """The value under `key` if the text is a JSON object and that value is a string."""
-    value = F.from_json(text, f"struct<`{key}`: variant>", STRICT_JSON)[key]
-    return _once(
-        value, lambda found: F.when(F.schema_of_variant(found) == "STRING", found.cast("string"))
-    )
+def inspect_record(text: Column) -> Column:
+    """A struct: whether a trimmed text `is_valid` JSON, and its `record_type` if that is a string."""
+
+    def describe(record: Column) -> Column:
+        kind = record["@type"]
+        return F.struct(
+            (record.isNotNull() | (text == "null")).alias("is_valid"),
+            F.when(F.schema_of_variant(kind) == "STRING", kind.cast("string")).alias("record_type"),
+        )
+
+    return _once(parse_strictly(text, "struct<`@type`: variant>"), describe)
 
 
 def without_unicode_escapes(text: Column) -> Column:

@@ -69,7 +69,7 @@ def size_of(size_text: Column) -> Column:
 
     '31 a 64m²' therefore gives 3164; `size_range` reads such texts for what they mean.
     """
-    return non_empty(F.regexp_replace(size_text, "[^0-9]+", "")).try_cast("int")
+    return F.regexp_replace(size_text, "[^0-9]+", "").try_cast("int")
 
 
 def mentioned_size(text: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from casario.functions.fingerprints import fingerprint
 from casario.functions.json_text import json_objects
 from casario.functions.listing_fields import page_number_of, region_of
+from casario.operators.parsing import on_all_cores
 from casario.schema import SELL_ACTION
 from casario.sinks.scratch import materialize, scratch_folder
 from casario.sinks.table import Table
@@ -45,9 +46,9 @@ def audit_files(files: DataFrame, quarantine: str) -> DataFrame:
     """
     is_malformed = F.col("status") == "malformed"
     audited = materialize(
-        with_file_status(files).withColumns(
-            {"bytes": F.octet_length("content").cast("bigint"), "content": F.when(is_malformed, F.col("content"))}
-        )
+        with_file_status(files)
+        .withColumn("bytes", F.octet_length("content").cast("bigint"))
+        .withColumn("content", F.when(is_malformed, F.col("content")))
     )
     Table(files.sparkSession, quarantine).replace(audited.where(is_malformed).select(files.columns))
     name = F.col("file_name")
@@ -87,7 +88,7 @@ def rewritten_files(files: DataFrame) -> DataFrame:
 
 def decode_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the landed files into a record table, and show a field from each of its branches."""
-    files = read_landing_files(spark, data_dir)
+    files = on_all_cores(read_landing_files(spark, data_dir))
     return (
         store_decoded_records(files, scratch_folder(spark, "records"))
         .read()
@@ -107,7 +108,8 @@ def decode_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of every landed file; malformed ones, which jobs skip silently, are set aside."""
-    audited = audit_files(read_landing_files(spark, data_dir), scratch_folder(spark, "quarantine"))
+    files = on_all_cores(read_landing_files(spark, data_dir))
+    audited = audit_files(files, scratch_folder(spark, "quarantine"))
     return audited.select(
         "file_id", "region", "page_number", "status", "records", "sell_actions", "bytes"
     )
@@ -115,4 +117,4 @@ def audit_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rewritten_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files overwritten under the same name, on which a stream and a batch run disagree."""
-    return rewritten_files(read_landing_files(spark, data_dir))
+    return rewritten_files(on_all_cores(read_landing_files(spark, data_dir)))

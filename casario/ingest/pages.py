@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from casario.functions.html_blocks import jsonld_blocks
 from casario.functions.json_text import (
-    STRICT_JSON,
+    inspect_record,
     is_json,
-    top_level_string,
+    parse_strictly,
     without_unicode_escapes,
 )
 from casario.functions.listing_fields import page_file_name
 from casario.operators.latest import latest_per_key
+from casario.operators.parsing import on_all_cores, with_parsed
 from casario.plans.listings import clean_listings
 from casario.plans.reports import rank_regions
 from casario.schema import RECORD_SCHEMA
@@ -36,12 +37,9 @@ def page_blocks(pages: DataFrame) -> DataFrame:
 
 
 def page_records(pages: DataFrame) -> DataFrame:
-    """One row per block, with `jsonld` decoded if the block is a strict JSON object, else null."""
-    body = F.col("body")
-    decoded = F.from_json(body, RECORD_SCHEMA, STRICT_JSON)
-    record = F.array(F.when(body.startswith("{") & is_json(body), decoded))
-    # Filters can't move below a generator, so each block is parsed once whatever follows.
-    return page_blocks(pages).withColumn("jsonld", F.explode(record)).drop("body")
+    """One row per block, as a record in `jsonld`. Only strict JSON objects have any fields."""
+    record = {"jsonld": parse_strictly(F.col("body"), RECORD_SCHEMA)}
+    return with_parsed(page_blocks(pages), record).drop("body")
 
 
 def superseded_fetches(fetches: DataFrame) -> DataFrame:
@@ -75,11 +73,12 @@ def land_pages(pages: DataFrame, landing: str) -> DataFrame:
     fetch = [*_PAGE, *_FETCH_ORDER]
     superseded = superseded_fetches(pages.select(fetch).union(manifest.read().select(fetch)))
     extracted = materialize(
-        pages.select(*fetch, "request_url", jsonld_blocks(F.col("html")).alias("blocks"))
+        on_all_cores(pages)
+        .select(*fetch, "request_url", jsonld_blocks(F.col("html")).alias("blocks"))
         .join(superseded, "fetch_id", "left_anti")
         .withColumns({"content": _json_array(F.col("blocks")), "blocks": F.size("blocks")})
     )
-    write_named_files(_with_file_name(extracted).withColumnRenamed("crawl_date", "subfolder"), landing)
+    write_named_files(_with_file_name(extracted), landing, subfolder="crawl_date")
     manifest.upsert(extracted.drop("content"))
 
     without_blocks = manifest.read().where(F.col("blocks") == 0).select(*_PAGE, "request_url")
@@ -99,8 +98,7 @@ def _with_file_name(pages: DataFrame) -> DataFrame:
 
 def read_landed_pages(spark: SparkSession, landing: str) -> DataFrame:
     """Each page that `land_pages` wrote, with its file's text and the kinds of records in it."""
-    records = F.from_json("content", "array<string>")
-    types = F.transform(records, lambda text: F.coalesce(top_level_string(text, "@type"), F.lit("?")))
+    types = F.transform(F.from_json("content", "array<string>"), inspect_record)["record_type"]
     return (
         read_landed_texts(spark, landing)
         .withColumn("types", types)
@@ -110,7 +108,7 @@ def read_landed_pages(spark: SparkSession, landing: str) -> DataFrame:
             "fetch_id",
             "file_name",
             F.size("types").alias("records"),
-            F.array_join("types", ",").alias("record_types"),
+            F.array_join("types", ",", null_replacement="?").alias("record_types"),
             "content",
         )
     )
@@ -118,10 +116,11 @@ def read_landed_pages(spark: SparkSession, landing: str) -> DataFrame:
 
 def rank_regions_from_pages(pages: DataFrame, store: str) -> DataFrame:
     """Store the clean listings of each page's latest fetch by region, and rank the regions."""
-    records = page_records(pages.select("fetch_id", "region", "html"))
-    listings = clean_listings(records, "fetch_id")
+    records = page_records(on_all_cores(pages).select("fetch_id", "region", "html"))
+    superseded = superseded_fetches(pages)
+    listings = clean_listings(records, "fetch_id").join(superseded, "fetch_id", "left_anti")
     table = Table(pages.sparkSession, store, partition_by=["region"])
-    table.replace(listings.join(superseded_fetches(pages), "fetch_id", "left_anti").drop("fetch_id"))
+    table.replace(listings.drop("fetch_id"))
     # A page always has a region, but a partition folder can't tell an empty one from null.
     stored = table.read().fillna({"region": ""})
     return rank_regions(stored).select("region", "listings", "mean_price_per_sqm", "rank")
@@ -129,12 +128,9 @@ def rank_regions_from_pages(pages: DataFrame, store: str) -> DataFrame:
 
 def extract_jsonld_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON-LD block of every fetched page, whether it is well-formed, and its @type."""
-    body = F.col("body")
-    return (
-        page_blocks(read_fetched_pages(spark, data_dir).select("fetch_id", "html"))
-        .withColumn("is_valid", is_json(body))
-        .withColumn("record_type", F.when(F.col("is_valid"), top_level_string(body, "@type")))
-    )
+    pages = on_all_cores(read_fetched_pages(spark, data_dir))
+    blocks = page_blocks(pages.select("fetch_id", "html"))
+    return blocks.select("*", F.inline(F.array(inspect_record(F.col("body")))))
 
 
 def extract_and_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:

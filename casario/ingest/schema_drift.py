@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from casario.functions.json_text import json_objects
+from casario.operators.parsing import on_all_cores
 from casario.schema import RECORD_SCHEMA
 from casario.sinks.scratch import materialize
 from casario.sources.archive import read_landing_files
@@ -91,4 +92,4 @@ def field_census(files: DataFrame) -> DataFrame:
 
 def infer_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields found in the landed files, to show where they drift from the declared schema."""
-    return field_census(read_landing_files(spark, data_dir))
+    return field_census(on_all_cores(read_landing_files(spark, data_dir)))

@@ -9,6 +9,7 @@ from casario.models.metrics import median_relative_error, report
 from casario.models.places import ADDRESS_FIELDS, NEIGHBOURHOOD_KEYS, with_place_keys
 from casario.models.regression import cross_fit, load_models
 from casario.operators.lookup import attach
+from casario.operators.parsing import on_all_cores
 from casario.plans.sightings import measured_listings
 from casario.sinks.scratch import scratch_folder
 from casario.sinks.table import Table
@@ -21,10 +22,10 @@ _TYPICAL_AREA = 50
 
 def _examples(records: DataFrame) -> DataFrame:
     """One row per listing; the target is the logarithm of its price per real square metre."""
-    amenities = [mentions(F.col("description"), word).cast("int").alias(word) for word in AMENITIES]
-    listings = measured_listings(
-        records, "region", "size", "price", "floorSize", "numberOfRooms", *ADDRESS_FIELDS, *amenities
-    )
+    text = F.lower("description")
+    amenities = [mentions(text, word).cast("int").alias(word) for word in AMENITIES]
+    fields = ["region", "size", "price", "floorSize", "numberOfRooms", *ADDRESS_FIELDS]
+    listings = measured_listings(records, *fields, *amenities)
     # `size` joins the digits of '48,5m²' and '31 a 64m²'; the model reads them as they are meant.
     smallest, largest = size_range(F.col("floorSize"))
     area = F.when(largest > 0, (smallest + largest) / 2).otherwise(F.col("size"))
@@ -58,8 +59,8 @@ def train_price_models(records: DataFrame, folder: str) -> DataFrame:
     predictions = table.read()
 
     price, size = F.col("price"), F.col("size")
-    typical = predictions.groupBy("region").agg(F.percentile_approx(price / size, 0.5).alias("rate"))
-    metrics = attach(predictions, typical, ["region"]).agg(
+    rates = predictions.groupBy("region").agg(F.percentile_approx(price / size, 0.5).alias("rate"))
+    metrics = attach(predictions, rates, ["region"]).agg(
         F.count("*").alias("listings"),
         median_relative_error(F.col("predicted_price"), price).alias("held_out_error"),
         median_relative_error(size * F.col("rate"), price).alias("baseline_error"),
@@ -82,4 +83,5 @@ def score_prices(records: DataFrame, folder: str) -> DataFrame:
 
 def predict_listing_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair asking price for every listing, from a model that wasn't trained on it."""
-    return train_price_models(read_page_records(spark, data_dir), scratch_folder(spark, "prices"))
+    records = on_all_cores(read_page_records(spark, data_dir))
+    return train_price_models(records, scratch_folder(spark, "prices"))

@@ -14,5 +14,7 @@ def latest_per_key(
     This is an aggregation rather than a window: every map task reduces a key to one row before the
     shuffle, so a key that fills a third of the table costs no more than any other.
     """
-    latest = F.max_by(F.struct(*columns), F.struct(*order)).alias("_latest")
-    return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
+    # Packing first keeps the texts that `columns` derive from out of the aggregation's sort.
+    packed = rows.select(*keys, F.struct(*order).alias("_order"), F.struct(*columns).alias("_row"))
+    latest = packed.groupBy(*keys).agg(F.max_by("_row", "_order").alias("_row"))
+    return latest.select(*keys, "_row.*")

@@ -1,7 +1,7 @@
 """From nested records to the clean, typed listing table: flatten, validate, type.
 
-Every step is a projection or a filter, so the chain runs inside the scan's stage, and Catalyst
-reads only the nested fields that a job goes on to use.
+Every step works row by row, so the chain runs inside the scan's stage, and Catalyst reads only the
+nested fields that a job goes on to use.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from casario.functions.listing_fields import is_size_placeholder, price_digits, region_of, size_of
 from casario.functions.numbers import lenient_int
 from casario.functions.price_bins import CRAWL_PRICE_BAND
+from casario.operators.parsing import with_parsed
 from casario.schema import SELL_ACTION
 
 # The raw fields of a listing, each with its place in the record's `object`.
@@ -29,6 +30,7 @@ RAW_FIELDS = {
     "latitude": "geo.latitude",
     "longitude": "geo.longitude",
 }
+ADVERTISER_URL = "jsonld.participant.url AS advertiser_url"
 _COUNT_FIELDS = [name for name in RAW_FIELDS if name.startswith("numberOf")]
 
 NO_PRICE, NO_SIZE, SIZE_PLACEHOLDER = "no_price", "no_size", "size_placeholder"
@@ -39,19 +41,20 @@ def is_record(record_type: str) -> Column:
     return F.col("jsonld.@type") == record_type
 
 
-def flatten(records: DataFrame, *carry: str) -> DataFrame:
-    """One row of raw text per flat for sale: the `carry` columns, then the 16 listing columns.
+def raw_listings(records: DataFrame, *carry: str) -> DataFrame:
+    """One row per flat for sale: the `carry` columns, the 14 raw fields and the `region`.
 
     The region comes from the file name, unless the records already have a `region` column.
     """
     if "region" not in records.columns:
         records = records.withColumn("region", region_of(F.col("file_name")))
     fields = [f"jsonld.object.{path} AS {name}" for name, path in RAW_FIELDS.items()]
-    return (
-        records.where(is_record(SELL_ACTION))
-        .selectExpr(*carry, *fields, "region")
-        .withColumn("price", price_digits(F.col("url")))
-    )
+    return records.where(is_record(SELL_ACTION)).selectExpr(*carry, *fields, "region")
+
+
+def flatten(records: DataFrame, *carry: str) -> DataFrame:
+    """The `carry` columns and the 16 listing columns, all still text, of each flat for sale."""
+    return with_parsed(raw_listings(records, *carry), {"price": price_digits(F.col("url"))})
 
 
 def rejection_reason() -> Column:

@@ -16,9 +16,6 @@ from casario.operators.lookup import attach
 RankOn = Literal["formatted", "value"]
 
 TOTALS = ("listings", "measured", "price_per_sqm_sum")
-BIN_TOTALS_SCHEMA = (
-    "price_bin string, region string, listings bigint, measured bigint, price_per_sqm_sum double"
-)
 
 
 def price_per_sqm() -> Column:

@@ -1,7 +1,7 @@
 """Sightings: the appearances of numbered listings on result pages, and each listing's latest one.
 
 The standard reports count every sighting. Market analysis follows listings by their number, and
-needs numbers that it can compute with: `listing_id`, `price` and `size` are positive or null.
+needs numbers that it can compute with, so it skips sightings whose numbers aren't positive.
 """
 
 from collections.abc import Sequence
@@ -10,55 +10,43 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casario.functions.geo import exact_degrees, map_cell
-from casario.functions.listing_fields import (
-    is_size_placeholder,
-    listing_id_of,
-    price_of,
-    region_of,
-    size_of,
-)
+from casario.functions.listing_fields import is_size_placeholder, listing_id_of, price_of, size_of
 from casario.operators.latest import latest_per_key
-from casario.plans.listings import RAW_FIELDS, is_record
-from casario.schema import SELL_ACTION
+from casario.operators.parsing import with_parsed
+from casario.plans.listings import ADVERTISER_URL, raw_listings
 
 # Fetch times are whole seconds, so the record id breaks their ties.
 SIGHTING_ORDER = ("fetched_at", "record_id")
 
 
-def all_sightings(records: DataFrame) -> DataFrame:
-    """Every flat for sale: the record's own columns, the raw fields and the parsed numbers."""
-    fields = [f"jsonld.object.{path} AS {name}" for name, path in RAW_FIELDS.items()]
+def _sightings(records: DataFrame, *required: str) -> DataFrame:
+    """The flats for sale whose `required` numbers are positive, with those and the raw fields."""
     url, size_text = F.col("url"), F.col("floorSize")
-    numbers = {
+    parsers = {
         "listing_id": listing_id_of(url),
         "price": price_of(url),
         "size": F.when(~is_size_placeholder(size_text), size_of(size_text)),
     }
-    return (
-        records.where(is_record(SELL_ACTION))
-        .selectExpr("* EXCEPT (jsonld)", *fields, "jsonld.participant.url AS advertiser_url")
-        .withColumns({"region": region_of(F.col("file_name")), **numbers})
-        .withColumns({name: F.nullif(F.col(name), F.lit(0)) for name in numbers})
-    )
+    provenance = [name for name in records.columns if name not in ("jsonld", "region")]
+    flats = raw_listings(records, *provenance, ADVERTISER_URL)
+    parsed = with_parsed(flats, {name: parsers[name] for name in required})
+    return parsed.where(" AND ".join(f"{name} > 0" for name in required))
 
 
 def numbered_sightings(records: DataFrame) -> DataFrame:
-    """The sightings that have a listing number."""
-    return all_sightings(records).dropna(subset=["listing_id"])
+    """The sightings that have a `listing_id`."""
+    return _sightings(records, "listing_id")
 
 
 def priced_sightings(records: DataFrame) -> DataFrame:
-    """The sightings that have a listing number and a price."""
-    return all_sightings(records).dropna(subset=["listing_id", "price"])
+    """The sightings that have a `listing_id` and a `price`."""
+    return _sightings(records, "listing_id", "price")
 
 
 def measured_sightings(records: DataFrame) -> DataFrame:
-    """The sightings that have a listing number, a price and a size, with their `price_per_sqm`."""
-    return (
-        all_sightings(records)
-        .dropna(subset=["listing_id", "price", "size"])
-        .withColumn("price_per_sqm", F.col("price") / F.col("size"))
-    )
+    """The sightings that have a `listing_id`, a `price` and a `size`, and so a `price_per_sqm`."""
+    sightings = _sightings(records, "listing_id", "price", "size")
+    return sightings.withColumn("price_per_sqm", F.col("price") / F.col("size"))
 
 
 def latest_sightings(

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from casario.functions.listing_fields import price_of, title_price_of
 from casario.functions.numbers import digits_as
 from casario.operators.lookup import attach
+from casario.operators.parsing import with_parsed
 from casario.operators.quantiles import exact_quantiles
-from casario.plans.listings import flatten, is_record
+from casario.plans.listings import is_record, raw_listings
 from casario.plans.sightings import measured_listings, numbered_sightings
 from casario.schema import PRODUCT, SELL_ACTION
 from casario.sinks.scratch import materialize
@@ -16,13 +17,10 @@ from casario.sources.archive import read_page_records
 
 def title_disagreements(records: DataFrame) -> DataFrame:
     """The records whose title quotes another price than their url."""
+    prices = {"price": price_of(F.col("url")), "title_price": title_price_of(F.col("name"))}
     return (
-        flatten(records, "record_id")
-        .select(
-            "record_id",
-            price_of(F.col("url")).alias("price"),
-            title_price_of(F.col("name")).alias("title_price"),
-        )
+        with_parsed(raw_listings(records, "record_id"), prices)
+        .select("record_id", *prices)
         .withColumn("difference", F.col("price") - F.col("title_price"))
         .where(F.col("difference") != 0)
         .distinct()

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from casario.functions.fingerprints import fingerprint
 from casario.functions.listing_fields import price_digits, size_of
-from casario.plans.listings import NO_PRICE, RAW_FIELDS, flatten, is_record, rejection_reason
+from casario.operators.parsing import on_all_cores
+from casario.plans.listings import NO_PRICE, RAW_FIELDS, is_record, raw_listings, rejection_reason
 from casario.schema import SELL_ACTION
 from casario.sources.archive import read_page_records
 
@@ -13,6 +14,7 @@ from casario.sources.archive import read_page_records
 def funnel(records: DataFrame, *groups: str) -> DataFrame:
     """Per group, the records that reach each validation step, and the bad numbers that pass."""
     outcome = F.col("outcome")
+    verdict = F.coalesce(rejection_reason(), F.lit("clean"))
     is_clean = outcome == "clean"
     counted = {
         "undecoded": F.col("jsonld").isNull(),
@@ -26,9 +28,7 @@ def funnel(records: DataFrame, *groups: str) -> DataFrame:
     return (
         records.withColumn("price", price_digits(F.col("jsonld.object.url")))
         .withColumn("floorSize", F.col("jsonld.object.floorSize.unitText"))
-        .withColumn(
-            "outcome", F.when(is_record(SELL_ACTION), F.coalesce(rejection_reason(), F.lit("clean")))
-        )
+        .withColumn("outcome", F.when(is_record(SELL_ACTION), verdict))
         .groupBy(*groups)
         .agg(
             F.count("*").alias("records"),
@@ -50,7 +50,7 @@ def field_profile(records: DataFrame) -> DataFrame:
     """One row per crawl and raw field: its null, blank and distinct values and its longest one."""
     sightings = F.col("sightings")
     per_value = (
-        flatten(records, "record_id", "crawl_date")
+        raw_listings(records, "record_id", "crawl_date")
         .select("record_id", "crawl_date", *map(_traits, RAW_FIELDS))
         .distinct()
         .unpivot("crawl_date", list(RAW_FIELDS), "field", "traits")
@@ -73,4 +73,4 @@ def validation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of the raw listing fields per crawl, to notice when the site stops filling one."""
-    return field_profile(read_page_records(spark, data_dir))
+    return field_profile(on_all_cores(read_page_records(spark, data_dir)))

@@ -15,7 +15,8 @@ from casario.functions.listing_fields import (
     rooms_range,
     size_range,
 )
-from casario.plans.sightings import all_sightings
+from casario.operators.parsing import on_all_cores, with_parsed
+from casario.plans.listings import raw_listings
 from casario.sources.archive import read_page_records
 
 # Where a size may be mentioned, most trustworthy first.
@@ -82,36 +83,46 @@ def description_facts(sightings: DataFrame) -> DataFrame:
 
     A tax quoted in instalments is multiplied out: '10 parcelas de R$ 120' is 1,200 a year.
     """
-    description, tax = F.col("description"), F.col("tax_phrase")
+    text = F.col("description")
+    phrases = {
+        "fee": descriptions.fee_phrase(text),
+        "storey": descriptions.storey_phrase(text),
+        "tax": descriptions.tax_phrase(text),
+    }
+    instalments = descriptions.instalments_in(F.col("tax"))
     return _per_record(
-        sightings.withColumn("tax_phrase", descriptions.tax_phrase(description)),
-        monthly_fee=descriptions.monthly_fee(description),
-        storey=descriptions.storey(description),
-        yearly_tax=descriptions.tax_instalments(tax) * descriptions.tax_instalment(tax),
-        tax_instalments=descriptions.tax_instalments(tax),
+        with_parsed(sightings.withColumn("description", F.lower(text)), phrases),
+        monthly_fee=descriptions.amount_in(F.col("fee")),
+        storey=descriptions.storey_in(F.col("storey")),
+        yearly_tax=instalments * descriptions.amount_in(F.col("tax")),
+        tax_instalments=instalments,
     )
 
 
+def _archived_sightings(spark: SparkSession, archive: str) -> DataFrame:
+    return raw_listings(read_page_records(spark, archive), "record_id")
+
+
 def parse_size_and_room_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes and room counts read as ranges, so that '31 a 64m²' isn't taken for 3164."""
-    return size_and_room_ranges(all_sightings(read_page_records(spark, data_dir)))
+    return size_and_room_ranges(_archived_sightings(spark, data_dir))
 
 
 def recover_missing_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Floor sizes for the listings that lack one, from their url, title or description."""
-    return recovered_sizes(all_sightings(read_page_records(spark, data_dir)))
+    return recovered_sizes(_archived_sightings(spark, data_dir))
 
 
 def repair_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable latitude and longitude from raw coordinates that are mostly swapped or missing."""
-    return repaired_coordinates(all_sightings(read_page_records(spark, data_dir)))
+    return repaired_coordinates(_archived_sightings(spark, data_dir))
 
 
 def parse_street_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free-text addresses split into parts that can be grouped and matched."""
-    return parsed_addresses(all_sightings(read_page_records(spark, data_dir)))
+    return parsed_addresses(_archived_sightings(spark, data_dir))
 
 
 def extract_description_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly fee, storey and yearly tax that descriptions state, as typed columns."""
-    return description_facts(all_sightings(read_page_records(spark, data_dir)))
+    return description_facts(on_all_cores(_archived_sightings(spark, data_dir)))

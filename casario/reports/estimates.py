@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casario.functions.price_bins import PRICE_BINS
-from casario.plans.listings import clean_listings
+from casario.plans.listings import ADVERTISER_URL, clean_listings, raw_listings
 from casario.plans.reports import price_per_sqm, with_price_bin
-from casario.plans.sightings import all_sightings, numbered_sightings
+from casario.plans.sightings import numbered_sightings
 from casario.sources.archive import read_page_records
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
@@ -29,7 +29,8 @@ _WATCHED_FIELDS = {
 def estimate_distinct_listings(sightings: DataFrame) -> DataFrame:
     """Sightings and estimated distinct listings per region and crawl; a null crawl means all."""
     per_crawl = sightings.groupBy("region", "crawl_date").agg(
-        F.count("*").alias("sightings"), F.hll_sketch_agg("listing_id", _HLL_PRECISION).alias("seen")
+        F.count("*").alias("sightings"),
+        F.hll_sketch_agg("listing_id", _HLL_PRECISION).alias("seen"),
     )
     levels = per_crawl.groupingSets([["region", "crawl_date"], ["region"]], "region", "crawl_date")
     return levels.agg(
@@ -96,7 +97,8 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that fill one percent of a field: placeholders, paid listings, big advertisers."""
-    return frequent_values(all_sightings(read_page_records(spark, data_dir)), _WATCHED_FIELDS)
+    sightings = raw_listings(read_page_records(spark, data_dir), ADVERTISER_URL)
+    return frequent_values(sightings, _WATCHED_FIELDS)
 
 
 def sampled_price_bins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,12 @@ def build_session(
     )
 
 
+def listing_settings(spark: SparkSession) -> dict[str, object]:
+    """Settings that list many paths in one task per core, where Spark would start one per path."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the caller's values back."""

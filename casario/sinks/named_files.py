@@ -24,9 +24,11 @@ def percent_decoded(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def write_named_files(files: DataFrame, folder: str) -> None:
+def write_named_files(files: DataFrame, folder: str, subfolder: str) -> None:
     """Write each row's `content` as UTF-8 to `<folder>/<subfolder>/<file_name>`, on the executors.
 
+    `subfolder` names a column of dates or numbers; `file_name` may be any text.
+
     A file is written under a hidden name and then moved into place. A watching stream never sees
     half of it, and a task that runs twice leaves the same result.
     """
@@ -37,15 +39,15 @@ def write_named_files(files: DataFrame, folder: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
         for batch in batches:
-            for subfolder in batch["subfolder"].unique().to_pylist():
-                file_system.create_dir(f"{root}/{subfolder}")
-            for subfolder, file_name, content in zip(*batch.columns):
-                parent = f"{root}/{subfolder.as_py()}"
+            for name in batch["parent"].unique().to_pylist():
+                file_system.create_dir(f"{root}/{name}")
+            for name, file_name, content in zip(*batch.columns, strict=True):
+                parent = f"{root}/{name.as_py()}"
                 unfinished = f"{parent}/.{uuid.uuid4().hex}"
                 with file_system.open_output_stream(unfinished) as stream:
                     stream.write(content.as_buffer())
                 file_system.move(unfinished, f"{parent}/{_storable(file_name.as_py())}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    rows = files.select(F.col("subfolder").cast("string"), "file_name", "content")
+    rows = files.select(F.col(subfolder).cast("string").alias("parent"), "file_name", "content")
     rows.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()

@@ -20,6 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from casario.session import listing_settings, session_settings
 from casario.sinks.folder import Folder
 
 _REPLACE, _APPEND = "replace", "append"
@@ -28,6 +29,10 @@ _SCHEMA_FILE = "_schema.json"
 # A long-running writer keeps this many of its own versions for readers that are still at work.
 KEPT_VERSIONS = 10
 
+# Rebalancing gives a small partition one file and splits a large one over many tasks. Creating a
+# file takes time however little goes into it, so even a small write should use all cores.
+SPREAD_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 class _Commit(NamedTuple):
     number: str
@@ -47,7 +52,7 @@ class _Commit(NamedTuple):
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that takes no task to compute."""
-    return spark.read.schema(schema).parquet().limit(0)
+    return spark.read.schema(schema).parquet()
 
 
 class Table:
@@ -76,30 +81,30 @@ class Table:
         if not live:
             if self._schema is None:
                 raise FileNotFoundError(f"nothing has been committed to {self._folder.path}")
-            return self._spark.read.schema(self._schema).parquet()
+            return no_rows(self._spark, self._schema)
         stored = self._folder.read_text(f"{live[-1].name}/{_SCHEMA_FILE}")
         schema = StructType.fromJson(json.loads(stored))
-        return (
-            self._spark.read.format(self._file_format)
-            .schema(schema)
-            .option("ignoreInvalidPartitionPaths", True)
-            .load([self._path_of(commit) for commit in live])
-            .select(*(f"`{name}`" for name in schema.names))
-        )
+        reader = self._spark.read.format(self._file_format).schema(schema)
+        with session_settings(self._spark, listing_settings(self._spark)):
+            rows = reader.load(list(map(self._path_of, live)), ignoreInvalidPartitionPaths=True)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def create(self, schema: StructType) -> None:
         """Commit the table as empty, unless it has been written before."""
         if not self._commits():
             self._seal(_Commit.after([], _REPLACE, ""), schema)
 
-    def replace(self, rows: DataFrame, tag: str = "") -> None:
-        """Make `rows`, which may derive from this table, its whole content."""
-        self._commit(rows, _REPLACE, tag)
+    def replace(self, rows: DataFrame, tag: str = "", *, rebalance: bool = True) -> None:
+        """Make `rows`, which may derive from this table, its whole content.
+
+        Without `rebalance`, the rows are written in the tasks that the caller arranged them in.
+        """
+        self._commit(rows, _REPLACE, tag, rebalance)
         self._drop_own_old_versions()
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add `rows`. A write whose `tag` is already committed is a retry, and does nothing."""
-        self._commit(rows, _APPEND, tag)
+        self._commit(rows, _APPEND, tag, rebalance=True)
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has been committed."""
@@ -126,16 +131,17 @@ class Table:
         starts = [place for place, commit in enumerate(commits) if commit.mode == _REPLACE]
         return commits[max(starts, default=0) :]
 
-    def _commit(self, rows: DataFrame, mode: str, tag: str) -> None:
+    def _commit(self, rows: DataFrame, mode: str, tag: str, rebalance: bool) -> None:
         earlier = self._commits()
         if tag and any(commit.tag == tag for commit in earlier):
             return
         commit = _Commit.after(earlier, mode, tag)
-        if self._partition_by:
-            # Small partitions end up in one file each, and large ones are split over many tasks.
-            rows = rows.hint("rebalance", *self._partition_by)
+        settings = {}
+        if self._partition_by and rebalance:
+            rows, settings = rows.hint("rebalance", *self._partition_by), SPREAD_WRITES
         writer = rows.write.format(self._file_format).partitionBy(self._partition_by)
-        writer.save(self._path_of(commit))
+        with session_settings(rows.sparkSession, settings):
+            writer.save(self._path_of(commit))
         self._seal(commit, rows.schema)
 
     def _seal(self, commit: _Commit, schema: StructType) -> None:

@@ -19,12 +19,8 @@ def restore_files(files: DataFrame, landing: str) -> None:
     'results_sul_2.1234.json'.
     """
     stem = F.regexp_replace("file_name", r"\.json\z", "")
-    named = files.select(
-        F.col("crawl_date").alias("subfolder"),
-        F.concat_ws(".", stem, "file_id", F.lit("json")).alias("file_name"),
-        "content",
-    )
-    write_named_files(named, landing)
+    named = files.withColumn("file_name", F.concat_ws(".", stem, "file_id", F.lit("json")))
+    write_named_files(named, landing, subfolder="crawl_date")
 
 
 def restored_landing(spark: SparkSession, data_dir: str) -> str:

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from casario.functions.delays import is_late
 from casario.operators.lookup import attach
 from casario.plans.listings import clean_listings
-from casario.sinks.scratch import scratch_folder
+from casario.sinks.scratch import materialize, scratch_folder
 from casario.sinks.table import Table
 from casario.sources.archive import crawl_dates, read_page_records
 from casario.store.listings import listing_store
 
+# A million listings make a Parquet file of one to two hundred megabytes.
+ROWS_PER_FILE = 1_000_000
+
 _PROVENANCE = ["record_id", "crawl_date", "fetched_at", "landed_at"]
 
 
@@ -43,20 +46,28 @@ def append_crawls(store: Table, records: DataFrame) -> None:
         store.append(crawl, tag=f"crawl-{crawl_date}")
 
 
-def compact(store: Table) -> None:
-    """Rewrite a store into files of the session's advisory partition size, keeping its rows.
+def compact(store: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Rewrite a listing store into files of about `rows_per_file` rows, and never into more files.
 
-    Readers see the earlier files until the rewrite is complete.
+    A small region gets one file, and a large one is dealt evenly over many tasks. Readers see the
+    earlier files until the rewrite is complete. Returns the `region_inventory` from before.
     """
-    store.replace(store.read())
-
-
-def region_inventory(store: Table) -> DataFrame:
-    """Per region of a store as it is now: its `listings`, their `price_sum` and its data `files`."""
-    per_file = (
-        store.read()
-        .groupBy("region", "_metadata.file_path")
-        .agg(F.count("*").alias("listings"), F.sum("price").alias("price_sum"))
+    rows = store.read()
+    before = materialize(region_inventory(rows))
+    wanted = F.least("files", F.ceil(F.col("listings") / rows_per_file))
+    tasks = before.agg(F.sum(wanted)).first()[0]
+    if tasks:
+        salted = rows.withColumn("salt", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+        planned = attach(salted, before.select("region", wanted.alias("wanted")), ["region"])
+        dealt = planned.repartition(tasks, "region", F.pmod("salt", "wanted"))
+        store.replace(dealt.select(rows.columns), rebalance=False)
+    return before
+
+
+def region_inventory(stored: DataFrame) -> DataFrame:
+    """Per region of a store's rows: its `listings`, their `price_sum` and its data `files`."""
+    per_file = stored.groupBy("region", "_metadata.file_path").agg(
+        F.count("*").alias("listings"), F.sum("price").alias("price_sum")
     )
     return per_file.groupBy("region").agg(
         F.sum("listings").alias("listings"),
@@ -87,8 +98,7 @@ def compact_listing_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a store crawl by crawl, compact it, and count each region's files before and after."""
     store = listing_store(spark, scratch_folder(spark, "listings"))
     append_crawls(store, read_page_records(spark, data_dir))
-    before = region_inventory(store).select("region", F.col("files").alias("files_before"))
-    compact(store)
-    return attach(region_inventory(store), before, ["region"]).select(
+    before = compact(store).select("region", F.col("files").alias("files_before"))
+    return attach(region_inventory(store.read()), before, ["region"]).select(
         "region", "listings", "price_sum", "files_before", F.col("files").alias("files_after")
     )

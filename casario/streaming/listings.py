@@ -8,22 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casario.operators.lookup import attach
 from casario.operators.ordered import Running, minute_of, with_preceding
-from casario.plans.sightings import (
-    SIGHTING_ORDER,
-    latest_sightings,
-    measured_sightings,
-    priced_sightings,
-)
+from casario.plans.sightings import latest_sightings, measured_sightings, priced_sightings
 from casario.sinks.scratch import scratch_folder
 from casario.sinks.table import Table, UpsertTable
 from casario.sources.archive import read_page_records, stream_archive
 from casario.sources.replay import RecordReplay
-from casario.streaming.runner import (
-    large_state,
-    run_in_scratch,
-    run_to_end,
-    start_per_batch,
-)
+from casario.streaming.runner import large_state, run_in_scratch, run_to_end, start_per_batch
 
 _ARRIVAL_ORDER = ("landed_at", "record_id")
 _KNOWN_PRICE = ["fetched_at", "record_id", "price"]

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casario.functions.listing_fields import price_of
 from casario.operators.copies import thin_out_copies
-from casario.plans.listings import flatten
+from casario.operators.parsing import with_parsed
+from casario.plans.listings import raw_listings
 from casario.plans.sightings import measured_sightings
 from casario.sinks.table import Table
 from casario.sources.archive import read_crawl_searches, stream_archive
@@ -60,8 +61,8 @@ def start_band_check(
     # Spark broadcasts the searches as long as their table is below the session's size threshold.
     bands = searches.select("search_id", "region", "min_price", "max_price")
     counts = (
-        flatten(records, "search_id")
-        .select("search_id", price_of(F.col("url")).alias("price"))
+        with_parsed(raw_listings(records, "search_id"), {"price": price_of(F.col("url"))})
+        .select("search_id", price)
         .where(price.isNotNull())
         .join(bands, "search_id", "left")
         .groupBy("search_id", "region")

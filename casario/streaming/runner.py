@@ -1,12 +1,12 @@
 """Starting, publishing and stopping streaming queries."""
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from casario.session import session_settings
+from casario.session import listing_settings, session_settings
 from casario.sinks.scratch import scratch_folder
 from casario.sinks.table import Table, no_rows
 
@@ -99,12 +99,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def running(*queries: StreamingQuery) -> Iterator[None]:
-    """Stop all queries when the block ends, be it by an error or an interrupt."""
-    with ExitStack() as stack:
-        for query in queries:
-            stack.callback(query.stop)
-        yield
+def running(query: StreamingQuery) -> Iterator[None]:
+    """Stop a query when the block ends, be it by an error or an interrupt."""
+    spark = SparkSession.active()
+    # A file source lists each micro-batch with the session's settings, not with the query's copy.
+    with session_settings(spark, listing_settings(spark)):
+        try:
+            yield
+        finally:
+            query.stop()
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casario.plans.listings import clean_listings
 from casario.schema import LISTING_COLUMNS, LISTING_SCHEMA
+from casario.session import listing_settings, session_settings
 from casario.sinks.folder import Folder
 from casario.sinks.scratch import scratch_folder
-from casario.sinks.table import no_rows
+from casario.sinks.table import SPREAD_WRITES, no_rows
 from casario.sources.archive import crawl_dates, read_landing_files
 from casario.sources.landing import stream_landed_records
 from casario.sources.replay import restore_files, restored_landing
@@ -34,14 +35,15 @@ def start_listing_stream(
     """
     listings = clean_listings(stream_landed_records(spark, landing)).hint("rebalance", "region")
     writer = listings.writeStream.format("parquet").partitionBy("region").option("path", str(store))
-    return start(spark, writer, checkpoint, interval)
+    return start(spark, writer, checkpoint, interval, SPREAD_WRITES)
 
 
 def read_streamed_store(spark: SparkSession, store: str) -> DataFrame:
     """The listings that the stream has committed at this moment; none before it has started."""
     if not Folder(spark, store).exists():
         return no_rows(spark, LISTING_SCHEMA)
-    return spark.read.schema(LISTING_SCHEMA).parquet(str(store)).select(LISTING_COLUMNS)
+    with session_settings(spark, listing_settings(spark)):
+        return spark.read.schema(LISTING_SCHEMA).parquet(str(store)).select(LISTING_COLUMNS)
 
 
 class LiveListings:
