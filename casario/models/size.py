@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casario.functions.listing_fields import is_plain_size
+from casario.functions.listing_fields import is_plain_size, size_of
 from casario.models.metrics import median_relative_error, report
 from casario.models.places import ADDRESS_FIELDS, with_place_keys
 from casario.models.regression import clipped, cross_fit
@@ -20,7 +20,8 @@ _FEATURES = ["relative_price", *_COUNTS, "cell", "sector", "street"]
 
 def _examples(records: DataFrame) -> DataFrame:
     """One row per priced listing; the target is the logarithm of its size, if that is plain."""
-    size = F.when(is_plain_size(F.col("floorSize")), F.col("size")).alias("size")
+    stated = F.col("floorSize")
+    size = F.when(is_plain_size(stated), F.nullifzero(size_of(stated))).alias("size")
     listings = latest_sightings(
         priced_sightings(records), "search_id", "price", size, *_COUNTS, *ADDRESS_FIELDS
     )
