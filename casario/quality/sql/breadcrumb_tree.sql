@@ -5,7 +5,7 @@ WITH crumbs AS (
     WHERE jsonld."@type" = 'BreadcrumbList'),
 links AS (
     SELECT file_id, crumb.item."@id" AS child_path, crumb.item.name AS name,
-           lag(child_path) OVER (PARTITION BY record_id ORDER BY crumb.position::INTEGER, place)
+           lag(child_path) OVER (PARTITION BY record_id ORDER BY TRY_CAST(crumb.position AS INTEGER), place)
                AS parent_path
     FROM crumbs
     WHERE crumb.item."@id" IS NOT NULL AND regexp_full_match(crumb.position, '[0-9]{1,9}'))
