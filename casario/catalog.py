@@ -1,218 +1,116 @@
-"""Every archive query by name. Each takes a session and the archive's folder."""
+"""Every archive query by topic and by name. Each takes a session and the archive's folder."""
 
-from collections.abc import Callable
+from casario.ingest import landed_files, pages, schema_drift
+from casario.market import lifecycle, maps, prices, supply, trends
+from casario.models import delisting, forecast, price, region, segments, size
+from casario.quality import consistency, crawls, profiles, repairs
+from casario.reports import estimates, standard
+from casario.store import incremental, listings, maintenance
+from casario.streaming import crawler, validation
+from casario.streaming import listings as live_listings
+from casario.streaming import prices as live_prices
+from casario.streaming import reports as live_reports
+from casario.streaming import store as live_store
 
-from pyspark.sql import DataFrame, SparkSession
-
-from casario.ingest.landed_files import (
-    audit_landing_files,
-    decode_landing_files,
-    rewritten_landing_files,
-)
-from casario.ingest.pages import (
-    extract_and_land_pages,
-    extract_jsonld_blocks,
-    pages_to_region_ranking,
-)
-from casario.ingest.schema_drift import infer_landing_schema
-from casario.market.lifecycle import (
-    crawl_change_feed,
-    listing_price_history,
-    listing_survival,
-    time_on_market,
-)
-from casario.market.maps import (
-    dense_supply_areas,
-    fill_price_map,
-    nearest_comparables,
-    price_map_cells,
-)
-from casario.market.prices import (
-    amenity_premium,
-    best_value_listings,
-    clipped_mean_price,
-    price_by_rooms,
-    price_per_sqm_quartiles,
-    price_rollup_by_place,
-    rank_postal_sectors,
-    size_price_regression,
-)
-from casario.market.supply import advertiser_share, relisted_flats, same_flat_clusters
-from casario.market.trends import matched_price_index, repeat_price_index, weekly_region_trend
-from casario.models.delisting import predict_delisting
-from casario.models.forecast import forecast_region_prices
-from casario.models.price import predict_listing_price
-from casario.models.region import predict_region
-from casario.models.segments import market_segments
-from casario.models.size import impute_floor_size
-from casario.quality.consistency import (
-    listings_in_several_regions,
-    price_per_sqm_outliers,
-    reconcile_page_offers,
-    title_price_mismatches,
-)
-from casario.quality.crawls import (
-    breadcrumb_tree,
-    crawl_coverage,
-    fetch_health,
-    missing_result_pages,
-)
-from casario.quality.profiles import field_completeness, validation_funnel
-from casario.quality.repairs import (
-    extract_description_facts,
-    parse_size_and_room_ranges,
-    parse_street_addresses,
-    recover_missing_sizes,
-    repair_coordinates,
-)
-from casario.reports.estimates import (
-    approx_distinct_listings,
-    approx_frequent_values,
-    approx_price_quantiles,
-    sampled_price_bins,
-)
-from casario.reports.standard import (
-    batch_listing_reports,
-    distinct_listing_reports,
-    price_bin_crosstab,
-    price_bins_by_region,
-    rank_regions_as_formatted,
-    rank_regions_by_value,
-)
-from casario.store.incremental import merge_report_totals, upsert_current_listings
-from casario.store.listings import (
-    batch_listings_to_store,
-    export_listings_as_json,
-    flatten_listings,
-    listings_in_price_band,
-    quarantine_rejected_listings,
-)
-from casario.store.maintenance import backfill_late_files, compact_listing_store
-from casario.streaming.crawler import (
-    stream_crawl_sessions,
-    stream_hourly_intake,
-    stream_retry_recovery,
-)
-from casario.streaming.listings import (
-    stream_first_sightings,
-    stream_price_cut_alerts,
-    stream_upsert_listings,
-)
-from casario.streaming.prices import stream_band_check, stream_sliding_prices
-from casario.streaming.reports import (
-    stream_live_reports,
-    stream_price_bin_counts,
-    stream_region_rank,
-    stream_report_snapshots,
-)
-from casario.streaming.store import (
-    query_stream_snapshot,
-    stream_listings_to_store,
-    stream_restart_from_checkpoint,
-)
-from casario.streaming.validation import stream_validation_split
-
-Query = Callable[[SparkSession, str], DataFrame]
-
-TOPICS: dict[str, tuple[Query, ...]] = {
+TOPICS = {
     "ingest": (
-        decode_landing_files,
-        audit_landing_files,
-        rewritten_landing_files,
-        extract_jsonld_blocks,
-        extract_and_land_pages,
-        pages_to_region_ranking,
-        infer_landing_schema,
+        pages.extract_jsonld_blocks,
+        pages.extract_and_land_pages,
+        pages.pages_to_region_ranking,
+        landed_files.decode_landing_files,
+        landed_files.audit_landing_files,
+        landed_files.rewritten_landing_files,
+        schema_drift.infer_landing_schema,
     ),
     "reports": (
-        approx_distinct_listings,
-        approx_price_quantiles,
-        approx_frequent_values,
-        sampled_price_bins,
-        batch_listing_reports,
-        price_bins_by_region,
-        rank_regions_as_formatted,
-        rank_regions_by_value,
-        price_bin_crosstab,
-        distinct_listing_reports,
+        standard.batch_listing_reports,
+        standard.price_bins_by_region,
+        standard.rank_regions_as_formatted,
+        standard.rank_regions_by_value,
+        standard.price_bin_crosstab,
+        standard.distinct_listing_reports,
+        estimates.approx_distinct_listings,
+        estimates.approx_price_quantiles,
+        estimates.approx_frequent_values,
+        estimates.sampled_price_bins,
     ),
     "store": (
-        upsert_current_listings,
-        merge_report_totals,
-        flatten_listings,
-        batch_listings_to_store,
-        quarantine_rejected_listings,
-        listings_in_price_band,
-        export_listings_as_json,
-        backfill_late_files,
-        compact_listing_store,
+        listings.flatten_listings,
+        listings.batch_listings_to_store,
+        listings.quarantine_rejected_listings,
+        listings.listings_in_price_band,
+        listings.export_listings_as_json,
+        incremental.upsert_current_listings,
+        incremental.merge_report_totals,
+        maintenance.backfill_late_files,
+        maintenance.compact_listing_store,
     ),
     "quality": (
-        title_price_mismatches,
-        price_per_sqm_outliers,
-        listings_in_several_regions,
-        reconcile_page_offers,
-        crawl_coverage,
-        missing_result_pages,
-        fetch_health,
-        breadcrumb_tree,
-        validation_funnel,
-        field_completeness,
-        parse_size_and_room_ranges,
-        recover_missing_sizes,
-        repair_coordinates,
-        parse_street_addresses,
-        extract_description_facts,
+        profiles.validation_funnel,
+        profiles.field_completeness,
+        repairs.parse_size_and_room_ranges,
+        repairs.recover_missing_sizes,
+        repairs.repair_coordinates,
+        repairs.parse_street_addresses,
+        repairs.extract_description_facts,
+        consistency.title_price_mismatches,
+        consistency.price_per_sqm_outliers,
+        consistency.listings_in_several_regions,
+        consistency.reconcile_page_offers,
+        crawls.crawl_coverage,
+        crawls.missing_result_pages,
+        crawls.fetch_health,
+        crawls.breadcrumb_tree,
     ),
     "market": (
-        listing_price_history,
-        crawl_change_feed,
-        time_on_market,
-        listing_survival,
-        price_map_cells,
-        fill_price_map,
-        dense_supply_areas,
-        nearest_comparables,
-        price_rollup_by_place,
-        price_per_sqm_quartiles,
-        clipped_mean_price,
-        best_value_listings,
-        rank_postal_sectors,
-        price_by_rooms,
-        amenity_premium,
-        size_price_regression,
-        advertiser_share,
-        relisted_flats,
-        same_flat_clusters,
-        weekly_region_trend,
-        matched_price_index,
-        repeat_price_index,
+        prices.price_rollup_by_place,
+        prices.price_per_sqm_quartiles,
+        prices.clipped_mean_price,
+        prices.best_value_listings,
+        prices.rank_postal_sectors,
+        prices.price_by_rooms,
+        prices.amenity_premium,
+        prices.size_price_regression,
+        lifecycle.listing_price_history,
+        lifecycle.crawl_change_feed,
+        lifecycle.time_on_market,
+        lifecycle.listing_survival,
+        maps.price_map_cells,
+        maps.fill_price_map,
+        maps.dense_supply_areas,
+        maps.nearest_comparables,
+        supply.advertiser_share,
+        supply.relisted_flats,
+        supply.same_flat_clusters,
+        trends.weekly_region_trend,
+        trends.matched_price_index,
+        trends.repeat_price_index,
     ),
     "streaming": (
-        stream_hourly_intake,
-        stream_crawl_sessions,
-        stream_retry_recovery,
-        stream_first_sightings,
-        stream_price_cut_alerts,
-        stream_upsert_listings,
-        stream_sliding_prices,
-        stream_band_check,
-        stream_live_reports,
-        stream_price_bin_counts,
-        stream_region_rank,
-        stream_report_snapshots,
-        stream_listings_to_store,
-        stream_restart_from_checkpoint,
-        query_stream_snapshot,
-        stream_validation_split,
+        live_store.stream_listings_to_store,
+        live_store.stream_restart_from_checkpoint,
+        live_store.query_stream_snapshot,
+        live_reports.stream_live_reports,
+        live_reports.stream_price_bin_counts,
+        live_reports.stream_region_rank,
+        live_reports.stream_report_snapshots,
+        live_listings.stream_first_sightings,
+        live_listings.stream_price_cut_alerts,
+        live_listings.stream_upsert_listings,
+        live_prices.stream_sliding_prices,
+        live_prices.stream_band_check,
+        validation.stream_validation_split,
+        crawler.stream_hourly_intake,
+        crawler.stream_crawl_sessions,
+        crawler.stream_retry_recovery,
     ),
     "models": (
-        predict_delisting,
-        forecast_region_prices,
-        predict_listing_price,
-        predict_region,
-        market_segments,
-        impute_floor_size,
+        price.predict_listing_price,
+        size.impute_floor_size,
+        region.predict_region,
+        delisting.predict_delisting,
+        segments.market_segments,
+        forecast.forecast_region_prices,
     ),
 }
 

@@ -9,10 +9,15 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def with_shared_tables(select: str) -> str:
+    """A statement preceded by the definitions in `shared_tables.sql`."""
+    shared = (_PACKAGE / "plans" / "shared_tables.sql").read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{select})"
+
+
 def duckdb_statements() -> dict[str, str]:
     """A self-contained statement for each query that has one, by the query's name."""
-    shared = (_PACKAGE / "plans" / "shared_tables.sql").read_text(encoding="utf-8")
     return {
-        file.stem: f"{shared}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
+        file.stem: with_shared_tables(file.read_text(encoding="utf-8"))
         for file in sorted(_PACKAGE.glob("*/sql/*.sql"))
     }

@@ -22,7 +22,8 @@ _JSONLD_TYPE = (
 
 
 def _text_until_closed(element: str) -> str:
-    return rf"(?:[^<]++|<(?!/(?i:{element}){_NAME_ENDS}))*+"
+    # Java runs an atomic group around a greedy class as one tight loop, unlike `[^<]++`.
+    return rf"(?:(?>[^<]+)|<(?!/(?i:{element}){_NAME_ENDS}))*+"
 
 
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))"

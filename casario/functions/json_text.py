@@ -57,7 +57,7 @@ def json_objects(text: Column, object_schema: str) -> Column:
 
 
 def inspect_record(text: Column) -> Column:
-    """A struct: whether a trimmed text `is_valid` JSON, and its `record_type` if that is a string."""
+    """A struct: whether a trimmed text `is_valid` JSON, and its `record_type` if that is text."""
 
     def describe(record: Column) -> Column:
         kind = record["@type"]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casario.functions.numbers import comma_decimal, is_exactly, non_empty
+from casario.functions.numbers import comma_decimal, int_of, is_exactly, non_empty
 
 # How the portal writes things: '.../apto-48m2-RS185000/id-3050424/', and '--m²' for "not given".
 PRICE_IN_URL = r"RS([0-9]+)"
@@ -13,10 +13,6 @@ SIZE_PLACEHOLDER = "--"
 SIZE_MENTION = r"(?<![0-9.,])([1-9][0-9]{1,2}) ?[mM][²2]"
 
 
-def _first_number(text: Column, pattern: str, data_type: str) -> Column:
-    return non_empty(F.regexp_extract(text, pattern, 1)).try_cast(data_type)
-
-
 def page_file_name(region: Column, page_number: Column) -> Column:
     """The name under which a result page is landed: 'results_<region>_<page>.json'."""
     return F.concat(F.lit("results_"), region, F.lit("_"), page_number, F.lit(".json"))
@@ -30,7 +26,7 @@ def region_of(file_name: Column) -> Column:
 
 def page_number_of(file_name: Column) -> Column:
     """The page number that ends a file name."""
-    return _first_number(file_name, r"_([0-9]+)\.json\z", "int")
+    return int_of(F.regexp_extract(file_name, r"_([0-9]+)\.json\z", 1))
 
 
 def price_digits(url: Column) -> Column:
@@ -40,12 +36,12 @@ def price_digits(url: Column) -> Column:
 
 def price_of(url: Column) -> Column:
     """The first price in a url; null if it holds none or the price overflows an int."""
-    return _first_number(url, PRICE_IN_URL, "int")
+    return int_of(price_digits(url))
 
 
 def listing_id_of(url: Column) -> Column:
     """The portal's listing number in a url."""
-    return _first_number(url, LISTING_ID_IN_URL, "bigint")
+    return non_empty(F.regexp_extract(url, LISTING_ID_IN_URL, 1)).try_cast("bigint")
 
 
 def title_price_of(title: Column) -> Column:
@@ -69,12 +65,12 @@ def size_of(size_text: Column) -> Column:
 
     '31 a 64m²' therefore gives 3164; `size_range` reads such texts for what they mean.
     """
-    return F.regexp_replace(size_text, "[^0-9]+", "").try_cast("int")
+    return int_of(F.regexp_replace(size_text, "[^0-9]+", ""))
 
 
 def mentioned_size(text: Column) -> Column:
     """The first size of 10 to 999 square metres that a free text mentions."""
-    return _first_number(text, SIZE_MENTION, "int")
+    return int_of(F.regexp_extract(text, SIZE_MENTION, 1))
 
 
 def _range(text: Column, number: str, unit: str) -> tuple[Column, Column]:

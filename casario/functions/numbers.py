@@ -17,6 +17,17 @@ def non_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def int_of(digits: Column) -> Column:
+    """The int that digits spell; null if there are none or the number overflows.
+
+    A failing `try_cast` builds an exception inside the JVM, which costs as much as a hundred good
+    rows. Empty text and 32-bit overflow are common, so neither gets that far.
+    """
+    too_large = F.lit(2**31)
+    number = non_empty(digits).try_cast("bigint")
+    return F.nullif(F.least(number, too_large), too_large).cast("int")
+
+
 def digits_as(text: Column, data_type: str) -> Column:
     """The number that a text of nothing but ASCII digits spells; null otherwise or on overflow."""
     return F.when(is_exactly(text, "[0-9]+"), text.try_cast(data_type))
@@ -26,7 +37,9 @@ def lenient_int(text: Column) -> Column:
     """A plain decimal without its fraction (' 2 ' and '2.7' give 2); null for '1 a 3' or '3+'."""
     whole_part = F.regexp_extract(text, r"[+-]?[0-9]*(?=\.|\s*\z)", 0)
     number = F.when(whole_part.isin("", "+", "-"), 0).otherwise(whole_part.try_cast("int"))
-    return F.when(is_exactly(text, rf"\s*{PLAIN_DECIMAL}\s*"), number)
+    is_one_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    is_decimal = is_exactly(text, rf"\s*{PLAIN_DECIMAL}\s*")
+    return F.when(is_one_digit, text.try_cast("int")).when(is_decimal, number)
 
 
 def comma_decimal(text: Column) -> Column:

@@ -1,23 +1,28 @@
 """Finds the fields that landed files really have, and compares them with the declared schema.
 
 Spark's own inference merges everything into one schema, and so hides how often and since when a
-field occurs. Here each file becomes a variant, which is unfolded level by level into its leaves.
+field occurs. Its functions can't follow nesting of unknown depth either, so a small helper lists
+each file's leaves inside the scan's tasks, and Spark adds them up.
 """
 
+import json
+from collections import Counter
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from casario.functions.json_text import json_objects
 from casario.operators.parsing import on_all_cores
 from casario.schema import RECORD_SCHEMA
-from casario.sinks.scratch import materialize
 from casario.sources.archive import read_landing_files
 
-# Enough for the declared schema. Anything deeper is picked up by further passes.
-_LEVELS_PER_PASS = 5
+_JSON_TYPES = {str: "string", float: "number", bool: "boolean"}
+_LEAF_COUNTS = pa.list_(
+    pa.struct({"path": pa.string(), "json_type": pa.string(), "leaves": pa.int64()})
+)
 
 
 def declared_paths(data_type: DataType, path: str = "") -> Iterator[str]:
@@ -31,62 +36,53 @@ def declared_paths(data_type: DataType, path: str = "") -> Iterator[str]:
         yield path
 
 
-def _unfold(nodes: DataFrame) -> DataFrame:
-    """Replace each object or array by its members; other values stay as they are."""
-    members = nodes.sparkSession.tvf.variant_explode_outer(F.col("node").outer())
-    step = F.when(F.col("pos").isNull(), "").otherwise(
-        F.coalesce(F.concat(F.lit("."), "key"), F.lit("[]"))
-    )
-    return nodes.lateralJoin(members).select(
-        "file_id",
-        "crawl_date",
-        F.concat("path", step).alias("path"),
-        F.coalesce("value", "node").alias("node"),
-    )
+def _reject(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
 
 
-def _descend(nodes: DataFrame) -> DataFrame:
-    """Count leaves per file and path. What is still nested remains as JSON text in `nested`."""
-    for _ in range(_LEVELS_PER_PASS):
-        nodes = _unfold(nodes)
-    kind = F.col("kind")
-    is_nested = kind.contains("<")
-    json_type = (
-        F.when(kind.isin("STRING", "BOOLEAN"), F.lower(kind))
-        .when(~is_nested & (kind != "VOID"), "number")
-    )
-    return materialize(
-        nodes.withColumn("kind", F.schema_of_variant("node"))
-        .withColumns({"json_type": json_type, "nested": F.when(is_nested, F.to_json("node"))})
-        .groupBy("file_id", "crawl_date", "path", "json_type", "nested")
-        .agg(F.count("*").alias("leaves"))
-    )
+def _records_in(content: str) -> list[dict]:
+    try:
+        document = json.loads(content, parse_int=float, parse_constant=_reject)
+    except (ValueError, RecursionError):
+        return []
+    records = document if isinstance(document, list) else [document]
+    return records if all(isinstance(record, dict) for record in records) else []
+
+
+def _leaf_counts(content: str) -> list[tuple[str, str, int]]:
+    leaves, nodes = Counter(), [("", record) for record in _records_in(content)]
+    while nodes:
+        path, node = nodes.pop()
+        if isinstance(node, dict):
+            nodes += [(f"{path}.{key}", member) for key, member in node.items()]
+        elif isinstance(node, list):
+            nodes += [(f"{path}[]", element) for element in node]
+        elif node is not None:
+            leaves[path, type(node)] += 1
+    # An escape in a key can spell half of a surrogate pair, which UTF-8 cannot hold.
+    return [
+        (path[1:].encode(errors="replace").decode(), _JSON_TYPES[kind], count)
+        for (path, kind), count in leaves.items()
+    ]
+
+
+@F.arrow_udf(from_arrow_type(_LEAF_COUNTS))
+def _leaf_counts_per_file(contents: pa.Array) -> pa.Array:
+    return pa.array([_leaf_counts(content.as_py()) for content in contents], _LEAF_COUNTS)
 
 
 def field_census(files: DataFrame) -> DataFrame:
     """One row per leaf path and JSON type in the well-formed files, and whether it is declared."""
-    content = F.col("content")
-    roots = files.where(json_objects(content, "struct<>").isNotNull()).withColumns(
-        {"path": F.lit(""), "node": F.try_parse_json(content)}
-    )
-    leaves = found = _descend(roots)
-    while not (deeper := found.where(~F.col("nested").isin("[]", "{}"))).isEmpty():
-        each = F.explode(F.array_repeat(F.parse_json("nested"), F.col("leaves").cast("int")))
-        found = _descend(deeper.withColumn("node", each))
-        leaves = leaves.unionByName(found)
-
-    from_record = F.regexp_replace("path", r"\A(\[\])?\.", "").alias("path")
+    declared = declared_paths(StructType.fromDDL(RECORD_SCHEMA))
     return (
-        leaves.where(F.col("json_type").isNotNull())
-        .groupBy(from_record, "json_type")
+        files.select("crawl_date", F.inline(_leaf_counts_per_file("content")))
+        .groupBy("path", "json_type")
         .agg(
             F.sum("leaves").alias("leaves"),
-            F.count_distinct("file_id").alias("files"),
+            F.count("*").alias("files"),
             F.min("crawl_date").alias("first_crawl"),
         )
-        .withColumn(
-            "declared", F.col("path").isin(*declared_paths(StructType.fromDDL(RECORD_SCHEMA)))
-        )
+        .withColumn("declared", F.col("path").isin(*declared))
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casario.operators.lookup import attach
-from casario.operators.ordered import Running, minute_of, with_preceding
+from casario.operators.ordered import Running, with_preceding
 from casario.plans.sightings import (
     SIGHTING_ORDER,
     crawl_calendar,
@@ -21,13 +21,8 @@ from casario.sources.archive import read_page_records
 def _along_listings(sightings: DataFrame, **more: Running) -> DataFrame:
     """Add to each sighting the listing's `previous` one (order and price), and `more` columns."""
     columns = {"previous": Running(F.max, F.struct(*SIGHTING_ORDER, "price")), **more}
-    return with_preceding(
-        materialize(sightings.distinct()),
-        ["listing_id"],
-        SIGHTING_ORDER,
-        minute_of("fetched_at"),
-        columns,
-    )
+    once_each = materialize(sightings.distinct())
+    return with_preceding(once_each, ["listing_id"], SIGHTING_ORDER, columns)
 
 
 def price_history(records: DataFrame) -> DataFrame:
@@ -68,7 +63,8 @@ def crawl_prices(records: DataFrame, calendar: DataFrame) -> DataFrame:
     `old_price` is its price in the previous crawl and `next_price` that in the next one; they are
     null if it wasn't there. The window holds one row per crawl, however often a listing is shown.
     """
-    prices = latest_sightings(priced_sightings(records), "price", within=["search_id", "crawl_date"])
+    search_crawl = ["search_id", "crawl_date"]
+    prices = latest_sightings(priced_sightings(records), "price", within=search_crawl)
     in_order = Window.partitionBy("search_id", "listing_id").orderBy("crawl_date")
     observed = F.struct("crawl_date", "price")
 
@@ -76,9 +72,12 @@ def crawl_prices(records: DataFrame, calendar: DataFrame) -> DataFrame:
         seen = F.col(observation)
         return F.when(seen["crawl_date"] == F.col(crawl), seen["price"])
 
-    neighbours = {"before": F.lag(observed).over(in_order), "after": F.lead(observed).over(in_order)}
+    neighbours = {
+        "before": F.lag(observed).over(in_order),
+        "after": F.lead(observed).over(in_order),
+    }
     return (
-        attach(prices.withColumns(neighbours), calendar, ["search_id", "crawl_date"])
+        attach(prices.withColumns(neighbours), calendar, search_crawl)
         .withColumn("old_price", price_in("before", "previous_crawl"))
         .withColumn("next_price", price_in("after", "next_crawl"))
         .drop(*neighbours)

@@ -62,17 +62,25 @@ def _random_walks(series: DataFrame) -> DataFrame:
     )
 
 
+def _student_quantile(probability: float, degrees: Column) -> Column:
+    """A quantile of Student's t, by its expansion around the normal one (Fisher, 1925)."""
+    z = NormalDist().inv_cdf(probability)
+    return z + (z**3 + z) / (4 * degrees) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * degrees**2)
+
+
 def forecast(series: DataFrame, crawls: int = 4, coverage: float = 0.95) -> DataFrame:
     """Extend `weekly_medians` by the next `crawls`, each between a `lower` and an `upper` bound."""
     ahead = F.datediff("crawl_date", "last_crawl") / _DAYS_PER_CRAWL
     expected = F.col("last_median") * F.exp(F.col("drift") * ahead)
     # The walk's own spread, plus that of its estimated drift.
     variance = F.col("variance") * ahead * (1 + ahead / (F.col("weeks") + _PRIOR_WEEKS))
-    factor = F.exp(NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(variance))
+    # The variance is itself estimated from a few steps, which widens the interval.
+    deviations = _student_quantile((1 + coverage) / 2, F.col("steps") + _PRIOR_STEPS)
+    factor = F.exp(deviations * F.sqrt(variance))
     return (
         _random_walks(series)
         .withColumn("crawls_ahead", F.explode(F.sequence(F.lit(1), F.lit(crawls))))
-        .withColumn("crawl_date", F.date_add("latest_crawl", F.col("crawls_ahead") * _DAYS_PER_CRAWL))
+        .withColumn("crawl_date", F.col("latest_crawl") + F.col("crawls_ahead") * _DAYS_PER_CRAWL)
         .select(
             "region",
             "crawl_date",

@@ -22,6 +22,8 @@ def with_place_keys(listings: DataFrame) -> DataFrame:
     """Replace the `ADDRESS_FIELDS` by the `PLACE_KEYS`: text that is null where it is unknown."""
     first, second, city = F.col("first"), F.col("second"), F.lower(F.trim("addressLocality"))
     address = F.replace(F.lower("streetAddress"), F.lit(" "))
+    # An address without a comma is a stock phrase, not a street.
+    street = F.when(address.contains(","), F.substring_index(address, ",", 1))
 
     def grid_cell(per_degree: int) -> Column:
         def cell(lat: Column, lon: Column) -> Column:
@@ -43,8 +45,7 @@ def with_place_keys(listings: DataFrame) -> DataFrame:
                 "district": grid_cell(25),
                 "cell": grid_cell(100),
                 "sector": postal_sector_of(F.trim("postalCode")),
-                # An address without a comma is a stock phrase, not a street.
-                "street": in_city(F.when(address.contains(","), F.substring_index(address, ",", 1))),
+                "street": in_city(street),
                 "building": in_city(building_key(F.col("streetAddress"))),
             }
         )

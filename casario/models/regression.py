@@ -50,7 +50,10 @@ class GroupedRidge:
         bits = min(max(count.bit_length() + 2, _HASH_BITS[0]), _HASH_BITS[1])
         hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**bits)
         ridge = LinearRegression(
-            regParam=_PRIOR_ROWS / count, standardization=False, solver="l-bfgs", maxIter=_ITERATIONS
+            regParam=_PRIOR_ROWS / count,
+            standardization=False,
+            solver="l-bfgs",
+            maxIter=_ITERATIONS,
         )
         deviation = clipped(F.col("target") - F.col("median"), _MAX_DEVIATION)
         labelled = _with_median(rows, medians).withColumn("label", deviation)
@@ -68,7 +71,8 @@ class GroupedRidge:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "GroupedRidge":
-        return cls(spark.read.parquet(f"{folder}/medians"), PipelineModel.load(f"{folder}/pipeline"))
+        medians = spark.read.parquet(f"{folder}/medians")
+        return cls(medians, PipelineModel.load(f"{folder}/pipeline"))
 
 
 def clipped(value: Column, limit: float) -> Column:
@@ -84,13 +88,15 @@ def _with_median(rows: DataFrame, medians: DataFrame) -> DataFrame:
     )
 
 
-def cross_fit(listings: DataFrame, features: Sequence[str], save_to: str | None = None) -> DataFrame:
+def cross_fit(
+    listings: DataFrame, features: Sequence[str], save_to: str | None = None
+) -> DataFrame:
     """Add to each listing an `estimate` of its `target`, from a model trained on the other folds.
 
     Listings without a target are estimated but not learned from. With `save_to`, a folder that
     doesn't exist yet, each fold's model is saved there for `load_models`.
     """
-    listings = materialize(listings.withColumn("fold", F.pmod(F.xxhash64("listing_id"), F.lit(FOLDS))))
+    listings = materialize(listings.withColumn("fold", F.pmod(F.xxhash64("listing_id"), FOLDS)))
     known = listings.where(F.col("target").isNotNull())
     sizes = dict(known.groupBy("fold").count().collect())
 
@@ -114,7 +120,7 @@ def _mean_of_others(rows: DataFrame, known: DataFrame) -> DataFrame:
     total, count = known.agg(F.sum("target"), F.count("*")).first()
     own = F.col("target")
     others = count - own.isNotNull().cast("int")
-    return rows.withColumn("estimate", F.try_divide((total or 0.0) - F.coalesce(own, F.lit(0.0)), others))
+    return rows.withColumn("estimate", F.try_divide((total or 0.0) - F.zeroifnull(own), others))
 
 
 def load_models(spark: SparkSession, folder: str) -> list[GroupedRidge]:

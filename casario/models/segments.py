@@ -25,11 +25,12 @@ def _standardised_point(listings: DataFrame) -> Column:
 
 
 def _with_segment(listings: DataFrame, segments: int, seed: int) -> DataFrame:
-    if listings.isEmpty():
+    # Prices and sizes are round numbers, so distinct points grow far more slowly than listings.
+    distinct = listings.groupBy(*_AXES).count()
+    if len(distinct.take(2)) < 2:
         return listings.withColumn("segment", F.lit(0))
     point = _standardised_point(listings)
-    # Prices and sizes are round numbers, so distinct points grow far more slowly than listings.
-    weighted = listings.groupBy(*_AXES).count().withColumn("features", point)
+    weighted = distinct.withColumn("features", point)
     model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=60, tol=0.005).fit(weighted)
     centres = model.clusterCenters()
     by_price = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))
@@ -38,7 +39,9 @@ def _with_segment(listings: DataFrame, segments: int, seed: int) -> DataFrame:
     return assigned.select(*listings.columns, segment.cast("int").alias("segment"))
 
 
-def segment_listings(records: DataFrame, folder: str, segments: int = 6, seed: int = 7) -> DataFrame:
+def segment_listings(
+    records: DataFrame, folder: str, segments: int = 6, seed: int = 7
+) -> DataFrame:
     """Give each listing its `segment`, numbered from the cheapest.
 
     The table `<folder>/segments` receives each segment's centre and number of listings.

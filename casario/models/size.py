@@ -21,7 +21,7 @@ _FEATURES = ["relative_price", *_COUNTS, "cell", "sector", "street"]
 def _examples(records: DataFrame) -> DataFrame:
     """One row per priced listing; the target is the logarithm of its size, if that is plain."""
     stated = F.col("floorSize")
-    size = F.when(is_plain_size(stated), F.nullifzero(size_of(stated))).alias("size")
+    size = F.nullifzero(size_of(F.when(is_plain_size(stated), stated))).alias("size")
     listings = latest_sightings(
         priced_sightings(records), "search_id", "price", size, *_COUNTS, *ADDRESS_FIELDS
     )

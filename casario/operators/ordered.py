@@ -1,8 +1,9 @@
 """Running aggregates along each key's rows, for tables in which a few keys are huge.
 
 A window sends all rows of a key to one task. That is right for nearly every listing, but one paid
-listing tops a large share of all pages. Such hot keys are found with a sketch and cut into slices
-of their order. Each slice is scanned on its own, starting from the total of the slices before it.
+listing tops a large share of all pages. Such hot keys are found with a sketch and cut into evenly
+sized slices of their order. Each slice is scanned on its own, starting from the total of the
+slices before it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casario.sinks.scratch import materialize
+
 # A key is only worth splitting from this many rows on.
 HOT_KEY_ROWS_SETTING = "spark.casario.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -40,14 +43,13 @@ def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
-    slice_by: Column,
     columns: Mapping[str, Running],
 ) -> DataFrame:
     """Add `columns`, each aggregated over the same key's rows that come earlier in `order`.
 
-    A key's first row gets null. A column may use those listed before it. `slice_by` must never
-    fall as `order` rises, like the minute of a timestamp. Which keys count as hot affects speed
-    only. `rows` is read more than once, so it should be stored or cached.
+    A key's first row gets null. A column may use those listed before it. `order` must leave no
+    ties within a key. Which keys count as hot affects speed only. `rows` is read more than once,
+    so it should be stored or cached.
     """
     is_hot = is_hot_key(rows, keys)
     ordinary = rows if is_hot is None else rows.where(~is_hot)
@@ -56,15 +58,16 @@ def with_preceding(
     if is_hot is None:
         return ordinary
 
-    sliced = rows.where(is_hot).withColumn("_slice", slice_by)
+    sliced = _with_slice(rows.where(is_hot), keys, order)
     for name, running in columns.items():
         sliced = _scan_slices(sliced.withColumn(name, running.value), keys, order, name, running)
     return ordinary.unionByName(sliced.drop("_slice"))
 
 
-def minute_of(timestamp: str) -> Column:
-    """Minutes since the epoch: a `slice_by` for rows ordered by that timestamp."""
-    return F.floor(F.unix_seconds(timestamp) / 60)
+def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Add a `_slice` that rises with `order`. Its bounds come from a sample, so it is stored."""
+    ranges = rows.repartitionByRange(*keys, *order)
+    return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
 
 def _scan(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casario.functions.listing_fields import is_size_placeholder, price_digits, region_of, size_of
-from casario.functions.numbers import lenient_int
+from casario.functions.numbers import int_of, lenient_int
 from casario.functions.price_bins import CRAWL_PRICE_BAND
 from casario.operators.parsing import with_parsed
 from casario.schema import SELL_ACTION
@@ -77,7 +77,7 @@ def with_types(validated: DataFrame) -> DataFrame:
         {
             **{name: lenient_int(F.col(name)) for name in _COUNT_FIELDS},
             "floorSize": size_of(F.col("floorSize")),
-            "price": F.col("price").try_cast("int"),
+            "price": int_of(F.col("price")),
         }
     )
 

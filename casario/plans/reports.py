@@ -16,6 +16,8 @@ from casario.operators.lookup import attach
 RankOn = Literal["formatted", "value"]
 
 TOTALS = ("listings", "measured", "price_per_sqm_sum")
+REGION_TOTALS_SCHEMA = "region string, listings bigint, measured bigint, price_per_sqm_sum double"
+BIN_TOTALS_SCHEMA = f"price_bin string, {REGION_TOTALS_SCHEMA}"
 
 
 def price_per_sqm() -> Column:

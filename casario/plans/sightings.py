@@ -25,7 +25,7 @@ def _sightings(records: DataFrame, *required: str) -> DataFrame:
     parsers = {
         "listing_id": listing_id_of(url),
         "price": price_of(url),
-        "size": F.when(~is_size_placeholder(size_text), size_of(size_text)),
+        "size": size_of(F.when(~is_size_placeholder(size_text), size_text)),
     }
     provenance = [name for name in records.columns if name not in ("jsonld", "region")]
     flats = raw_listings(records, *provenance, ADVERTISER_URL)

@@ -62,22 +62,24 @@ def multi_region_listings(sightings: DataFrame) -> DataFrame:
 
 def page_offer_check(records: DataFrame) -> DataFrame:
     """Per file, the price span that its page declares next to that of its listings."""
-    offers = F.col("jsonld.offers")
+    offers = F.col("offers")
     declared = F.struct(
         "record_id",
         digits_as(offers["lowPrice"], "bigint").alias("low"),
         digits_as(offers["highPrice"], "bigint").alias("high"),
     )
+    findings = {
+        "declared": F.when((F.col("@type") == PRODUCT) & offers.isNotNull(), declared),
+        "price": price_of(F.when(F.col("@type") == SELL_ACTION, F.col("url"))),
+    }
+    fields = records.where(is_record(SELL_ACTION) | is_record(PRODUCT)).select(
+        "file_id", "record_id", "jsonld.@type", "jsonld.offers", "jsonld.object.url"
+    )
     same_low = F.col("declared_low") == F.col("found_low")
     same_high = F.col("declared_high") == F.col("found_high")
     return (
-        records.where(is_record(SELL_ACTION) | is_record(PRODUCT))
-        .select(
-            "file_id",
-            "record_id",
-            F.when(is_record(PRODUCT) & offers.isNotNull(), declared).alias("declared"),
-            F.when(is_record(SELL_ACTION), price_of(F.col("jsonld.object.url"))).alias("price"),
-        )
+        with_parsed(fields, findings)
+        .select("file_id", "record_id", *findings)
         .distinct()
         .groupBy("file_id")
         .agg(

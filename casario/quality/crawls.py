@@ -7,25 +7,35 @@ from casario.functions.listing_fields import listing_id_of
 from casario.functions.numbers import digits_as, is_exactly
 from casario.functions.responses import HTTP_OK, brought_data, succeeded
 from casario.operators.ordered import Running, with_preceding
+from casario.operators.parsing import with_parsed
 from casario.plans.listings import is_record
 from casario.schema import BREADCRUMB_LIST, PRODUCT, SELL_ACTION
 from casario.sinks.scratch import materialize
 from casario.sources.archive import read_fetched_pages, read_page_records
 
 _CRAWL = ["search_id", "crawl_date"]
-_PAGES_PER_SLICE = 4096
 
 
 def coverage(records: DataFrame) -> DataFrame:
     """Per search and crawl, the distinct listings collected against those the site claims."""
-    listing_id = F.nullif(listing_id_of(F.col("jsonld.object.url")), F.lit(0))
-    offer_count = digits_as(F.replace(F.col("jsonld.offers.offerCount"), F.lit(".")), "bigint")
+    texts = records.select(
+        *_CRAWL,
+        "file_id",
+        F.when(is_record(SELL_ACTION), F.col("jsonld.object.url")).alias("url"),
+        F.when(is_record(PRODUCT), F.col("jsonld.offers.offerCount")).alias("offer_count"),
+    )
+    numbers = {
+        "listing_id": listing_id_of(F.col("url")),
+        "claimed": digits_as(F.replace("offer_count", F.lit(".")), "bigint"),
+    }
+    listing_id = F.col("listing_id")
     return (
-        records.groupBy(*_CRAWL)
+        with_parsed(texts, numbers)
+        .groupBy(*_CRAWL)
         .agg(
             F.count_distinct("file_id").alias("files"),
-            F.count_distinct(F.when(is_record(SELL_ACTION), listing_id)).alias("listings"),
-            F.max(F.when(is_record(PRODUCT), offer_count)).alias("claimed"),
+            F.count_distinct(F.when(listing_id > 0, listing_id)).alias("listings"),
+            F.max("claimed").alias("claimed"),
         )
         .withColumn("coverage", F.try_divide("listings", "claimed"))
     )
@@ -39,12 +49,14 @@ def page_gaps(fetches: DataFrame) -> DataFrame:
     """
     page, obtained = F.col("page_number"), F.col("obtained")
     requested = materialize(
-        fetches.where(page >= 1).groupBy(*_CRAWL, page).agg(F.bool_or(brought_data()).alias("obtained"))
+        fetches.where(page >= 1)
+        .groupBy(*_CRAWL, page)
+        .agg(F.bool_or(brought_data()).alias("obtained"))
     )
     last_obtained = {"last_obtained": Running(F.max, F.when(obtained, page))}
     length = F.col("last_page") - F.col("first_page") + 1
     return (
-        with_preceding(requested, _CRAWL, [page], F.floor(page / _PAGES_PER_SLICE), last_obtained)
+        with_preceding(requested, _CRAWL, [page], last_obtained)
         .groupBy(*_CRAWL, (F.coalesce("last_obtained", F.lit(0)) + 1).alias("first_page"))
         .agg(
             F.max(page - obtained.cast("int")).alias("last_page"),

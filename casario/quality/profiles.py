@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from casario.functions.fingerprints import fingerprint
 from casario.functions.listing_fields import price_digits, size_of
-from casario.operators.parsing import on_all_cores
+from casario.functions.numbers import int_of
+from casario.operators.parsing import on_all_cores, with_parsed
 from casario.plans.listings import NO_PRICE, RAW_FIELDS, is_record, raw_listings, rejection_reason
 from casario.schema import SELL_ACTION
 from casario.sources.archive import read_page_records
@@ -14,21 +15,31 @@ from casario.sources.archive import read_page_records
 def funnel(records: DataFrame, *groups: str) -> DataFrame:
     """Per group, the records that reach each validation step, and the bad numbers that pass."""
     outcome = F.col("outcome")
-    verdict = F.coalesce(rejection_reason(), F.lit("clean"))
     is_clean = outcome == "clean"
+    fields = records.select(
+        *groups,
+        F.col("jsonld").isNull().alias("undecoded"),
+        is_record(SELL_ACTION).alias("is_listing"),
+        F.col("jsonld.object.floorSize.unitText").alias("floorSize"),
+        "jsonld.object.url",
+    )
+    priced = with_parsed(fields, {"price": price_digits(F.col("url"))})
+    findings = {
+        "outcome": F.when(F.col("is_listing"), F.coalesce(rejection_reason(), F.lit("clean"))),
+        "price_value": int_of(F.col("price")),
+        "size_value": size_of(F.col("floorSize")),
+    }
     counted = {
-        "undecoded": F.col("jsonld").isNull(),
+        "undecoded": F.col("undecoded"),
         "listings": outcome.isNotNull(),
         "no_price": outcome == NO_PRICE,
         "no_size": ~outcome.isin(NO_PRICE, "clean"),
         "clean": is_clean,
-        "bad_price": is_clean & F.col("price").try_cast("int").isNull(),
-        "bad_size": is_clean & (F.coalesce(size_of(F.col("floorSize")), F.lit(0)) == 0),
+        "bad_price": is_clean & F.col("price_value").isNull(),
+        "bad_size": is_clean & (F.coalesce("size_value", F.lit(0)) == 0),
     }
     return (
-        records.withColumn("price", price_digits(F.col("jsonld.object.url")))
-        .withColumn("floorSize", F.col("jsonld.object.floorSize.unitText"))
-        .withColumn("outcome", F.when(is_record(SELL_ACTION), verdict))
+        with_parsed(priced, findings)
         .groupBy(*groups)
         .agg(
             F.count("*").alias("records"),

@@ -40,11 +40,14 @@ def size_and_room_ranges(sightings: DataFrame) -> DataFrame:
 def recovered_sizes(sightings: DataFrame) -> DataFrame:
     """For each record without a size, the first one that its texts mention, and in which."""
     stated = F.col("floorSize")
-    mentions = sightings.where(
+    unsized = sightings.where(
         stated.isNull() | is_size_placeholder(stated) | ~stated.rlike("[1-9]")
-    ).withColumns({field: mentioned_size(F.col(field)) for field in _SIZE_SOURCES})
-    sources = [F.when(F.col(field).isNotNull(), field) for field in _SIZE_SOURCES]
-    return _per_record(mentions, size=F.coalesce(*_SIZE_SOURCES), source=F.coalesce(*sources))
+    )
+    sizes = {f"size_in_{field}": mentioned_size(F.col(field)) for field in _SIZE_SOURCES}
+    sources = [F.when(F.col(f"size_in_{field}").isNotNull(), field) for field in _SIZE_SOURCES]
+    return _per_record(
+        with_parsed(unsized, sizes), size=F.coalesce(*sizes), source=F.coalesce(*sources)
+    )
 
 
 def repaired_coordinates(sightings: DataFrame) -> DataFrame:

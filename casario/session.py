@@ -10,7 +10,12 @@ def build_session(
     app_name: str = "casario", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session in UTC. Master and sizing come from `spark-submit` or from `settings`."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python line behind each column expression doubles the time to build a plan.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     return (
         SparkSession.builder.appName(app_name)
         .config(map={**defaults, **(settings or {})})

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from casario.sinks.folder import Folder
 
+# Readers skip a name that starts with '.' or '_', and take a suffix like '.gz' for a compression.
+_MISLEADING = re.compile(r"\A[._]|\.(?!json\Z)(?=[^.]*\Z)")
+
 
 def _storable(file_name: str) -> str:
-    """Percent-encode whatever would leave the folder, upset a file system or hide the file."""
-    encoded = quote(file_name, safe=" ()")
-    return re.sub(r"\A[._]", lambda hiding: f"%{ord(hiding[0]):02X}", encoded)
+    """Percent-encode whatever would leave the folder, upset a file system or mislead a reader."""
+    return _MISLEADING.sub(lambda found: f"%{ord(found[0]):02X}", quote(file_name, safe=" ()"))
 
 
 def percent_decoded(text: Column) -> Column:

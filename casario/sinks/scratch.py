@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from casario.sinks.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints; a local session may do without one."""
@@ -21,13 +26,24 @@ def shared_root(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside a block when it ends, so a stream piles up none."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Create a new, empty folder on shared storage that lasts as long as the application."""
+    """Create a new, empty folder on shared storage, for the enclosing scope or the application."""
     root = Folder(spark, shared_root(spark))
     name = f"casario-{label}-{uuid.uuid4().hex}"
     created = Folder(spark, f"{root.path}/{name}")
     created.create()
-    root.remove_at_exit(name)
+    if removals := _scope.get():
+        removals.callback(root.remove, name)
+    else:
+        root.remove_at_exit(name)
     return created.path
 
 

@@ -106,6 +106,22 @@ class Table:
         """Add `rows`. A write whose `tag` is already committed is a retry, and does nothing."""
         self._commit(rows, _APPEND, tag, rebalance=True)
 
+    def append_each(self, rows: DataFrame, tagged_by: str) -> None:
+        """One `append` per date or number in the column `tagged_by`, with that value as its tag.
+
+        The appends are committed one after the other, but their files are written in one pass.
+        """
+        commits, staged = self._commits(), f"_staged-{uuid.uuid4().hex}"
+        is_committed = rows[tagged_by].cast("string").isin([commit.tag for commit in commits])
+        self._write(rows.where(~is_committed), staged, [tagged_by, *self._partition_by], True)
+        schema = rows.drop(tagged_by).schema
+        for name in Folder(self._spark, f"{self._folder.path}/{staged}").names():
+            if name.startswith(f"{tagged_by}="):
+                commits.append(_Commit.after(commits, _APPEND, name.partition("=")[2]))
+                self._folder.rename(f"{staged}/{name}", commits[-1].name)
+                self._seal(commits[-1], schema)
+        self._folder.remove(staged)
+
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has been committed."""
         return any(commit.tag == tag for commit in self._commits())
@@ -136,13 +152,16 @@ class Table:
         if tag and any(commit.tag == tag for commit in earlier):
             return
         commit = _Commit.after(earlier, mode, tag)
+        self._write(rows, commit.name, self._partition_by, rebalance)
+        self._seal(commit, rows.schema)
+
+    def _write(self, rows: DataFrame, name: str, partition_by: list[str], rebalance: bool) -> None:
         settings = {}
-        if self._partition_by and rebalance:
-            rows, settings = rows.hint("rebalance", *self._partition_by), SPREAD_WRITES
-        writer = rows.write.format(self._file_format).partitionBy(self._partition_by)
+        if partition_by and rebalance:
+            rows, settings = rows.hint("rebalance", *partition_by), SPREAD_WRITES
+        writer = rows.write.format(self._file_format).partitionBy(partition_by)
         with session_settings(rows.sparkSession, settings):
-            writer.save(self._path_of(commit))
-        self._seal(commit, rows.schema)
+            writer.save(f"{self._folder.path}/{name}")
 
     def _seal(self, commit: _Commit, schema: StructType) -> None:
         self._folder.write_text(f"{commit.name}/{_SCHEMA_FILE}", schema.json())

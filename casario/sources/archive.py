@@ -26,13 +26,14 @@ ARCHIVE_SCHEMAS = {
 
 # A stream works off a backlog in micro-batches of about this much input for each core.
 _BATCH_MEGABYTES_PER_CORE = 256
+# By default a stream skips files dated a week before the newest, such as restored ones.
+_FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def watching(spark: SparkSession) -> DataStreamReader:
     """A reader for file streams, whose micro-batches grow with the cluster but not the backlog."""
     megabytes = _BATCH_MEGABYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    # By default a stream skips files dated a week before the newest, such as restored ones.
-    return spark.readStream.options(maxBytesPerTrigger=megabytes * 2**20, maxFileAge="36500d")
+    return spark.readStream.options(maxBytesPerTrigger=megabytes * 2**20, **_FILES_OF_ANY_AGE)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -59,11 +60,17 @@ def read_crawl_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "crawl_searches")
 
 
-def stream_archive(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An archive table as a stream: its present files first, then those added to it."""
+def stream_archive(
+    spark: SparkSession, data_dir: str, table: str, split_backlog: bool = True
+) -> DataFrame:
+    """An archive table as a stream: its present files first, then those added to it.
+
+    The files of a backlog may hold their rows in any order. A job that depends on the order of
+    arrival turns `split_backlog` off: a micro-batch then has all that is new, and sorts it.
+    """
+    reader = watching(spark) if split_backlog else spark.readStream.options(**_FILES_OF_ANY_AGE)
     # A file stream only accepts a single file, as well as a folder, if the path is a pattern.
-    pattern = f"{data_dir}/{{{table}.parquet}}"
-    return watching(spark).schema(ARCHIVE_SCHEMAS[table]).parquet(pattern)
+    return reader.schema(ARCHIVE_SCHEMAS[table]).parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
 def crawl_dates(rows: DataFrame) -> list[date]:

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casario.plans.listings import clean_listings
-from casario.plans.reports import TOTALS, add_up, mean_of_totals, totals_by
+from casario.plans.reports import REGION_TOTALS_SCHEMA, TOTALS, add_up, mean_of_totals, totals_by
 from casario.plans.sightings import measured_sightings
 from casario.sinks.scratch import scratch_folder
 from casario.sinks.table import Table, UpsertTable
 from casario.sources.archive import read_landing_files, read_page_records
 from casario.sources.landing import decode_files
 
-_TOTALS_SCHEMA = "region string, listings bigint, measured bigint, price_per_sqm_sum double"
-
 
 class CurrentListings:
     """One stored row per listing, from the sighting fetched last, whenever that one landed."""
@@ -73,8 +71,9 @@ class RegionTotals:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._totals = Table(spark, f"{folder}/totals", schema=f"{_TOTALS_SCHEMA}, landed boolean")
-        self._ledger = Table(spark, f"{folder}/ledger", schema=f"file_id bigint, {_TOTALS_SCHEMA}")
+        totals = REGION_TOTALS_SCHEMA
+        self._totals = Table(spark, f"{folder}/totals", schema=f"{totals}, landed boolean")
+        self._ledger = Table(spark, f"{folder}/ledger", schema=f"file_id bigint, {totals}")
 
     def load_archive(self, records: DataFrame) -> None:
         """Set the archive's part of the totals."""

@@ -1,6 +1,6 @@
 """Upkeep of a listing store: adding late arrivals, and merging small files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casario.functions.delays import is_late
@@ -33,17 +33,15 @@ def backfill(store: Table, records: DataFrame) -> None:
     New files go only to the partitions that gain rows, and no existing file changes. Only the ids
     of the crawls concerned are read from the store.
     """
-    stored = store.read().where(F.col("crawl_date").isin(crawl_dates(records)))
     listings = clean_listings(records, *_PROVENANCE)
-    store.append(listings.join(stored.select("record_id"), "record_id", "left_anti"))
+    store.create(listings.schema)
+    stored = store.read().where(F.col("crawl_date").isin(crawl_dates(records)))
+    store.append(listings.join(stored.select("record_id").distinct(), "record_id", "left_anti"))
 
 
 def append_crawls(store: Table, records: DataFrame) -> None:
     """Append each crawl's clean listings to a listing store, unless it has that crawl already."""
-    listings = clean_listings(records, "crawl_date")
-    for crawl_date in crawl_dates(records):
-        crawl = listings.where(F.col("crawl_date") == crawl_date).drop("crawl_date")
-        store.append(crawl, tag=f"crawl-{crawl_date}")
+    store.append_each(clean_listings(records, "crawl_date"), tagged_by="crawl_date")
 
 
 def compact(store: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
@@ -57,9 +55,12 @@ def compact(store: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     wanted = F.least("files", F.ceil(F.col("listings") / rows_per_file))
     tasks = before.agg(F.sum(wanted)).first()[0]
     if tasks:
+        # Each region gets a run of tasks to itself, one for each file.
+        first_task = F.sum(wanted).over(Window.orderBy("region")) - wanted
+        runs = before.select("region", first_task.alias("first_task"), wanted.alias("tasks"))
         salted = rows.withColumn("salt", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-        planned = attach(salted, before.select("region", wanted.alias("wanted")), ["region"])
-        dealt = planned.repartition(tasks, "region", F.pmod("salt", "wanted"))
+        task = (F.col("first_task") + F.pmod("salt", "tasks")).cast("int")
+        dealt = attach(salted, runs, ["region"]).repartitionById(tasks, task)
         store.replace(dealt.select(rows.columns), rebalance=False)
     return before
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from casario.functions.delays import is_late, seconds_between
 from casario.functions.responses import succeeded
 from casario.operators.lookup import attach
-from casario.operators.ordered import Running, minute_of, with_preceding
+from casario.operators.ordered import Running, with_preceding
 from casario.sinks.table import Table, UpsertTable
 from casario.sources.archive import crawl_dates, stream_archive
 from casario.streaming.runner import (
@@ -68,13 +68,8 @@ def failures_with_retries(fetches: DataFrame) -> DataFrame:
     times failures come first, since a success at the same instant is no retry.
     """
     success = F.when(F.col("succeeded"), F.struct("fetched_at", "fetch_id"))
-    backwards = with_preceding(
-        fetches,
-        _PAGE,
-        [F.desc("fetched_at"), "succeeded"],
-        -minute_of("fetched_at"),
-        {"retry": Running(F.min, success)},
-    )
+    latest_first = [F.desc("fetched_at"), "succeeded", "fetch_id"]
+    backwards = with_preceding(fetches, _PAGE, latest_first, {"retry": Running(F.min, success)})
     in_time = F.col("retry.fetched_at") <= F.col("fetched_at") + F.expr(f"INTERVAL {RETRY_WITHIN}")
     retry = F.when(in_time, F.col("retry")).alias("retry")
     failures = backwards.where(~F.col("succeeded"))
@@ -104,11 +99,12 @@ def start_retry_recovery(
     log = Table(fetches.sparkSession, f"{output}/requests", partition_by=["crawl_date"])
     recoveries = _recoveries(fetches.sparkSession, output)
 
-    def match(arrivals: DataFrame, tag: str) -> None:
-        log.append(arrivals, tag)
-        same_crawls = log.read().where(F.col("crawl_date").isin(crawl_dates(arrivals)))
-        with cached(attach(same_crawls, arrivals.select(_PAGE).distinct(), _PAGE)) as touched:
-            recoveries.upsert(failures_with_retries(touched), tag)
+    def match(batch: DataFrame, tag: str) -> None:
+        with cached(batch) as arrivals:
+            log.append(arrivals, tag)
+            same_crawls = log.read().where(F.col("crawl_date").isin(crawl_dates(arrivals)))
+            with cached(attach(same_crawls, arrivals.select(_PAGE).distinct(), _PAGE)) as touched:
+                recoveries.upsert(failures_with_retries(touched), tag)
 
     requests = fetches.select("fetch_id", *_PAGE, "fetched_at", succeeded().alias("succeeded"))
     return start_per_batch(requests, match, checkpoint, interval)
@@ -129,7 +125,7 @@ def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_crawl_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each search's bursts of requests in the streamed archive, showing where the crawler stalled."""
+    """Each search's bursts of requests in the streamed archive, to show where crawling stalled."""
     fetches = stream_archive(spark, data_dir, "fetched_pages")
     return Table(spark, run_in_scratch(start_crawl_sessions, fetches)).read()
 

@@ -1,19 +1,15 @@
 """Streams that follow single listings: new ones, price cuts and the current state of each."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casario.operators.lookup import attach
-from casario.operators.ordered import Running, minute_of, with_preceding
+from casario.operators.ordered import Running, with_preceding
 from casario.plans.sightings import latest_sightings, measured_sightings, priced_sightings
-from casario.sinks.scratch import scratch_folder
+from casario.sinks.scratch import materialize
 from casario.sinks.table import Table, UpsertTable
-from casario.sources.archive import read_page_records, stream_archive
-from casario.sources.replay import RecordReplay
-from casario.streaming.runner import large_state, run_in_scratch, run_to_end, start_per_batch
+from casario.sources.archive import stream_archive
+from casario.streaming.runner import cached, large_state, run_in_scratch, start_per_batch
 
 _ARRIVAL_ORDER = ("landed_at", "record_id")
 _KNOWN_PRICE = ["fetched_at", "record_id", "price"]
@@ -45,13 +41,23 @@ def start_first_sightings(
         .select("listing_id", "first.record_id", "first.region", "first.price", "first.landed_at")
     )
     spark = records.sparkSession
-    append = announcements(spark, output).append
-    return start_per_batch(new_listings, append, checkpoint, interval, large_state(spark))
+    table = announcements(spark, output)
+
+    def announce(batch: DataFrame, tag: str) -> None:
+        if table.has(tag):
+            # A repeated batch must still be computed, or Spark wouldn't save its state.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.append(batch, tag)
+
+    return start_per_batch(new_listings, announce, checkpoint, interval, large_state(spark))
 
 
 def price_cut_alerts(spark: SparkSession, output: str) -> Table:
     """The table that `start_price_cut_alerts` appends to."""
-    schema = "record_id bigint, listing_id bigint, fetched_at timestamp, old_price int, new_price int"
+    schema = (
+        "record_id bigint, listing_id bigint, fetched_at timestamp, old_price int, new_price int"
+    )
     return Table(spark, f"{output}/alerts", schema=schema)
 
 
@@ -61,20 +67,15 @@ def price_cuts(arrivals: DataFrame, known: DataFrame, percent: int) -> DataFrame
     The known sighting is the one fetched last, among `known` and the earlier arrivals. An arrival
     that wasn't fetched after it, such as a late or a repeated one, replaces nothing.
     """
-    sighting = F.struct(*_KNOWN_PRICE)
-    in_order = with_preceding(
-        arrivals.distinct(),
-        ["listing_id"],
-        _ARRIVAL_ORDER,
-        minute_of("landed_at"),
-        {"earlier": Running(F.max, sighting)},
-    )
-    stored = known.select("listing_id", sighting.alias("stored"))
-    replaced = F.greatest("earlier", "stored")
+    # A stored sighting has no landing time, and so comes before all arrivals of its listing.
+    stored = known.join(arrivals.select("listing_id").distinct(), "listing_id", "left_semi")
+    sightings = arrivals.distinct().unionByName(stored, allowMissingColumns=True)
+    sighting, replaced = F.struct(*_KNOWN_PRICE), F.col("replaced")
+    known_so_far = {"replaced": Running(F.max, sighting)}
     new_price, old_price = F.col("price"), replaced["price"]
     is_cut = 100 * new_price.cast("bigint") <= (100 - percent) * old_price.cast("bigint")
     return (
-        attach(in_order, stored, ["listing_id"], "left")
+        with_preceding(materialize(sightings), ["listing_id"], _ARRIVAL_ORDER, known_so_far)
         .where((sighting > replaced) & is_cut)
         .select(
             "record_id",
@@ -104,9 +105,10 @@ def start_price_cut_alerts(
         lambda sightings: latest_sightings(sightings, *_KNOWN_PRICE),
     )
 
-    def check(arrivals: DataFrame, tag: str) -> None:
-        alerts.append(price_cuts(arrivals, known.read(), percent), tag)
-        known.upsert(arrivals.drop("landed_at"), tag)
+    def check(batch: DataFrame, tag: str) -> None:
+        with cached(batch):
+            alerts.append(price_cuts(batch, known.read(), percent), tag)
+            known.upsert(batch.drop("landed_at"), tag)
 
     arrivals = priced_sightings(records).select("listing_id", *_KNOWN_PRICE, "landed_at")
     return start_per_batch(arrivals, check, checkpoint, interval)
@@ -149,25 +151,16 @@ def start_listing_upserts(
     return start_per_batch(sightings, upsert, checkpoint, interval)
 
 
-def _replay_by_month(start_job: Callable[..., StreamingQuery], records: DataFrame) -> str:
-    """Feed a job the records in order of landing, restarting it for each month."""
-    replay = RecordReplay(records, F.trunc("landed_at", "month"))
-    folder = scratch_folder(records.sparkSession, "stream")
-    for _ in replay.deliveries():
-        run_to_end(start_job(replay.stream(), f"{folder}/output", f"{folder}/checkpoint"))
-    return f"{folder}/output"
-
-
 def stream_first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing of the archive, announced once, when it first arrived."""
-    output = _replay_by_month(start_first_sightings, read_page_records(spark, data_dir))
-    return announcements(spark, output).read()
+    records = stream_archive(spark, data_dir, "page_records", split_backlog=False)
+    return announcements(spark, run_in_scratch(start_first_sightings, records)).read()
 
 
 def stream_price_cut_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts for price cuts of five percent or more that replaying the archive raises."""
-    output = _replay_by_month(start_price_cut_alerts, read_page_records(spark, data_dir))
-    return price_cut_alerts(spark, output).read()
+    """The alerts for price cuts of five percent or more that streaming the archive raises."""
+    records = stream_archive(spark, data_dir, "page_records", split_backlog=False)
+    return price_cut_alerts(spark, run_in_scratch(start_price_cut_alerts, records)).read()
 
 
 def stream_upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casario.plans.listings import clean_listings
 from casario.plans.reports import (
+    BIN_TOTALS_SCHEMA,
     RankOn,
     Reports,
     add_up,
@@ -54,17 +55,22 @@ def run_live_reports(
     """
     totals = f"{checkpoint}/report_totals"
 
-    def refresh() -> Reports:
-        run_to_end(start_store_reports(spark, store, totals, f"{checkpoint}/reports"))
-        reports = Reports.from_totals(Table(spark, totals).read(), rank_on)
+    def show() -> Reports:
+        stored = Table(spark, totals, schema=BIN_TOTALS_SCHEMA).read()
+        reports = Reports.from_totals(stored, rank_on)
         reports.show()
         return reports
 
+    def refresh() -> Reports:
+        run_to_end(start_store_reports(spark, store, totals, f"{checkpoint}/reports"))
+        return show()
+
     deadline = time.monotonic() + (float("inf") if seconds is None else seconds)
     ingest = start_listing_stream(spark, landing, store, f"{checkpoint}/listings", interval)
     shown_offset = None
     with running(ingest):
         try:
+            show()
             while not ingest.awaitTermination(_POLL_SECONDS) and time.monotonic() < deadline:
                 progress = ingest.lastProgress
                 if progress and progress.sources[0].endOffset != shown_offset:

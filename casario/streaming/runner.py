@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from casario.session import listing_settings, session_settings
-from casario.sinks.scratch import scratch_folder
+from casario.sinks.scratch import scratch_folder, scratch_scope
 from casario.sinks.table import Table, no_rows
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -52,14 +52,12 @@ def start_per_batch(
 ) -> StreamingQuery:
     """Hand each micro-batch's new or changed rows to `handle`, with a tag for its table writes.
 
-    The rows are cached, so they are computed once however many outputs they feed. A batch that is
-    repeated after a failure has the same tag, which makes each write happen exactly once.
+    A batch that is repeated after a failure has the same tag, which makes each write happen
+    exactly once.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # State is only saved for the partitions that get computed, even if no write is due.
-            batch.write.format("noop").mode("append").save()
+        with scratch_scope():
             handle(batch, f"batch-{batch_id}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(run)

@@ -13,7 +13,7 @@ from casario.schema import RECORD_SCHEMA
 from casario.sinks.table import Table
 from casario.sources.archive import stream_archive
 from casario.store.listings import listing_store, rejected_listings
-from casario.streaming.runner import run_in_scratch, start_per_batch
+from casario.streaming.runner import cached, run_in_scratch, start_per_batch
 
 
 class ValidationOutputs(NamedTuple):
@@ -55,7 +55,7 @@ def _split(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 def start_validation_split(
     files: DataFrame, output: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Parse each file of a stream (`crawl_date`, `file_name`, `content`) once, for three outputs."""
+    """Parse each arriving file (`crawl_date`, `file_name`, `content`) once, for three outputs."""
     parsed = files.withColumn("records", json_objects(F.col("content"), RECORD_SCHEMA)).withColumn(
         "content", F.when(F.col("records").isNull(), F.col("content"))
     )
@@ -64,8 +64,9 @@ def start_validation_split(
         table.create(rows.schema)
 
     def write(batch: DataFrame, tag: str) -> None:
-        for table, rows in zip(outputs, _split(batch), strict=True):
-            table.append(rows, tag)
+        with cached(batch):
+            for table, rows in zip(outputs, _split(batch), strict=True):
+                table.append(rows, tag)
 
     return start_per_batch(parsed, write, checkpoint, interval)
 
