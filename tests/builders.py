@@ -25,10 +25,11 @@ def moment(week: int = 0, seconds: float = 0) -> datetime:
     return FIRST_MONDAY + timedelta(weeks=week, seconds=seconds)
 
 
-def flat(listing_id: object = 1, price: object = 200_000, size: str | None = "50m²", **fields) -> dict:
+def flat(listing_id=1, price=200_000, size="50m²", **fields) -> dict:
     """A record of a flat for sale; `fields` go into its object."""
     url = f"https://portal.example/anuncio/apto-RS{price}/id-{listing_id}/"
-    return {"@type": "SellAction", "object": {"url": url, "floorSize": {"unitText": size}, **fields}}
+    described = {"url": url, "floorSize": {"unitText": size}, **fields}
+    return {"@type": "SellAction", "object": described}
 
 
 def _landed(week: int, seconds: float, delay: float, region: str) -> dict:
@@ -81,10 +82,11 @@ def page_html(*blocks: object) -> str:
 
 
 def land(folder: Path, name: str, content: object) -> None:
-    """Put one file into a landing folder."""
-    file = folder / name
+    """Put one file into a landing folder, all at once, so that a watching stream sees it whole."""
+    file, unfinished = folder / name, folder / ".unfinished"
     file.parent.mkdir(parents=True, exist_ok=True)
-    file.write_text(content if isinstance(content, str) else landed_text(content), encoding="utf-8")
+    unfinished.write_bytes((content if isinstance(content, str) else landed_text(content)).encode())
+    unfinished.replace(file)
 
 
 def _arrow_table(table: str, rows: Sequence[dict]) -> pa.Table:
@@ -97,6 +99,13 @@ def frame(spark: SparkSession, table: str, rows: Sequence[dict]) -> DataFrame:
     return spark.createDataFrame(_arrow_table(table, rows), ARCHIVE_SCHEMAS[table])
 
 
+def table_of(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    """Tuples as a DataFrame."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, fields), schema)
+
+
 def deliver(archive: Path, table: str, rows: Sequence[dict]) -> None:
     """Add one Parquet file of rows to a table of an archive."""
     folder = archive / f"{table}.parquet"
@@ -106,7 +115,7 @@ def deliver(archive: Path, table: str, rows: Sequence[dict]) -> None:
 
 def evaluate(spark: SparkSession, function, texts: Sequence[str | None]) -> list:
     """What a column function gives for each text, in order."""
-    inputs = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))
+    inputs = table_of(spark, "text string", [(text,) for text in texts])
     result: Column | tuple = function(F.col("text"))
     if isinstance(result, tuple):
         return [tuple(row) for row in inputs.select(*result).collect()]

@@ -7,6 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from casario.duckdb_sql import with_shared_tables
 from casario.sources.archive import ARCHIVE_SCHEMAS
 
 
@@ -46,6 +47,12 @@ def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
         assert all(map(_same, row, expected_row)), f"{row} != {expected_row}"
 
 
+def shared_query(data_dir: str, select: str) -> list[tuple]:
+    """The rows of a DuckDB statement that may use the shared tables, such as `clean`."""
+    with duckdb_on(data_dir) as connection:
+        return connection.sql(with_shared_tables(select)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with duckdb_on(data_dir) as connection:
         assert_same_table(result.toArrow(), connection.sql(sql).to_arrow_table())

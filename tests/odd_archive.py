@@ -69,11 +69,12 @@ SCRIPTS = [
     '<script type="Application/LD+JSON">{}</script>',
     '<script data-type="application/ld+json">{}</script>',
 ]
+SEARCH_FIELDS = ["search_id", "region", "city", "state_code", "min_price", "max_price"]
 SEARCHES = [
-    {"search_id": 1, "city": "Porto", "state_code": "AA", "min_price": 150_000, "max_price": 400_000},
-    {"search_id": 2, "city": None, "state_code": "AA", "min_price": None, "max_price": 300_000},
-    {"search_id": 3, "city": "Porto", "state_code": None, "min_price": 300_000, "max_price": 200_000},
-    {"search_id": 9, "city": "Never crawled", "state_code": "BB"},
+    (1, "sul", "Porto", "AA", 150_000, 400_000),
+    (2, "015", None, "AA", None, 300_000),
+    (3, "sul", "Porto", None, 300_000, 200_000),
+    (9, "never crawled", "Vila", "BB", None, None),
 ]
 
 
@@ -89,6 +90,7 @@ class _Market:
         listing = HOT_LISTING if draw(3) == 0 else 10 + 12 * week + draw(40)
         price = (listing % 11 + 1) * 50_000 * mostly(100, [90, 95, 96, 1_000]) // 100
         url = mostly("/a-RS{price}/id-{id}/", URLS)
+        size = mostly(f"{40 + listing % 5 * 5}m²", SIZES)
         point = [f"{-46.6 - listing % 7 * 0.004:.5f}", f"{-23.5 - listing % 13 * 0.006:.5f}"]
         first, second = mostly(point, [point[::-1], ["0", "0"], self.random.choices(DEGREES, k=2)])
         address = {
@@ -101,7 +103,7 @@ class _Market:
             "description": mostly(f"Planta {listing % 50} com varanda", DESCRIPTIONS),
             "url": url and url.format(id=listing, price=price),
             "numberOfRooms": mostly(str(listing % 3), ROOMS),
-            "floorSize": mostly({"unitText": mostly(f"{40 + listing % 5 * 5}m²", SIZES)}, [None, {}]),
+            "floorSize": mostly({"unitText": size}, [None, {}]),
             "address": mostly(address, [address, None]),
             "geo": {"latitude": first, "longitude": second},
         }
@@ -114,22 +116,21 @@ class _Market:
     def page(self, week: int) -> list[dict]:
         choice = self.random.choice
         offers = {name: choice(OFFER_NUMBERS) for name in ("lowPrice", "highPrice", "offerCount")}
+        positions, paths = ["1", "2", "02", "10", "x", "1234567890", None], ["/", "/a", "/A", None]
         crumbs = [
-            {
-                "position": choice(["1", "2", "02", "10", "x", "1234567890", None]),
-                "item": {"@id": choice(["/", "/a", "/A", "/a/b", None]), "name": choice(["É", "Z", None])},
-            }
-            for _ in range(self.random.randrange(5))
+            {"position": choice(positions), "item": {"@id": path, "name": choice(["É", "Z", None])}}
+            for path in self.random.choices(paths, k=self.random.randrange(5))
         ]
+        trail = self.mostly(crumbs, [None, [None, *crumbs]])
         return [
             *(self.flat(week) for _ in range(self.random.randrange(16))),
             *({"@type": "Product", "offers": choice([offers, None, {}])} for _ in range(2)),
-            {"@type": "BreadcrumbList", "itemListElement": self.mostly(crumbs, [None, [None, *crumbs]])},
+            {"@type": "BreadcrumbList", "itemListElement": trail},
             {"@type": "Organization", "sameAs": choice([None, [], ["a", None]])},
         ]
 
     def deliveries(self, count: int) -> Iterator[dict]:
-        """When, for which search and under what name files landed. Search 3 skips every other week."""
+        """When, for which search and under what name files landed. Search 3 misses weeks."""
         for _ in range(count):
             search, week = self.random.choice([1, 1, 1, 2, 3, 4]), self.random.randrange(WEEKS)
             yield {
@@ -173,7 +174,7 @@ class _Market:
             week, html = choice([0, 1]), self.html(0)
             row = fetch_row(
                 fetch_id,
-                self.mostly(html, [None, "", "<html>Are you a robot?</html>", html[: len(html) // 2]]),
+                self.mostly(html, [None, "", "<html>Robot?</html>", html[: len(html) // 2]]),
                 page=choice([-1, 0, 1, 1, 1, 2, 2, 3, 5, 6, 40]),
                 week=week,
                 seconds=1_800 * self.random.randrange(9) + choice([0, 0, 0.5]),
@@ -188,8 +189,8 @@ class _Market:
 def write(folder: Path, seed: int) -> str:
     """Write the four tables, and return the archive's path."""
     market = _Market(seed)
-    named = {"region": "sul", "base_url": "https://portal.example/sul/"}
-    deliver(folder, "crawl_searches", [{**named, **search} for search in SEARCHES])
+    searches = [dict(zip(SEARCH_FIELDS, search), base_url="/comprar/") for search in SEARCHES]
+    deliver(folder, "crawl_searches", searches)
     for table in ("page_records", "landing_files", "fetched_pages"):
         rows = getattr(market, table)()
         market.random.shuffle(rows)
