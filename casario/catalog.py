@@ -29,6 +29,7 @@ TOPICS = {
         standard.rank_regions_by_value,
         standard.price_bin_crosstab,
         standard.distinct_listing_reports,
+        standard.ranking_distortion,
         estimates.approx_distinct_listings,
         estimates.approx_price_quantiles,
         estimates.approx_frequent_values,
@@ -60,6 +61,7 @@ TOPICS = {
         crawls.crawl_coverage,
         crawls.missing_result_pages,
         crawls.fetch_health,
+        crawls.landing_delays,
         crawls.breadcrumb_tree,
     ),
     "market": (
@@ -75,10 +77,12 @@ TOPICS = {
         lifecycle.crawl_change_feed,
         lifecycle.time_on_market,
         lifecycle.listing_survival,
+        lifecycle.price_bin_moves,
         maps.price_map_cells,
         maps.fill_price_map,
         maps.dense_supply_areas,
         maps.nearest_comparables,
+        maps.underpriced_listings,
         supply.advertiser_share,
         supply.relisted_flats,
         supply.same_flat_clusters,

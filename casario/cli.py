@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,8 @@ from casario.streaming import crawler, listings, prices, reports, validation
 from casario.streaming.runner import run_to_end
 from casario.streaming.store import LiveListings
 
+_SHOWN_CHARACTERS = 200
+
 # Each stream with the archive table that it follows.
 STREAMS = {
     "price-bins": ("page_records", reports.start_price_bin_counts),
@@ -61,12 +64,12 @@ def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         Table(result.sparkSession, output).replace(result)
     else:
-        result.show()
+        result.show(truncate=_SHOWN_CHARACTERS)
 
 
-def land(spark: SparkSession, archive: str, landing: str) -> None:
-    """Land the records of the fetched pages as one JSON array per crawl, region and page."""
-    land_pages(read_fetched_pages(spark, archive), landing)
+def land(spark: SparkSession, archive: str, landing: str, output: str | None) -> None:
+    """Land each fetched page's records as one JSON array, and report the pages without any."""
+    _deliver(land_pages(read_fetched_pages(spark, archive), landing), output)
 
 
 def restore(spark: SparkSession, archive: str, landing: str) -> None:
@@ -148,7 +151,8 @@ def watch(
     table, start = STREAMS[name]
     rows = stream_archive(spark, archive, table, split_backlog=name not in _NEED_ARRIVAL_ORDER)
     static = [read_crawl_searches(spark, archive)] if name == "price-bands" else []
-    run_to_end(start(rows, *static, output, checkpoint, interval))
+    with suppress(KeyboardInterrupt):
+        run_to_end(start(rows, *static, output, checkpoint, interval))
 
 
 def train(spark: SparkSession, name: str, archive: str, folder: str) -> None:
@@ -209,7 +213,7 @@ def build_parser() -> argparse.ArgumentParser:
         for argument in arguments.split():
             command.add_argument(argument, **_OPTIONS.get(argument, {}))
 
-    add(land, "archive landing")
+    add(land, "archive landing --output")
     add(restore, "archive landing")
     add(audit, "landing quarantine")
     add(report, "landing --rank-on")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _END_MARK = "casario:end-of-text"
+_TYPED_RECORD = "struct<`@type`: variant>"
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -56,17 +57,28 @@ def json_objects(text: Column, object_schema: str) -> Column:
     return _once(parsed, lambda found: F.when(~F.exists(found, F.isnull), found))
 
 
+def _type_of(record: Column) -> Column:
+    kind = record["@type"]
+    return F.when(F.schema_of_variant(kind) == "STRING", kind.cast("string"))
+
+
 def inspect_record(text: Column) -> Column:
     """A struct: whether a trimmed text `is_valid` JSON, and its `record_type` if that is text."""
 
     def describe(record: Column) -> Column:
-        kind = record["@type"]
-        return F.struct(
-            (record.isNotNull() | (text == "null")).alias("is_valid"),
-            F.when(F.schema_of_variant(kind) == "STRING", kind.cast("string")).alias("record_type"),
-        )
+        is_valid = record.isNotNull() | (text == "null")
+        return F.struct(is_valid.alias("is_valid"), _type_of(record).alias("record_type"))
+
+    return _once(parse_strictly(text, _TYPED_RECORD), describe)
 
-    return _once(parse_strictly(text, "struct<`@type`: variant>"), describe)
+
+def record_types(array_text: Column) -> Column:
+    """The @type of each element of a valid JSON array; null where that is absent or not text."""
+    all_objects = F.from_json(array_text, f"array<{_TYPED_RECORD}>")
+    one_by_one = F.transform(
+        F.from_json(array_text, "array<string>"), lambda text: F.from_json(text, _TYPED_RECORD)
+    )
+    return F.transform(F.coalesce(all_objects, one_by_one), _type_of)
 
 
 def without_unicode_escapes(text: Column) -> Column:

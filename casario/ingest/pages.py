@@ -8,6 +8,7 @@ from casario.functions.json_text import (
     inspect_record,
     is_json,
     parse_strictly,
+    record_types,
     without_unicode_escapes,
 )
 from casario.functions.listing_fields import page_file_name
@@ -16,7 +17,7 @@ from casario.operators.parsing import on_all_cores, with_parsed
 from casario.plans.listings import clean_listings
 from casario.plans.reports import rank_regions
 from casario.schema import RECORD_SCHEMA
-from casario.sinks.named_files import write_named_files
+from casario.sinks.named_files import writing_named_files
 from casario.sinks.scratch import materialize, scratch_folder
 from casario.sinks.table import Table, UpsertTable
 from casario.sources.archive import read_fetched_pages
@@ -66,25 +67,25 @@ def land_pages(pages: DataFrame, landing: str) -> DataFrame:
     """Land each page's records as `<landing>/<crawl_date>/results_<region>_<page>.json`.
 
     A file holds the JSON array of the well-formed blocks of the page's latest fetch, over this and
-    all earlier runs; `[]` if there are none. Prints and returns the `request_url` of the landed
-    pages that had no blocks at all, which points to an error page or a robot check.
+    all earlier runs; `[]` if there are none. A page without any block points to an error page or a
+    robot check. The `request_url` of each is reported in the table `<landing>/_without_blocks`,
+    whose rows are returned.
     """
     manifest = landing_manifest(pages.sparkSession, landing)
     fetch = [*_PAGE, *_FETCH_ORDER]
     superseded = superseded_fetches(pages.select(fetch).union(manifest.read().select(fetch)))
-    extracted = materialize(
+    extracted = (
         on_all_cores(pages)
         .select(*fetch, "request_url", jsonld_blocks(F.col("html")).alias("blocks"))
         .join(superseded, "fetch_id", "left_anti")
         .withColumns({"content": _json_array(F.col("blocks")), "blocks": F.size("blocks")})
     )
-    write_named_files(_with_file_name(extracted), landing, subfolder="crawl_date")
-    manifest.upsert(extracted.drop("content"))
+    landed = writing_named_files(_with_file_name(extracted), landing, subfolder="crawl_date")
+    manifest.upsert(landed.drop("file_name"))
 
-    without_blocks = manifest.read().where(F.col("blocks") == 0).select(*_PAGE, "request_url")
-    print("Landed pages without JSON-LD blocks")
-    without_blocks.show(truncate=False)
-    return without_blocks
+    without_blocks = Table(pages.sparkSession, f"{landing}/_without_blocks")
+    without_blocks.replace(manifest.read().where("blocks = 0").select(*_PAGE, "request_url"))
+    return without_blocks.read()
 
 
 def _json_array(blocks: Column) -> Column:
@@ -98,10 +99,9 @@ def _with_file_name(pages: DataFrame) -> DataFrame:
 
 def read_landed_pages(spark: SparkSession, landing: str) -> DataFrame:
     """Each page that `land_pages` wrote, with its file's text and the kinds of records in it."""
-    types = F.transform(F.from_json("content", "array<string>"), inspect_record)["record_type"]
     return (
         read_landed_texts(spark, landing)
-        .withColumn("types", types)
+        .withColumn("types", record_types(F.col("content")))
         .join(_with_file_name(landing_manifest(spark, landing).read()), ["crawl_date", "file_name"])
         .select(
             *_PAGE,

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casario.functions.price_bins import price_bin
 from casario.operators.lookup import attach
 from casario.operators.ordered import Running, with_preceding
 from casario.plans.sightings import (
@@ -134,6 +135,27 @@ def listing_lifetimes(records: DataFrame) -> DataFrame:
     )
 
 
+def bin_moves(records: DataFrame) -> DataFrame:
+    """Listings by their latest region, and by the range of their first and their latest price."""
+    sighting = F.struct(*SIGHTING_ORDER, "price", "region")
+    first_price, last_price = F.col("first.price"), F.col("last.price")
+    return (
+        priced_sightings(records)
+        .groupBy("listing_id")
+        .agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"))
+        .groupBy(
+            "last.region",
+            price_bin(first_price).alias("first_bin"),
+            price_bin(last_price).alias("last_bin"),
+        )
+        .agg(
+            F.count("*").alias("listings"),
+            F.count_if(last_price < first_price).alias("cheaper"),
+            F.count_if(last_price > first_price).alias("dearer"),
+        )
+    )
+
+
 def survival_curves(records: DataFrame) -> DataFrame:
     """Per search, the Kaplan-Meier share of listings still offered after each number of `days`.
 
@@ -178,3 +200,8 @@ def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per search, the share of listings still offered after a given time."""
     return survival_curves(read_page_records(spark, data_dir))
+
+
+def price_bin_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listings repricing has moved from one range of the count report to another."""
+    return bin_moves(read_page_records(spark, data_dir))

@@ -14,10 +14,15 @@ from casario.plans.sightings import (
     measured_listings,
     numbered_sightings,
     on_the_map,
+    plainly_sized_listings,
 )
 from casario.sinks.scratch import materialize
 from casario.sources.archive import read_page_records
 
+# A comparable lies this near, and its size differs by at most this share.
+COMPARABLE_RADIUS_M = 1000
+COMPARABLE_SIZES = Fraction(1, 5)
+
 _CELL = ["cell_y", "cell_x"]
 _STEPS = [(step_y, step_x) for step_y in (-1, 0, 1) for step_x in (-1, 0, 1)]
 # Wider than the 36,001 columns of the globe, so that no row's end touches the next row's start.
@@ -96,22 +101,34 @@ def supply_areas(records: DataFrame) -> DataFrame:
     return attach(cells, areas, ["component"]).drop("cell", "component")
 
 
-def comparables(
-    records: DataFrame,
-    count: int = 5,
-    radius_m: int = 1000,
-    size_tolerance: Fraction = Fraction(1, 5),
-) -> DataFrame:
+def _nearest(listings: DataFrame, payload: str, count: int) -> DataFrame:
+    points = listings.selectExpr("listing_id AS id", "lat", "lon", "size", f"{payload} AS payload")
+    nearest = nearest_of_similar_size(points, count, COMPARABLE_RADIUS_M, COMPARABLE_SIZES)
+    return nearest.withColumnsRenamed({"id": "listing_id", "neighbour_id": "comparable_id"})
+
+
+def comparables(records: DataFrame, count: int = 5) -> DataFrame:
     """For each listing, the nearest others of similar size, with their distance and price."""
-    points = _located_listings(records, "size", "price").select(
-        F.col("listing_id").alias("id"), "lat", "lon", "size", F.col("price").alias("payload")
+    return _nearest(_located_listings(records, "size", "price"), "price", count).selectExpr(
+        "listing_id", "place", "comparable_id", "distance_m", "payload AS comparable_price"
     )
-    return nearest_of_similar_size(points, count, radius_m, size_tolerance).select(
-        F.col("id").alias("listing_id"),
-        "place",
-        F.col("neighbour_id").alias("comparable_id"),
-        "distance_m",
-        F.col("payload").alias("comparable_price"),
+
+
+def below_comparables(records: DataFrame, discount: float = 0.2, count: int = 5) -> DataFrame:
+    """The listings with `count` comparables whose price per m² is `discount` below their median."""
+    own = ["region", "price", "size", "price_per_sqm"]
+    located = on_the_map(plainly_sized_listings(records, "latitude", "longitude", *own))
+    listings = materialize(located)
+    going_rates = (
+        _nearest(listings, "price_per_sqm", count)
+        .groupBy("listing_id")
+        .agg(F.when(F.count("*") == count, F.median("payload")).alias("going_rate"))
+    )
+    return (
+        listings.select("listing_id", *own)
+        .join(going_rates, "listing_id")
+        .withColumn("discount", 1 - F.col("price_per_sqm") / F.col("going_rate"))
+        .where(F.col("discount") >= discount)
     )
 
 
@@ -133,3 +150,8 @@ def dense_supply_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's five nearest of similar size within a kilometre, to judge its price by."""
     return comparables(read_page_records(spark, data_dir))
+
+
+def underpriced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings that ask at least a fifth less per m² than the five comparable flats around them."""
+    return below_comparables(read_page_records(spark, data_dir))

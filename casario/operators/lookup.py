@@ -1,4 +1,4 @@
-"""Joins a per-key summary back onto the rows that it describes."""
+"""Joins in which one side is first reduced to a single row per key."""
 
 from collections.abc import Sequence
 
@@ -19,3 +19,18 @@ def attach(
     renamed = {key: f"_matched_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(summary.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+
+
+def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in `other`.
+
+    This is no semi join, since the optimizer strips the `distinct` from the right side of semi and
+    anti joins. All of a hot key's rows would then meet in a partition that Spark cannot split.
+    """
+    return attach(rows, other.select(*keys).distinct(), keys)
+
+
+def with_keys_not_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that `with_keys_in` leaves out."""
+    present = other.select(*keys).distinct().withColumn("_present", F.lit(True))
+    return attach(rows, present, keys, "left").where(F.col("_present").isNull()).drop("_present")

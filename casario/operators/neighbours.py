@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from casario.functions.geo import earth_centred_m, great_circle_m
 from casario.operators.lookup import attach
+from casario.operators.parsing import on_all_cores
 from casario.operators.ranking import first_per_group
 from casario.sinks.scratch import materialize
 
@@ -72,12 +73,12 @@ def nearest_of_similar_size(
     )
 
 
-def _reach(radius: int) -> float:
+def _reach(radius: int | Column) -> float | Column:
     """Metres that cover, with room for float error, every distance that rounds to `radius`."""
     return radius + 0.51
 
 
-def _cube(metres: Column, radius: int) -> Column:
+def _cube(metres: Column, radius: int | Column) -> Column:
     return F.floor(metres / (3 * _reach(radius))).cast("int")
 
 
@@ -85,21 +86,20 @@ def _band(size: Column) -> Column:
     return F.floor(F.log(size) / math.log(_BAND_RATIO)).cast("int")
 
 
-def _in_own_block(offered: DataFrame, radius: int) -> DataFrame:
+def _in_own_block(offered: DataFrame, radius: int | Column) -> DataFrame:
     cube = {f"block_{axis}": _cube(F.col(axis), radius) for axis in _AXES}
     return offered.withColumns({**cube, "band": _band(F.col("size"))})
 
 
 def _narrower_radii(offered: DataFrame, radius: int, crowded_block: int) -> list[int]:
     """The radii to try before the full one, narrowest first; none if no block is crowded."""
-    radii = []
-    while radius > 0:
-        blocks = _in_own_block(offered, radius).groupBy(*_BLOCK).count()
-        if blocks.where(F.col("count") > crowded_block).isEmpty():
-            break
-        radius //= _RADIUS_STEP
-        radii.insert(0, radius)
-    return radii
+    radii = [radius]
+    while radii[-1] > 0:
+        radii.append(radii[-1] // _RADIUS_STEP)
+    at_each_radius = offered.withColumn("radius", F.explode(F.lit(radii)))
+    blocks = _in_own_block(at_each_radius, F.col("radius")).groupBy("radius", *_BLOCK).count()
+    crowded = blocks.where(F.col("count") > crowded_block).agg(F.min("radius")).first()[0]
+    return [] if crowded is None else sorted(radii[1 : radii.index(crowded) + 2])
 
 
 def _in_reachable_blocks(sites: DataFrame, radius: int, size_tolerance: Fraction) -> DataFrame:
@@ -127,7 +127,7 @@ def _nearest_within(
     is_similar = F.abs(F.col("neighbour_size") - F.col("size")) <= F.col("slack")
     distance = great_circle_m(*map(F.col, ["lat", "lon", "neighbour_lat", "neighbour_lon"]))
     near = (
-        _in_reachable_blocks(sites, radius, size_tolerance)
+        _in_reachable_blocks(on_all_cores(sites), radius, size_tolerance)
         .join(candidates.drop("place"), _BLOCK)
         .where(is_similar & may_be_near)
         .withColumn("distance_m", F.floor(distance + 0.5).cast("int"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores; a larger one stays as it is.
 
-    Pages and descriptions compress so well that a single split can hold seconds of parsing.
+    Pages and descriptions compress so well that a single split can hold seconds of work.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

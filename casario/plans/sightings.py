@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casario.functions.geo import exact_degrees, map_cell
-from casario.functions.listing_fields import is_size_placeholder, listing_id_of, price_of, size_of
+from casario.functions.listing_fields import (
+    is_plain_size,
+    is_size_placeholder,
+    listing_id_of,
+    price_of,
+    size_of,
+)
 from casario.operators.latest import latest_per_key
 from casario.operators.parsing import with_parsed
 from casario.plans.listings import ADVERTISER_URL, raw_listings
@@ -61,6 +67,12 @@ def measured_listings(records: DataFrame, *columns: str | Column) -> DataFrame:
     return latest_sightings(measured_sightings(records), *columns)
 
 
+def plainly_sized_listings(records: DataFrame, *columns: str) -> DataFrame:
+    """The listings whose size is one whole number, not digits joined from a range or a decimal."""
+    is_plain = is_plain_size(F.col("floorSize")).alias("is_plain")
+    return measured_listings(records, *columns, is_plain).where("is_plain").drop("is_plain")
+
+
 def listings_and_mean() -> list[Column]:
     """The aggregates of most market tables: `listings` and their `mean_price_per_sqm`."""
     return [F.count("*").alias("listings"), F.avg("price_per_sqm").alias("mean_price_per_sqm")]

@@ -1,8 +1,11 @@
 """How well each crawl went, and which parts of the site it reached."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casario.functions.delays import seconds_between
 from casario.functions.listing_fields import listing_id_of
 from casario.functions.numbers import digits_as, is_exactly
 from casario.functions.responses import HTTP_OK, brought_data, succeeded
@@ -14,6 +17,11 @@ from casario.sinks.scratch import materialize
 from casario.sources.archive import read_fetched_pages, read_page_records
 
 _CRAWL = ["search_id", "crawl_date"]
+_DELAY_LIMITS = {
+    "over_an_hour": timedelta(hours=1),
+    "over_a_day": timedelta(days=1),
+    "over_a_week": timedelta(weeks=1),
+}
 
 
 def coverage(records: DataFrame) -> DataFrame:
@@ -92,6 +100,19 @@ def request_outcomes(fetches: DataFrame) -> DataFrame:
     )
 
 
+def delay_profile(records: DataFrame) -> DataFrame:
+    """Per crawl, how many records landed more than an hour, a day and a week after their fetch."""
+    delay = F.col("landed_at") - F.col("fetched_at")
+    later_than = [
+        F.count_if(delay > F.lit(limit)).alias(name) for name, limit in _DELAY_LIMITS.items()
+    ]
+    return records.groupBy("crawl_date").agg(
+        F.count("*").alias("records"),
+        *later_than,
+        F.max(seconds_between("fetched_at", "landed_at")).alias("max_delay_s"),
+    )
+
+
 def _trail(elements: Column) -> Column:
     """The usable crumbs of a breadcrumb list, by position and then by place in the list."""
 
@@ -133,6 +154,11 @@ def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_outcomes(read_fetched_pages(spark, data_dir))
 
 
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late records land, and so what a stream would lose by waiting only so long for them."""
+    return delay_profile(read_page_records(spark, data_dir))
+
+
 def breadcrumb_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site's hierarchy of places, rebuilt from the breadcrumbs of its pages."""
     return place_links(read_page_records(spark, data_dir))

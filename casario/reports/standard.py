@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casario.functions.price_bins import PRICE_BINS
+from casario.operators.lookup import attach
 from casario.plans.listings import clean_listings
 from casario.plans.reports import (
     RankOn,
@@ -13,7 +14,8 @@ from casario.plans.reports import (
     rank_regions,
     with_price_bin,
 )
-from casario.plans.sightings import measured_listings
+from casario.plans.sightings import measured_listings, plainly_sized_listings
+from casario.session import session_settings, small_file_settings
 from casario.sinks.scratch import materialize
 from casario.sources.archive import read_page_records
 from casario.sources.landing import read_landed_records
@@ -27,8 +29,9 @@ def run_batch_reports(spark: SparkSession, landing: str, rank_on: RankOn = "form
 
     The files are parsed once: both reports come from the same small table of totals.
     """
-    listings = clean_listings(read_landed_records(spark, landing))
-    reports = Reports.from_totals(materialize(bin_totals(listings)), rank_on)
+    with session_settings(spark, small_file_settings(spark)):
+        totals = materialize(bin_totals(clean_listings(read_landed_records(spark, landing))))
+    reports = Reports.from_totals(totals, rank_on)
     reports.show()
     return reports
 
@@ -48,6 +51,23 @@ def reports_per_listing(records: DataFrame) -> Reports:
     return Reports.from_totals(bin_totals(listings), rank_on="value")
 
 
+def published_against_corrected(records: DataFrame) -> DataFrame:
+    """Each region's published rank, next to its rank without that report's three distortions.
+
+    The corrected mean counts a listing once, skips sizes whose digits were joined from a range or
+    a decimal, and is ranked as a number. `places_gained` is positive where it ranks higher.
+    """
+    published = rank_regions(clean_listings(records)).selectExpr(
+        "region", "mean_price_per_sqm AS published_mean", "rank AS published_rank"
+    )
+    listings = plainly_sized_listings(records, "region", "price", "size")
+    corrected = rank_regions(listings.withColumnRenamed("size", "floorSize"), "value").selectExpr(
+        "region", "mean_price_per_sqm AS corrected_mean", "rank AS corrected_rank"
+    )
+    gained = F.col("published_rank") - F.col("corrected_rank")
+    return attach(published, corrected, ["region"], "left").withColumn("places_gained", gained)
+
+
 def batch_listing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch job on the archived files: counts by price range, with each region's rank."""
     return run_batch_reports(spark, restored_landing(spark, data_dir)).combined()
@@ -80,3 +100,8 @@ def distinct_listing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both reports with each listing counted once, so that long-running ads don't weigh more."""
     reports = reports_per_listing(read_page_records(spark, data_dir))
     return reports.combined().withColumnRenamed("count", "listings")
+
+
+def ranking_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeats, misread sizes and text order move each region in the published ranking."""
+    return published_against_corrected(read_page_records(spark, data_dir))

@@ -23,10 +23,17 @@ def build_session(
     )
 
 
-def listing_settings(spark: SparkSession) -> dict[str, object]:
-    """Settings that list many paths in one task per core, where Spark would start one per path."""
+def small_file_settings(spark: SparkSession) -> dict[str, object]:
+    """Settings for reading very many small files.
+
+    Left to itself, Spark starts a task for every path that it lists. It also counts each file as
+    4 MB, and so gives a task just 32 landed files of 30 KB each.
+    """
     cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": "128k",
+    }
 
 
 @contextmanager

@@ -34,6 +34,12 @@ def write_named_files(files: DataFrame, folder: str, subfolder: str) -> None:
     A file is written under a hidden name and then moved into place. A watching stream never sees
     half of it, and a task that runs twice leaves the same result.
     """
+    needed = files.select(subfolder, "file_name", "content")
+    writing_named_files(needed, folder, subfolder).write.format("noop").mode("append").save()
+
+
+def writing_named_files(files: DataFrame, folder: str, subfolder: str) -> DataFrame:
+    """`write_named_files` as a step of a plan: a row passes, less its `content`, once written."""
     target = Folder(files.sparkSession, folder)
     target.create()
     uri = re.sub(r"\As3[an]:", "s3:", target.uri())
@@ -41,15 +47,15 @@ def write_named_files(files: DataFrame, folder: str, subfolder: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
         for batch in batches:
-            for name in batch["parent"].unique().to_pylist():
-                file_system.create_dir(f"{root}/{name}")
-            for name, file_name, content in zip(*batch.columns, strict=True):
-                parent = f"{root}/{name.as_py()}"
+            parents = [f"{root}/{name}" for name in batch[subfolder].to_pylist()]
+            for parent in set(parents):
+                file_system.create_dir(parent)
+            names = map(_storable, batch["file_name"].to_pylist())
+            for parent, name, content in zip(parents, names, batch["content"], strict=True):
                 unfinished = f"{parent}/.{uuid.uuid4().hex}"
                 with file_system.open_output_stream(unfinished) as stream:
                     stream.write(content.as_buffer())
-                file_system.move(unfinished, f"{parent}/{_storable(file_name.as_py())}")
-            yield pa.record_batch({"files": [batch.num_rows]})
+                file_system.move(unfinished, f"{parent}/{name}")
+            yield batch.drop_columns("content")
 
-    rows = files.select(F.col(subfolder).cast("string").alias("parent"), "file_name", "content")
-    rows.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
+    return files.mapInArrow(write, files.drop("content").schema)

@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from casario.session import listing_settings, session_settings
+from casario.session import session_settings, small_file_settings
 from casario.sinks.folder import Folder
 
 _REPLACE, _APPEND = "replace", "append"
@@ -75,18 +75,21 @@ class Table:
         self._schema = schema
         self._written_here: list[_Commit] = []
 
-    def read(self) -> DataFrame:
-        """The rows committed so far. Partition values keep their type: region '015' stays text."""
-        live = self._live_commits()
-        if not live:
+    def read(self, folders: list[str] | None = None) -> DataFrame:
+        """The rows committed so far, or those in an earlier result of `live_folders`.
+
+        Partition values keep their type: region '015' stays text.
+        """
+        folders = self.live_folders() if folders is None else folders
+        if not folders:
             if self._schema is None:
                 raise FileNotFoundError(f"nothing has been committed to {self._folder.path}")
             return no_rows(self._spark, self._schema)
-        stored = self._folder.read_text(f"{live[-1].name}/{_SCHEMA_FILE}")
+        stored = Folder(self._spark, folders[-1]).read_text(_SCHEMA_FILE)
         schema = StructType.fromJson(json.loads(stored))
         reader = self._spark.read.format(self._file_format).schema(schema)
-        with session_settings(self._spark, listing_settings(self._spark)):
-            rows = reader.load(list(map(self._path_of, live)), ignoreInvalidPartitionPaths=True)
+        with session_settings(self._spark, small_file_settings(self._spark)):
+            rows = reader.load(folders, ignoreInvalidPartitionPaths=True)
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def create(self, schema: StructType) -> None:
@@ -201,8 +204,9 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """One row per key, as of the last committed update."""
-        stored = self._table.read()
-        return self._merge(stored) if self._max_pending else stored
+        folders = self._table.live_folders()
+        stored = self._table.read(folders)
+        return self._merge(stored) if len(folders) > 1 else stored
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Merge `rows` into the table."""

@@ -7,13 +7,15 @@ declared schema next to the `file_name` that it came from.
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from casario.functions.json_text import STRICT_JSON, json_objects
+from casario.functions.json_text import STRICT_JSON, is_json, json_objects
 from casario.schema import RECORD_SCHEMA
 from casario.sinks.named_files import percent_decoded
 from casario.sources.archive import watching
 
+_FLAWED_TEXT = "_flawed_text"
+
 
 def _source_file_name() -> Column:
     # Spark reports names URL-encoded, on top of the encoding that made them safe to store.
@@ -21,13 +23,23 @@ def _source_file_name() -> Column:
 
 
 def _records(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    reader = reader.schema(StructType.fromDDL(RECORD_SCHEMA)).options(**STRICT_JSON)
-    scan = reader.json(str(folder), multiLine=True, recursiveFileLookup=True)
-    return scan.select(_source_file_name(), F.struct("*").alias("jsonld"))
+    fields = StructType.fromDDL(RECORD_SCHEMA).fields
+    scan = (
+        reader.schema(StructType([*fields, StructField(_FLAWED_TEXT, StringType())]))
+        .options(columnNameOfCorruptRecord=_FLAWED_TEXT, **STRICT_JSON)
+        .json(str(folder), multiLine=True, recursiveFileLookup=True)
+    )
+    # Spark reads past a field of the wrong type, as it should, but also past some syntax errors.
+    well_formed = scan.where(F.col(_FLAWED_TEXT).isNull() | is_json(F.col(_FLAWED_TEXT)))
+    jsonld = F.struct(*(field.name for field in fields))
+    return well_formed.select(_source_file_name(), jsonld.alias("jsonld"))
 
 
 def read_landed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all landed files. A malformed file gives one record of nulls."""
+    """The records of all landed files. A malformed file gives none, or one that is all null.
+
+    Spark stops reading a file at the end of its first JSON value, and ignores any text after it.
+    """
     return _records(spark.read, folder)
 
 

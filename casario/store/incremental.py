@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casario.operators.parsing import on_all_cores
 from casario.plans.listings import clean_listings
 from casario.plans.reports import REGION_TOTALS_SCHEMA, TOTALS, add_up, mean_of_totals, totals_by
 from casario.plans.sightings import measured_sightings
@@ -105,7 +106,7 @@ def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of current listings from the archive, then merge the landed files into it."""
     listings = CurrentListings(spark, scratch_folder(spark, "current"))
     listings.load_archive(read_page_records(spark, data_dir))
-    listings.merge_files(read_landing_files(spark, data_dir))
+    listings.merge_files(on_all_cores(read_landing_files(spark, data_dir)))
     return listings.read()
 
 
@@ -113,5 +114,5 @@ def merge_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's region totals, then bring them up to date from the landed files."""
     totals = RegionTotals(spark, scratch_folder(spark, "totals"))
     totals.load_archive(read_page_records(spark, data_dir))
-    totals.apply_files(read_landing_files(spark, data_dir))
+    totals.apply_files(on_all_cores(read_landing_files(spark, data_dir)))
     return totals.report()

@@ -1,18 +1,18 @@
 """Upkeep of a listing store: adding late arrivals, and merging small files."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casario.functions.delays import is_late
-from casario.operators.lookup import attach
+from casario.operators.lookup import attach, with_keys_not_in
 from casario.plans.listings import clean_listings
 from casario.sinks.scratch import materialize, scratch_folder
 from casario.sinks.table import Table
 from casario.sources.archive import crawl_dates, read_page_records
 from casario.store.listings import listing_store
 
-# A million listings make a Parquet file of one to two hundred megabytes.
-ROWS_PER_FILE = 1_000_000
+# This many listings are about 40 MB of Parquet, and five times that while a task holds them.
+ROWS_PER_FILE = 250_000
 
 _PROVENANCE = ["record_id", "crawl_date", "fetched_at", "landed_at"]
 
@@ -36,7 +36,7 @@ def backfill(store: Table, records: DataFrame) -> None:
     listings = clean_listings(records, *_PROVENANCE)
     store.create(listings.schema)
     stored = store.read().where(F.col("crawl_date").isin(crawl_dates(records)))
-    store.append(listings.join(stored.select("record_id").distinct(), "record_id", "left_anti"))
+    store.append(with_keys_not_in(listings, stored, ["record_id"]))
 
 
 def append_crawls(store: Table, records: DataFrame) -> None:
@@ -47,21 +47,22 @@ def append_crawls(store: Table, records: DataFrame) -> None:
 def compact(store: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite a listing store into files of about `rows_per_file` rows, and never into more files.
 
-    A small region gets one file, and a large one is dealt evenly over many tasks. Readers see the
-    earlier files until the rewrite is complete. Returns the `region_inventory` from before.
+    A large region's files are merged in groups, by many tasks and without a shuffle. Only small
+    regions are shuffled, into one file each. Readers see the earlier files until the rewrite is
+    complete. Returns the `region_inventory` from before.
     """
     rows = store.read()
     before = materialize(region_inventory(rows))
+    # A stored region is never empty text, which can therefore stand in for null.
+    region = F.coalesce("region", F.lit(""))
     wanted = F.least("files", F.ceil(F.col("listings") / rows_per_file))
-    tasks = before.agg(F.sum(wanted)).first()[0]
-    if tasks:
-        # Each region gets a run of tasks to itself, one for each file.
-        first_task = F.sum(wanted).over(Window.orderBy("region")) - wanted
-        runs = before.select("region", first_task.alias("first_task"), wanted.alias("tasks"))
-        salted = rows.withColumn("salt", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-        task = (F.col("first_task") + F.pmod("salt", "tasks")).cast("int")
-        dealt = attach(salted, runs, ["region"]).repartitionById(tasks, task)
-        store.replace(dealt.select(rows.columns), rebalance=False)
+    large = dict(before.where(F.col("listings") > rows_per_file).select(region, wanted).collect())
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    merged = rows.where(~region.isin(*large)).repartition(cores, "region")
+    for name, files in large.items():
+        merged = merged.union(rows.where(region == name).coalesce(files))
+    store.replace(merged, rebalance=False)
     return before
 
 

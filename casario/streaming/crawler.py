@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casario.functions.delays import is_late, seconds_between
 from casario.functions.responses import succeeded
-from casario.operators.lookup import attach
+from casario.operators.lookup import with_keys_in
 from casario.operators.ordered import Running, with_preceding
 from casario.sinks.table import Table, UpsertTable
 from casario.sources.archive import crawl_dates, stream_archive
@@ -103,7 +103,7 @@ def start_retry_recovery(
         with cached(batch) as arrivals:
             log.append(arrivals, tag)
             same_crawls = log.read().where(F.col("crawl_date").isin(crawl_dates(arrivals)))
-            with cached(attach(same_crawls, arrivals.select(_PAGE).distinct(), _PAGE)) as touched:
+            with cached(with_keys_in(same_crawls, arrivals, _PAGE)) as touched:
                 recoveries.upsert(failures_with_retries(touched), tag)
 
     requests = fetches.select("fetch_id", *_PAGE, "fetched_at", succeeded().alias("succeeded"))

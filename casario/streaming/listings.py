@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from casario.operators.lookup import with_keys_in
 from casario.operators.ordered import Running, with_preceding
 from casario.plans.sightings import latest_sightings, measured_sightings, priced_sightings
 from casario.sinks.scratch import materialize
@@ -68,7 +69,7 @@ def price_cuts(arrivals: DataFrame, known: DataFrame, percent: int) -> DataFrame
     that wasn't fetched after it, such as a late or a repeated one, replaces nothing.
     """
     # A stored sighting has no landing time, and so comes before all arrivals of its listing.
-    stored = known.join(arrivals.select("listing_id").distinct(), "listing_id", "left_semi")
+    stored = with_keys_in(known, arrivals, ["listing_id"])
     sightings = arrivals.distinct().unionByName(stored, allowMissingColumns=True)
     sighting, replaced = F.struct(*_KNOWN_PRICE), F.col("replaced")
     known_so_far = {"replaced": Running(F.max, sighting)}

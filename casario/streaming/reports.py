@@ -1,6 +1,7 @@
 """The standard reports, kept up to date while listings arrive."""
 
 import time
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,11 +22,16 @@ from casario.sinks.scratch import scratch_folder
 from casario.sinks.table import Table
 from casario.sources.archive import read_page_records, stream_archive, watching
 from casario.sources.replay import RecordReplay, restored_landing
-from casario.streaming.runner import run_in_scratch, run_to_end, running, start_publishing
+from casario.streaming.runner import (
+    has_ended,
+    run_in_scratch,
+    run_to_end,
+    running,
+    start_publishing,
+    uninterrupted,
+)
 from casario.streaming.store import start_listing_stream
 
-_POLL_SECONDS = 1
-
 
 def start_store_reports(
     spark: SparkSession, store: str, output: str, checkpoint: str, interval: str | None = None
@@ -68,16 +74,15 @@ def run_live_reports(
     deadline = time.monotonic() + (float("inf") if seconds is None else seconds)
     ingest = start_listing_stream(spark, landing, store, f"{checkpoint}/listings", interval)
     shown_offset = None
-    with running(ingest):
-        try:
+    with running(ingest), suppress(KeyboardInterrupt):
+        with uninterrupted():
             show()
-            while not ingest.awaitTermination(_POLL_SECONDS) and time.monotonic() < deadline:
+        while not has_ended(ingest) and time.monotonic() < deadline:
+            with uninterrupted():
                 progress = ingest.lastProgress
                 if progress and progress.sources[0].endOffset != shown_offset:
                     shown_offset = progress.sources[0].endOffset
                     refresh()
-        except KeyboardInterrupt:
-            print("Interrupted: stopping the stream")
     return refresh()
 
 

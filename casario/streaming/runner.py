@@ -1,19 +1,22 @@
 """Starting, publishing and stopping streaming queries."""
 
+import signal
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from casario.session import listing_settings, session_settings
+from casario.session import session_settings, small_file_settings
 from casario.sinks.scratch import scratch_folder, scratch_scope
 from casario.sinks.table import Table, no_rows
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _CORES_PER_SMALL_STATE_PARTITION = 64
+_POLL_SECONDS = 1
 
 
 def small_state(spark: SparkSession) -> dict[str, object]:
@@ -26,8 +29,16 @@ def small_state(spark: SparkSession) -> dict[str, object]:
 
 
 def large_state(spark: SparkSession) -> dict[str, object]:
-    """Settings for state that grows with the data: off the heap, unless the session says where."""
-    return {_STATE_PROVIDER: spark.conf.get(_STATE_PROVIDER, None) or _ROCKSDB}
+    """Settings for state that grows with the data, as far as the session has none of its own.
+
+    The state lives off the heap on all cores, and a micro-batch saves only what it changed.
+    """
+    defaults = {
+        _SHUFFLE_PARTITIONS: spark.sparkContext.defaultParallelism,
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": True,
+    }
+    return {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
 
 
 def start(
@@ -100,18 +111,46 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def running(query: StreamingQuery) -> Iterator[None]:
     """Stop a query when the block ends, be it by an error or an interrupt."""
     spark = SparkSession.active()
-    # A file source lists each micro-batch with the session's settings, not with the query's copy.
-    with session_settings(spark, listing_settings(spark)):
+    # A file source plans each micro-batch with the session's settings, not with the query's copy.
+    with session_settings(spark, small_file_settings(spark)):
         try:
             yield
         finally:
             query.stop()
 
 
+@contextmanager
+def uninterrupted() -> Iterator[None]:
+    """Hold back Ctrl-C and SIGTERM until a block ends, and raise `KeyboardInterrupt` then.
+
+    PySpark's own handler fails if the signal comes in the middle of a call to the JVM.
+    """
+    received = []
+    is_main_thread = threading.current_thread() is threading.main_thread()
+    handlers = {
+        number: signal.signal(number, lambda number, _: received.append(number))
+        for number in ((signal.SIGINT, signal.SIGTERM) if is_main_thread else ())
+    }
+    try:
+        yield
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+    if received:
+        raise KeyboardInterrupt
+
+
+def has_ended(query: StreamingQuery) -> bool:
+    """Wait a moment for a query to end, and raise its error if it failed."""
+    with uninterrupted():
+        return query.awaitTermination(_POLL_SECONDS)
+
+
 def run_to_end(query: StreamingQuery) -> None:
-    """Wait for a query to end, and raise its error if it fails."""
+    """Wait for a query to end. An interrupt stops it, and is then passed on."""
     with running(query):
-        query.awaitTermination()
+        while not has_ended(query):
+            continue
 
 
 def run_in_scratch(

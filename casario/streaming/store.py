@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casario.plans.listings import clean_listings
 from casario.schema import LISTING_COLUMNS, LISTING_SCHEMA
-from casario.session import listing_settings, session_settings
+from casario.session import session_settings, small_file_settings
 from casario.sinks.folder import Folder
 from casario.sinks.scratch import scratch_folder
 from casario.sinks.table import SPREAD_WRITES, no_rows
@@ -42,7 +42,7 @@ def read_streamed_store(spark: SparkSession, store: str) -> DataFrame:
     """The listings that the stream has committed at this moment; none before it has started."""
     if not Folder(spark, store).exists():
         return no_rows(spark, LISTING_SCHEMA)
-    with session_settings(spark, listing_settings(spark)):
+    with session_settings(spark, small_file_settings(spark)):
         return spark.read.schema(LISTING_SCHEMA).parquet(str(store)).select(LISTING_COLUMNS)
 
 

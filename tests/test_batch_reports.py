@@ -86,6 +86,7 @@ def test_the_batch_job_skips_malformed_files_and_shows_both_reports(spark, tmp_p
     # Corrupted on purpose for the test.
     malformed = ["", whole[:-1], landed_text([flat(), [flat()]]), whole.replace('"', "'")]
     malformed += [whole.replace("50m²", "50\nm²", 1), whole.replace('"50m²"', '"50m²",', 1)]
+    malformed += [whole.replace('"object": {', '"object": {]', 1)]
     for page, text in enumerate([*malformed, "[]"]):
         land(tmp_path, f"results_oeste_{page}.json", text)
     land(tmp_path, "results_sul_1.json", [{"@type": "Product"}, flat(), flat(price=100_000)])

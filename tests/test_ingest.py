@@ -75,13 +75,13 @@ def test_only_a_later_fetch_replaces_a_landed_page(spark, tmp_path):
     assert json.loads(land_fetch(3, "rerun")) == [{"name": "rerun"}]
 
 
-def test_pages_without_blocks_are_reported_and_land_an_empty_array(spark, tmp_path, capsys):
+def test_pages_without_blocks_are_reported_and_land_an_empty_array(spark, tmp_path):
     pages = [None, "<html>Are you a robot?</html>", page_html("{broken"), page_html(flat())]
     fetches = [fetch_row(page, html, page=page) for page, html in enumerate(pages, start=1)]
     reported = land_pages(frame(spark, "fetched_pages", fetches), tmp_path)
 
     assert rows_of(reported, "request_url") == [(fetch["request_url"],) for fetch in fetches[:2]]
-    assert fetches[1]["request_url"] in capsys.readouterr().out
+    assert rows_of(Table(spark, tmp_path / "_without_blocks").read()) == rows_of(reported)
     assert [file.read_text() for file in tmp_path.glob("*/results_sul_[123].json")] == ["[]"] * 3
     assert rows_of(run_batch_reports(spark, tmp_path).counts) == [("200K-300K", "sul", 1)]
 

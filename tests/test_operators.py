@@ -14,7 +14,7 @@ from casario.operators.clipping import clipped_means
 from casario.operators.components import with_component
 from casario.operators.copies import thin_out_copies
 from casario.operators.latest import latest_per_key
-from casario.operators.lookup import attach
+from casario.operators.lookup import attach, with_keys_in, with_keys_not_in
 from casario.operators.neighbours import nearest_of_similar_size
 from casario.operators.ordered import Running, is_hot_key, with_preceding
 from casario.operators.quantiles import exact_quantiles
@@ -152,6 +152,14 @@ def test_a_summary_is_attached_to_null_keys_too(spark):
     assert rows_of(attach(rows, summary, ["key"], "left")) == [("a", 1), ("b", None), (None, 2)]
 
 
+@pytest.mark.parametrize(("choose", "ids"), [(with_keys_in, [0, 1]), (with_keys_not_in, [2])])
+def test_repeated_keys_are_reduced_before_they_are_looked_up(spark, capsys, choose, ids):
+    chosen = choose(spark.range(3), spark.range(1_000).selectExpr("id % 2 AS id"), ["id"])
+    chosen.explain()
+    assert "HashAggregate" in capsys.readouterr().out
+    assert rows_of(chosen) == list(zip(ids))
+
+
 def test_ties_share_a_rank_and_leave_a_gap(spark):
     rows = [(None, "a", 4), (None, "b", 2), (None, "c", 4), ("x", "d", 7)]
     table = table_of(spark, "key string, name string, count bigint", rows)

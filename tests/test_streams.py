@@ -1,6 +1,9 @@
 """Streams give the same result in any batching, and lose or repeat nothing over a restart."""
 
+import signal
+import time
 from pathlib import Path
+from threading import Timer, main_thread
 
 import pyarrow.parquet as pq
 import pytest
@@ -155,12 +158,15 @@ def test_live_reports_start_empty_follow_arrivals_and_end_on_interrupt(spark, fo
         listed = sum(row["count"] for row in reports.counts.collect())
         if listed not in shown:
             shown.append(listed)
-            if listed == 2:
-                raise KeyboardInterrupt
-            land(landing, f"results_sul_{listed}.json", [flat()])
+            if listed < 2:
+                land(landing, f"results_sul_{listed}.json", [flat()])
+            else:
+                Timer(0.3, signal.pthread_kill, [main_thread().ident, signal.SIGINT]).start()
 
     monkeypatch.setattr(Reports, "show", watch)
+    deadline = time.monotonic() + 120
     reports = run_live_reports(spark, *folders, interval="100 milliseconds", seconds=120)
+    assert time.monotonic() < deadline
     assert shown == [0, 1, 2] and spark.streams.active == []
     assert rows_of(reports.combined()) == [("200K-300K", "sul", 2, "4,000.00", 1)]
     assert read_streamed_store(spark, store).count() == 2
