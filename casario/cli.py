@@ -14,7 +14,7 @@ from casario.models import delisting, price, region, segments, size
 from casario.plans.listings import clean_listings
 from casario.plans.reports import RankOn
 from casario.reports.standard import run_batch_reports
-from casario.session import build_session
+from casario.session import build_session, session_settings, small_file_settings
 from casario.sinks.table import Table
 from casario.sources.archive import (
     read_crawl_searches,
@@ -23,14 +23,14 @@ from casario.sources.archive import (
     read_page_records,
     stream_archive,
 )
-from casario.sources.landing import read_landed_texts
+from casario.sources.landing import read_landed_texts, stream_landed_texts
 from casario.sources.replay import restore_files
 from casario.store import maintenance
 from casario.store.incremental import CurrentListings, RegionTotals
 from casario.store.listings import export_json, listing_store, rebuild_store, split_by_validation
 from casario.streaming import crawler, listings, prices, reports, validation
 from casario.streaming.runner import run_to_end
-from casario.streaming.store import LiveListings
+from casario.streaming.store import LiveListings, read_streamed_store
 
 _SHOWN_CHARACTERS = 200
 
@@ -79,7 +79,18 @@ def restore(spark: SparkSession, archive: str, landing: str) -> None:
 
 def audit(spark: SparkSession, landing: str, quarantine: str) -> None:
     """Count the landed files by status, and copy the malformed ones to a quarantine."""
-    audit_files(read_landed_texts(spark, landing), quarantine).groupBy("status").count().show()
+    with session_settings(spark, small_file_settings(spark)):
+        audited = audit_files(read_landed_texts(spark, landing), quarantine)
+    audited.groupBy("status").count().show()
+
+
+def validate(
+    spark: SparkSession, landing: str, output: str, checkpoint: str, interval: str | None
+) -> None:
+    """Split arriving files into clean listings, rejected listings and malformed files."""
+    files = stream_landed_texts(spark, landing)
+    with suppress(KeyboardInterrupt):
+        run_to_end(validation.start_validation_split(files, output, checkpoint, interval))
 
 
 def report(spark: SparkSession, landing: str, rank_on: RankOn) -> None:
@@ -116,9 +127,11 @@ def append(spark: SparkSession, archive: str, store: str) -> None:
     maintenance.append_crawls(listing_store(spark, store), read_page_records(spark, archive))
 
 
-def compact(spark: SparkSession, store: str) -> None:
-    """Merge the small files that `append` leaves in a listing store."""
-    maintenance.compact(listing_store(spark, store))
+def compact(spark: SparkSession, store: str, from_stream: str | None) -> None:
+    """Merge the small files that repeated appends leave in a listing store."""
+    target = listing_store(spark, store)
+    rows = read_streamed_store(spark, from_stream) if from_stream else target.read()
+    maintenance.compact_into(rows, target)
 
 
 def backfill(spark: SparkSession, archive: str, store: str) -> None:
@@ -191,6 +204,7 @@ _OPTIONS = {
     "--seconds": {"type": float, "help": "stop watching after this long"},
     "--rank-on": {"choices": get_args(RankOn), "default": "formatted"},
     "--quarantine": {"help": "table for the rejected listings"},
+    "--from-stream": {"help": "take the listings from this store of the `stream` command"},
     "--load-archive": {"action": "store_true", "help": "take in the archived records first"},
 }
 
@@ -216,13 +230,14 @@ def build_parser() -> argparse.ArgumentParser:
     add(land, "archive landing --output")
     add(restore, "archive landing")
     add(audit, "landing quarantine")
+    add(validate, "landing output checkpoint --interval")
     add(report, "landing --rank-on")
     add(stream, "landing store checkpoint --interval --seconds --rank-on")
     add(sql, "store statement --output")
     add(rank_pages, "archive store")
     add(rebuild, "archive store --quarantine")
     add(append, "archive store")
-    add(compact, "store")
+    add(compact, "store --from-stream")
     add(backfill, "archive store")
     add(merge, "archive folder --load-archive")
     add(export, "archive folder")

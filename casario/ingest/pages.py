@@ -46,8 +46,8 @@ def page_records(pages: DataFrame) -> DataFrame:
 def superseded_fetches(fetches: DataFrame) -> DataFrame:
     """The `fetch_id` of every fetch whose page was fetched again later in the same crawl.
 
-    They are few, and finding them reads no html. Leaving them out is therefore far cheaper than
-    shuffling whole pages to pick the latest.
+    Finding them reads no html. They are left out only after extraction, so no html is shuffled
+    either, and nothing at all where they are few enough for Spark to broadcast.
     """
     latest = latest_per_key(fetches, _PAGE, _FETCH_ORDER, ["fetch_id"]).select("fetch_id")
     return materialize(fetches.select("fetch_id").join(latest, "fetch_id", "left_anti"))

@@ -121,7 +121,8 @@ def listing_lifetimes(records: DataFrame) -> DataFrame:
             F.min("crawl_date").alias("first_crawl"),
             F.max("crawl_date").alias("last_crawl"),
             F.datediff(F.max("crawl_date"), F.min("crawl_date")).alias("days_listed"),
-            F.count_distinct("crawl_date").cast("int").alias("crawls_seen"),
+            # Crawls are weekly, so the set is tiny; a distinct count would take one more shuffle.
+            F.size(F.collect_set("crawl_date")).alias("crawls_seen"),
             F.min(sighting)["price"].alias("first_price"),
             F.max(sighting)["price"].alias("last_price"),
             F.count_if(F.col("price") < F.col("previous.price")).cast("int").alias("price_cuts"),

@@ -1,6 +1,6 @@
 """What validation removes, and how well the site fills each field."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from casario.functions.fingerprints import fingerprint
@@ -48,35 +48,35 @@ def funnel(records: DataFrame, *groups: str) -> DataFrame:
     )
 
 
-def _traits(field: str) -> Column:
-    value = F.col(field)
-    return F.struct(
-        fingerprint(value).alias("fingerprint"),
-        F.length(value).alias("length"),
-        (F.ltrim(value) == "").alias("is_blank"),
-    ).alias(field)
+def _per_field(sightings: DataFrame) -> GroupedData:
+    stacked = sightings.unpivot("crawl_date", list(RAW_FIELDS), "field", "value")
+    return stacked.groupBy("crawl_date", "field")
 
 
-def field_profile(records: DataFrame) -> DataFrame:
-    """One row per crawl and raw field: its null, blank and distinct values and its longest one."""
-    sightings = F.col("sightings")
-    per_value = (
-        raw_listings(records, "record_id", "crawl_date")
-        .select("record_id", "crawl_date", *map(_traits, RAW_FIELDS))
-        .distinct()
-        .unpivot("crawl_date", list(RAW_FIELDS), "field", "traits")
-        .groupBy("crawl_date", "field", "traits.fingerprint", "traits.length", "traits.is_blank")
-        .agg(F.count("*").alias("sightings"))
+def _gaps(sightings: DataFrame) -> DataFrame:
+    """Null and blank values. Dropping copies shuffles a flag for each field, not its text."""
+    is_blank = [(F.ltrim(field) == "").alias(field) for field in RAW_FIELDS]
+    return _per_field(sightings.select("record_id", "crawl_date", *is_blank).distinct()).agg(
+        F.count("*").alias("sightings"),
+        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.count_if("value").alias("blank_values"),
     )
-    return per_value.groupBy("crawl_date", "field").agg(
-        F.sum(sightings).alias("sightings"),
-        F.sum(F.when(F.col("fingerprint").isNull(), sightings).otherwise(0)).alias("null_values"),
-        F.sum(F.when(F.col("is_blank"), sightings).otherwise(0)).alias("blank_values"),
-        F.count("fingerprint").alias("distinct_values"),
-        F.max("length").alias("max_length"),
+
+
+def _variety(sightings: DataFrame) -> DataFrame:
+    """Distinct and longest values, to which copies make no difference."""
+    return _per_field(sightings).agg(
+        F.count_distinct(fingerprint(F.col("value"))).alias("distinct_values"),
+        F.max(F.length("value")).alias("max_length"),
     )
 
 
+def field_profile(records: DataFrame) -> DataFrame:
+    """One row per crawl and raw field: its null, blank and distinct values and its longest one."""
+    sightings = raw_listings(records, "record_id", "crawl_date")
+    return _gaps(sightings).join(_variety(sightings), ["crawl_date", "field"])
+
+
 def validation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per search and crawl, how many records each validation step removes."""
     return funnel(read_page_records(spark, data_dir), "search_id", "crawl_date")

@@ -70,7 +70,8 @@ def published_against_corrected(records: DataFrame) -> DataFrame:
 
 def batch_listing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch job on the archived files: counts by price range, with each region's rank."""
-    return run_batch_reports(spark, restored_landing(spark, data_dir)).combined()
+    with restored_landing(spark, data_dir) as landing:
+        return run_batch_reports(spark, landing).combined()
 
 
 def price_bins_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,12 +26,13 @@ def build_session(
 def small_file_settings(spark: SparkSession) -> dict[str, object]:
     """Settings for reading very many small files.
 
-    Left to itself, Spark starts a task for every path that it lists. It also counts each file as
-    4 MB, and so gives a task just 32 landed files of 30 KB each.
+    Left to itself, Spark lists a dozen partitioned folders in a job each, with a task for every
+    path. It also counts each file as 4 MB, and so gives a task just 32 landed files of 30 KB.
     """
     cores = spark.sparkContext.defaultParallelism
     return {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": 4,
         "spark.sql.files.openCostInBytes": "128k",
     }
 

@@ -34,17 +34,30 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _new_folder(spark: SparkSession, label: str) -> tuple[Folder, str]:
+    root, name = Folder(spark, shared_root(spark)), f"casario-{label}-{uuid.uuid4().hex}"
+    Folder(spark, f"{root.path}/{name}").create()
+    return root, name
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create a new, empty folder on shared storage, for the enclosing scope or the application."""
-    root = Folder(spark, shared_root(spark))
-    name = f"casario-{label}-{uuid.uuid4().hex}"
-    created = Folder(spark, f"{root.path}/{name}")
-    created.create()
+    root, name = _new_folder(spark, label)
     if removals := _scope.get():
         removals.callback(root.remove, name)
     else:
         root.remove_at_exit(name)
-    return created.path
+    return f"{root.path}/{name}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new, empty folder on shared storage that is removed when the block ends."""
+    root, name = _new_folder(spark, label)
+    try:
+        yield f"{root.path}/{name}"
+    finally:
+        root.remove(name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """Plays archived data back the way it arrived, so that folder and stream jobs can reprocess it."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casario.sinks.folder import Folder
 from casario.sinks.named_files import write_named_files
-from casario.sinks.scratch import scratch_folder
+from casario.sinks.scratch import scratch_folder, temporary_folder
 from casario.sources.archive import ARCHIVE_SCHEMAS, read_landing_files
 
 
@@ -23,11 +24,12 @@ def restore_files(files: DataFrame, landing: str) -> None:
     write_named_files(named, landing, subfolder="crawl_date")
 
 
-def restored_landing(spark: SparkSession, data_dir: str) -> str:
-    """A scratch landing folder that holds all of the archive's files."""
-    landing = scratch_folder(spark, "landing")
-    restore_files(read_landing_files(spark, data_dir), landing)
-    return landing
+@contextmanager
+def restored_landing(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A landing folder that holds all of the archive's files for the length of a block."""
+    with temporary_folder(spark, "landing") as landing:
+        restore_files(read_landing_files(spark, data_dir), landing)
+        yield landing
 
 
 class RecordReplay:
@@ -36,7 +38,7 @@ class RecordReplay:
     A file stream takes files in the order of their modification times, which says nothing about
     the rows in them. The replay sorts the rows into one folder per date in a single pass, and
     then releases one folder after the other. Of each record it copies only the fields that the
-    price streams read (kind, url and size); the others arrive as null.
+    reports read (kind, url and size); the others arrive as null.
     """
 
     def __init__(self, records: DataFrame, delivery_date: Column):

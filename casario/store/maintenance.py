@@ -45,17 +45,24 @@ def append_crawls(store: Table, records: DataFrame) -> None:
 
 
 def compact(store: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Rewrite a listing store into files of about `rows_per_file` rows, and never into more files.
+    """Rewrite a listing store into fewer files, and return its `region_inventory` from before.
+
+    Readers see the earlier files until the rewrite is complete.
+    """
+    return compact_into(store.read(), store, rows_per_file)
+
+
+def compact_into(rows: DataFrame, store: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Make stored listings the content of `store`, in files of about `rows_per_file` rows.
 
     A large region's files are merged in groups, by many tasks and without a shuffle. Only small
-    regions are shuffled, into one file each. Readers see the earlier files until the rewrite is
-    complete. Returns the `region_inventory` from before.
+    regions are shuffled, into one file each. Returns the `region_inventory` of the rows.
     """
-    rows = store.read()
     before = materialize(region_inventory(rows))
     # A stored region is never empty text, which can therefore stand in for null.
     region = F.coalesce("region", F.lit(""))
     wanted = F.least("files", F.ceil(F.col("listings") / rows_per_file))
+    # One row for each large partition folder: far less than the file list that Spark holds.
     large = dict(before.where(F.col("listings") > rows_per_file).select(region, wanted).collect())
 
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -18,7 +18,6 @@ from casario.plans.reports import (
     rank_totals,
     totals_by,
 )
-from casario.sinks.scratch import scratch_folder
 from casario.sinks.table import Table
 from casario.sources.archive import read_page_records, stream_archive, watching
 from casario.sources.replay import RecordReplay, restored_landing
@@ -27,6 +26,7 @@ from casario.streaming.runner import (
     run_in_scratch,
     run_to_end,
     running,
+    scratch_stream_folders,
     start_publishing,
     uninterrupted,
 )
@@ -120,10 +120,11 @@ def start_ranking_snapshots(
 
 
 def _snapshots(totals: DataFrame) -> DataFrame:
-    """Rankings as of each crawl, from totals that have one row per crawl and region."""
+    """Rankings as of each crawl, from the few totals that there are per crawl and region."""
     from_then_on = F.filter("crawls", lambda crawl: crawl >= F.col("crawl_date"))
     counted_in = (
-        totals.withColumn("crawls", F.collect_set("crawl_date").over(Window.partitionBy()))
+        totals.coalesce(1)
+        .withColumn("crawls", F.collect_set("crawl_date").over(Window.partitionBy()))
         .where("is_listing")
         .withColumn("crawl_date", F.explode(from_then_on))
     )
@@ -133,8 +134,9 @@ def _snapshots(totals: DataFrame) -> DataFrame:
 
 def stream_live_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming job on the archived files: counts by price range, with each region's rank."""
-    landing, folder = restored_landing(spark, data_dir), scratch_folder(spark, "stream")
-    return run_live_reports(spark, landing, f"{folder}/listings", f"{folder}/checkpoint").combined()
+    store, checkpoint = scratch_stream_folders(spark)
+    with restored_landing(spark, data_dir) as landing:
+        return run_live_reports(spark, landing, store, checkpoint).combined()
 
 
 def stream_price_bin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,8 +154,7 @@ def stream_region_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_report_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the live ranking moved as the stream took in one archived crawl after another."""
     replay = RecordReplay(read_page_records(spark, data_dir), F.col("crawl_date"))
-    folder = scratch_folder(spark, "stream")
-    output, checkpoint = f"{folder}/snapshots", f"{folder}/checkpoint"
+    output, checkpoint = scratch_stream_folders(spark)
     query = start_ranking_snapshots(replay.stream(), output, checkpoint, interval="0 seconds")
     with running(query):
         for _ in replay.deliveries():

@@ -153,10 +153,16 @@ def run_to_end(query: StreamingQuery) -> None:
             continue
 
 
+def scratch_stream_folders(spark: SparkSession) -> tuple[str, str]:
+    """Places in scratch space for a stream's output and for its checkpoint."""
+    folder = scratch_folder(spark, "stream")
+    return f"{folder}/output", f"{folder}/checkpoint"
+
+
 def run_in_scratch(
     start_job: Callable[..., StreamingQuery], stream: DataFrame, *static: DataFrame
 ) -> str:
     """Run a `start_*` job over all that a stream holds now, and return its output folder."""
-    folder = scratch_folder(stream.sparkSession, "stream")
-    run_to_end(start_job(stream, *static, f"{folder}/output", f"{folder}/checkpoint"))
-    return f"{folder}/output"
+    output, checkpoint = scratch_stream_folders(stream.sparkSession)
+    run_to_end(start_job(stream, *static, output, checkpoint))
+    return output

@@ -10,12 +10,12 @@ from casario.plans.listings import clean_listings
 from casario.schema import LISTING_COLUMNS, LISTING_SCHEMA
 from casario.session import session_settings, small_file_settings
 from casario.sinks.folder import Folder
-from casario.sinks.scratch import scratch_folder
+from casario.sinks.scratch import temporary_folder
 from casario.sinks.table import SPREAD_WRITES, no_rows
 from casario.sources.archive import crawl_dates, read_landing_files
 from casario.sources.landing import stream_landed_records
 from casario.sources.replay import restore_files, restored_landing
-from casario.streaming.runner import run_to_end, running, start
+from casario.streaming.runner import run_to_end, running, scratch_stream_folders, start
 
 PRICE_SPAN_BY_ROOMS = """
     SELECT region, numberOfRooms AS rooms, count(*) AS listings,
@@ -88,15 +88,11 @@ def growth_by_run(snapshots: list[DataFrame]) -> DataFrame:
     )
 
 
-def _store_and_checkpoint(spark: SparkSession) -> tuple[str, str]:
-    folder = scratch_folder(spark, "stream")
-    return f"{folder}/listings", f"{folder}/checkpoint"
-
-
 def stream_listings_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived files into the clean, typed listing store, and read it back."""
-    store, checkpoint = _store_and_checkpoint(spark)
-    run_to_end(start_listing_stream(spark, restored_landing(spark, data_dir), store, checkpoint))
+    store, checkpoint = scratch_stream_folders(spark)
+    with restored_landing(spark, data_dir) as landing:
+        run_to_end(start_listing_stream(spark, landing, store, checkpoint))
     return read_streamed_store(spark, store)
 
 
@@ -104,25 +100,23 @@ def stream_restart_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFr
     """What three runs on one checkpoint store: after the first crawl, the rest, and nothing new."""
     files = read_landing_files(spark, data_dir)
     in_first_crawl = F.col("crawl_date").isin(crawl_dates(files)[:1])
-    landing = scratch_folder(spark, "landing")
-    store, checkpoint = _store_and_checkpoint(spark)
-
-    def run() -> DataFrame:
-        run_to_end(start_listing_stream(spark, landing, store, checkpoint))
-        return read_streamed_store(spark, store)
-
-    restore_files(files.where(in_first_crawl), landing)
-    after_first = run()
-    restore_files(files.where(~in_first_crawl), landing)
-    return growth_by_run([after_first, run(), run()])
+    store, checkpoint = scratch_stream_folders(spark)
+    snapshots = []
+    with temporary_folder(spark, "landing") as landing:
+        for arriving in (in_first_crawl, ~in_first_crawl, None):
+            if arriving is not None:
+                restore_files(files.where(arriving), landing)
+            run_to_end(start_listing_stream(spark, landing, store, checkpoint))
+            snapshots.append(read_streamed_store(spark, store))
+    return growth_by_run(snapshots)
 
 
 def query_stream_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask a running stream, in SQL, for the price span of its listings by region and rooms."""
-    store, checkpoint = _store_and_checkpoint(spark)
-    landing = restored_landing(spark, data_dir)
+    store, checkpoint = scratch_stream_folders(spark)
     live = LiveListings(spark, store)
-    query = start_listing_stream(spark, landing, store, checkpoint, interval="100 milliseconds")
-    with running(query):
-        query.processAllAvailable()
-        return live.sql(PRICE_SPAN_BY_ROOMS)
+    with restored_landing(spark, data_dir) as landing:
+        query = start_listing_stream(spark, landing, store, checkpoint, interval="100 milliseconds")
+        with running(query):
+            query.processAllAvailable()
+            return live.sql(PRICE_SPAN_BY_ROOMS)

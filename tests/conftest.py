@@ -15,6 +15,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "4g",
         # Tests run many small plans once each, so the optimizing compiler would never pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.files.minPartitionNum": "8",
         "spark.ui.showConsoleProgress": "false",

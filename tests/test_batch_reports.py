@@ -1,5 +1,7 @@
 """The cleaning rules and the two standard reports, from records and from a landing folder."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from casario.plans.listings import clean_listings, within_price_band
@@ -115,15 +117,17 @@ def test_an_empty_landing_gives_empty_reports(spark, tmp_path):
 
 
 def test_restored_files_give_the_same_listings_as_their_archived_text(spark, dirty_archive):
-    from_folder = read_landed_records(spark, restored_landing(spark, dirty_archive))
     from_table = decode_files(read_landing_files(spark, dirty_archive))
-    assert rows_of(clean_listings(from_folder)) == rows_of(clean_listings(from_table)) != []
+    with restored_landing(spark, dirty_archive) as landing:
+        from_folder = read_landed_records(spark, landing)
+        assert rows_of(clean_listings(from_folder)) == rows_of(clean_listings(from_table)) != []
+    assert not Path(landing).exists()
 
 
 def test_the_declared_schema_gives_the_same_listings_as_an_inferred_one(spark, sample_archive):
-    landing = restored_landing(spark, sample_archive)
-    inferred = spark.read.json(landing, multiLine=True, recursiveFileLookup=True).select(
-        F.url_decode("_metadata.file_name").alias("file_name"), F.struct("*").alias("jsonld")
-    )
-    declared = read_landed_records(spark, landing)
-    assert rows_of(clean_listings(inferred)) == rows_of(clean_listings(declared)) != []
+    with restored_landing(spark, sample_archive) as landing:
+        inferred = spark.read.json(landing, multiLine=True, recursiveFileLookup=True).select(
+            F.url_decode("_metadata.file_name").alias("file_name"), F.struct("*").alias("jsonld")
+        )
+        declared = read_landed_records(spark, landing)
+        assert rows_of(clean_listings(inferred)) == rows_of(clean_listings(declared)) != []

@@ -32,12 +32,16 @@ def test_pages_become_reports_by_every_route(casario):
     assert "6,000.00" in casario("rank-pages ./archive ./direct")
     assert "6000.0" in casario("stream ./landing ./store ./checkpoint --rank-on value")
     assert "600000" in casario("sql ./store", "SELECT sum(price) FROM streamed_listings")
+    casario("compact ./copy --from-stream ./store")
+    assert "400000" in casario("show ./copy")
 
 
 def test_archived_files_are_restored_and_audited(casario):
     casario("restore ./archive ./landing")
     assert "malformed" in casario("audit ./landing ./quarantine")
     assert "[{" in casario("show ./quarantine")
+    casario("validate ./landing ./validated ./checkpoint")
+    assert "[{" in casario("show ./validated/malformed")
 
 
 def test_stores_are_built_and_maintained(spark, casario, tmp_path):
