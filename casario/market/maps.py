@@ -148,7 +148,7 @@ def dense_supply_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's five nearest of similar size within a kilometre, to judge its price by."""
+    """Each listing's five nearest of similar size within a kilometre, as a guide to its price."""
     return comparables(read_page_records(spark, data_dir))
 
 

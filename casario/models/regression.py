@@ -26,7 +26,7 @@ FOLDS = 3
 
 _MAX_DEVIATION = 0.6
 # A feature needs about this many rows to be believed halfway.
-_PRIOR_ROWS = 4.0
+_PRIOR_ROWS = 1.0
 _ITERATIONS = 15
 _HASH_BITS = (10, 20)
 

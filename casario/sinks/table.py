@@ -13,6 +13,7 @@ A table may have any number of readers, but one writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -25,6 +26,7 @@ from casario.sinks.folder import Folder
 
 _REPLACE, _APPEND = "replace", "append"
 _SCHEMA_FILE = "_schema.json"
+_DATA_FOLDER = re.compile(rf"[0-9]{{10}}\.({_REPLACE}|{_APPEND})\..*|_staged-[0-9a-f]{{32}}")
 
 # A long-running writer keeps this many of its own versions for readers that are still at work.
 KEPT_VERSIONS = 10
@@ -135,9 +137,9 @@ class Table:
 
     def stale_folders(self) -> list[str]:
         """Replaced and abandoned folders, which a retention policy may delete between writes."""
+        written = [name for name in self._folder.names() if _DATA_FOLDER.fullmatch(name)]
         live = {commit.name for commit in self._live_commits()}
-        names = [name for name in self._folder.names() if name[0].isdigit() and name not in live]
-        return [f"{self._folder.path}/{name}" for name in names]
+        return [f"{self._folder.path}/{name}" for name in written if name not in live]
 
     def _path_of(self, commit: _Commit) -> str:
         return f"{self._folder.path}/{commit.name}"

@@ -64,12 +64,13 @@ def start_per_batch(
     """Hand each micro-batch's new or changed rows to `handle`, with a tag for its table writes.
 
     A batch that is repeated after a failure has the same tag, which makes each write happen
-    exactly once.
+    exactly once. The tag names the query, since a new checkpoint counts its batches from 0 again.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
-            handle(batch, f"batch-{batch_id}")
+            handle(batch, f"batch-{batch_id}-{query_id}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(run)
     return start(stream.sparkSession, writer, checkpoint, interval, settings)
@@ -135,7 +136,7 @@ def uninterrupted() -> Iterator[None]:
         yield
     finally:
         for number, handler in handlers.items():
-            signal.signal(number, handler)
+            signal.signal(number, handler or signal.SIG_DFL)
     if received:
         raise KeyboardInterrupt
 

@@ -43,6 +43,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 def test_a_writer_drops_only_its_own_old_versions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "KEPT_VERSIONS", 2)
     earlier_run, this_run = Table(spark, tmp_path), Table(spark, tmp_path)
+    (tmp_path / "2025-notes").mkdir()
     earlier_run.replace(spark.range(1))
     (foreign,) = earlier_run.live_folders()
     for count in range(2, 6):

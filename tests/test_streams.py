@@ -137,6 +137,15 @@ def test_a_restart_reads_only_new_paths(spark, folders):
     assert run() == run() == [("015", 1), ("orla alta", 3)]
 
 
+def test_a_replay_on_a_new_checkpoint_loses_no_new_record(spark, folders):
+    archive, output, checkpoint = folders
+    for run in (1, 2):
+        deliver(archive, "page_records", [record_row(run, flat(run))])
+        records = stream_archive(spark, archive, "page_records")
+        run_to_end(listings.start_listing_upserts(records, output, checkpoint / str(run)))
+    assert rows_of(listings.current_listings(spark, output).read(), "listing_id") == [(1,), (2,)]
+
+
 def test_sql_sees_the_listings_committed_so_far(spark, folders, tmp_path):
     landing, store, _ = folders
     live = LiveListings(spark, store, name="flats")
