@@ -12,16 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casario.operators.hot_keys import is_hot_key
 from casario.sinks.scratch import materialize
 
-# A key is only worth splitting from this many rows on.
-HOT_KEY_ROWS_SETTING = "spark.casario.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
-
-# Any key outside the most frequent thousand holds at most about a thousandth of the rows.
-_MOST_FREQUENT = 1_000
-_SKETCHED_KEYS = 10_000
-
 
 class Running(NamedTuple):
     """An aggregate that can also combine its own results (`F.min`, `F.max` or `F.sum`)."""
@@ -30,15 +23,6 @@ class Running(NamedTuple):
     value: Column
 
 
-def is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys that are too frequent for one task; None if there are none."""
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    key_hash = F.xxhash64(*keys)
-    sketch = F.call_function("approx_top_k", key_hash, F.lit(_MOST_FREQUENT), F.lit(_SKETCHED_KEYS))
-    hot = [entry["item"] for entry in rows.agg(sketch).first()[0] if entry["count"] >= threshold]
-    return key_hash.isin(hot) if hot else None
-
-
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
@@ -64,6 +48,24 @@ def with_preceding(
     return ordinary.unionByName(sliced.drop("_slice"))
 
 
+def with_offset(rows: DataFrame, order: Sequence[str], size: str, name: str) -> DataFrame:
+    """Add the column `name`: the sum of `size` over all rows of the table that come earlier.
+
+    The table is range-sorted into slices. Only their totals, one row for each, meet in one place.
+    """
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = _with_slice(rows, [], order)
+    totals = sliced.groupBy("_slice").agg(F.sum(size).alias(size))
+    before = F.sum(size).over(Window.orderBy("_slice")) - F.col(size)
+    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        sliced.join(F.broadcast(totals.select("_slice", before.alias("_before"))), "_slice")
+        .repartitionById(slices, "_slice")
+        .withColumn(name, F.col("_before") + F.sum(size).over(so_far) - F.col(size))
+        .drop("_slice", "_before")
+    )
+
+
 def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Add a `_slice` that rises with `order`. Its bounds come from a sample, so it is stored."""
     ranges = rows.repartitionByRange(*keys, *order)

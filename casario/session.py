@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -37,6 +37,23 @@ def small_file_settings(spark: SparkSession) -> dict[str, object]:
     }
 
 
+def private_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A copy of a session with other SQL settings, which the caller's queries never see."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    return copy
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, object]) -> DataFrame:
+    """The same rows, batch or stream, to be computed in a `private_session`."""
+    if not settings:
+        return rows
+    session = private_session(rows.sparkSession, settings)
+    datasets = getattr(session._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(session._jsparkSession, rows._jdf.logicalPlan()), session)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the caller's values back."""

@@ -1,5 +1,7 @@
 """Folder operations on whatever file system a path names, through the session's Hadoop client."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -8,16 +10,17 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def uri(self) -> str:
-        """The absolute address of the folder, with its scheme."""
-        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+    def arrow_uri(self) -> str:
+        """The absolute address under which tasks reach the folder through PyArrow."""
+        uri = self._fs.makeQualified(self._root).toUri().toASCIIString()
+        return re.sub(r"\As3[an]:", "s3:", uri)
 
     def exists(self) -> bool:
         return self._fs.exists(self._root)

@@ -42,7 +42,7 @@ def writing_named_files(files: DataFrame, folder: str, subfolder: str) -> DataFr
     """`write_named_files` as a step of a plan: a row passes, less its `content`, once written."""
     target = Folder(files.sparkSession, folder)
     target.create()
-    uri = re.sub(r"\As3[an]:", "s3:", target.uri())
+    uri = target.arrow_uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)

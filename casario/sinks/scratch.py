@@ -8,10 +8,14 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casario.session import with_settings
 from casario.sinks.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Otherwise the shuffle files of a finished step fill the disks until the next garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -21,7 +25,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return f"file://{tempfile.gettempdir()}"
 
@@ -68,5 +72,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
+    with_settings(rows, _FREE_SHUFFLE_FILES).write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

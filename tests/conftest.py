@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from casario.operators.ordered import HOT_KEY_ROWS_SETTING
+from casario.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from casario.session import build_session, session_settings
 from tests import odd_archive
 

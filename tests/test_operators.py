@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from casario.operators.clipping import clipped_means
 from casario.operators.components import with_component
 from casario.operators.copies import thin_out_copies
+from casario.operators.hot_keys import attach_salted, is_hot_key, salted, with_group_values
 from casario.operators.latest import latest_per_key
 from casario.operators.lookup import attach, with_keys_in, with_keys_not_in
 from casario.operators.neighbours import nearest_of_similar_size
-from casario.operators.ordered import Running, is_hot_key, with_preceding
+from casario.operators.ordered import Running, with_offset, with_preceding
 from casario.operators.quantiles import exact_quantiles
 from casario.operators.ranking import first_per_group, with_share_and_rank
 from casario.session import session_settings
@@ -139,6 +140,33 @@ def test_running_aggregates_carry_across_the_slices_of_hot_keys(spark, low_hot_k
     assert rows_of(found, "step", "total", "top") == sorted(expected)
 
 
+def test_offsets_run_through_all_slices(spark):
+    rows = spark.range(500).selectExpr("-id AS step", "id % 7 AS size")
+    with session_settings(spark, NO_COALESCING):
+        found = rows_of(with_offset(rows, ["step"], "size", "offset"))
+    assert [row[2] for row in found] == [0, *np.cumsum([row[1] for row in found])[:-1]]
+
+
+@pytest.fixture
+def skewed(spark, low_hot_key_limit):
+    """300 rows, of which a third have the key 0, a third no key, and the others one each."""
+    return spark.range(300).selectExpr("id", "decode(id % 3, 0, 0L, 1, id) AS key")
+
+
+def test_a_salted_join_spreads_hot_keys_and_gives_the_plain_result(spark, skewed):
+    other = table_of(spark, "key bigint, name string", [(0, "a"), (0, "b"), (None, "c"), (4, "d")])
+    found = attach_salted(skewed, other, ["key"], ["id"], "left")
+    assert rows_of(found) == rows_of(attach(skewed, other, ["key"], "left"))
+    spread, _ = salted(skewed, other, ["key"], ["id"])
+    assert spread.groupBy("key", "_salt").count().agg(F.max("count")).first()[0] < 20
+
+
+def test_group_values_are_the_same_for_hot_and_ordinary_keys(skewed):
+    found = with_group_values(skewed, ["key"], {"rows": F.count("*"), "first": F.min("id")})
+    expected = [(id, 1, id) if id % 3 == 1 else (id, 100, id % 3) for id in range(300)]
+    assert rows_of(found, "id", "rows", "first") == expected
+
+
 def test_the_latest_row_is_taken_whole_nulls_included(spark):
     rows = [("a", 2, 1, "tied"), ("a", 2, 2, None), ("a", 1, 3, "older"), (None, 1, 4, "only")]
     table = table_of(spark, "key string, time int, id int, value string", rows)
