@@ -24,7 +24,7 @@ from casario.sinks.scratch import materialize
 
 UNDETERMINED = "und"
 # Texts score about 1 in their own language and about 0 in any other.
-MIN_SCORE = 0.25
+MIN_SCORE = 0.5
 
 _BATCH_BYTES = 2**17
 _WINDOW_CHARACTERS = 2**18
