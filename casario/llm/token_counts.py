@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 
 from casario.llm.batches import balanced_runs, byte_lengths
 from casario.llm.documents import doc_id, whole_text
-from casario.llm.vocabularies import PieceModel, cut_between_words, encodes_word_by_word
+from casario.llm.vocabularies import PieceModel, cut_between_words, word_rules
 from casario.llm.word_encoder import load_tokenizer
 
 BATCH_BYTES = 2**18
@@ -94,7 +94,7 @@ class _PieceVocabulary:
 class _JsonVocabulary:
     def __init__(self, path: Path):
         self._definition = path.read_text(encoding="utf-8")
-        self._may_cut = encodes_word_by_word(self._definition)
+        self._may_cut = word_rules(self._definition) is not None
 
     def parts(self, text: str, size: int) -> list[str]:
         return list(cut_between_words(text, size)) if self._may_cut else [text]

@@ -27,14 +27,16 @@ _WORDWISE_NORMALIZERS = [
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
-_WORDWISE_SPLITS = [
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False}
+_SPLIT_KEEPING_SPACES = [_BYTE_LEVEL | {"use_regex": True}]
+_SPLIT_DROPPING_SPACES = [
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
         "behavior": "Removed",
         "invert": True,
     },
+    _BYTE_LEVEL | {"use_regex": False},
 ]
 
 
@@ -53,27 +55,40 @@ def cut_between_words(text: str, size: int, space: str = " ") -> Iterator[str]:
     yield text[start:]
 
 
-def encodes_word_by_word(definition: str) -> bool:
-    """Whether a `tokenizers` definition gives the same ids if a text is cut at the end of a word.
+@dataclass(frozen=True)
+class WordRules:
+    """What a tokenizer that works word by word does to a word before it looks up its bytes."""
+
+    lowers: bool
+    keeps_space: bool
+
+
+def word_rules(definition: str) -> WordRules | None:
+    """The rules of a `tokenizers` definition whose ids don't change if a text is cut after a word.
 
     Such a cut lies before the first of some white space, or between an ASCII letter and a comma or
-    full stop. Unknown steps count as unsafe.
+    full stop. A definition with any step that isn't known to be safe gives None.
     """
     parts = json.loads(definition)
     normalizer, splitter = parts["normalizer"], parts["pre_tokenizer"] or {}
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
-    first_split = (splitter.get("pretokenizers") or [splitter])[0]
+    splits = [
+        {key: value for key, value in step.items() if key != "trim_offsets"}
+        for step in splitter.get("pretokenizers", [splitter])
+    ]
 
     def reaches_over_cuts(token: dict) -> bool:
         looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return looks_around or bool(re.search(r"[\s,.]", token["content"]))
+        return looks_around or bool(re.search(r"[\s,.]|\A\w+\Z", token["content"]))
 
-    return (
+    is_safe = (
         all(step in _WORDWISE_NORMALIZERS for step in normalizers)
-        and any(first_split | known == first_split for known in _WORDWISE_SPLITS)
+        and splits in (_SPLIT_KEEPING_SPACES, _SPLIT_DROPPING_SPACES)
         and not any(map(reaches_over_cuts, parts["added_tokens"]))
         and not parts["model"].get("dropout")
     )
+    rules = WordRules({"type": "Lowercase"} in normalizers, splits == _SPLIT_KEEPING_SPACES)
+    return rules if is_safe else None
 
 
 @dataclass(frozen=True)

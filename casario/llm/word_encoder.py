@@ -6,17 +6,18 @@ doesn't remember, and the ids of the texts are gathered from the ids of their wo
 """
 
 import os
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
 from casario.llm.batches import balanced_runs, binary_array, byte_lengths, offsets_of, raw_bytes
-from casario.llm.vocabularies import encodes_word_by_word
+from casario.llm.vocabularies import word_rules
 
 # How much text to pass to `WordEncoder.encode` at a time.
 BATCH_BYTES = 4 * 2**20
@@ -26,6 +27,11 @@ _LIBRARY_CALL_BYTES = 2**15
 _USES_KEPT_PER_BATCH = 0.98
 # Parts the words within one call of the library. No word holds it, as a word ends before its space.
 _SEPARATOR = "\x00 \x00"
+# A word of these Latin or Cyrillic letters is in normal form already, and no pattern splits it.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-įА-я]+\z"
+# A byte-level vocabulary writes a visible byte as itself, and numbers the others from 256 on.
+_IS_INVISIBLE = np.array([byte == 0x20 or not chr(byte).isprintable() for byte in range(256)])
+_CHARACTER_OF_BYTE = np.where(_IS_INVISIBLE, 255 + _IS_INVISIBLE.cumsum(), range(256)).astype("<u2")
 
 # Every character that some version of Unicode counts as white space.
 _ASCII_SPACES = b"\t\n\v\f\r "
@@ -49,7 +55,7 @@ class WordEncoder:
 
     def __init__(self, tokenizer_file: str | Path, end_id: int, remembered: int = REMEMBERED_WORDS):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._by_word = encodes_word_by_word(self._definition)
+        self._rules = word_rules(self._definition)
         largest_id = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
         self.id_type = np.dtype("<u2" if largest_id < 2**16 else "<u4")
         self._end_id = end_id
@@ -67,9 +73,9 @@ class WordEncoder:
         """The ids of all texts in a row, and the offsets at which each text starts and ends."""
         if self._tokenizer is None:
             self._tokenizer = load_tokenizer(self._definition)
-            if self._by_word:
+            if self._rules:
                 self._tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        ids, offsets = self._by_words(texts) if self._by_word else self._as_wholes(texts)
+        ids, offsets = self._by_words(texts) if self._rules else self._as_wholes(texts)
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def _library_ids(self, text: str) -> list[int]:
@@ -97,8 +103,26 @@ class WordEncoder:
         return gathered.values.to_numpy(), gathered.offsets.to_numpy()[first_words]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
+        words = words.cast(pa.string())
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        ids = [self._by_model(words.take(plain)), self._by_all_steps(words.take(others))]
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate((plain, others))))
+
+    def _by_model(self, words: pa.Array) -> pa.Array:
+        """Plain words go straight to the library's model, which takes a third of the time."""
+        words = pc.utf8_lower(words) if self._rules.lowers else words
+        data, offsets = raw_bytes(words if self._rules.keeps_space else pc.ascii_ltrim(words, " "))
+        spelled = _CHARACTER_OF_BYTE[data].tobytes().decode("utf-16-le")
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for first, last in pairwise(offsets.tolist()):
+            ids += [token.id for token in tokenize(spelled[first:last])]
+            ends.append(len(ids))
+        return self._as_lists(np.array(ids), np.array(ends))
+
+    def _by_all_steps(self, words: pa.Array) -> pa.Array:
         calls = (
-            self._library_ids(_SEPARATOR.join([*words[run].cast(pa.string()).to_pylist(), ""]))
+            self._library_ids(_SEPARATOR.join([*words[run].to_pylist(), ""]))
             for run in balanced_runs(byte_lengths(words), _LIBRARY_CALL_BYTES)
         )
         ids = np.fromiter(chain.from_iterable(calls), np.int64)
@@ -120,7 +144,7 @@ class WordEncoder:
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The borders of the texts, and within them the cuts that `encodes_word_by_word` allows."""
+    """The borders of the texts, and within them the cuts that `word_rules` allows."""
     is_border = np.zeros(len(data) + 1, bool)
     is_border[text_offsets] = True
 

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from casario.llm.batches import balanced_runs
 from casario.llm.queries import PACKING_TOKENIZER, PIECE_MODEL, RECORD_TOKENIZER, token_counts
 from casario.llm.token_counts import count_tokens, token_count
-from casario.llm.vocabularies import encodes_word_by_word, tokenizer_file
+from casario.llm.vocabularies import tokenizer_file, word_rules
 from casario.llm.word_encoder import WordEncoder
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, bag, stored_rows
 
@@ -82,10 +82,16 @@ def test_encoding_word_by_word_gives_the_librarys_ids(name, texts):
     assert encoded_by(forgetful_encoder(name), texts) == expected
 
 
+@pytest.mark.parametrize("name", [PACKING_TOKENIZER, RECORD_TOKENIZER])
+def test_words_of_every_alphabetic_script_get_the_librarys_ids(name):
+    text = "".join(f" {chr(code)}a{chr(code)}" for code in range(0x2200))
+    assert encoded_by(forgetful_encoder(name), [text]) == [[*library_encoder(name)(text), 7]]
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tmp_path):
     definition = json.loads(tokenizer_file(PACKING_TOKENIZER).read_text())
-    assert encodes_word_by_word(json.dumps(definition))
-    assert encodes_word_by_word(tokenizer_file(RECORD_TOKENIZER).read_text())
+    assert word_rules(json.dumps(definition))
+    assert word_rules(tokenizer_file(RECORD_TOKENIZER).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
     path = tmp_path / "prefixed.json"
     path.write_text(json.dumps(definition))
