@@ -23,35 +23,49 @@ def build_session(
     )
 
 
-def small_file_settings(spark: SparkSession) -> dict[str, object]:
-    """Settings for reading very many small files.
+def private_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A copy of a session with other SQL settings, which the caller's queries never see."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    return copy
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows, batch or stream, in another session. Scans keep their own settings."""
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, object]) -> DataFrame:
+    """The same rows, to be computed in a `private_session`."""
+    return in_session(rows, private_session(rows.sparkSession, settings))
+
+
+def for_small_files(spark: SparkSession) -> SparkSession:
+    """A private session for scans of very many small files.
 
     Left to itself, Spark lists a dozen partitioned folders in a job each, with a task for every
     path. It also counts each file as 4 MB, and so gives a task just 32 landed files of 30 KB.
     """
     cores = spark.sparkContext.defaultParallelism
-    return {
+    settings = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         "spark.sql.sources.parallelPartitionDiscovery.threshold": 4,
         "spark.sql.files.openCostInBytes": "128k",
     }
+    return private_session(spark, settings)
 
 
-def private_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
-    """A copy of a session with other SQL settings, which the caller's queries never see."""
-    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for key, value in settings.items():
-        copy.conf.set(key, value)
-    return copy
-
-
-def with_settings(rows: DataFrame, settings: Mapping[str, object]) -> DataFrame:
-    """The same rows, batch or stream, to be computed in a `private_session`."""
-    if not settings:
-        return rows
-    session = private_session(rows.sparkSession, settings)
-    datasets = getattr(session._jvm, "org.apache.spark.sql.classic.Dataset")
-    return DataFrame(datasets.ofRows(session._jsparkSession, rows._jdf.logicalPlan()), session)
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `file_path`, spelled as in `_metadata`, of each file that Spark has listed for a scan."""
+    spark = scan.sparkSession
+    # The list stays in the JVM, as fetching it into Python would take a call for each path.
+    as_sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
+    paths = as_sequence(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
+    return listed.selectExpr("regexp_replace(value, '^([^/]+):///', '$1:/') AS file_path")
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """Folder operations on whatever file system a path names, through the session's Hadoop client."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -34,13 +35,21 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._fs.getContentSummary(self._root).getLength()
+
     def write_text(self, name: str, text: str) -> None:
-        """Create a small file; fails if it exists."""
-        stream = self._fs.create(self._child(name), False)
+        """Create a small file, which appears whole or not at all; fails if it exists."""
+        if self._fs.exists(self._child(name)):
+            raise FileExistsError(f"{self.path}/{name}")
+        unfinished = f".{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(unfinished), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.rename(unfinished, name)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))

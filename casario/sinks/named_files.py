@@ -14,6 +14,7 @@ from casario.sinks.folder import Folder
 
 # Readers skip a name that starts with '.' or '_', and take a suffix like '.gz' for a compression.
 _MISLEADING = re.compile(r"\A[._]|\.(?!json\Z)(?=[^.]*\Z)")
+_FILES_AT_A_TIME = 128
 
 
 def _storable(file_name: str) -> str:
@@ -59,3 +60,24 @@ def writing_named_files(files: DataFrame, folder: str, subfolder: str) -> DataFr
             yield batch.drop_columns("content")
 
     return files.mapInArrow(write, files.drop("content").schema)
+
+
+def with_named_files(files: DataFrame, folder: str, subfolder: str) -> DataFrame:
+    """Add the `content` of the file that `write_named_files` wrote for each row, in its task."""
+    uri = Folder(files.sparkSession, folder).arrow_uri()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+
+        def content_of(parent: object, name: str) -> bytes:
+            with file_system.open_input_file(f"{root}/{parent}/{_storable(name)}") as stream:
+                return stream.read()
+
+        for batch in batches:
+            for some in pa.table(batch).to_batches(_FILES_AT_A_TIME):
+                contents = map(
+                    content_of, some[subfolder].to_pylist(), some["file_name"].to_pylist()
+                )
+                yield some.append_column("content", pa.array(contents, pa.string()))
+
+    return files.mapInArrow(read, files.withColumn("content", F.lit(None).cast("string")).schema)

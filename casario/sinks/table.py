@@ -1,55 +1,77 @@
 """Output tables that change all at once or not at all.
 
 Spark's overwrite mode deletes the old files before it writes new ones, and its append mode shows
-half-written output and repeats it on a retry. Here every write goes to a new subfolder and counts
-only once an empty marker of the same name exists in `_commits`:
+half-written output and repeats it on a retry. Here every write goes to a new subfolder, and counts
+once the newest file in `_commits` lists it:
 
-    listings/0000000001.replace.3fa4c1d2./region=sul/part-....parquet
-    listings/0000000002.append.9be07a55.batch-7/region=sul/part-....parquet
-    listings/_commits/0000000001.replace.3fa4c1d2.
-    listings/_commits/0000000002.append.9be07a55.batch-7
+    listings/0000000001.3fa4c1d2/region=sul/part-....parquet
+    listings/0000000002.9be07a55/region=sul/part-....parquet
+    listings/_commits/0000000002
 
-A table may have any number of readers, but one writer at a time.
+That file holds the whole state: the schema, the live subfolders and each stream's last batch. A
+table may have any number of readers, but one writer at a time.
 """
 
 import json
 import re
+import time
 import uuid
+from collections import deque
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from casario.session import session_settings, small_file_settings
+from casario.session import for_small_files, in_session, with_settings
 from casario.sinks.folder import Folder
 
-_REPLACE, _APPEND = "replace", "append"
-_SCHEMA_FILE = "_schema.json"
-_DATA_FOLDER = re.compile(rf"[0-9]{{10}}\.({_REPLACE}|{_APPEND})\..*|_staged-[0-9a-f]{{32}}")
+# For how many seconds a writer keeps what it has replaced, for readers that are still at work.
+RETENTION_SETTING = "spark.casario.retentionSeconds"
+DEFAULT_RETENTION_SECONDS = 6 * 3600
 
-# A long-running writer keeps this many of its own versions for readers that are still at work.
-KEPT_VERSIONS = 10
+# A stream's subfolders are merged in runs of this many, so that only log n of them stay live.
+MERGED_AT_A_TIME = 8
 
 # Rebalancing gives a small partition one file and splits a large one over many tasks. Creating a
 # file takes time however little goes into it, so even a small write should use all cores.
 SPREAD_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+_DATA_FOLDER = re.compile(r"[0-9]{10}\.[0-9a-f]{8}|_staged-[0-9a-f]{32}")
+# A reader opens only the newest commit, right after listing them.
+_KEPT_COMMITS = 10
 
-class _Commit(NamedTuple):
-    number: str
-    mode: str
-    attempt: str
-    tag: str
 
-    @classmethod
-    def after(cls, earlier: list["_Commit"], mode: str, tag: str) -> "_Commit":
-        number = int(earlier[-1].number) + 1 if earlier else 1
-        return cls(f"{number:010d}", mode, uuid.uuid4().hex[:8], tag)
+class Batch(NamedTuple):
+    """Tags the write of a micro-batch. A stream's batches are committed in ascending order."""
 
-    @property
-    def name(self) -> str:
-        return ".".join(self)
+    stream: str
+    number: int
+
+
+Tag = Batch | str
+Merge = Callable[[DataFrame], DataFrame]
+
+
+@dataclass
+class _State:
+    number: int = 0
+    schema: dict | None = None
+    # Each live subfolder, oldest first, with how many times its rows have been merged.
+    folders: dict[str, int] = field(default_factory=dict)
+    last_batches: dict[str, int] = field(default_factory=dict)
+
+    def has(self, tag: Tag) -> bool:
+        stream, number = _as_batch(tag)
+        return self.last_batches.get(stream, -1) >= number
+
+    def new_folder_name(self) -> str:
+        return f"{self.number + 1:010d}.{uuid.uuid4().hex[:8]}"
+
+
+def _as_batch(tag: Tag) -> Batch:
+    return tag if isinstance(tag, Batch) else Batch(tag, 0)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -57,8 +79,17 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).parquet()
 
 
+def write_partitioned(
+    rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet"
+) -> None:
+    """Write a new folder, in few files for a small partition and by many tasks for a large one."""
+    if partition_by:
+        rows = with_settings(rows.hint("rebalance", *partition_by), SPREAD_WRITES)
+    rows.write.format(file_format).partitionBy(list(partition_by)).save(path)
+
+
 class Table:
-    """A Parquet or JSON table. `schema` is only needed to read it before its first write."""
+    """A Parquet table. `schema` is only needed to read it before its first write."""
 
     def __init__(
         self,
@@ -66,130 +97,149 @@ class Table:
         path: str,
         *,
         partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
         schema: str | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._markers = Folder(spark, f"{self._folder.path}/_commits")
+        self._commits = Folder(spark, f"{self._folder.path}/_commits")
         self._partition_by = list(partition_by)
-        self._file_format = file_format
         self._schema = schema
-        self._written_here: list[_Commit] = []
-
-    def read(self, folders: list[str] | None = None) -> DataFrame:
-        """The rows committed so far, or those in an earlier result of `live_folders`.
+        self._own_folders: set[str] = set()
+        self._own_commits: deque[str] = deque()
+        self._replaced: deque[tuple[float, str]] = deque()
 
-        Partition values keep their type: region '015' stays text.
-        """
-        folders = self.live_folders() if folders is None else folders
-        if not folders:
-            if self._schema is None:
-                raise FileNotFoundError(f"nothing has been committed to {self._folder.path}")
-            return no_rows(self._spark, self._schema)
-        stored = Folder(self._spark, folders[-1]).read_text(_SCHEMA_FILE)
-        schema = StructType.fromJson(json.loads(stored))
-        reader = self._spark.read.format(self._file_format).schema(schema)
-        with session_settings(self._spark, small_file_settings(self._spark)):
-            rows = reader.load(folders, ignoreInvalidPartitionPaths=True)
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+    def read(self) -> DataFrame:
+        """The rows committed so far. Partition values keep their type: region '015' stays text."""
+        state = self._state()
+        return self._rows(state, list(state.folders))
 
     def create(self, schema: StructType) -> None:
         """Commit the table as empty, unless it has been written before."""
-        if not self._commits():
-            self._seal(_Commit.after([], _REPLACE, ""), schema)
+        state = self._state()
+        if not state.number:
+            self._commit(state, {}, schema)
 
-    def replace(self, rows: DataFrame, tag: str = "", *, rebalance: bool = True) -> None:
+    def replace(self, rows: DataFrame, tag: Tag = "", *, rebalance: bool = True) -> None:
         """Make `rows`, which may derive from this table, its whole content.
 
         Without `rebalance`, the rows are written in the tasks that the caller arranged them in.
         """
-        self._commit(rows, _REPLACE, tag, rebalance)
-        self._drop_own_old_versions()
+        state = self._state()
+        if not state.has(tag):
+            self._commit(state, {self._write(state, rows, rebalance): 0}, rows.schema, tag)
+
+    def append(self, rows: DataFrame, tag: Tag = "") -> None:
+        """Add `rows`. A write whose `tag` is already committed is a retry, and does nothing.
 
-    def append(self, rows: DataFrame, tag: str = "") -> None:
-        """Add `rows`. A write whose `tag` is already committed is a retry, and does nothing."""
-        self._commit(rows, _APPEND, tag, rebalance=True)
+        What a stream appends is merged as it piles up; other appends leave all files as they are.
+        """
+        state = self._appended(rows, tag)
+        if isinstance(tag, Batch):
+            self._merge_newest(state)
 
     def append_each(self, rows: DataFrame, tagged_by: str) -> None:
         """One `append` per date or number in the column `tagged_by`, with that value as its tag.
 
         The appends are committed one after the other, but their files are written in one pass.
         """
-        commits, staged = self._commits(), f"_staged-{uuid.uuid4().hex}"
-        is_committed = rows[tagged_by].cast("string").isin([commit.tag for commit in commits])
-        self._write(rows.where(~is_committed), staged, [tagged_by, *self._partition_by], True)
+        state, staged = self._state(), f"_staged-{uuid.uuid4().hex}"
+        new = rows.where(~rows[tagged_by].cast("string").isin(list(state.last_batches)))
+        write_partitioned(new, f"{self._folder.path}/{staged}", [tagged_by, *self._partition_by])
         schema = rows.drop(tagged_by).schema
-        for name in Folder(self._spark, f"{self._folder.path}/{staged}").names():
-            if name.startswith(f"{tagged_by}="):
-                commits.append(_Commit.after(commits, _APPEND, name.partition("=")[2]))
-                self._folder.rename(f"{staged}/{name}", commits[-1].name)
-                self._seal(commits[-1], schema)
+        for part in Folder(self._spark, f"{self._folder.path}/{staged}").names():
+            if part.startswith(f"{tagged_by}="):
+                name = state.new_folder_name()
+                self._folder.rename(f"{staged}/{part}", name)
+                state = self._commit(
+                    state, state.folders | {name: 0}, schema, part.partition("=")[2]
+                )
         self._folder.remove(staged)
 
-    def has(self, tag: str) -> bool:
+    def has(self, tag: Tag) -> bool:
         """Whether a write with this tag has been committed."""
-        return any(commit.tag == tag for commit in self._commits())
+        return self._state().has(tag)
 
     def live_folders(self) -> list[str]:
         """The folders that hold the current rows, for consumers that don't use this class."""
-        return [self._path_of(commit) for commit in self._live_commits()]
+        return [f"{self._folder.path}/{name}" for name in self._state().folders]
 
     def stale_folders(self) -> list[str]:
         """Replaced and abandoned folders, which a retention policy may delete between writes."""
-        written = [name for name in self._folder.names() if _DATA_FOLDER.fullmatch(name)]
-        live = {commit.name for commit in self._live_commits()}
+        written, live = filter(_DATA_FOLDER.fullmatch, self._folder.names()), self._state().folders
         return [f"{self._folder.path}/{name}" for name in written if name not in live]
 
-    def _path_of(self, commit: _Commit) -> str:
-        return f"{self._folder.path}/{commit.name}"
-
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split(".", 3)) for name in self._markers.names() if name[0].isdigit()]
-
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        starts = [place for place, commit in enumerate(commits) if commit.mode == _REPLACE]
-        return commits[max(starts, default=0) :]
-
-    def _commit(self, rows: DataFrame, mode: str, tag: str, rebalance: bool) -> None:
-        earlier = self._commits()
-        if tag and any(commit.tag == tag for commit in earlier):
-            return
-        commit = _Commit.after(earlier, mode, tag)
-        self._write(rows, commit.name, self._partition_by, rebalance)
-        self._seal(commit, rows.schema)
-
-    def _write(self, rows: DataFrame, name: str, partition_by: list[str], rebalance: bool) -> None:
-        settings = {}
-        if partition_by and rebalance:
-            rows, settings = rows.hint("rebalance", *partition_by), SPREAD_WRITES
-        writer = rows.write.format(self._file_format).partitionBy(partition_by)
-        with session_settings(rows.sparkSession, settings):
-            writer.save(f"{self._folder.path}/{name}")
-
-    def _seal(self, commit: _Commit, schema: StructType) -> None:
-        self._folder.write_text(f"{commit.name}/{_SCHEMA_FILE}", schema.json())
-        self._markers.write_text(commit.name, "")
-        self._written_here.append(commit)
-
-    def _drop_own_old_versions(self) -> None:
-        """Keep a stream from piling up versions. What other runs wrote is never touched."""
-        versions = [commit for commit in self._written_here if commit.mode == _REPLACE]
-        if len(versions) <= KEPT_VERSIONS:
-            return
-        while self._written_here[0] != versions[-KEPT_VERSIONS]:
-            outdated = self._written_here.pop(0)
-            self._markers.remove(outdated.name)
-            self._folder.remove(outdated.name)
-
-
-class UpsertTable:
-    """A table with one row per key, kept up to date by an order-independent aggregation.
-
-    `merge` reduces rows to one per key and accepts its own output, as min and max do. The first
-    `max_pending` updates are only appended and get merged when read; the next one rewrites the
-    table. Small, frequent updates therefore don't each pay for a whole rewrite.
+    def _state(self) -> _State:
+        newest = max(filter(str.isdigit, self._commits.names()), default=None)
+        return _State(**json.loads(self._commits.read_text(newest))) if newest else _State()
+
+    def _rows(self, state: _State, names: list[str]) -> DataFrame:
+        schema = StructType.fromJson(state.schema) if state.schema else self._schema
+        if schema is None:
+            raise FileNotFoundError(f"nothing has been committed to {self._folder.path}")
+        if not names:
+            return no_rows(self._spark, schema)
+        reader = for_small_files(self._spark).read.schema(schema)
+        paths = [f"{self._folder.path}/{name}" for name in names]
+        rows = in_session(
+            reader.load(paths, "parquet", ignoreInvalidPartitionPaths=True), self._spark
+        )
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
+    def _write(self, state: _State, rows: DataFrame, rebalance: bool = True) -> str:
+        name = state.new_folder_name()
+        if rebalance:
+            write_partitioned(rows, f"{self._folder.path}/{name}", self._partition_by)
+        else:
+            rows.write.parquet(f"{self._folder.path}/{name}", partitionBy=self._partition_by)
+        return name
+
+    def _appended(self, rows: DataFrame, tag: Tag) -> _State:
+        state = self._state()
+        if state.has(tag):
+            return state
+        return self._commit(state, state.folders | {self._write(state, rows): 0}, rows.schema, tag)
+
+    def _merge_newest(self, state: _State) -> None:
+        """Merge the newest subfolders while they are of one generation; a row moves log n times."""
+        while len(newest := list(state.folders)[-MERGED_AT_A_TIME:]) == MERGED_AT_A_TIME:
+            generation = state.folders[newest[-1]]
+            if state.folders[newest[0]] != generation:
+                return
+            rows = self._rows(state, newest)
+            merged = self._write(state, rows if self._partition_by else rows.hint("rebalance"))
+            older = {name: age for name, age in state.folders.items() if name not in newest}
+            state = self._commit(state, older | {merged: generation + 1}, rows.schema)
+
+    def _commit(
+        self, before: _State, folders: dict[str, int], schema: StructType, tag: Tag = ""
+    ) -> _State:
+        last_batches = before.last_batches | (dict([_as_batch(tag)]) if tag else {})
+        state = _State(before.number + 1, schema.jsonValue(), folders, last_batches)
+        name = f"{state.number:010d}"
+        self._commits.write_text(name, json.dumps(asdict(state)))
+
+        self._own_commits.append(name)
+        self._own_folders |= folders.keys() - before.folders.keys()
+        for replaced in self._own_folders - folders.keys():
+            self._own_folders.remove(replaced)
+            self._replaced.append((time.monotonic(), replaced))
+        self._drop_own_leftovers()
+        return state
+
+    def _drop_own_leftovers(self) -> None:
+        """Keep a stream from piling up old versions. What other runs wrote is never touched."""
+        while len(self._own_commits) > _KEPT_COMMITS:
+            self._commits.remove(self._own_commits.popleft())
+        retention = float(self._spark.conf.get(RETENTION_SETTING, str(DEFAULT_RETENTION_SECONDS)))
+        while self._replaced and self._replaced[0][0] + retention <= time.monotonic():
+            self._folder.remove(self._replaced.popleft()[1])
+
+
+class UpsertTable(Table):
+    """A table that an order-independent `merge` keeps up to date, such as to one row per key.
+
+    `merge` must accept its own output, as min and max do. Updates are only appended, and are merged
+    when read and as they pile up. So an update costs by its own size, not by that of the table.
     """
 
     def __init__(
@@ -197,22 +247,16 @@ class UpsertTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        merge: Callable[[DataFrame], DataFrame],
-        max_pending: int = 16,
+        merge: Merge,
+        partition_by: Sequence[str] = (),
     ):
-        self._table = Table(spark, path, schema=schema)
+        super().__init__(spark, path, partition_by=partition_by, schema=schema)
         self._merge = merge
-        self._max_pending = max_pending
 
-    def read(self) -> DataFrame:
-        """One row per key, as of the last committed update."""
-        folders = self._table.live_folders()
-        stored = self._table.read(folders)
-        return self._merge(stored) if len(folders) > 1 else stored
-
-    def upsert(self, rows: DataFrame, tag: str = "") -> None:
-        """Merge `rows` into the table."""
-        if len(self._table.live_folders()) <= self._max_pending:
-            self._table.append(self._merge(rows), tag)
-        else:
-            self._table.replace(self._merge(self._table.read().unionByName(rows)), tag)
+    def upsert(self, rows: DataFrame, tag: Tag = "") -> None:
+        """Merge `rows` into the table. Rows that `merge` wouldn't change can just be appended."""
+        self._merge_newest(self._appended(self._merge(rows), tag))
+
+    def _rows(self, state: _State, names: list[str]) -> DataFrame:
+        stored = super()._rows(state, names)
+        return self._merge(stored) if len(names) > 1 else stored

@@ -7,7 +7,7 @@ from casario.operators.parsing import on_all_cores
 from casario.plans.listings import clean_listings
 from casario.plans.reports import REGION_TOTALS_SCHEMA, TOTALS, add_up, mean_of_totals, totals_by
 from casario.plans.sightings import measured_sightings
-from casario.sinks.scratch import scratch_folder
+from casario.sinks.scratch import materialize, scratch_folder
 from casario.sinks.table import Table, UpsertTable
 from casario.sources.archive import read_landing_files, read_page_records
 from casario.sources.landing import decode_files
@@ -22,7 +22,7 @@ class CurrentListings:
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = UpsertTable(spark, folder, self._SCHEMA, self._merge, max_pending=0)
+        self._table = UpsertTable(spark, folder, self._SCHEMA, self._merge)
 
     def load_archive(self, records: DataFrame) -> None:
         """Take in archived records."""
@@ -64,42 +64,51 @@ class CurrentListings:
 
 
 class RegionTotals:
-    """The stored totals behind the region report.
+    """The stored totals behind the region report: those of the archive, and those of landed files.
 
-    A ledger keeps what each landed file contributed. Files in it are skipped before they are
-    parsed, and the landed part of the totals is always the ledger's sum. An update that fails
-    halfway is therefore completed, not doubled, by the next one.
+    An update commits the totals of its new files together with their ids, so it can neither be lost
+    nor count twice. Known files are skipped before they are parsed. Their ids lie in a partition of
+    their own, of which an update reads only the range that its files fall in.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        totals = REGION_TOTALS_SCHEMA
-        self._totals = Table(spark, f"{folder}/totals", schema=f"{totals}, landed boolean")
-        self._ledger = Table(spark, f"{folder}/ledger", schema=f"file_id bigint, {totals}")
+        self._archived = Table(spark, f"{folder}/archived", schema=REGION_TOTALS_SCHEMA)
+        self._landed = UpsertTable(
+            spark,
+            f"{folder}/landed",
+            f"{REGION_TOTALS_SCHEMA}, file_id bigint, kind string",
+            lambda rows: self._entries(rows.where("kind = 'totals'"), rows.where("kind = 'file'")),
+            partition_by=["kind"],
+        )
 
     def load_archive(self, records: DataFrame) -> None:
         """Set the archive's part of the totals."""
-        self._replace_part(totals_by(clean_listings(records), "region"), landed=False)
+        self._archived.replace(totals_by(clean_listings(records), "region"))
 
     def apply_files(self, files: DataFrame) -> None:
         """Add those of the landed files that haven't been applied yet."""
-        unseen = files.join(self._ledger.read().select("file_id"), "file_id", "left_anti")
-        listings = clean_listings(decode_files(unseen), "file_id")
-        self._ledger.append(totals_by(listings, "file_id", "region"))
-        self._replace_part(add_up(self._ledger.read(), "region"), landed=True)
+        in_range = F.col("file_id").between(*files.agg(F.min("file_id"), F.max("file_id")).first())
+        applied = self._landed.read().where((F.col("kind") == "file") & in_range)
+        unseen = files.join(materialize(applied.select("file_id")), "file_id", "left_anti")
+        totals = totals_by(clean_listings(decode_files(unseen)), "region")
+        self._landed.upsert(self._entries(totals, unseen))
 
     def report(self) -> DataFrame:
         """Per region: all `listings`, those `added` by landed files, and the mean over all."""
-        added = F.sum(F.when(F.col("landed"), F.col("listings")).otherwise(0)).alias("added")
+        landed = self._landed.read().where("kind = 'totals'").withColumn("added", F.col("listings"))
         return (
-            self._totals.read()
+            landed.unionByName(self._archived.read(), allowMissingColumns=True)
             .groupBy("region")
-            .agg(added, *(F.sum(name).alias(name) for name in TOTALS))
+            .agg(*(F.sum(name).alias(name) for name in (*TOTALS, "added")))
+            .fillna({"added": 0})
             .select("region", "listings", "added", mean_of_totals().alias("mean_price_per_sqm"))
         )
 
-    def _replace_part(self, totals: DataFrame, landed: bool) -> None:
-        other_part = self._totals.read().where(F.col("landed") != landed)
-        self._totals.replace(other_part.unionByName(totals.withColumn("landed", F.lit(landed))))
+    @staticmethod
+    def _entries(totals: DataFrame, files: DataFrame) -> DataFrame:
+        ids = files.select("file_id", F.lit("file").alias("kind"))
+        sums = add_up(totals, "region").withColumn("kind", F.lit("totals"))
+        return sums.unionByName(ids, allowMissingColumns=True)
 
 
 def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 
 from casario.plans.listings import clean_listings, flatten, rejection_reason, within_price_band
 from casario.schema import LISTING_SCHEMA
+from casario.sinks.published import PublishedFolder
 from casario.sinks.scratch import scratch_folder
 from casario.sinks.table import Table
 from casario.sources.archive import read_page_records
 
 
 def listing_store(spark: SparkSession, folder: str) -> Table:
-    """A Parquet table of clean listings, partitioned by region."""
+    """A Parquet table of clean listings, partitioned by region, that grows by appends."""
     return Table(spark, folder, partition_by=["region"], schema=LISTING_SCHEMA)
 
 
-def rebuild_store(records: DataFrame, folder: str) -> Table:
-    """Replace a listing store's content with the clean listings of the records."""
-    store = listing_store(records.sparkSession, folder)
+def rebuild_store(records: DataFrame, folder: str) -> PublishedFolder:
+    """Replace a plain Parquet folder, by region, with the clean listings of the records."""
+    store = PublishedFolder(records.sparkSession, folder)
     store.replace(clean_listings(records))
     return store
 
@@ -31,17 +32,19 @@ def rejected_listings(records: DataFrame) -> DataFrame:
     )
 
 
-def split_by_validation(records: DataFrame, store: str, quarantine: str) -> tuple[Table, Table]:
+def split_by_validation(
+    records: DataFrame, store: str, quarantine: str
+) -> tuple[PublishedFolder, Table]:
     """Write the accepted listings to a listing store and the rejected ones to a quarantine."""
     rejected = Table(records.sparkSession, quarantine)
     rejected.replace(rejected_listings(records))
     return rebuild_store(records, store), rejected
 
 
-def export_json(listings: DataFrame, folder: str) -> Table:
+def export_json(listings: DataFrame, folder: str) -> PublishedFolder:
     """Replace an export: one line of UTF-8 JSON per listing, in one folder per region."""
-    export = Table(listings.sparkSession, folder, partition_by=["region"], file_format="json")
-    export.replace(listings)
+    export = PublishedFolder(listings.sparkSession, folder)
+    export.replace(listings, "json")
     return export
 
 

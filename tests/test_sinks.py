@@ -8,10 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from casario.session import session_settings
-from casario.sinks import table as tables
+from casario.sinks.folder import Folder
 from casario.sinks.named_files import write_named_files
+from casario.sinks.published import PublishedFolder
 from casario.sinks.scratch import materialize, scratch_folder, scratch_scope, shared_root
-from casario.sinks.table import Table, UpsertTable
+from casario.sinks.table import RETENTION_SETTING, Batch, Table, UpsertTable
 from casario.sources.landing import read_landed_texts
 from tests.builders import monday, rows_of, table_of
 
@@ -40,16 +41,68 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(table.read()) == [(1,)]
 
 
-def test_a_writer_drops_only_its_own_old_versions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "KEPT_VERSIONS", 2)
+def test_a_writer_drops_only_its_own_old_versions_and_only_by_age(spark, tmp_path):
     earlier_run, this_run = Table(spark, tmp_path), Table(spark, tmp_path)
     (tmp_path / "2025-notes").mkdir()
     earlier_run.replace(spark.range(1))
     (foreign,) = earlier_run.live_folders()
-    for count in range(2, 6):
-        this_run.replace(spark.range(count))
-    assert this_run.read().count() == 5
-    assert len(this_run.stale_folders()) == 2 and foreign in this_run.stale_folders()
+    this_run.replace(spark.range(2))
+    slow_reader = this_run.read()
+    for count in range(3, 16):
+        this_run.replace(spark.range(count, numPartitions=1))
+    assert slow_reader.count() == 2
+    with session_settings(spark, {RETENTION_SETTING: 0}):
+        this_run.replace(spark.range(16))
+    assert this_run.read().count() == 16 and this_run.stale_folders() == [foreign]
+    assert (tmp_path / "2025-notes").exists()
+
+
+def test_a_long_stream_keeps_few_folders_and_commits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("casario.sinks.table.MERGED_AT_A_TIME", 3)
+    table = Table(spark, tmp_path)
+    with session_settings(spark, {RETENTION_SETTING: 0}):
+        for number in [*range(30), 29, 3]:
+            table.append(spark.range(number, number + 1, numPartitions=1), Batch("stream", number))
+            assert len(list(tmp_path.glob("0*"))) <= 6
+            assert len(list(tmp_path.glob("_commits/0*"))) <= 10
+    assert rows_of(table.read()) == list(zip(range(30)))
+
+
+def _by_region(spark, *regions):
+    return table_of(spark, "id int, region string", list(enumerate(regions)))
+
+
+def test_a_published_folder_shows_any_reader_the_last_good_run_only(spark, tmp_path):
+    (tmp_path / "_notes.txt").write_text("mine")
+    PublishedFolder(spark, tmp_path).replace(_by_region(spark, "sul", "gone"))
+    PublishedFolder(spark, tmp_path).replace(_by_region(spark, "norte", "sul", None))
+    with pytest.raises(PySparkException):
+        failing = spark.range(2).select(
+            "id", F.raise_error("made up").cast("string").alias("region")
+        )
+        PublishedFolder(spark, tmp_path).replace(failing)
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(0, "norte"), (1, "sul"), (2, None)]
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 3
+    assert (tmp_path / "_notes.txt").read_text() == "mine"
+
+    (tmp_path / "region=foreign").mkdir()
+    with pytest.raises(FileExistsError):
+        PublishedFolder(spark, tmp_path).replace(_by_region(spark, "foreign"))
+    assert PublishedFolder(spark, tmp_path).read().count() == 3
+
+
+@pytest.mark.parametrize("moves", [2, 4])
+def test_an_interrupted_publication_is_readable_and_gets_finished(
+    spark, tmp_path, monkeypatch, moves
+):
+    folder, rename, allowed = PublishedFolder(spark, tmp_path), Folder.rename, iter(range(moves))
+    folder.replace(_by_region(spark, "a", "b"))
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Folder, "rename", lambda *names: (next(allowed), rename(*names)))
+        folder.replace(_by_region(spark, "b", "c"))
+    assert rows_of(folder.read()) == [(0, "b"), (1, "c")]
+    folder.replace(_by_region(spark, "c"))
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(0, "c")]
 
 
 def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
@@ -62,12 +115,14 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
     assert folders.count("region=small") == 1 and folders.count("region=hot") >= 4
 
 
-def test_pending_upserts_read_the_same_as_a_rewritten_table(spark, tmp_path):
+def test_pending_upserts_read_the_same_as_merged_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("casario.sinks.table.MERGED_AT_A_TIME", 2)
+
     def highest(rows):
         return rows.groupBy("key").agg(F.max("value").alias("value"))
 
     schema, expected = "key string, value int", {}
-    table = UpsertTable(spark, tmp_path, schema, highest, max_pending=2)
+    table = UpsertTable(spark, tmp_path, schema, highest)
     for key, value in [("a", 2), ("a", 1), ("b", 5), ("a", 3), ("c", 1)]:
         table.upsert(table_of(spark, schema, [(key, value), (key, 0)]))
         expected[key] = max(value, expected.get(key, 0))

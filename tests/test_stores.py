@@ -43,12 +43,13 @@ def test_accepted_and_rejected_listings_make_up_all_flats_for_sale(records, tmp_
     assert rows_of(rejected.read(), *source.columns) == rows_of(source)[1:4]
 
 
-def test_an_export_is_one_line_of_unescaped_json_per_listing(records, tmp_path):
+def test_an_export_is_one_line_of_unescaped_json_per_listing(spark, records, tmp_path):
     text = 'Ótimo "apê" \\ 🏠\r\n'
     listings = clean_listings(records(record_row(1, flat(name="", description=text))))
     export_json(listings, tmp_path)
-    (folder,) = export_json(listings, tmp_path).live_folders()
-    (file,) = Path(folder).glob("region=sul/*.json")
+    export_json(listings, tmp_path)
+    assert spark.read.json(str(tmp_path)).count() == 1
+    (file,) = tmp_path.glob("region=sul/*.json")
     (line,) = file.read_text(encoding="utf-8").splitlines()
     assert "Ótimo" in line and "🏠" in line
     assert (json.loads(line)["name"], json.loads(line)["description"]) == ("", text)
@@ -112,8 +113,10 @@ def test_a_repeated_or_failed_merge_changes_no_listing(spark, records, tmp_path)
     newer, older = file_row(1, [flat(2, 200), flat(4, 200)], week=2), file_row(2, [flat(3, 50)])
     files = frame(spark, "landing_files", [newer, older])
     expected = [(1, 100, "kept"), (2, 200, "matched"), (3, 100, "matched"), (4, 200, "inserted")]
+    loaded = set(listings.read().inputFiles())
     for _ in range(2):
         listings.merge_files(files)
+        assert loaded < set(listings.read().inputFiles())
         assert rows_of(listings.read(), "listing_id", "price", "action") == expected
 
     with pytest.raises(PySparkException):
