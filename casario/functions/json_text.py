@@ -1,19 +1,32 @@
-"""Strict JSON checks on text columns.
+"""The one JSON decoder behind landing folders, archived files and page blocks.
 
 Spark's JSON functions are forgiving: they take single quotes, stop reading after the first value
-and return partial rows. These wrappers decide validity the way a standard parser does.
+and return partial rows. Here a text is parsed as the first element of an array whose second holds
+a mark that no text can know. The mark is only found in that place if nothing is missing from the
+value and nothing follows it. Nesting beyond the parser's limit of 1,000 levels counts as malformed.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-_END_MARK = "casario:end-of-text"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK = uuid.uuid4().hex
+_MARKED_RECORD = f'{{"@type":"{_MARK}"}}'
 _TYPED_RECORD = "struct<`@type`: variant>"
 
+JSON_STRING = r'"(?:(?>[^"\\]+)|\\.)*+"'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+# From the end of the last match, over all strings, to the next number that is a whole value.
+_UP_TO_NUMBER = rf'\G((?:(?>[^"0-9-]+)|{JSON_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
+# The escape of a character beyond ASCII; half of a surrogate pair is no character.
+_WIDE_ESCAPE = (
+    r"\\u(?:[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+    r"|(?!00[0-7]|[dD][89a-fA-F])\p{XDigit}{4})"
+)
+
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Compute a costly value a single time, however often `use` refers to it."""
@@ -21,39 +34,50 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def is_json(text: Column) -> Column:
-    """Whether the text is exactly one strict JSON value.
-
-    The text is parsed as the first element of an array whose second is a mark. The mark is only
-    found in that place if nothing is missing from the value and nothing follows it.
-    """
-    marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    values = F.from_json(marked, "array<string>", STRICT_JSON)
-    return F.slice(values, 2, 2).eqNullSafe(F.array(F.lit(_END_MARK)))
+    """Whether the text is exactly one strict JSON value."""
+    values = F.from_json(
+        F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')), "array<string>", _STRICT
+    )
+    return F.get(values, 1).eqNullSafe(_MARK)
 
 
-def parse_strictly(text: Column, data_type: str) -> Column:
-    """`from_json` that gives null unless the text is exactly one strict JSON value.
+def _parse_strictly(text: Column, record_schema: str, in_array: bool) -> Column:
+    """A record with an @type, or an array of such; null unless `is_json` holds for the text.
 
-    Nearly all texts are valid and fit the type, and a single parse inside an envelope proves both.
-    Only the others are parsed again, to tell broken JSON from a field of an unexpected type.
+    Nearly all texts are valid and fit the type, and a single parse with the mark proves both. Only
+    the others are parsed again, to tell broken JSON from a field of an unexpected type.
     """
+    data_type = f"array<{record_schema}>" if in_array else record_schema
+    mark = f"[{_MARKED_RECORD}]" if in_array else _MARKED_RECORD
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit(f',null],"{_END_MARK}":true}}')),
-        f"struct<values: array<{data_type}>, `{_END_MARK}`: boolean, flaw: string>",
-        {**STRICT_JSON, "columnNameOfCorruptRecord": "flaw"},
+        F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{mark}]}}")),
+        f"struct<`{_MARK}`: array<{data_type}>, flaw: string>",
+        {**_STRICT, "columnNameOfCorruptRecord": "flaw"},
     )
 
     def unwrap(parsed: Column) -> Column:
-        is_flawless = parsed["flaw"].isNull() & parsed[_END_MARK] & (F.size(parsed["values"]) == 2)
-        second_look = F.when(is_json(text), F.from_json(text, data_type, STRICT_JSON))
-        return F.when(is_flawless, parsed["values"][0]).otherwise(second_look)
+        second = F.get(parsed[_MARK], 1)
+        found = (F.get(second, 0) if in_array else second)["@type"].cast("string")
+        second_look = F.when(is_json(text), F.from_json(text, data_type, _STRICT))
+        is_flawless = parsed["flaw"].isNull() & (found == _MARK)
+        return F.when(is_flawless, parsed[_MARK][0]).otherwise(second_look)
 
     return _once(envelope, unwrap)
 
 
-def json_objects(text: Column, object_schema: str) -> Column:
-    """The objects of a JSON array of objects (or of one bare object); null for any other text."""
-    parsed = parse_strictly(text, f"array<{object_schema}>")
+def _with_numbers_as_text(text: Column) -> Column:
+    """Quote bare numbers, which Spark would respell ('2.50' as '2.5'). Broken JSON stays broken."""
+    return F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
+
+
+def json_object(text: Column, record_schema: str) -> Column:
+    """The record in a JSON object, with bare numbers as their text; no fields for other text."""
+    return _parse_strictly(_with_numbers_as_text(text), record_schema, in_array=False)
+
+
+def json_objects(text: Column, record_schema: str) -> Column:
+    """The records of a JSON array of objects (or of one bare object); null for any other text."""
+    parsed = _parse_strictly(_with_numbers_as_text(text), record_schema, in_array=True)
     return _once(parsed, lambda found: F.when(~F.exists(found, F.isnull), found))
 
 
@@ -69,7 +93,7 @@ def inspect_record(text: Column) -> Column:
         is_valid = record.isNotNull() | (text == "null")
         return F.struct(is_valid.alias("is_valid"), _type_of(record).alias("record_type"))
 
-    return _once(parse_strictly(text, _TYPED_RECORD), describe)
+    return _once(_parse_strictly(text, _TYPED_RECORD, in_array=False), describe)
 
 
 def record_types(array_text: Column) -> Column:
@@ -82,6 +106,12 @@ def record_types(array_text: Column) -> Column:
 
 
 def without_unicode_escapes(text: Column) -> Column:
-    """Valid JSON text with its non-ASCII characters spelled out instead of escaped."""
-    rewritten = F.when(text.contains("\\u"), F.to_json(F.try_parse_json(text)))
-    return F.coalesce(rewritten, text)
+    """Valid JSON text with its non-ASCII characters spelled out; all else stays as written."""
+    escapes_or_rest = rf"(?s)(?:{_WIDE_ESCAPE})++|(?:(?>[^\\]+)|(?!{_WIDE_ESCAPE})\\.)++"
+
+    def spelled_out(stretch: Column) -> Column:
+        decoded = F.from_json(F.concat(F.lit('["'), stretch, F.lit('"]')), "array<string>")[0]
+        return F.when(stretch.rlike(rf"\A{_WIDE_ESCAPE}"), decoded).otherwise(stretch)
+
+    stretches = F.transform(F.regexp_extract_all(text, F.lit(escapes_or_rest), 0), spelled_out)
+    return F.when(text.contains("\\u"), F.array_join(stretches, "")).otherwise(text)

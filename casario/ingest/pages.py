@@ -7,7 +7,7 @@ from casario.functions.html_blocks import jsonld_blocks
 from casario.functions.json_text import (
     inspect_record,
     is_json,
-    parse_strictly,
+    json_object,
     record_types,
     without_unicode_escapes,
 )
@@ -17,14 +17,15 @@ from casario.operators.parsing import on_all_cores, with_parsed
 from casario.plans.listings import clean_listings
 from casario.plans.reports import rank_regions
 from casario.schema import RECORD_SCHEMA
-from casario.sinks.named_files import writing_named_files
+from casario.sinks.named_files import with_named_files, writing_named_files
+from casario.sinks.published import PublishedFolder
 from casario.sinks.scratch import materialize, scratch_folder
 from casario.sinks.table import Table, UpsertTable
 from casario.sources.archive import read_fetched_pages
-from casario.sources.landing import read_landed_texts
 
 _PAGE = ["crawl_date", "region", "page_number"]
 _FETCH_ORDER = ["fetched_at", "fetch_id"]
+_FILES_PER_TASK = 4_000
 _MANIFEST_SCHEMA = (
     "crawl_date date, region string, page_number int, fetched_at timestamp, fetch_id bigint, "
     "request_url string, blocks int"
@@ -39,7 +40,7 @@ def page_blocks(pages: DataFrame) -> DataFrame:
 
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per block, as a record in `jsonld`. Only strict JSON objects have any fields."""
-    record = {"jsonld": parse_strictly(F.col("body"), RECORD_SCHEMA)}
+    record = {"jsonld": json_object(F.col("body"), RECORD_SCHEMA)}
     return with_parsed(page_blocks(pages), record).drop("body")
 
 
@@ -60,7 +61,7 @@ def landing_manifest(spark: SparkSession, landing: str) -> UpsertTable:
         columns = [*_FETCH_ORDER, "request_url", "blocks"]
         return latest_per_key(fetches, _PAGE, _FETCH_ORDER, columns)
 
-    return UpsertTable(spark, f"{landing}/_manifest", _MANIFEST_SCHEMA, latest_fetch, max_pending=0)
+    return UpsertTable(spark, f"{landing}/_manifest", _MANIFEST_SCHEMA, latest_fetch)
 
 
 def land_pages(pages: DataFrame, landing: str) -> DataFrame:
@@ -98,11 +99,15 @@ def _with_file_name(pages: DataFrame) -> DataFrame:
 
 
 def read_landed_pages(spark: SparkSession, landing: str) -> DataFrame:
-    """Each page that `land_pages` wrote, with its file's text and the kinds of records in it."""
+    """Each page that `land_pages` wrote, with its file's text and the kinds of records in it.
+
+    The manifest's rows are dealt out and each task opens their files, so no text is shuffled.
+    """
+    pages = _with_file_name(landing_manifest(spark, landing).read().select(*_PAGE, "fetch_id"))
+    tasks = max(spark.sparkContext.defaultParallelism, pages.count() // _FILES_PER_TASK)
     return (
-        read_landed_texts(spark, landing)
+        with_named_files(pages.repartition(tasks, "fetch_id"), landing, subfolder="crawl_date")
         .withColumn("types", record_types(F.col("content")))
-        .join(_with_file_name(landing_manifest(spark, landing).read()), ["crawl_date", "file_name"])
         .select(
             *_PAGE,
             "fetch_id",
@@ -119,7 +124,7 @@ def rank_regions_from_pages(pages: DataFrame, store: str) -> DataFrame:
     records = page_records(on_all_cores(pages).select("fetch_id", "region", "html"))
     superseded = superseded_fetches(pages)
     listings = clean_listings(records, "fetch_id").join(superseded, "fetch_id", "left_anti")
-    table = Table(pages.sparkSession, store, partition_by=["region"])
+    table = PublishedFolder(pages.sparkSession, store)
     table.replace(listings.drop("fetch_id"))
     # A page always has a region, but a partition folder can't tell an empty one from null.
     stored = table.read().fillna({"region": ""})

@@ -1,24 +1,31 @@
 """Finds the fields that landed files really have, and compares them with the declared schema.
 
 Spark's own inference merges everything into one schema, and so hides how often and since when a
-field occurs. Its functions can't follow nesting of unknown depth either, so a small helper lists
-each file's leaves inside the scan's tasks, and Spark adds them up.
+field occurs. Here each file is parsed into a variant and taken apart level by level, inside the
+scan. The rare files that this cannot follow, for their depth or a repeated key, go through a small
+helper that knows no limit.
 """
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from casario.operators.parsing import on_all_cores
+from casario.functions.json_text import JSON_STRING, json_objects
+from casario.operators.parsing import on_all_cores, with_parsed
 from casario.schema import RECORD_SCHEMA
+from casario.sinks.scratch import materialize
 from casario.sources.archive import read_landing_files
 
+# The array of records, and one level more than the declared schema has.
+_LEVELS = 6
+_TOKEN = re.compile(rf'{JSON_STRING}|[^"\[\]{{}}]+|.', re.DOTALL)
 _JSON_TYPES = {str: "string", float: "number", bool: "boolean"}
 _LEAF_COUNTS = pa.list_(
     pa.struct({"path": pa.string(), "json_type": pa.string(), "leaves": pa.int64()})
@@ -36,14 +43,104 @@ def declared_paths(data_type: DataType, path: str = "") -> Iterator[str]:
         yield path
 
 
+def field_census(files: DataFrame) -> DataFrame:
+    """One row per leaf path and JSON type in the well-formed files, and whether it is declared."""
+    per_file = materialize(_leaves_per_file(files))
+    in_record = F.regexp_replace("path", r"\A(?:\[\])?\.", "").alias("path")
+    expanded = per_file.where(F.col("json_type").isNotNull())
+    left_over = per_file.where(F.col("content").isNotNull())
+    declared = declared_paths(StructType.fromDDL(RECORD_SCHEMA))
+    return (
+        expanded.select("crawl_date", in_record, "json_type", "leaves")
+        .union(left_over.select("crawl_date", F.inline(_leaf_counts_per_file("content"))))
+        .groupBy("path", "json_type")
+        .agg(
+            F.sum("leaves").alias("leaves"),
+            F.count("*").alias("files"),
+            F.min("crawl_date").alias("first_crawl"),
+        )
+        .withColumn("declared", F.col("path").isin(*declared))
+    )
+
+
+def _leaves_per_file(files: DataFrame) -> DataFrame:
+    """Each file's `leaves` by `path` and `json_type`, or its `content` if it wasn't taken apart."""
+    content, node = F.col("content"), F.col("node")
+    fits = json_objects(content, "struct<`@type`: string>").isNotNull() & _is_shallow(content)
+    parsed = {"node": F.when(fits, F.try_parse_json(content))}
+    nodes = with_parsed(files.select("crawl_date", content), parsed).withColumns(
+        {
+            "file": F.monotonically_increasing_id(),
+            "content": F.when(node.isNull(), content),
+            "path": F.lit(""),
+        }
+    )
+    for _ in range(_LEVELS):
+        nodes = _opened(nodes)
+    json_type = F.expr(
+        "decode(schema_of_variant(node), "
+        "'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', NULL, NULL, NULL, 'number')"
+    )
+    groups = nodes.groupBy("file", "crawl_date", "content", "path", json_type.alias("json_type"))
+    return groups.agg(F.count("*").alias("leaves"))
+
+
+def _is_shallow(content: Column) -> Column:
+    flat = rf'(?>[^"\[\]{{}}]+)|{JSON_STRING}'
+    nested = f"(?:{flat})*+"
+    for _ in range(_LEVELS):
+        nested = rf"(?:{flat}|[\[{{]{nested}[\]}}])*+"
+    return content.rlike(rf"\A{nested}\z")
+
+
+def _opened(nodes: DataFrame) -> DataFrame:
+    """Replace each object or array by its members, or by null if it has none; leaves stay."""
+    fields = F.map_entries(F.try_variant_get("node", "$", "map<string, variant>"))
+    elements = F.arrays_zip(F.array(), F.try_variant_get("node", "$", "array<variant>"))
+    members = F.coalesce(fields, elements.cast("array<struct<key: string, value: variant>>"))
+    step = F.coalesce(F.concat(F.lit("."), "key"), F.lit("[]"))
+    return (
+        nodes.withColumn("members", members)
+        .withColumn("leaf", F.when(F.col("members").isNull(), F.col("node")))
+        .select("*", F.inline_outer("members"))
+        .withColumn("path", F.concat_ws("", "path", F.when(F.col("leaf").isNull(), step)))
+        .withColumn("node", F.coalesce("leaf", "value"))
+        .select(nodes.columns)
+    )
+
+
 def _reject(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+def _parsed(content: str) -> object:
+    """`json.loads` without recursion: each container is parsed once those inside it are done."""
+    finished, unfinished = [], [[]]
+
+    def whole(value: object) -> object:
+        return finished[int(value[0])] if isinstance(value, list) else value
+
+    def innermost() -> object:
+        return json.loads("".join(unfinished.pop()), parse_int=float, parse_constant=_reject)
+
+    for token in _TOKEN.findall(content):
+        if token in ("[", "{"):
+            unfinished.append([])
+        unfinished[-1].append(token)
+        if token in ("]", "}") and len(unfinished) > 1:
+            container = innermost()
+            for key in container if isinstance(container, dict) else range(len(container)):
+                container[key] = whole(container[key])
+            # In its parent's text, a finished container stands as its number in brackets.
+            unfinished[-1].append(f"[{len(finished)}]")
+            finished.append(container)
+    return whole(innermost())
+
+
 def _records_in(content: str) -> list[dict]:
     try:
-        document = json.loads(content, parse_int=float, parse_constant=_reject)
-    except (ValueError, RecursionError):
+        document = _parsed(content)
+    except ValueError:
         return []
     records = document if isinstance(document, list) else [document]
     return records if all(isinstance(record, dict) for record in records) else []
@@ -71,21 +168,6 @@ def _leaf_counts_per_file(contents: pa.Array) -> pa.Array:
     return pa.array([_leaf_counts(content.as_py()) for content in contents], _LEAF_COUNTS)
 
 
-def field_census(files: DataFrame) -> DataFrame:
-    """One row per leaf path and JSON type in the well-formed files, and whether it is declared."""
-    declared = declared_paths(StructType.fromDDL(RECORD_SCHEMA))
-    return (
-        files.select("crawl_date", F.inline(_leaf_counts_per_file("content")))
-        .groupBy("path", "json_type")
-        .agg(
-            F.sum("leaves").alias("leaves"),
-            F.count("*").alias("files"),
-            F.min("crawl_date").alias("first_crawl"),
-        )
-        .withColumn("declared", F.col("path").isin(*declared))
-    )
-
-
 def infer_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields found in the landed files, to show where they drift from the declared schema."""
     return field_census(on_all_cores(read_landing_files(spark, data_dir)))

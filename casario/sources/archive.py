@@ -30,10 +30,15 @@ _BATCH_MEGABYTES_PER_CORE = 256
 _FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 
-def watching(spark: SparkSession) -> DataStreamReader:
-    """A reader for file streams, whose micro-batches grow with the cluster but not the backlog."""
-    megabytes = _BATCH_MEGABYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.options(maxBytesPerTrigger=megabytes * 2**20, **_FILES_OF_ANY_AGE)
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input a micro-batch should have: it grows with the cluster but not the backlog."""
+    return _BATCH_MEGABYTES_PER_CORE * 2**20 * spark.sparkContext.defaultParallelism
+
+
+def watching(spark: SparkSession, split_backlog: bool = True) -> DataStreamReader:
+    """A reader for file streams. Without `split_backlog`, a micro-batch takes all that is new."""
+    reader = spark.readStream.options(**_FILES_OF_ANY_AGE)
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark)) if split_backlog else reader
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -65,10 +70,10 @@ def stream_archive(
 ) -> DataFrame:
     """An archive table as a stream: its present files first, then those added to it.
 
-    The files of a backlog may hold their rows in any order. A job that depends on the order of
-    arrival turns `split_backlog` off: a micro-batch then has all that is new, and sorts it.
+    The files of a backlog may hold their rows in any order. Jobs that depend on the order of
+    arrival are fed by `casario.streaming.ordering`.
     """
-    reader = watching(spark) if split_backlog else spark.readStream.options(**_FILES_OF_ANY_AGE)
+    reader = watching(spark, split_backlog)
     # A file stream only accepts a single file, as well as a folder, if the path is a pattern.
     return reader.schema(ARCHIVE_SCHEMAS[table]).parquet(f"{data_dir}/{{{table}.parquet}}")
 

@@ -1,73 +1,58 @@
 """The landing folder: one JSON array of records per result page, in subfolders of any depth.
 
-Every reader here gives *records*, the shape that all plans start from: a `jsonld` struct in the
-declared schema next to the `file_name` that it came from.
+Files are read as whole texts and decoded like the archived ones, since Spark's own JSON reader
+ignores whatever follows a file's first value. Decoding gives *records*, the shape that all plans
+start from: a `jsonld` struct in the declared schema next to the `file_name` that it came from.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
 
-from casario.functions.json_text import STRICT_JSON, is_json, json_objects
+from casario.functions.json_text import json_objects
 from casario.schema import RECORD_SCHEMA
+from casario.session import for_small_files, in_session, listed_files
 from casario.sinks.named_files import percent_decoded
 from casario.sources.archive import watching
 
-_FLAWED_TEXT = "_flawed_text"
 
-
-def _source_file_name() -> Column:
+def _provenance(path: str) -> tuple[Column, Column]:
+    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
     # Spark reports names URL-encoded, on top of the encoding that made them safe to store.
-    return percent_decoded(percent_decoded(F.col("_metadata.file_name"))).alias("file_name")
-
+    name = percent_decoded(percent_decoded(F.substring_index(path, "/", -1)))
+    return parent.try_cast("date").alias("crawl_date"), name.alias("file_name")
 
-def _records(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    fields = StructType.fromDDL(RECORD_SCHEMA).fields
-    scan = (
-        reader.schema(StructType([*fields, StructField(_FLAWED_TEXT, StringType())]))
-        .options(columnNameOfCorruptRecord=_FLAWED_TEXT, **STRICT_JSON)
-        .json(str(folder), multiLine=True, recursiveFileLookup=True)
-    )
-    # Spark reads past a field of the wrong type, as it should, but also past some syntax errors.
-    well_formed = scan.where(F.col(_FLAWED_TEXT).isNull() | is_json(F.col(_FLAWED_TEXT)))
-    jsonld = F.struct(*(field.name for field in fields))
-    return well_formed.select(_source_file_name(), jsonld.alias("jsonld"))
 
+def _texts(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    files = reader.text(str(folder), wholetext=True, recursiveFileLookup=True)
+    return files.select(*_provenance("_metadata.file_path"), F.col("value").alias("content"))
 
-def read_landed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all landed files. A malformed file gives none, or one that is all null.
-
-    Spark stops reading a file at the end of its first JSON value, and ignores any text after it.
-    """
-    return _records(spark.read, folder)
 
+def read_landed_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file that isn't empty: `crawl_date` (its folder), `file_name` and `content`."""
+    return in_session(_texts(for_small_files(spark).read, folder), spark)
 
-def stream_landed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_landed_records` as a stream. Each path is read once, even if it is rewritten later."""
-    return _records(watching(spark), folder)
 
+def stream_landed_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_landed_texts` as a stream. Each path is read once, even if it is rewritten later."""
+    return in_session(_texts(watching(for_small_files(spark)), folder), spark)
 
-def _texts(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    return reader.text(str(folder), wholetext=True, recursiveFileLookup=True).select(
-        parent.try_cast("date").alias("crawl_date"),
-        _source_file_name(),
-        F.col("value").alias("content"),
-    )
 
+def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of zero bytes, which Spark lists but never scans, as `read_landed_texts` rows."""
+    files = for_small_files(spark).read.load(str(folder), "binaryFile", recursiveFileLookup=True)
+    empty = listed_files(files).join(files.select("_metadata.file_path"), "file_path", "left_anti")
+    return in_session(empty.select(*_provenance("file_path"), F.lit("").alias("content")), spark)
 
-def read_landed_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file: `crawl_date` (from its folder), `file_name` and undecoded `content`.
 
-    Spark does not list files of zero bytes.
-    """
-    return _texts(spark.read, folder)
+def read_landed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all landed files. A malformed file gives none."""
+    return decode_files(read_landed_texts(spark, folder))
 
 
-def stream_landed_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_landed_texts` as a stream."""
-    return _texts(watching(spark), folder)
+def stream_landed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_landed_records` as a stream."""
+    return decode_files(stream_landed_texts(spark, folder))
 
 
 def decode_files(files: DataFrame) -> DataFrame:

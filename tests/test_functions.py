@@ -171,7 +171,8 @@ def test_a_record_type_is_a_string_at_the_top(check):
 def test_a_file_holds_an_array_of_objects_or_one_object(check):
     cases = {'[{"a": "x"}, {"a": 7}, {}]': ["x", "7", None], '{"a": "x"}': ["x"], "[]": []}
     others = ['[{"a": "x"}, [{}]]', "[{}, null]", "[{}, 7]", "[{}] x", '[{"a": "x"}', "null", ""]
-    check(lambda text: json_objects(text, "struct<a: string>")["a"], cases | dict.fromkeys(others))
+    record = "struct<`@type`: string, a: string>"
+    check(lambda text: json_objects(text, record)["a"], cases | dict.fromkeys(others))
 
 
 def test_unicode_escapes_are_spelled_out_without_changing_the_value(spark):

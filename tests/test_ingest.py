@@ -11,8 +11,8 @@ from casario.ingest.pages import extract_and_land_pages, land_pages, rank_region
 from casario.ingest.schema_drift import field_census
 from casario.reports.standard import run_batch_reports
 from casario.schema import LISTING_COLUMNS
+from casario.sinks.published import PublishedFolder
 from casario.sinks.table import Table
-from casario.store.listings import listing_store
 from tests.builders import fetch_row, file_row, flat, frame, page_html, rows_of
 
 
@@ -90,8 +90,8 @@ def test_the_whole_chain_stores_listings_under_the_region_of_their_page(spark, t
     html = page_html(flat(), [flat()], "{broken", flat(price=""))
     pages = frame(spark, "fetched_pages", [fetch_row(1, html, region="vale_fundo")])
     assert rows_of(rank_regions_from_pages(pages, tmp_path)) == [("vale_fundo", 1, "4,000.00", 1)]
-    assert listing_store(spark, tmp_path).read().columns == LISTING_COLUMNS
-    assert list(tmp_path.glob("*/region=vale_fundo/*.parquet"))
+    assert PublishedFolder(spark, tmp_path).read().columns == LISTING_COLUMNS
+    assert list(tmp_path.glob("region=vale_fundo/*.parquet"))
 
 
 def test_decoded_records_keep_all_declared_fields_and_their_file(spark, tmp_path):
@@ -113,11 +113,13 @@ def test_malformed_files_are_quarantined_whole(spark, tmp_path):
     assert quarantined == [("results_sul_1.json", contents[2])]
 
 
-def test_the_census_follows_any_depth_and_skips_what_is_not_strict_json(spark):
-    deep = '{"a":' * 40 + "[[1, 2.5, true, null]]" + "}" * 40
+@pytest.mark.parametrize("depth", [4, 5, 20_000])
+def test_the_census_follows_any_depth_and_skips_what_is_not_strict_json(spark, depth):
+    deep = '{"a":' * depth + "[[1, 2.5, true, null]]" + "}" * depth
     contents = [deep, '{"name": "x", "name": "y"}', '{"name": NaN}', '[{"name": "x"}, 1]']
+    contents += [deep[:-1], f"{deep}}}", f"[{deep}", '{"a": [[], {}], "b": {}}']
     files = frame(spark, "landing_files", [file_row(*file) for file in enumerate(contents)])
-    path = ".".join("a" * 40) + "[][]"
+    path = ".".join("a" * depth) + "[][]"
     assert rows_of(field_census(files), "path", "json_type", "leaves", "files", "declared") == [
         (path, "boolean", 1, 1, False),
         (path, "number", 2, 1, False),

@@ -78,3 +78,9 @@ def test_hot_listings_and_regions_are_reduced_before_each_shuffle(plan_of):
 def test_a_filter_on_region_prunes_the_store(spark, dirty_archive, tmp_path, plan_of):
     stored = rebuild_store(read_page_records(spark, dirty_archive), tmp_path).read()
     assert re.search(r"PartitionFilters: .*= 015", plan_of(stored.where("region = '015'")))
+
+
+def test_landed_pages_are_read_back_without_shuffling_their_text(spark, plan_of):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of("extract_and_land_pages")
+    assert "Join" not in plan and "content" not in plan[plan.index("Exchange") :]
