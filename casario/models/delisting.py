@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casario.functions.listing_fields import is_plain_size, page_number_of
 from casario.models.metrics import report
-from casario.models.regression import clipped
+from casario.models.regression import clipped, require_convergence
 from casario.operators.lookup import attach
 from casario.plans.sightings import crawl_calendar, latest_sightings, measured_sightings
 from casario.sinks.scratch import materialize, scratch_folder
@@ -20,6 +20,7 @@ _CRAWL = ["search_id", "crawl_date"]
 # Each feature takes only a few values, so the examples collapse into a table of bounded size.
 _FEATURES = ["size_class", "price_class", "presence", "price_move", "on_last_page"]
 _AUC_STEPS = 100_000
+MAX_ITERATIONS = 1_000
 
 
 def _observations(records: DataFrame) -> DataFrame:
@@ -65,6 +66,7 @@ def _observations(records: DataFrame) -> DataFrame:
 
 
 def _with_probability(held_out: DataFrame, past: DataFrame) -> DataFrame:
+    """Without any past to learn from, going and staying count as equally likely."""
     label = F.col("is_gone").cast("double").alias("label")
     examples = materialize(past.groupBy(*_FEATURES, label).count())
     if examples.isEmpty():
@@ -72,8 +74,12 @@ def _with_probability(held_out: DataFrame, past: DataFrame) -> DataFrame:
     hasher = FeatureHasher(
         inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features", numFeatures=2**10
     )
-    logistic = LogisticRegression(weightCol="count", regParam=0.005, maxIter=15)
-    scored = Pipeline(stages=[hasher, logistic]).fit(examples).transform(held_out)
+    logistic = LogisticRegression(weightCol="count", regParam=0.005, maxIter=MAX_ITERATIONS)
+    model = Pipeline(stages=[hasher, logistic]).fit(examples)
+    require_convergence(
+        "the delisting model", model.stages[-1].summary.totalIterations, MAX_ITERATIONS
+    )
+    scored = model.transform(held_out)
     return scored.withColumn("probability", 1 - vector_to_array("probability")[0])
 
 
@@ -101,14 +107,16 @@ def score_delisting(records: DataFrame, folder: str) -> DataFrame:
     """Score the listings of each search's second-last crawl, and test the scores on its last.
 
     A logistic regression learns from the earlier crawls only. `folder` receives `predictions` and
-    `metrics`.
+    `metrics`, whose `examples` is 0 if there was nothing to learn from and every score is 0.5.
     """
     observations = materialize(_observations(records))
     is_held_out = F.col("is_held_out")
     scored = _with_probability(observations.where(is_held_out), observations.where(~is_held_out))
     table = Table(records.sparkSession, f"{folder}/predictions")
     table.replace(scored.select("search_id", "listing_id", "crawl_date", "is_gone", "probability"))
-    report(_quality(table.read()), folder, "Delisting scores on the held-out crawl")
+    examples = F.lit(observations.where(~is_held_out).count()).cast("bigint")
+    metrics = _quality(table.read()).withColumn("examples", examples)
+    report(metrics, folder, "Delisting scores on the held-out crawl")
     return table.read()
 
 

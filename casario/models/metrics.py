@@ -12,7 +12,7 @@ def median_relative_error(predicted: Column, actual: Column) -> Column:
 
 
 def report(metrics: DataFrame, folder: str, title: str) -> None:
-    """Store one row of metrics as the table `<folder>/metrics`, and print it."""
+    """Store a few rows of metrics as the table `<folder>/metrics`, and print them."""
     table = Table(metrics.sparkSession, f"{folder}/metrics")
     table.replace(metrics)
     print(title)

@@ -1,61 +1,114 @@
 """A fair asking price for each listing, from its size, place and description."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casario.functions.descriptions import AMENITIES, mentions
 from casario.functions.listing_fields import size_range
 from casario.models.metrics import median_relative_error, report
 from casario.models.places import ADDRESS_FIELDS, NEIGHBOURHOOD_KEYS, with_place_keys
-from casario.models.regression import cross_fit, load_models
+from casario.models.regression import Regressions, count_indicators, cross_fit, every_fold
 from casario.operators.lookup import attach
 from casario.operators.parsing import on_all_cores
-from casario.plans.sightings import measured_listings
-from casario.sinks.scratch import scratch_folder
+from casario.plans.sightings import measured_listings, measured_sightings
+from casario.sinks.scratch import materialize, scratch_folder
 from casario.sinks.table import Table
 from casario.sources.archive import read_page_records
 
-# The url, the title and the page's offers give the price away, so none of them is a feature.
-_FEATURES = ["log_area", "numberOfRooms", *AMENITIES, *NEIGHBOURHOOD_KEYS]
 _TYPICAL_AREA = 50
+_LISTING = ["listing_id", "region", "size", "price"]
 
 
-def _examples(records: DataFrame) -> DataFrame:
-    """One row per listing; the target is the logarithm of its price per real square metre."""
+def _fields() -> list[str | Column]:
+    """What is read of a sighting. The url, the title and the page's offers give the price away."""
     text = F.lower("description")
-    amenities = [mentions(text, word).cast("int").alias(word) for word in AMENITIES]
-    fields = ["region", "size", "price", "floorSize", "numberOfRooms", *ADDRESS_FIELDS]
-    listings = measured_listings(records, *fields, *amenities)
+    amenities = [mentions(text, word).cast("double").alias(word) for word in AMENITIES]
+    return ["region", "size", "price", "floorSize", "numberOfRooms", *ADDRESS_FIELDS, *amenities]
+
+
+def _examples(listings: DataFrame, *carry: str) -> DataFrame:
+    """Rows with the `_fields` as model inputs. The target is the log price per real m²."""
     # `size` joins the digits of '48,5m²' and '31 a 64m²'; the model reads them as they are meant.
     smallest, largest = size_range(F.col("floorSize"))
     area = F.when(largest > 0, (smallest + largest) / 2).otherwise(F.col("size"))
+    log_area = F.log(F.least("area", F.lit(1_000)) / _TYPICAL_AREA)
     return (
         with_place_keys(listings)
         .withColumn("area", area)
-        .withColumns(
-            {
-                "group": F.col("region"),
-                "log_area": F.log(F.least("area", F.lit(1_000)) / _TYPICAL_AREA),
-                "target": F.log(F.col("price") / F.col("area")),
-            }
+        .select(
+            *carry,
+            *_LISTING,
+            "area",
+            F.col("region").alias("group"),
+            F.log(F.col("price") / F.col("area")).alias("target"),
+            F.array(log_area, *count_indicators("numberOfRooms"), *AMENITIES).alias("features"),
+            F.array(*NEIGHBOURHOOD_KEYS).alias("places"),
         )
-        .select("listing_id", "region", "size", "price", "area", "group", "target", *_FEATURES)
     )
 
 
-def _as_prices(estimated: DataFrame) -> DataFrame:
-    price = F.col("area") * F.exp(F.coalesce("estimate", F.lit(0.0)))
-    return estimated.select("listing_id", "region", "size", "price", price.alias("predicted_price"))
+@dataclass(frozen=True)
+class PriceModel:
+    """What `save_price_model` stores: the models of all folds, and what they were trained on."""
+
+    regressions: Regressions
+    known_listings: DataFrame
+    # The median price per m² of each search's sightings, and with a null search that of all.
+    search_rates: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PriceModel":
+        tables = (spark.read.parquet(f"{folder}/{name}") for name in ("listings", "search_rates"))
+        return cls(Regressions.load(spark, f"{folder}/models"), *tables)
+
+    @staticmethod
+    def inputs(sightings: DataFrame, *carry: str) -> DataFrame:
+        """The `carry` columns and what `with_price` needs, of measured sightings."""
+        return _examples(sightings.select(*carry, "listing_id", *_fields()), *carry)
+
+    def with_price(self, inputs: DataFrame) -> DataFrame:
+        """Add the `predicted_price` by the mean estimate of all folds; null if none had data."""
+        rows = materialize(inputs.withColumn("row", F.monotonically_increasing_id()))
+        by_fold = self.regressions.predict(
+            rows.withColumn("model", F.explode(every_fold())), ["row"]
+        )
+        rates = by_fold.groupBy("row").agg(F.exp(F.avg("estimate")).alias("rate"))
+        price = (F.col("area") * F.col("rate")).alias("predicted_price")
+        return rows.join(rates, "row").select(*inputs.columns, price)
+
+    def with_baseline(self, rows: DataFrame) -> DataFrame:
+        """Add the `baseline_price`: the row's size times the going rate of its search."""
+        overall = self.search_rates.where(F.col("search_id").isNull()).agg(F.max("rate")).scalar()
+        price = (F.col("size") * F.coalesce("rate", overall)).alias("baseline_price")
+        return rows.join(self.search_rates, "search_id", "left").select(*rows.columns, price)
+
+
+def save_price_model(records: DataFrame, folder: str) -> DataFrame:
+    """Train and store a `PriceModel` in a new folder; returns the held-out `estimate`s."""
+    estimated, regressions = cross_fit(_examples(measured_listings(records, *_fields())))
+    regressions.save(f"{folder}/models")
+    sightings = materialize(
+        measured_sightings(records).select("listing_id", "search_id", "price_per_sqm")
+    )
+    sightings.select("listing_id").distinct().write.parquet(f"{folder}/listings")
+    rates = sightings.rollup("search_id").agg(
+        F.percentile_approx("price_per_sqm", 0.5).alias("rate")
+    )
+    rates.write.parquet(f"{folder}/search_rates")
+    return estimated
 
 
 def train_price_models(records: DataFrame, folder: str) -> DataFrame:
     """Predict every listing's price by cross-fitting, and report the error against a baseline.
 
-    `folder`, a new one for each training, receives `models`, `predictions` and `metrics`. The
-    baseline is the listing's size times its region's median price per m².
+    `folder`, a new one for each training, receives the `PriceModel`, `predictions` and `metrics`.
+    The baseline is the listing's size times its region's median price per m².
     """
+    predicted = (F.col("area") * F.exp(F.coalesce("estimate", F.lit(0.0)))).alias("predicted_price")
     table = Table(records.sparkSession, f"{folder}/predictions")
-    table.replace(_as_prices(cross_fit(_examples(records), _FEATURES, f"{folder}/models")))
+    table.replace(save_price_model(records, folder).select(*_LISTING, predicted, "by_plain_mean"))
     predictions = table.read()
 
     price, size = F.col("price"), F.col("size")
@@ -64,21 +117,17 @@ def train_price_models(records: DataFrame, folder: str) -> DataFrame:
         F.count("*").alias("listings"),
         median_relative_error(F.col("predicted_price"), price).alias("held_out_error"),
         median_relative_error(size * F.col("rate"), price).alias("baseline_error"),
+        F.count_if("by_plain_mean").alias("by_plain_mean"),
     )
     report(metrics, folder, "Median relative error of predicted prices")
-    return predictions
+    return predictions.drop("by_plain_mean")
 
 
 def score_prices(records: DataFrame, folder: str) -> DataFrame:
-    """Price the listings in new records with the mean estimate of the models in `folder`."""
-    models = load_models(records.sparkSession, f"{folder}/models")
-    if not models:
-        raise FileNotFoundError(f"no price models in {folder}")
-    listings = _examples(records).withColumn("total", F.lit(0.0))
-    for model in models:
-        total = F.col("total") + F.col("estimate")
-        listings = model.predict(listings).withColumn("total", total).drop("estimate")
-    return _as_prices(listings.withColumn("estimate", F.col("total") / len(models)))
+    """Price the listings in new records with the model in `folder`."""
+    model = PriceModel.load(records.sparkSession, folder)
+    priced = model.with_price(_examples(measured_listings(records, *_fields())))
+    return priced.select(*_LISTING, "predicted_price")
 
 
 def predict_listing_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casario.models.metrics import report
 from casario.models.places import ADDRESS_FIELDS, PLACE_KEYS, with_place_keys
-from casario.operators.lookup import attach
+from casario.operators.hot_keys import attach_salted
 from casario.plans.sightings import latest_sightings, numbered_sightings
 from casario.sinks.scratch import materialize, scratch_folder
 from casario.sinks.table import Table
@@ -40,16 +40,20 @@ def _without_own_vote(leader: Column) -> Column:
 
 def place_listings(records: DataFrame, folder: str) -> DataFrame:
     """Predict every listing's region. `folder` receives `predictions` and `metrics`."""
-    listings = latest_sightings(numbered_sightings(records), "region", *ADDRESS_FIELDS)
-    located = (
-        materialize(with_place_keys(listings))
-        .withColumn("market", F.lit(""))
-        .unpivot(["listing_id", "region"], [*PLACE_KEYS, "market"], *_PLACE)
-        .where(F.col("place").isNotNull())
+    latest = latest_sightings(numbered_sightings(records), "region", *ADDRESS_FIELDS)
+    listings = materialize(with_place_keys(latest))
+    located = listings.unpivot(["listing_id", "region"], PLACE_KEYS, *_PLACE).dropna(subset="place")
+    # A state or a city holds a large share of the listings, so its rows are spread over tasks.
+    by_place = attach_salted(located, _leaders(located), _PLACE, ["listing_id"])
+    # The whole market has a single row, which every listing reads without a join.
+    market = _leaders(listings.withColumns(dict.fromkeys(_PLACE, F.lit(""))))
+    market_vote = market.select(F.struct("voters", "leaders")).scalar().alias("market")
+    by_market = listings.select("listing_id", "region", market_vote).selectExpr(
+        "* EXCEPT (market)", "market.*"
     )
     table = Table(records.sparkSession, f"{folder}/predictions")
     table.replace(
-        attach(located, _leaders(located), _PLACE, "left")
+        by_market.unionByName(by_place.drop(*_PLACE))
         .withColumn("vote", F.array_max(F.transform("leaders", _without_own_vote)))
         .groupBy("listing_id", "region")
         .agg(F.max("vote")["region"].alias("predicted_region"))

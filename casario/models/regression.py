@@ -1,78 +1,95 @@
 """A robust regression for logarithms of prices and sizes, and its cross-fitting.
 
-A prediction is the median `target` of the row's `group` plus a ridge regression on its features.
-The regression learns from deviations that are clipped, so a price that is off by a power of ten
-can't drag a street with it. Features are hashed: a model has a fixed size however many streets
-and buildings there are, and the penalty shrinks places with few listings towards their group.
+An estimate has three parts, each learned from what the ones before leave over:
+
+1. the median `target` of the row's `group`;
+2. a ridge regression on a fixed number of `features`, solved exactly from one pass of sums;
+3. the effect of its `places`, from the widest to the narrowest: each place's mean, shrunk towards
+   that of the place around it.
+
+Places are rows of a table, so a model holds any number of streets and buildings and keeps them
+apart. What is learned from is clipped, so a price that is off by a power of ten can't drag a street
+with it.
 """
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, fields
 
-from pyspark import inheritable_thread_target
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casario.operators.hot_keys import attach_salted
 from casario.operators.lookup import attach
-from casario.sinks.folder import Folder
 from casario.sinks.scratch import materialize
 
 FOLDS = 3
 
 _MAX_DEVIATION = 0.6
-# A feature needs about this many rows to be believed halfway.
-_PRIOR_ROWS = 1.0
-_ITERATIONS = 15
-_HASH_BITS = (10, 20)
+_MAX_RESIDUAL = 0.4
+# A feature needs about this many rows to be believed halfway, and a place this many.
+_FEATURE_PRIOR_ROWS = 1.0
+_PLACE_PRIOR_ROWS = 3.0
+_PLACE = ["model", "scale", "place"]
 
 
 @dataclass(frozen=True)
-class GroupedRidge:
-    """One trained model: `medians` per group and over all, and the `pipeline` for the rest."""
+class Regressions:
+    """Any number of models, trained together. Every table and every input row names its `model`."""
 
     medians: DataFrame
-    pipeline: PipelineModel
+    coefficients: DataFrame
+    places: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], count: int) -> "GroupedRidge":
-        """Learn from `count` rows that have a `group`, a `target` and the feature columns."""
+    def fit(cls, rows: DataFrame) -> "Regressions":
+        """Learn from stored rows with a `group`, a `target`, and `features` and `places`."""
         medians = materialize(
-            rows.rollup("group").agg(
+            rows.groupingSets([["model", "group"], ["model"]], "model", "group").agg(
                 (F.grouping("group") == 1).alias("is_overall"),
                 F.percentile_approx("target", 0.5, 1_000).alias("median"),
             )
         )
-        bits = min(max(count.bit_length() + 2, _HASH_BITS[0]), _HASH_BITS[1])
-        hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**bits)
-        ridge = LinearRegression(
-            regParam=_PRIOR_ROWS / count,
-            standardization=False,
-            solver="l-bfgs",
-            maxIter=_ITERATIONS,
+        centred = _with_median(rows, medians)
+        coefficients = _solved(centred)
+        residual = clipped(F.col("target") - _without_places(), _MAX_RESIDUAL)
+        places = (
+            _by_place(centred.join(coefficients, "model"))
+            .where(F.col("place").isNotNull())
+            .groupBy(*_PLACE)
+            .agg(F.sum(residual).alias("total"), F.count("*").alias("rows"))
         )
-        deviation = clipped(F.col("target") - F.col("median"), _MAX_DEVIATION)
-        labelled = _with_median(rows, medians).withColumn("label", deviation)
-        return cls(medians, Pipeline(stages=[hasher, ridge]).fit(labelled))
+        return cls(medians, coefficients, materialize(places))
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the `estimate` of each row's target."""
-        scored = self.pipeline.transform(_with_median(rows, self.medians))
-        deviation = clipped(F.col("prediction"), 2 * _MAX_DEVIATION)
-        return scored.select(*rows.columns, (F.col("median") + deviation).alias("estimate"))
+    def predict(self, rows: DataFrame, ids: list[str]) -> DataFrame:
+        """Add an `estimate` to stored rows that `ids` tell apart; null without their model."""
+
+        def shrunk(around: Column, place: Column) -> Column:
+            total = F.zeroifnull(place["total"]) + _PLACE_PRIOR_ROWS * around
+            return total / (F.zeroifnull(place["rows"]) + _PLACE_PRIOR_ROWS)
+
+        widest_first = F.sort_array(F.collect_list(F.struct("scale", "total", "rows")))
+        effects = (
+            attach_salted(_by_place(rows).select(*ids, *_PLACE), self.places, _PLACE, ids, "left")
+            .groupBy("model", *ids)
+            .agg(F.aggregate(widest_first, F.lit(0.0), shrunk).alias("effect"))
+        )
+        return (
+            _with_median(rows.join(effects, ["model", *ids]), self.medians)
+            .join(self.coefficients, "model", "left")
+            .select(*rows.columns, (_without_places() + F.col("effect")).alias("estimate"))
+        )
 
     def save(self, folder: str) -> None:
-        self.medians.write.parquet(f"{folder}/medians")
-        self.pipeline.save(f"{folder}/pipeline")
+        for table in fields(self):
+            getattr(self, table.name).write.parquet(f"{folder}/{table.name}")
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "GroupedRidge":
-        medians = spark.read.parquet(f"{folder}/medians")
-        return cls(medians, PipelineModel.load(f"{folder}/pipeline"))
+    def load(cls, spark: SparkSession, folder: str) -> "Regressions":
+        medians, coefficients, places = (
+            spark.read.parquet(f"{folder}/{table.name}") for table in fields(cls)
+        )
+        return cls(medians, F.broadcast(coefficients), places)
 
 
 def clipped(value: Column, limit: float) -> Column:
@@ -80,49 +97,88 @@ def clipped(value: Column, limit: float) -> Column:
     return F.greatest(F.lit(-limit), F.least(value, F.lit(limit)))
 
 
+def count_indicators(count_text: str) -> list[Column]:
+    """Features for a number of rooms: whether it is one, two, and so on up to five."""
+    return [F.trim(count_text).eqNullSafe(str(count)).cast("double") for count in range(1, 6)]
+
+
+def require_convergence(fit: str, iterations: int, limit: int) -> None:
+    """Refuse a model whose fit was ended by its limit rather than by its tolerance."""
+    if iterations >= limit:
+        raise RuntimeError(f"{fit} did not converge within {limit} iterations")
+
+
+def cross_fit(listings: DataFrame) -> tuple[DataFrame, Regressions]:
+    """Each listing with an `estimate` of its `target` by a model of the other folds; the models.
+
+    Listings without a target are estimated but not learned from. If the few with a target all fall
+    in one fold, that fold has no model. Its listings then get the mean of all others,
+    `by_plain_mean`.
+    """
+    listings = materialize(listings.withColumn("model", F.pmod(F.xxhash64("listing_id"), FOLDS)))
+    own, estimate = F.col("target"), F.col("estimate")
+    known = listings.where(own.isNotNull())
+    other_folds = F.array_remove(every_fold(), F.col("model"))
+    models = Regressions.fit(known.withColumn("model", F.explode(other_folds)))
+
+    total, count = known.agg(F.sum(own), F.count("*")).first()
+    of_others = F.try_divide(
+        (total or 0.0) - F.zeroifnull(own), count - own.isNotNull().cast("int")
+    )
+    estimated = models.predict(listings, ["listing_id"]).withColumns(
+        {"estimate": F.coalesce(estimate, of_others), "by_plain_mean": estimate.isNull()}
+    )
+    return estimated.drop("model"), models
+
+
+def every_fold() -> Column:
+    """The array of the models that `cross_fit` trains."""
+    return F.sequence(F.lit(0), F.lit(FOLDS - 1)).cast("array<bigint>")
+
+
 def _with_median(rows: DataFrame, medians: DataFrame) -> DataFrame:
-    overall = medians.where("is_overall").agg(F.max("median")).scalar()
+    # Like the coefficients, these are one row per model.
+    overall = F.broadcast(
+        medians.where("is_overall").select("model", F.col("median").alias("overall"))
+    )
     per_group = medians.where(~F.col("is_overall")).drop("is_overall")
-    return attach(rows, per_group, ["group"], "left").withColumn(
-        "median", F.coalesce("median", overall)
+    with_both = attach(
+        attach(rows, per_group, ["model", "group"], "left"), overall, ["model"], "left"
     )
+    return with_both.withColumn("median", F.coalesce("median", "overall")).drop("overall")
 
 
-def cross_fit(
-    listings: DataFrame, features: Sequence[str], save_to: str | None = None
-) -> DataFrame:
-    """Add to each listing an `estimate` of its `target`, from a model trained on the other folds.
+def _by_place(rows: DataFrame) -> DataFrame:
+    return rows.select("*", F.posexplode("places").alias("scale", "place"))
 
-    Listings without a target are estimated but not learned from. With `save_to`, a folder that
-    doesn't exist yet, each fold's model is saved there for `load_models`.
-    """
-    listings = materialize(listings.withColumn("fold", F.pmod(F.xxhash64("listing_id"), FOLDS)))
-    known = listings.where(F.col("target").isNotNull())
-    sizes = dict(known.groupBy("fold").count().collect())
-
-    def estimate_fold(fold: int) -> DataFrame:
-        held_out = listings.where(F.col("fold") == fold)
-        count = sum(sizes.values()) - sizes.get(fold, 0)
-        if not count:
-            return _mean_of_others(held_out, known)
-        model = GroupedRidge.fit(known.where(F.col("fold") != fold), features, count)
-        if save_to:
-            model.save(f"{save_to}/fold-{fold}")
-        return model.predict(held_out)
-
-    with ThreadPoolExecutor(FOLDS) as pool:
-        in_thread = inheritable_thread_target(listings.sparkSession)(estimate_fold)
-        return reduce(DataFrame.unionByName, pool.map(in_thread, range(FOLDS))).drop("fold")
-
-
-def _mean_of_others(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """For a handful of listings that all fell into one fold: each gets the mean of the rest."""
-    total, count = known.agg(F.sum("target"), F.count("*")).first()
-    own = F.col("target")
-    others = count - own.isNotNull().cast("int")
-    return rows.withColumn("estimate", F.try_divide((total or 0.0) - F.zeroifnull(own), others))
-
-
-def load_models(spark: SparkSession, folder: str) -> list[GroupedRidge]:
-    """The models that `cross_fit` saved."""
-    return [GroupedRidge.load(spark, f"{folder}/{name}") for name in Folder(spark, folder).names()]
+
+def _inputs() -> Column:
+    return F.array_prepend("features", 1.0)
+
+
+def _without_places() -> Column:
+    terms = F.zip_with(_inputs(), "weights", lambda value, weight: value * weight)
+    deviation = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    return F.col("median") + clipped(deviation, 2 * _MAX_DEVIATION)
+
+
+def _solved(centred: DataFrame) -> DataFrame:
+    """Each model's `weights`. Only its normal equations, a small square of sums, are collected."""
+    label = clipped(F.col("target") - F.col("median"), _MAX_DEVIATION)
+    sums = (
+        centred.select("model", F.array_append(_inputs(), label).alias("values"))
+        .select("*", F.posexplode("values").alias("row", "one"))
+        .select("*", F.posexplode("values").alias("column", "other"))
+        .groupBy("model", "row", "column")
+        .agg(F.sum(F.col("one") * F.col("other")).alias("total"))
+        .collect()
+    )
+    weights = {}
+    for model in {cell.model for cell in sums}:
+        totals = np.array([cell.total for cell in sorted(sums) if cell.model == model])
+        equations = totals.reshape(round(len(totals) ** 0.5), -1)[:-1]
+        penalty = np.diag([0, *[_FEATURE_PRIOR_ROWS] * (len(equations) - 1)])
+        weights[model] = np.linalg.solve(equations[:, :-1] + penalty, equations[:, -1])
+    schema = pa.schema({"model": pa.int64(), "weights": pa.list_(pa.float64())})
+    table = pa.table([list(weights), list(weights.values())], schema)
+    return F.broadcast(centred.sparkSession.createDataFrame(table))

@@ -5,12 +5,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casario.models.regression import require_convergence
 from casario.plans.sightings import measured_listings
 from casario.sinks.scratch import materialize, scratch_folder
 from casario.sinks.table import Table
 from casario.sources.archive import read_page_records
 
 _AXES = ("price", "size")
+MAX_ITERATIONS = 1_000
 
 
 def _standardised_point(listings: DataFrame) -> Column:
@@ -31,7 +33,9 @@ def _with_segment(listings: DataFrame, segments: int, seed: int) -> DataFrame:
         return listings.withColumn("segment", F.lit(0))
     point = _standardised_point(listings)
     weighted = distinct.withColumn("features", point)
-    model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=60, tol=0.005).fit(weighted)
+    k_means = KMeans(k=segments, seed=seed, weightCol="count", maxIter=MAX_ITERATIONS, tol=0.005)
+    model = k_means.fit(weighted)
+    require_convergence("the segmentation", model.summary.numIter, MAX_ITERATIONS)
     centres = model.clusterCenters()
     by_price = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))
     segment = F.array_position(F.lit(by_price), F.col("prediction")) - 1

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from casario.functions.listing_fields import is_plain_size, size_of
 from casario.models.metrics import median_relative_error, report
-from casario.models.places import ADDRESS_FIELDS, with_place_keys
-from casario.models.regression import clipped, cross_fit
+from casario.models.places import ADDRESS_FIELDS, NEIGHBOURHOOD_KEYS, with_place_keys
+from casario.models.regression import clipped, count_indicators, cross_fit
 from casario.operators.lookup import attach
 from casario.plans.sightings import latest_sightings, priced_sightings
 from casario.sinks.scratch import scratch_folder
@@ -14,8 +14,6 @@ from casario.sinks.table import Table
 from casario.sources.archive import read_page_records
 
 _COUNTS = ["numberOfRooms", "numberOfBedrooms", "numberOfBathroomsTotal"]
-# The url, the title and the description often state the size, so none of them is a feature.
-_FEATURES = ["relative_price", *_COUNTS, "cell", "sector", "street"]
 
 
 def _examples(records: DataFrame) -> DataFrame:
@@ -26,16 +24,17 @@ def _examples(records: DataFrame) -> DataFrame:
         priced_sightings(records), "search_id", "price", size, *_COUNTS, *ADDRESS_FIELDS
     )
     levels = listings.groupBy("search_id").agg(F.avg(F.log("price")).alias("price_level"))
-    return (
-        with_place_keys(attach(listings, levels, ["search_id"]))
-        .withColumns(
-            {
-                "group": F.trim("numberOfRooms"),
-                "relative_price": clipped(F.log("price") - F.col("price_level"), 1.0),
-                "target": F.log("size"),
-            }
-        )
-        .select("listing_id", "price", "size", "group", "target", *_FEATURES)
+    # The url, the title and the description often state the size, so none of them is a feature.
+    relative_price = clipped(F.log("price") - F.col("price_level"), 1.0)
+    counts = [indicator for name in _COUNTS for indicator in count_indicators(name)]
+    return with_place_keys(attach(listings, levels, ["search_id"])).select(
+        "listing_id",
+        "price",
+        "size",
+        F.trim("numberOfRooms").alias("group"),
+        F.log("size").alias("target"),
+        F.array(relative_price, *counts).alias("features"),
+        F.array(*NEIGHBOURHOOD_KEYS).alias("places"),
     )
 
 
@@ -44,11 +43,10 @@ def estimate_sizes(records: DataFrame, folder: str) -> DataFrame:
 
     `folder` receives `predictions` and `metrics`. The baseline always predicts the median size.
     """
-    estimated = cross_fit(_examples(records), _FEATURES)
+    estimated, _ = cross_fit(_examples(records))
+    predicted = F.exp("estimate").alias("predicted_size")
     table = Table(records.sparkSession, f"{folder}/predictions")
-    table.replace(
-        estimated.select("listing_id", "price", "size", F.exp("estimate").alias("predicted_size"))
-    )
+    table.replace(estimated.select("listing_id", "price", "size", predicted, "by_plain_mean"))
     predictions = table.read()
 
     size = F.col("size")
@@ -57,9 +55,10 @@ def estimate_sizes(records: DataFrame, folder: str) -> DataFrame:
         F.count(size).alias("known_sizes"),
         median_relative_error(F.col("predicted_size"), size).alias("held_out_error"),
         median_relative_error(F.col("median_size"), size).alias("baseline_error"),
+        F.count_if("by_plain_mean").alias("by_plain_mean"),
     )
     report(metrics, folder, "Median relative error of predicted sizes")
-    return predictions
+    return predictions.drop("by_plain_mean")
 
 
 def impute_floor_size(spark: SparkSession, data_dir: str) -> DataFrame:

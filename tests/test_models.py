@@ -13,6 +13,7 @@ from casario.models.delisting import score_delisting
 from casario.models.forecast import forecast, forecast_region_prices, weekly_medians
 from casario.models.price import score_prices, train_price_models
 from casario.models.region import place_listings
+from casario.models.regression import Regressions
 from casario.models.segments import segment_listings
 from casario.models.size import estimate_sizes
 from casario.sinks.scratch import materialize
@@ -45,12 +46,38 @@ def test_prices_beat_the_regional_rate_and_saved_models_score(spark, large_archi
     error = _error(found.predicted_price, found.price)
     baseline = _error(rates * found["size"], found.price)
     assert error < 0.8 * baseline
-    assert _metrics(spark, tmp_path) == pytest.approx((len(found), error, baseline), rel=0.02)
+    assert _metrics(spark, tmp_path) == pytest.approx((len(found), error, baseline, 0), rel=0.02)
 
     scored = _pandas(score_prices(records, tmp_path))
     assert len(scored) == len(found) and _error(scored.predicted_price, scored.price) < error
 
 
+def test_the_regression_is_the_exact_optimum_and_keeps_all_places_apart(spark):
+    draw = np.random.default_rng(1)
+    features, of_place = draw.uniform(-1, 1, (6_000, 2)), draw.uniform(-0.2, 0.2, 2_000).repeat(3)
+    target = 8 + features @ [0.2, -0.1] + of_place
+    rows = table_of(
+        spark,
+        "id int, model bigint, group string, target double, features array<double>, "
+        "places array<int>",
+        [(id, 0, None, target[id], features[id], [id // 3]) for id in range(len(target))],
+    )
+    model = Regressions.fit(rows)
+
+    inputs = np.column_stack([np.ones(len(target)), features])
+    weights = np.linalg.solve(inputs.T @ inputs + np.diag([0, 1, 1]), inputs.T @ target)
+    left_over = (target - inputs @ weights).reshape(-1, 3).sum(axis=1).repeat(3)
+    found = [estimate for _, estimate in rows_of(model.predict(rows, ["id"]), "id", "estimate")]
+    assert found == pytest.approx(inputs @ weights + left_over / 6, abs=1e-9)
+
+
+@pytest.mark.parametrize("train", [score_delisting, segment_listings])
+def test_a_fit_that_is_cut_short_is_refused(spark, sample_archive, tmp_path, monkeypatch, train):
+    monkeypatch.setattr(f"{train.__module__}.MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        train(read_page_records(spark, sample_archive), tmp_path)
+
+
 def test_a_predicted_price_ignores_the_listings_own_price_and_title(spark, tmp_path):
     def predict(price: int) -> float:
         others = [flat(id, 150_000 + 1_000 * id, f"{30 + id}m²") for id in range(2, 40)]
@@ -67,13 +94,14 @@ def test_sizes_beat_the_median_size(spark, large_archive, tmp_path):
     baseline = _error(found["size"].median(), found["size"])
     assert found["size"].isna().any() and (found.predicted_size > 0).all()
     assert error < 0.5 * baseline
-    assert _metrics(spark, tmp_path)[1:] == pytest.approx((error, baseline), rel=0.02)
+    assert _metrics(spark, tmp_path)[1:] == pytest.approx((error, baseline, 0), rel=0.02)
 
 
 def test_a_size_is_only_learned_from_other_listings(spark, tmp_path):
     records = _records(spark, flat(1, size="40m²"), flat(2, size="--m²"), flat(3, size="1 a 9m²"))
     found = rows_of(estimate_sizes(records, tmp_path), "listing_id", "size", "predicted_size")
     assert found == [(1, 40, None), (2, None, pytest.approx(40)), (3, None, pytest.approx(40))]
+    assert _metrics(spark, tmp_path).by_plain_mean >= 1
 
 
 def test_regions_are_told_from_addresses(spark, large_archive, tmp_path):
