@@ -114,21 +114,36 @@ def comparables(records: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
-def below_comparables(records: DataFrame, discount: float = 0.2, count: int = 5) -> DataFrame:
-    """The listings with `count` comparables whose price per m² is `discount` below their median."""
+def below_comparables(
+    records: DataFrame, discount: Fraction = Fraction(1, 5), count: int = 5
+) -> DataFrame:
+    """The listings whose price per m² is at least `discount` below that of their median comparable.
+
+    A listing needs all `count` comparables, an odd number. Rates are compared exactly, as
+    fractions.
+    """
     own = ["region", "price", "size", "price_per_sqm"]
     located = on_the_map(plainly_sized_listings(records, "latitude", "longitude", *own))
     listings = materialize(located)
-    going_rates = (
-        _nearest(listings, "price_per_sqm", count)
+    medians = (
+        _nearest(listings, "struct(price_per_sqm, price, size)", count)
         .groupBy("listing_id")
-        .agg(F.when(F.count("*") == count, F.median("payload")).alias("going_rate"))
+        .agg(F.sort_array(F.collect_list("payload")).alias("comparables"))
+        .where(F.size("comparables") == count)
+        .select("listing_id", F.get("comparables", count // 2).alias("median"))
     )
+    share, going_rate = 1 - discount, F.col("median.price_per_sqm")
+    asked = F.col("price").cast("decimal(10)") * F.col("median.size") * share.denominator
+    limit = F.col("median.price").cast("decimal(10)") * F.col("size") * share.numerator
     return (
         listings.select("listing_id", *own)
-        .join(going_rates, "listing_id")
-        .withColumn("discount", 1 - F.col("price_per_sqm") / F.col("going_rate"))
-        .where(F.col("discount") >= discount)
+        .join(medians, "listing_id")
+        .where(asked <= limit)
+        .withColumn("going_rate", going_rate)
+        .withColumn(
+            "discount", F.greatest(1 - F.col("price_per_sqm") / going_rate, F.lit(float(discount)))
+        )
+        .drop("median")
     )
 
 

@@ -7,6 +7,8 @@ Joining all points within the full radius would be quadratic in a city centre. I
 * The search starts at a radius at which no block (a cube of space and a band of sizes) is
   crowded. A site that finds enough neighbours within a radius is finished. The rest, which by
   then are known to lie in sparse surroundings, try again with a wider one.
+* Even a single metre may be crowded. There distances round to 0 and only ids decide, so sites first
+  try the lowest ids of each block, which settles nearly all of them.
 """
 
 import math
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casario.functions.geo import earth_centred_m, great_circle_m
-from casario.operators.lookup import attach
+from casario.operators.hot_keys import attach_salted
 from casario.operators.parsing import on_all_cores
 from casario.operators.ranking import first_per_group
 from casario.sinks.scratch import materialize
@@ -58,16 +60,24 @@ def nearest_of_similar_size(
     searching = offered.where(F.col("place") == 1).select(*_SITE, *_AXES)
 
     finished = []
-    for radius in _narrower_radii(offered, radius_m, crowded_block):
-        found = _nearest_within(searching, offered, radius, size_tolerance, wanted)
-        complete = materialize(found.where(F.size("nearest") == wanted))
-        finished.append(complete)
-        searching = materialize(searching.join(complete, _SITE, "left_anti"))
+
+    def settle(found: DataFrame) -> DataFrame:
+        """Keep the sites that have all their neighbours, and return the others."""
+        finished.append(materialize(found.where(F.size("nearest") == wanted)))
+        return materialize(searching.join(finished[-1], _SITE, "left_anti"))
+
+    radii, is_metre_crowded = _narrower_radii(offered, radius_m, crowded_block)
+    for ids in (crowded_block // 4, 3 * crowded_block) if is_metre_crowded else ():
+        searching = settle(_nearest_of_lowest_ids(searching, offered, ids, size_tolerance, wanted))
+    for radius in radii:
+        searching = settle(_nearest_within(searching, offered, radius, size_tolerance, wanted))
     finished.append(_nearest_within(searching, offered, radius_m, size_tolerance, wanted))
 
     others = F.filter("nearest", lambda neighbour: neighbour["neighbour_id"] != F.col("id"))
     return (
-        attach(points.drop("payload"), reduce(DataFrame.unionByName, finished), _SITE)
+        attach_salted(
+            points.drop("payload"), reduce(DataFrame.unionByName, finished), _SITE, ["id"]
+        )
         .select("id", F.posexplode(F.slice(others, 1, count)).alias("index", "neighbour"))
         .select("id", (F.col("index") + 1).alias("place"), "neighbour.*")
     )
@@ -91,15 +101,15 @@ def _in_own_block(offered: DataFrame, radius: int | Column) -> DataFrame:
     return offered.withColumns({**cube, "band": _band(F.col("size"))})
 
 
-def _narrower_radii(offered: DataFrame, radius: int, crowded_block: int) -> list[int]:
-    """The radii to try before the full one, narrowest first; none if no block is crowded."""
+def _narrower_radii(offered: DataFrame, radius: int, crowded_block: int) -> tuple[list[int], bool]:
+    """The radii to try before the full one, narrowest first, and whether even 0 is crowded."""
     radii = [radius]
     while radii[-1] > 0:
         radii.append(radii[-1] // _RADIUS_STEP)
     at_each_radius = offered.withColumn("radius", F.explode(F.lit(radii)))
     blocks = _in_own_block(at_each_radius, F.col("radius")).groupBy("radius", *_BLOCK).count()
     crowded = blocks.where(F.col("count") > crowded_block).agg(F.min("radius")).first()[0]
-    return [] if crowded is None else sorted(radii[1 : radii.index(crowded) + 2])
+    return [] if crowded is None else sorted(radii[1 : radii.index(crowded) + 2]), crowded == 0
 
 
 def _in_reachable_blocks(sites: DataFrame, radius: int, size_tolerance: Fraction) -> DataFrame:
@@ -118,27 +128,51 @@ def _nearest_within(
     sites: DataFrame, offered: DataFrame, radius: int, size_tolerance: Fraction, wanted: int
 ) -> DataFrame:
     """Each site with the sorted array of its `nearest` points, `wanted` at most, within radius."""
-    candidates = _in_own_block(offered, radius).withColumnsRenamed(
-        {name: f"neighbour_{name}" for name in ["id", *_SITE, *_AXES]}
+    # Sites in a crowd have been settled before, so it is only candidates that a block has many of.
+    probes = _in_reachable_blocks(on_all_cores(sites), radius, size_tolerance)
+    candidates = _as_neighbours(_in_own_block(on_all_cores(offered), radius))
+    pairs = attach_salted(candidates, probes, _BLOCK, ["neighbour_id"])
+    near = pairs.where(_may_qualify(radius)).withColumn("distance_m", _distance())
+    return _nearest_of(near.where(F.col("distance_m") <= radius), wanted)
+
+
+def _nearest_of_lowest_ids(
+    sites: DataFrame, offered: DataFrame, ids: int, size_tolerance: Fraction, wanted: int
+) -> DataFrame:
+    """`_nearest_within` a radius of 0, as far as the lowest `ids` of each block can tell.
+
+    The next point of a block stands in for all that were left out, as if it were a match. A site
+    among whose nearest it ranks comes out short, and so has to look further.
+    """
+    lowest = first_per_group(_in_own_block(offered, 0), _BLOCK, ["id"], ids + 1)
+    candidates = _as_neighbours(lowest.withColumn("stands_in", F.col("place") > ids))
+    probes = _in_reachable_blocks(on_all_cores(sites), 0, size_tolerance)
+    near = (
+        attach_salted(probes, candidates, _BLOCK, _SITE)
+        .where(F.col("stands_in") | (_may_qualify(0) & (_distance() == 0)))
+        .withColumn("distance_m", F.lit(0))
     )
+    return _nearest_of(near, wanted, counts=~F.col("stands_in"))
+
+
+def _as_neighbours(offered: DataFrame) -> DataFrame:
+    renamed = {name: f"neighbour_{name}" for name in ["id", *_SITE, *_AXES]}
+    return offered.drop("place").withColumnsRenamed(renamed)
+
+
+def _may_qualify(radius: int) -> Column:
     offsets = [F.col(axis) - F.col(f"neighbour_{axis}") for axis in _AXES]
     # The straight line is never longer than the arc, and needs no trigonometry.
     may_be_near = reduce(add, (offset * offset for offset in offsets)) <= _reach(radius) ** 2
-    is_similar = F.abs(F.col("neighbour_size") - F.col("size")) <= F.col("slack")
-    distance = great_circle_m(*map(F.col, ["lat", "lon", "neighbour_lat", "neighbour_lon"]))
-    near = (
-        _in_reachable_blocks(on_all_cores(sites), radius, size_tolerance)
-        .join(candidates.drop("place"), _BLOCK)
-        .where(is_similar & may_be_near)
-        .withColumn("distance_m", F.floor(distance + 0.5).cast("int"))
-    )
-    return (
-        first_per_group(near, _SITE, ["distance_m", "neighbour_id"], wanted)
-        .where(F.col("distance_m") <= radius)
-        .groupBy(*_SITE)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("distance_m", "neighbour_id", "payload"))).alias(
-                "nearest"
-            )
-        )
-    )
+    return (F.abs(F.col("neighbour_size") - F.col("size")) <= F.col("slack")) & may_be_near
+
+
+def _distance() -> Column:
+    metres = great_circle_m(*map(F.col, ["lat", "lon", "neighbour_lat", "neighbour_lon"]))
+    return F.floor(metres + 0.5).cast("int")
+
+
+def _nearest_of(near: DataFrame, wanted: int, counts: Column | str = "true") -> DataFrame:
+    nearest = F.sort_array(F.collect_list(F.struct("distance_m", "neighbour_id", "payload")))
+    first = first_per_group(near, _SITE, ["distance_m", "neighbour_id"], wanted)
+    return first.where(counts).groupBy(*_SITE).agg(nearest.alias("nearest"))

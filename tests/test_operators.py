@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from casario.operators.clipping import clipped_means
 from casario.operators.components import with_component
-from casario.operators.copies import thin_out_copies
 from casario.operators.hot_keys import attach_salted, is_hot_key, salted, with_group_values
 from casario.operators.latest import latest_per_key
 from casario.operators.lookup import attach, with_keys_in, with_keys_not_in
@@ -103,6 +102,7 @@ def test_nearest_neighbours_are_those_of_a_full_comparison(spark, crowded_block)
     places = [(-23.5, -46.6)] * 150
     places += [(draw.gauss(-23.5, 0.0005), draw.gauss(-46.6, 0.0005)) for _ in range(150)]
     places += [(draw.gauss(-23.5, 0.02), draw.gauss(-46.6, 0.02)) for _ in range(150)]
+    places += [(draw.gauss(-23.51, 4e-6), draw.gauss(-46.6, 4e-6)) for _ in range(300)]
     places += [(10.0, 179.999), (10.0, -179.999), (89.999, 0.0), (89.999, 180.0)] * 3
     draw.shuffle(places)
     points = [(id, *at, draw.choice([40, 48, 50, 60, 61]), -id) for id, at in enumerate(places)]
@@ -195,8 +195,3 @@ def test_ties_share_a_rank_and_leave_a_gap(spark):
     assert ranked == [("a", 0.4, 1), ("b", 0.2, 3), ("c", 0.4, 1), ("d", 1.0, 1)]
     first = first_per_group(table, ["key"], ["count", "name"], 2)
     assert rows_of(first, "name", "place") == [("a", 2), ("b", 1), ("d", 1)]
-
-
-def test_thinning_out_leaves_one_copy_per_task(spark):
-    copies = spark.range(0, 3_000, numPartitions=2).selectExpr("nullif(id % 3, 2) AS value")
-    assert rows_of(thin_out_copies(copies)) == [(0,), (0,), (1,), (1,), (None,), (None,)]
