@@ -4,6 +4,8 @@ Every step works row by row, so the chain runs inside the scan's stage, and Cata
 nested fields that a job goes on to use.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +43,29 @@ def is_record(record_type: str) -> Column:
     return F.col("jsonld.@type") == record_type
 
 
+# Expressions are immutable, and building one takes a call to the JVM for each of its nodes. Those
+# that every job needs are therefore built once.
+@cache
+def _region_of_file() -> Column:
+    return region_of(F.col("file_name"))
+
+
+@cache
+def _typed_columns() -> dict[str, Column]:
+    return {
+        **{name: lenient_int(F.col(name)) for name in _COUNT_FIELDS},
+        "floorSize": size_of(F.col("floorSize")),
+        "price": int_of(F.col("price")),
+    }
+
+
 def raw_listings(records: DataFrame, *carry: str) -> DataFrame:
     """One row per flat for sale: the `carry` columns, the 14 raw fields and the `region`.
 
     The region comes from the file name, unless the records already have a `region` column.
     """
     if "region" not in records.columns:
-        records = records.withColumn("region", region_of(F.col("file_name")))
+        records = records.withColumn("region", _region_of_file())
     fields = [f"jsonld.object.{path} AS {name}" for name, path in RAW_FIELDS.items()]
     return records.where(is_record(SELL_ACTION)).selectExpr(*carry, *fields, "region")
 
@@ -57,6 +75,7 @@ def flatten(records: DataFrame, *carry: str) -> DataFrame:
     return with_parsed(raw_listings(records, *carry), {"price": price_digits(F.col("url"))})
 
 
+@cache
 def rejection_reason() -> Column:
     """Why validation drops a flattened listing; null for one that it accepts."""
     return (
@@ -73,13 +92,7 @@ def validate(flattened: DataFrame) -> DataFrame:
 
 def with_types(validated: DataFrame) -> DataFrame:
     """Turn counts, size and price into ints. What doesn't parse or fit becomes null."""
-    return validated.withColumns(
-        {
-            **{name: lenient_int(F.col(name)) for name in _COUNT_FIELDS},
-            "floorSize": size_of(F.col("floorSize")),
-            "price": int_of(F.col("price")),
-        }
-    )
+    return validated.withColumns(_typed_columns())
 
 
 def clean_listings(records: DataFrame, *carry: str) -> DataFrame:
