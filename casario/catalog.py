@@ -6,7 +6,7 @@ from casario.models import delisting, forecast, price, region, segments, size
 from casario.quality import consistency, crawls, profiles, repairs
 from casario.reports import estimates, standard
 from casario.store import incremental, listings, maintenance
-from casario.streaming import crawler, validation
+from casario.streaming import crawler, mirror, scoring, validation
 from casario.streaming import listings as live_listings
 from casario.streaming import prices as live_prices
 from casario.streaming import reports as live_reports
@@ -94,6 +94,8 @@ TOPICS = {
         live_store.stream_listings_to_store,
         live_store.stream_restart_from_checkpoint,
         live_store.query_stream_snapshot,
+        live_store.poll_live_table,
+        mirror.stream_replace_overwritten_files,
         live_reports.stream_live_reports,
         live_reports.stream_price_bin_counts,
         live_reports.stream_region_rank,
@@ -103,6 +105,7 @@ TOPICS = {
         live_listings.stream_upsert_listings,
         live_prices.stream_sliding_prices,
         live_prices.stream_band_check,
+        scoring.stream_score_new_listings,
         validation.stream_validation_split,
         crawler.stream_hourly_intake,
         crawler.stream_crawl_sessions,

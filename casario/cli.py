@@ -14,7 +14,8 @@ from casario.models import delisting, price, region, segments, size
 from casario.plans.listings import clean_listings
 from casario.plans.reports import RankOn
 from casario.reports.standard import run_batch_reports
-from casario.session import build_session, session_settings, small_file_settings
+from casario.session import build_session
+from casario.sinks.published import PublishedFolder
 from casario.sinks.table import Table
 from casario.sources.archive import (
     read_crawl_searches,
@@ -23,14 +24,15 @@ from casario.sources.archive import (
     read_page_records,
     stream_archive,
 )
-from casario.sources.landing import read_landed_texts, stream_landed_texts
+from casario.sources.landing import read_empty_files, read_landed_texts
 from casario.sources.replay import restore_files
 from casario.store import maintenance
 from casario.store.incremental import CurrentListings, RegionTotals
 from casario.store.listings import export_json, listing_store, rebuild_store, split_by_validation
-from casario.streaming import crawler, listings, prices, reports, validation
+from casario.streaming import crawler, listings, mirror, prices, reports, scoring, validation
+from casario.streaming.ordering import BY_CRAWL, BY_LANDING, run_in_order
 from casario.streaming.runner import run_to_end
-from casario.streaming.store import LiveListings, read_streamed_store
+from casario.streaming.store import LIVE_TABLE, read_streamed_store
 
 _SHOWN_CHARACTERS = 200
 
@@ -45,11 +47,12 @@ STREAMS = {
     "sliding-prices": ("page_records", prices.start_sliding_prices),
     "price-bands": ("page_records", prices.start_band_check),
     "validation": ("landing_files", validation.start_validation_split),
+    "mirror": ("landing_files", mirror.start_landing_mirror),
     "hourly-intake": ("landing_files", crawler.start_hourly_intake),
     "crawl-sessions": ("fetched_pages", crawler.start_crawl_sessions),
     "retries": ("fetched_pages", crawler.start_retry_recovery),
 }
-_NEED_ARRIVAL_ORDER = ("first-sightings", "price-cuts")
+_ORDERS = {"first-sightings": BY_LANDING, "price-cuts": BY_LANDING, "ranking-snapshots": BY_CRAWL}
 
 MODELS = {
     "price": price.train_price_models,
@@ -67,6 +70,12 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=_SHOWN_CHARACTERS)
 
 
+def _growing_store(spark: SparkSession, store: str) -> Table:
+    if PublishedFolder(spark, store).exists():
+        raise SystemExit(f"{store} is replaced as a whole by each rebuild; choose another folder")
+    return listing_store(spark, store)
+
+
 def land(spark: SparkSession, archive: str, landing: str, output: str | None) -> None:
     """Land each fetched page's records as one JSON array, and report the pages without any."""
     _deliver(land_pages(read_fetched_pages(spark, archive), landing), output)
@@ -79,18 +88,18 @@ def restore(spark: SparkSession, archive: str, landing: str) -> None:
 
 def audit(spark: SparkSession, landing: str, quarantine: str) -> None:
     """Count the landed files by status, and copy the malformed ones to a quarantine."""
-    with session_settings(spark, small_file_settings(spark)):
-        audited = audit_files(read_landed_texts(spark, landing), quarantine)
-    audited.groupBy("status").count().show()
+    files = read_landed_texts(spark, landing).union(read_empty_files(spark, landing))
+    audit_files(files, quarantine).groupBy("status").count().show()
 
 
 def validate(
     spark: SparkSession, landing: str, output: str, checkpoint: str, interval: str | None
 ) -> None:
     """Split arriving files into clean listings, rejected listings and malformed files."""
-    files = stream_landed_texts(spark, landing)
     with suppress(KeyboardInterrupt):
-        run_to_end(validation.start_validation_split(files, output, checkpoint, interval))
+        run_to_end(
+            validation.start_landing_validation(spark, landing, output, checkpoint, interval)
+        )
 
 
 def report(spark: SparkSession, landing: str, rank_on: RankOn) -> None:
@@ -105,7 +114,8 @@ def stream(spark: SparkSession, landing: str, store: str, checkpoint: str, **opt
 
 def sql(spark: SparkSession, store: str, statement: str, output: str | None) -> None:
     """Answer SQL on `streamed_listings`, the listings that the stream has stored so far."""
-    _deliver(LiveListings(spark, store).sql(statement), output)
+    read_streamed_store(spark, store).createOrReplaceTempView(LIVE_TABLE)
+    _deliver(spark.sql(statement), output)
 
 
 def rank_pages(spark: SparkSession, archive: str, store: str) -> None:
@@ -124,12 +134,12 @@ def rebuild(spark: SparkSession, archive: str, store: str, quarantine: str | Non
 
 def append(spark: SparkSession, archive: str, store: str) -> None:
     """Build a listing store crawl by crawl, adding the crawls that weren't appended before."""
-    maintenance.append_crawls(listing_store(spark, store), read_page_records(spark, archive))
+    maintenance.append_crawls(_growing_store(spark, store), read_page_records(spark, archive))
 
 
 def compact(spark: SparkSession, store: str, from_stream: str | None) -> None:
     """Merge the small files that repeated appends leave in a listing store."""
-    target = listing_store(spark, store)
+    target = _growing_store(spark, store)
     rows = read_streamed_store(spark, from_stream) if from_stream else target.read()
     maintenance.compact_into(rows, target)
 
@@ -152,9 +162,9 @@ def merge(spark: SparkSession, archive: str, folder: str, load_archive: bool) ->
 
 
 def export(spark: SparkSession, archive: str, folder: str) -> None:
-    """Export the clean listings as JSON lines by region, and print where they are."""
-    exported = export_json(clean_listings(read_page_records(spark, archive), "record_id"), folder)
-    print(*exported.live_folders())
+    """Export the clean listings as JSON lines by region, in place of the last export."""
+    export_json(clean_listings(read_page_records(spark, archive), "record_id"), folder)
+    print(folder)
 
 
 def watch(
@@ -162,10 +172,13 @@ def watch(
 ) -> None:
     """Run one of the streams that follow a table of the archive."""
     table, start = STREAMS[name]
-    rows = stream_archive(spark, archive, table, split_backlog=name not in _NEED_ARRIVAL_ORDER)
     static = [read_crawl_searches(spark, archive)] if name == "price-bands" else []
     with suppress(KeyboardInterrupt):
-        run_to_end(start(rows, *static, output, checkpoint, interval))
+        if name in _ORDERS:
+            run_in_order(spark, archive, _ORDERS[name], start, output, checkpoint, interval)
+        else:
+            rows = stream_archive(spark, archive, table)
+            run_to_end(start(rows, *static, output, checkpoint, interval))
 
 
 def train(spark: SparkSession, name: str, archive: str, folder: str) -> None:
@@ -178,6 +191,21 @@ def score(spark: SparkSession, archive: str, folder: str, output: str | None) ->
     _deliver(price.score_prices(read_page_records(spark, archive), folder), output)
 
 
+def serve(
+    spark: SparkSession,
+    archive: str,
+    folder: str,
+    output: str,
+    checkpoint: str,
+    interval: str | None,
+) -> None:
+    """Value the new listings of arriving files with the models that `train price` saved."""
+    files = stream_archive(spark, archive, "landing_files")
+    with suppress(KeyboardInterrupt):
+        run_to_end(scoring.start_price_scoring(files, folder, output, checkpoint, interval))
+    scoring.report_scoring_errors(spark, output)
+
+
 def query(spark: SparkSession, name: str, archive: str, output: str | None) -> None:
     """Run a query on the archive; `query --help` lists them."""
     _deliver(QUERIES[name](spark, archive), output)
@@ -185,7 +213,8 @@ def query(spark: SparkSession, name: str, archive: str, output: str | None) -> N
 
 def show(spark: SparkSession, table: str) -> None:
     """Show the first rows of an output table, and the old versions that may be deleted."""
-    stored = Table(spark, table)
+    published = PublishedFolder(spark, table)
+    stored = published if published.exists() else Table(spark, table)
     stored.read().show()
     for folder in stored.stale_folders():
         print(f"stale: {folder}")
@@ -244,6 +273,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(watch, "archive output checkpoint --interval", STREAMS)
     add(train, "archive folder", MODELS)
     add(score, "archive folder --output")
+    add(serve, "archive folder output checkpoint --interval")
     add(query, "archive --output", QUERIES, _query_list())
     add(show, "table")
     return parser

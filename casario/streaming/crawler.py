@@ -1,5 +1,7 @@
 """Streams that watch the crawler itself: its intake, its pauses and its retries."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,18 +10,13 @@ from casario.functions.delays import is_late, seconds_between
 from casario.functions.responses import succeeded
 from casario.operators.lookup import with_keys_in
 from casario.operators.ordered import Running, with_preceding
-from casario.sinks.table import Table, UpsertTable
-from casario.sources.archive import crawl_dates, stream_archive
-from casario.streaming.runner import (
-    cached,
-    run_in_scratch,
-    small_state,
-    start_per_batch,
-    start_publishing,
-)
+from casario.sinks.scratch import materialize
+from casario.sinks.table import Batch, Table, UpsertTable
+from casario.sources.archive import stream_archive
+from casario.streaming.runner import run_in_scratch, small_state, start_per_batch, start_publishing
 
 SESSION_GAP = "30 minutes"
-RETRY_WITHIN = "1 HOUR"
+RETRY_WITHIN = timedelta(hours=1)
 
 _PAGE = ["search_id", "crawl_date", "page_number"]
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
@@ -70,7 +67,7 @@ def failures_with_retries(fetches: DataFrame) -> DataFrame:
     success = F.when(F.col("succeeded"), F.struct("fetched_at", "fetch_id"))
     latest_first = [F.desc("fetched_at"), "succeeded", "fetch_id"]
     backwards = with_preceding(fetches, _PAGE, latest_first, {"retry": Running(F.min, success)})
-    in_time = F.col("retry.fetched_at") <= F.col("fetched_at") + F.expr(f"INTERVAL {RETRY_WITHIN}")
+    in_time = F.col("retry.fetched_at") <= F.col("fetched_at") + F.lit(RETRY_WITHIN)
     retry = F.when(in_time, F.col("retry")).alias("retry")
     failures = backwards.where(~F.col("succeeded"))
     return failures.select("fetch_id", "search_id", "page_number", "fetched_at", retry)
@@ -94,19 +91,24 @@ def start_retry_recovery(
     """Keep every failed request matched with its retry, in whatever order the two arrive.
 
     An outer stream-stream join would need a watermark, and so drop late rows. Instead requests are
-    logged without their html, and each micro-batch matches anew the pages that it touches.
+    logged without their html, by the hour of their fetch. Each micro-batch matches anew the pages
+    that it touches, in its own hours and those next to them; a failure keeps its earliest match.
     """
-    log = Table(fetches.sparkSession, f"{output}/requests", partition_by=["crawl_date"])
+    log = Table(fetches.sparkSession, f"{output}/requests", partition_by=["hour"])
     recoveries = _recoveries(fetches.sparkSession, output)
 
-    def match(batch: DataFrame, tag: str) -> None:
-        with cached(batch) as arrivals:
-            log.append(arrivals, tag)
-            same_crawls = log.read().where(F.col("crawl_date").isin(crawl_dates(arrivals)))
-            with cached(with_keys_in(same_crawls, arrivals, _PAGE)) as touched:
-                recoveries.upsert(failures_with_retries(touched), tag)
-
-    requests = fetches.select("fetch_id", *_PAGE, "fetched_at", succeeded().alias("succeeded"))
+    def match(batch: DataFrame, tag: Batch) -> None:
+        arrivals = materialize(batch)
+        log.append(arrivals, tag)
+        hours = [row.hour for row in arrivals.select("hour").distinct().collect()]
+        nearby = F.col("hour").isin({hour + step for hour in hours for step in (-1, 0, 1)})
+        touched = materialize(with_keys_in(log.read().where(nearby), arrivals, _PAGE))
+        recoveries.upsert(failures_with_retries(touched), tag)
+
+    hour = F.floor(F.unix_seconds("fetched_at") / RETRY_WITHIN.total_seconds()).alias("hour")
+    requests = fetches.select(
+        "fetch_id", *_PAGE, "fetched_at", succeeded().alias("succeeded"), hour
+    )
     return start_per_batch(requests, match, checkpoint, interval)
 
 

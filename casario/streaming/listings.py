@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casario.operators.lookup import with_keys_in
+from casario.operators.lookup import with_keys_in, with_keys_not_in
 from casario.operators.ordered import Running, with_preceding
 from casario.plans.sightings import latest_sightings, measured_sightings, priced_sightings
 from casario.sinks.scratch import materialize
-from casario.sinks.table import Table, UpsertTable
+from casario.sinks.table import Batch, Table, UpsertTable
 from casario.sources.archive import stream_archive
-from casario.streaming.runner import cached, large_state, run_in_scratch, start_per_batch
+from casario.streaming.ordering import BY_LANDING, run_in_order_in_scratch
+from casario.streaming.runner import run_in_scratch, start_per_batch
 
 _ARRIVAL_ORDER = ("landed_at", "record_id")
 _KNOWN_PRICE = ["fetched_at", "record_id", "price"]
@@ -27,31 +28,20 @@ def start_first_sightings(
 ) -> StreamingQuery:
     """Announce each listing once, with the sighting that landed first.
 
-    Unlike `dropDuplicates`, an aggregate picks a definite row and reduces a much-shown listing
-    before the shuffle. The current time is the same for all of a micro-batch, even a repeated one,
-    so a listing is new exactly if the first and the last time that it was met are equal.
+    A much-shown listing is reduced to one row before the shuffle. It is new exactly if its id isn't
+    among the announced ones, so the output is all the state that the stream has.
     """
-    first = F.min(F.struct(*_ARRIVAL_ORDER, "region", "price"))
-    is_new = F.min("met_at") == F.max("met_at")
-    new_listings = (
-        priced_sightings(records)
-        .withColumn("met_at", F.current_timestamp())
-        .groupBy("listing_id")
-        .agg(first.alias("first"), is_new.alias("is_new"))
-        .where("is_new")
-        .select("listing_id", "first.record_id", "first.region", "first.price", "first.landed_at")
-    )
-    spark = records.sparkSession
-    table = announcements(spark, output)
+    table = announcements(records.sparkSession, output)
 
-    def announce(batch: DataFrame, tag: str) -> None:
-        if table.has(tag):
-            # A repeated batch must still be computed, or Spark wouldn't save its state.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.append(batch, tag)
+    def announce(batch: DataFrame, tag: Batch) -> None:
+        firsts = batch.groupBy("listing_id").agg(F.min("sighting").alias("first"))
+        new = with_keys_not_in(firsts, table.read(), ["listing_id"])
+        columns = ("first.record_id", "first.region", "first.price", "first.landed_at")
+        table.append(new.select("listing_id", *columns), tag)
 
-    return start_per_batch(new_listings, announce, checkpoint, interval, large_state(spark))
+    sighting = F.struct(*_ARRIVAL_ORDER, "region", "price").alias("sighting")
+    arrivals = priced_sightings(records).select("listing_id", sighting)
+    return start_per_batch(arrivals, announce, checkpoint, interval)
 
 
 def price_cut_alerts(spark: SparkSession, output: str) -> Table:
@@ -63,20 +53,20 @@ def price_cut_alerts(spark: SparkSession, output: str) -> Table:
 
 
 def price_cuts(arrivals: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """The arrivals that replace a listing's known price with one at least `percent` lower.
+    """The distinct arrivals that replace a known price with one at least `percent` lower.
 
     The known sighting is the one fetched last, among `known` and the earlier arrivals. An arrival
     that wasn't fetched after it, such as a late or a repeated one, replaces nothing.
     """
     # A stored sighting has no landing time, and so comes before all arrivals of its listing.
-    stored = with_keys_in(known, arrivals, ["listing_id"])
-    sightings = arrivals.distinct().unionByName(stored, allowMissingColumns=True)
+    stored = materialize(with_keys_in(known, arrivals, ["listing_id"]))
+    sightings = arrivals.unionByName(stored, allowMissingColumns=True)
     sighting, replaced = F.struct(*_KNOWN_PRICE), F.col("replaced")
     known_so_far = {"replaced": Running(F.max, sighting)}
     new_price, old_price = F.col("price"), replaced["price"]
     is_cut = 100 * new_price.cast("bigint") <= (100 - percent) * old_price.cast("bigint")
     return (
-        with_preceding(materialize(sightings), ["listing_id"], _ARRIVAL_ORDER, known_so_far)
+        with_preceding(sightings, ["listing_id"], _ARRIVAL_ORDER, known_so_far)
         .where((sighting > replaced) & is_cut)
         .select(
             "record_id",
@@ -106,10 +96,10 @@ def start_price_cut_alerts(
         lambda sightings: latest_sightings(sightings, *_KNOWN_PRICE),
     )
 
-    def check(batch: DataFrame, tag: str) -> None:
-        with cached(batch):
-            alerts.append(price_cuts(batch, known.read(), percent), tag)
-            known.upsert(batch.drop("landed_at"), tag)
+    def check(batch: DataFrame, tag: Batch) -> None:
+        new = materialize(batch.distinct())
+        alerts.append(price_cuts(new, known.read(), percent), tag)
+        known.upsert(new.drop("landed_at"), tag)
 
     arrivals = priced_sightings(records).select("listing_id", *_KNOWN_PRICE, "landed_at")
     return start_per_batch(arrivals, check, checkpoint, interval)
@@ -154,14 +144,14 @@ def start_listing_upserts(
 
 def stream_first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing of the archive, announced once, when it first arrived."""
-    records = stream_archive(spark, data_dir, "page_records", split_backlog=False)
-    return announcements(spark, run_in_scratch(start_first_sightings, records)).read()
+    output = run_in_order_in_scratch(spark, data_dir, BY_LANDING, start_first_sightings)
+    return announcements(spark, output).read()
 
 
 def stream_price_cut_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for price cuts of five percent or more that streaming the archive raises."""
-    records = stream_archive(spark, data_dir, "page_records", split_backlog=False)
-    return price_cut_alerts(spark, run_in_scratch(start_price_cut_alerts, records)).read()
+    output = run_in_order_in_scratch(spark, data_dir, BY_LANDING, start_price_cut_alerts)
+    return price_cut_alerts(spark, output).read()
 
 
 def stream_upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,43 +5,70 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casario.functions.listing_fields import price_of
-from casario.operators.copies import thin_out_copies
+from casario.operators.lookup import with_keys_not_in
 from casario.operators.parsing import with_parsed
 from casario.plans.listings import raw_listings
 from casario.plans.sightings import measured_sightings
-from casario.sinks.table import Table
+from casario.sinks.scratch import materialize
+from casario.sinks.table import Batch, Table
 from casario.sources.archive import read_crawl_searches, stream_archive
-from casario.streaming.runner import large_state, run_in_scratch, start_publishing
+from casario.streaming.runner import run_in_scratch, start_per_batch, start_publishing
 
-# Spark aligns windows with 1 January 1970, a Thursday.
-_THURSDAY_TO_MONDAY = "4 days"
+# Weeks are numbered from Monday, 5 January 1970, at 00:00 UTC.
+_FIRST_MONDAY_S, _WEEK_S = 4 * 86_400, 7 * 86_400
 
 
 def start_sliding_prices(
-    records: DataFrame,
-    output: str,
-    checkpoint: str,
-    interval: str | None = None,
-    max_delay: str | None = None,
+    records: DataFrame, output: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Publish each region's mean price per m² over two weeks of fetch time, from every Monday.
 
-    By default no record is too late, so the id of each is remembered for good to tell its copies.
-    With a `max_delay` such as '30 days', older ids are forgotten and later records are dropped.
+    No record is too late. Copies are told by a table of the ids counted so far, of which a batch
+    reads only the weeks that it touches. A batch's totals are committed before its ids, so a
+    repeated batch either finds the same records new, or has been counted already.
     """
-    sightings = thin_out_copies(
-        measured_sightings(records).select("record_id", "fetched_at", "region", "price_per_sqm")
+    spark = records.sparkSession
+    counted = Table(
+        spark, f"{output}/_counted", partition_by=["week"], schema="record_id bigint, week bigint"
+    )
+    weeks = Table(
+        spark,
+        f"{output}/_weeks",
+        schema="week bigint, region string, sightings bigint, total double",
     )
-    if max_delay:
-        sightings = sightings.withWatermark("fetched_at", max_delay)
-    windows = (
-        sightings.dropDuplicates(["record_id", "fetched_at"])
-        .groupBy(F.window("fetched_at", "14 days", "7 days", _THURSDAY_TO_MONDAY), "region")
-        .agg(F.count("*").alias("sightings"), F.avg("price_per_sqm").alias("mean_price_per_sqm"))
-        .selectExpr("window.start AS window_start", "* EXCEPT (window)")
+    windows = Table(spark, output)
+    windows.create(_two_week_means(weeks.read()).schema)
+
+    def update(batch: DataFrame, tag: Batch) -> None:
+        arrivals = materialize(batch.distinct())
+        touched = [row.week for row in arrivals.select("week").distinct().collect()]
+        new = with_keys_not_in(
+            arrivals, counted.read().where(F.col("week").isin(touched)), ["record_id"]
+        )
+        totals = (
+            weeks.read()
+            .union(new.select("week", "region", F.lit(1), "price_per_sqm"))
+            .groupBy("week", "region")
+            .agg(F.sum("sightings").alias("sightings"), F.sum("total").alias("total"))
+        )
+        weeks.replace(totals, tag)
+        counted.append(new.select("record_id", "week"), tag)
+        windows.replace(_two_week_means(weeks.read()), tag)
+
+    week = F.floor((F.unix_seconds("fetched_at") - _FIRST_MONDAY_S) / _WEEK_S).alias("week")
+    sightings = measured_sightings(records).select("record_id", week, "region", "price_per_sqm")
+    return start_per_batch(sightings, update, checkpoint, interval)
+
+
+def _two_week_means(weeks: DataFrame) -> DataFrame:
+    """A week counts in the window that starts with it, and in the one before."""
+    start = F.timestamp_seconds(F.col("week") * _WEEK_S + _FIRST_MONDAY_S).alias("window_start")
+    mean = (F.sum("total") / F.sum("sightings")).alias("mean_price_per_sqm")
+    return (
+        weeks.withColumn("week", F.explode(F.array(F.col("week") - 1, "week")))
+        .groupBy(start, "region")
+        .agg(F.sum("sightings").alias("sightings"), mean)
     )
-    settings = large_state(records.sparkSession)
-    return start_publishing(windows, output, checkpoint, interval, settings=settings)
 
 
 def start_band_check(

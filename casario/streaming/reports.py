@@ -19,12 +19,14 @@ from casario.plans.reports import (
     totals_by,
 )
 from casario.sinks.table import Table
-from casario.sources.archive import read_page_records, stream_archive, watching
-from casario.sources.replay import RecordReplay, restored_landing
+from casario.sources.archive import stream_archive, watching
+from casario.sources.replay import restored_landing
+from casario.streaming.ordering import BY_CRAWL, run_in_order_in_scratch
 from casario.streaming.runner import (
+    AS_SOON_AS_POSSIBLE,
+    catch_up,
     has_ended,
     run_in_scratch,
-    run_to_end,
     running,
     scratch_stream_folders,
     start_publishing,
@@ -32,6 +34,8 @@ from casario.streaming.runner import (
 )
 from casario.streaming.store import start_listing_stream
 
+_REPORT_INTERVAL = "1 second"
+
 
 def start_store_reports(
     spark: SparkSession, store: str, output: str, checkpoint: str, interval: str | None = None
@@ -67,23 +71,30 @@ def run_live_reports(
         reports.show()
         return reports
 
-    def refresh() -> Reports:
-        run_to_end(start_store_reports(spark, store, totals, f"{checkpoint}/reports"))
-        return show()
-
-    deadline = time.monotonic() + (float("inf") if seconds is None else seconds)
-    ingest = start_listing_stream(spark, landing, store, f"{checkpoint}/listings", interval)
-    shown_offset = None
-    with running(ingest), suppress(KeyboardInterrupt):
-        with uninterrupted():
-            show()
+    def follow() -> None:
+        shown_offset = None
         while not has_ended(ingest) and time.monotonic() < deadline:
             with uninterrupted():
-                progress = ingest.lastProgress
+                if failure := counting.exception():
+                    raise failure
+                progress = counting.lastProgress
                 if progress and progress.sources[0].endOffset != shown_offset:
                     shown_offset = progress.sources[0].endOffset
-                    refresh()
-    return refresh()
+                    show()
+
+    deadline = time.monotonic() + (float("inf") if seconds is None else seconds)
+    ingest = start_listing_stream(spark, landing, store, f"{checkpoint}/listings", interval)
+    with running(ingest):
+        every = _REPORT_INTERVAL if interval else AS_SOON_AS_POSSIBLE
+        counting = start_store_reports(spark, store, totals, f"{checkpoint}/reports", every)
+        with running(counting):
+            with suppress(KeyboardInterrupt):
+                with uninterrupted():
+                    show()
+                follow()
+            ingest.stop()
+            catch_up(counting)
+    return show()
 
 
 def start_price_bin_counts(
@@ -110,13 +121,25 @@ def start_region_ranking(
 def start_ranking_snapshots(
     records: DataFrame, output: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Publish, for every crawl seen so far, the ranking over all listings up to that crawl."""
+    """Keep, for every crawl, the ranking over all listings so far as it stood after that crawl.
+
+    The snapshot of the newest crawl follows its rows as they come. It is final once a later crawl
+    has begun: a row that is later still counts from the newest snapshot on, and rewrites none.
+    """
+    schema = "crawl_date date, region string, listings bigint, mean_price_per_sqm string, rank int"
+    table, crawl = Table(records.sparkSession, output, schema=schema), F.col("crawl_date")
+
+    def with_final_snapshots(totals: DataFrame) -> DataFrame:
+        stored, fresh = table.read(), _snapshots(totals)
+        is_final = (crawl < stored.agg(F.max(crawl)).first()[0]).eqNullSafe(True)
+        return fresh.where(~is_final).union(stored.where(is_final)).coalesce(1)
+
     listings = clean_listings(records, "crawl_date").withColumn("is_listing", F.lit(True))
     # Every record announces its crawl, so that a crawl without listings gets a snapshot too.
     crawls = records.select("crawl_date", F.lit(False).alias("is_listing"))
     rows = listings.unionByName(crawls, allowMissingColumns=True)
     totals = totals_by(rows, "crawl_date", "region", "is_listing")
-    return start_publishing(totals, output, checkpoint, interval, _snapshots)
+    return start_publishing(totals, output, checkpoint, interval, with_final_snapshots)
 
 
 def _snapshots(totals: DataFrame) -> DataFrame:
@@ -153,10 +176,5 @@ def stream_region_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_report_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the live ranking moved as the stream took in one archived crawl after another."""
-    replay = RecordReplay(read_page_records(spark, data_dir), F.col("crawl_date"))
-    output, checkpoint = scratch_stream_folders(spark)
-    query = start_ranking_snapshots(replay.stream(), output, checkpoint, interval="0 seconds")
-    with running(query):
-        for _ in replay.deliveries():
-            query.processAllAvailable()
+    output = run_in_order_in_scratch(spark, data_dir, BY_CRAWL, start_ranking_snapshots)
     return Table(spark, output).read()

@@ -8,13 +8,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from casario.session import session_settings, small_file_settings
+from casario.session import session_settings
 from casario.sinks.scratch import scratch_folder, scratch_scope
-from casario.sinks.table import Table, no_rows
+from casario.sinks.table import Batch, Table, no_rows
+
+# The interval of a query that something else waits for.
+AS_SOON_AS_POSSIBLE = "20 milliseconds"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _CORES_PER_SMALL_STATE_PARTITION = 64
 _POLL_SECONDS = 1
 
@@ -28,19 +29,6 @@ def small_state(spark: SparkSession) -> dict[str, object]:
     return {_SHUFFLE_PARTITIONS: 1 + cores // _CORES_PER_SMALL_STATE_PARTITION}
 
 
-def large_state(spark: SparkSession) -> dict[str, object]:
-    """Settings for state that grows with the data, as far as the session has none of its own.
-
-    The state lives off the heap on all cores, and a micro-batch saves only what it changed.
-    """
-    defaults = {
-        _SHUFFLE_PARTITIONS: spark.sparkContext.defaultParallelism,
-        f"{_STATE_STORE}.providerClass": _ROCKSDB,
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": True,
-    }
-    return {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
-
-
 def start(
     spark: SparkSession,
     writer: DataStreamWriter,
@@ -56,12 +44,11 @@ def start(
 
 def start_per_batch(
     stream: DataFrame,
-    handle: Callable[[DataFrame, str], None],
+    handle: Callable[[DataFrame, Batch], None],
     checkpoint: str,
     interval: str | None,
-    settings: Mapping[str, object] | None = None,
 ) -> StreamingQuery:
-    """Hand each micro-batch's new or changed rows to `handle`, with a tag for its table writes.
+    """Hand each micro-batch's rows to `handle`, with a tag for its table writes.
 
     A batch that is repeated after a failure has the same tag, which makes each write happen
     exactly once. The tag names the query, since a new checkpoint counts its batches from 0 again.
@@ -70,10 +57,9 @@ def start_per_batch(
     def run(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
-            handle(batch, f"batch-{batch_id}-{query_id}")
+            handle(batch, Batch(query_id, batch_id))
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(run)
-    return start(stream.sparkSession, writer, checkpoint, interval, settings)
+    return start(stream.sparkSession, stream.writeStream.foreachBatch(run), checkpoint, interval)
 
 
 def start_publishing(
@@ -111,13 +97,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def running(query: StreamingQuery) -> Iterator[None]:
     """Stop a query when the block ends, be it by an error or an interrupt."""
-    spark = SparkSession.active()
-    # A file source plans each micro-batch with the session's settings, not with the query's copy.
-    with session_settings(spark, small_file_settings(spark)):
-        try:
-            yield
-        finally:
-            query.stop()
+    try:
+        yield
+    finally:
+        query.stop()
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has committed all that its source holds at this moment."""
+    # The first wait can be ended by a look at the source that had begun before the call.
+    query.processAllAvailable()
+    query.processAllAvailable()
 
 
 @contextmanager

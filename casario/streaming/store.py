@@ -2,21 +2,35 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casario.plans.listings import clean_listings
 from casario.schema import LISTING_COLUMNS, LISTING_SCHEMA
-from casario.session import session_settings, small_file_settings
+from casario.session import for_small_files, in_session, listed_files
 from casario.sinks.folder import Folder
-from casario.sinks.scratch import temporary_folder
-from casario.sinks.table import SPREAD_WRITES, no_rows
+from casario.sinks.scratch import materialize, temporary_folder
+from casario.sinks.table import SPREAD_WRITES, Batch, no_rows
 from casario.sources.archive import crawl_dates, read_landing_files
 from casario.sources.landing import stream_landed_records
 from casario.sources.replay import restore_files, restored_landing
-from casario.streaming.runner import run_to_end, running, scratch_stream_folders, start
-
+from casario.store.listings import listing_store
+from casario.streaming.runner import (
+    AS_SOON_AS_POSSIBLE,
+    catch_up,
+    run_to_end,
+    running,
+    scratch_stream_folders,
+    start,
+    start_per_batch,
+)
+
+LIVE_TABLE = "streamed_listings"
+LIVE_TOTALS = """
+    SELECT count(*) AS listings, count(DISTINCT region) AS regions, sum(price) AS price_sum
+    FROM streamed_listings
+"""
 PRICE_SPAN_BY_ROOMS = """
     SELECT region, numberOfRooms AS rooms, count(*) AS listings,
            min(price) AS min_price, max(price) AS max_price
@@ -42,49 +56,51 @@ def read_streamed_store(spark: SparkSession, store: str) -> DataFrame:
     """The listings that the stream has committed at this moment; none before it has started."""
     if not Folder(spark, store).exists():
         return no_rows(spark, LISTING_SCHEMA)
-    with session_settings(spark, small_file_settings(spark)):
-        return spark.read.schema(LISTING_SCHEMA).parquet(str(store)).select(LISTING_COLUMNS)
+    stored = for_small_files(spark).read.schema(LISTING_SCHEMA).parquet(str(store))
+    return in_session(stored, spark).select(LISTING_COLUMNS)
 
 
-class LiveListings:
-    """A streamed store under a table name. The rows stay on storage; only the file list is held."""
+def start_live_table(
+    spark: SparkSession,
+    landing: str,
+    store: str,
+    checkpoint: str,
+    interval: str | None = None,
+    name: str = LIVE_TABLE,
+) -> StreamingQuery:
+    """Append the clean listings of each new file to a `listing_store`, and offer it under a name.
 
-    def __init__(self, spark: SparkSession, store: str, name: str = "streamed_listings"):
-        self._spark, self._store, self._name = spark, store, name
-        self.refresh()
+    Plain SQL in this session sees the rows committed so far, none at first. The name moves on
+    before a micro-batch counts as done. The rows stay on storage; only the list of their files is
+    held.
+    """
+    table = listing_store(spark, store)
 
-    def refresh(self) -> None:
-        """Point the name at the listings committed so far."""
-        read_streamed_store(self._spark, self._store).createOrReplaceTempView(self._name)
+    def store_and_offer(listings: DataFrame, tag: Batch) -> None:
+        table.append(listings, tag)
+        table.read().createOrReplaceTempView(name)
 
-    def sql(self, text: str) -> DataFrame:
-        """Answer SQL text on the listings committed so far."""
-        self.refresh()
-        return self._spark.sql(text)
+    table.read().createOrReplaceTempView(name)
+    arriving = clean_listings(stream_landed_records(spark, landing))
+    return start_per_batch(arriving, store_and_offer, checkpoint, interval)
 
 
 def growth_by_run(snapshots: list[DataFrame]) -> DataFrame:
-    """What each run added to a store, per region, given the store as read after each run."""
-    totals = [
-        snapshot.groupBy("region").agg(
-            F.lit(run).alias("run"),
-            F.count("*").alias("listings"),
-            F.count("price").alias("priced"),
-            F.coalesce(F.sum("price"), F.lit(0)).alias("price_sum"),
-        )
-        for run, snapshot in enumerate(snapshots, start=1)
+    """What each run added to a store, per region, given the store as read after each run.
+
+    Only the last is scanned. A file belongs to the first run after which the store listed it.
+    """
+    listed = [
+        listed_files(one).withColumn("run", F.lit(run)) for run, one in enumerate(snapshots, 1)
     ]
-    in_order = Window.partitionBy("region").orderBy("run")
-    added = {
-        name: F.col(name) - F.lag(name, default=0).over(in_order)
-        for name in ("listings", "priced", "price_sum")
-    }
-    price_sum = F.when(F.col("priced") > 0, F.col("price_sum")).alias("price_sum")
+    runs = reduce(DataFrame.union, listed).groupBy("file_path").agg(F.min("run").alias("run"))
     return (
-        reduce(DataFrame.unionByName, totals)
-        .withColumns(added)
-        .where(F.col("listings") != 0)
-        .select("run", "region", "listings", price_sum)
+        snapshots[-1]
+        .groupBy("region", "_metadata.file_path")
+        .agg(F.count("*").alias("listings"), F.sum("price").alias("price_sum"))
+        .join(runs, "file_path")
+        .groupBy("run", "region")
+        .agg(F.sum("listings").alias("listings"), F.sum("price_sum").alias("price_sum"))
     )
 
 
@@ -114,9 +130,25 @@ def stream_restart_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFr
 def query_stream_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask a running stream, in SQL, for the price span of its listings by region and rooms."""
     store, checkpoint = scratch_stream_folders(spark)
-    live = LiveListings(spark, store)
     with restored_landing(spark, data_dir) as landing:
-        query = start_listing_stream(spark, landing, store, checkpoint, interval="100 milliseconds")
+        query = start_live_table(spark, landing, store, checkpoint, AS_SOON_AS_POSSIBLE)
         with running(query):
             query.processAllAvailable()
-            return live.sql(PRICE_SPAN_BY_ROOMS)
+            return spark.sql(PRICE_SPAN_BY_ROOMS)
+
+
+def poll_live_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the same SQL on a running stream's table gives before any file, and after each crawl."""
+    files = read_landing_files(spark, data_dir)
+    store, checkpoint = scratch_stream_folders(spark)
+    polls = []
+    with temporary_folder(spark, "landing") as landing:
+        query = start_live_table(spark, landing, store, checkpoint, AS_SOON_AS_POSSIBLE)
+        with running(query):
+            for poll, crawl in enumerate([None, *crawl_dates(files)]):
+                if crawl:
+                    restore_files(files.where(F.col("crawl_date") == crawl), landing)
+                    catch_up(query)
+                labels = (F.lit(poll).alias("poll"), F.lit(crawl).cast("date").alias("crawl_date"))
+                polls.append(materialize(spark.sql(LIVE_TOTALS).select(*labels, "*")))
+    return reduce(DataFrame.union, polls)

@@ -1,6 +1,7 @@
 """Validates landed files as they arrive, losing nothing: what isn't clean is quarantined."""
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casario.functions.json_text import json_objects
+from casario.operators.lookup import with_keys_not_in
 from casario.plans.listings import NO_PRICE, NO_SIZE, clean_listings
 from casario.schema import RECORD_SCHEMA
-from casario.sinks.table import Table
+from casario.sinks.table import Batch, Table
 from casario.sources.archive import stream_archive
+from casario.sources.landing import read_empty_files, stream_landed_texts
 from casario.store.listings import listing_store, rejected_listings
 from casario.streaming.runner import cached, run_in_scratch, start_per_batch
 
@@ -53,9 +56,16 @@ def _split(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def start_validation_split(
-    files: DataFrame, output: str, checkpoint: str, interval: str | None = None
+    files: DataFrame,
+    output: str,
+    checkpoint: str,
+    interval: str | None = None,
+    unscanned: Callable[[], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Parse each arriving file (`crawl_date`, `file_name`, `content`) once, for three outputs."""
+    """Parse each arriving file (`crawl_date`, `file_name`, `content`) once, for three outputs.
+
+    `unscanned` gives the malformed files that the stream itself can't deliver; each is added once.
+    """
     parsed = files.withColumn("records", json_objects(F.col("content"), RECORD_SCHEMA)).withColumn(
         "content", F.when(F.col("records").isNull(), F.col("content"))
     )
@@ -63,14 +73,28 @@ def start_validation_split(
     for table, rows in zip(outputs, _split(parsed), strict=True):
         table.create(rows.schema)
 
-    def write(batch: DataFrame, tag: str) -> None:
+    def write(batch: DataFrame, tag: Batch) -> None:
         with cached(batch):
-            for table, rows in zip(outputs, _split(batch), strict=True):
+            clean, rejected, malformed = _split(batch)
+            if unscanned:
+                new = with_keys_not_in(
+                    unscanned(), outputs.malformed.read(), ["crawl_date", "file_name"]
+                )
+                malformed = malformed.unionByName(new)
+            for table, rows in zip(outputs, (clean, rejected, malformed), strict=True):
                 table.append(rows, tag)
 
     return start_per_batch(parsed, write, checkpoint, interval)
 
 
+def start_landing_validation(
+    spark: SparkSession, landing: str, output: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """`start_validation_split` on a landing folder, its files of zero bytes included."""
+    files, empty = stream_landed_texts(spark, landing), partial(read_empty_files, spark, landing)
+    return start_validation_split(files, output, checkpoint, interval, empty)
+
+
 def stream_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived files through validation, and count what each output received."""
     files = stream_archive(spark, data_dir, "landing_files")

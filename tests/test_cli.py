@@ -13,7 +13,8 @@ def casario(spark, tmp_path, capsys):
     """Runs a command in which './name' stands for a folder of the test, and returns its output."""
     archive = tmp_path / "archive"
     deliver(archive, "fetched_pages", [fetch_row(1, page_html(flat(), flat(price=400_000)))])
-    deliver(archive, "landing_files", [file_row(1, [flat()]), file_row(2, "[{")])
+    files = [file_row(1, [flat(9)]), file_row(2, "[{"), file_row(3, "")]
+    deliver(archive, "landing_files", files)
     flats = [flat(size="--m²"), *map(flat, range(1, 9))]
     records = [record_row(number, each, week=number % 2) for number, each in enumerate(flats)]
     deliver(archive, "page_records", records)
@@ -38,7 +39,7 @@ def test_pages_become_reports_by_every_route(casario):
 
 def test_archived_files_are_restored_and_audited(casario):
     casario("restore ./archive ./landing")
-    assert "malformed" in casario("audit ./landing ./quarantine")
+    assert "|malformed|2|" in casario("audit ./landing ./quarantine").replace(" ", "")
     assert "[{" in casario("show ./quarantine")
     casario("validate ./landing ./validated ./checkpoint")
     assert "[{" in casario("show ./validated/malformed")
@@ -62,6 +63,7 @@ def test_a_trained_price_model_scores_listings(spark, casario, tmp_path):
     casario("score ./archive ./model --output ./scores")
     scores = rows_of(Table(spark, tmp_path / "scores").read(), "predicted_price")
     assert scores == [(pytest.approx(200_000),)] * 8
+    assert "2025-01-06" in casario("serve ./archive ./model ./served ./checkpoint")
 
 
 def test_queries_are_listed_with_their_purpose_and_run_by_name(casario, capsys):

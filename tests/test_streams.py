@@ -3,10 +3,12 @@
 import signal
 import time
 from pathlib import Path
+from statistics import median
 from threading import Timer, main_thread
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from casario.cli import main
 from casario.duckdb_sql import duckdb_statements
@@ -14,15 +16,17 @@ from casario.plans.reports import Reports
 from casario.schema import LISTING_TYPES
 from casario.sinks.table import Table
 from casario.sources.archive import stream_archive
-from casario.sources.landing import stream_landed_texts
 from casario.streaming import crawler, listings
+from casario.streaming.mirror import read_mirrored_listings
+from casario.streaming.ordering import BY_LANDING, Order, run_in_order
 from casario.streaming.prices import start_sliding_prices
 from casario.streaming.reports import run_live_reports, start_ranking_snapshots
-from casario.streaming.runner import run_to_end, running
-from casario.streaming.store import LiveListings, read_streamed_store, start_listing_stream
-from casario.streaming.validation import ValidationOutputs, start_validation_split
-from tests.builders import deliver, flat, land, monday, record_row, rows_of
-from tests.compare import assert_matches_sql
+from casario.streaming.runner import catch_up, run_to_end, running, start_per_batch
+from casario.streaming.scoring import scored_listings, stream_score_new_listings
+from casario.streaming.store import read_streamed_store, start_listing_stream, start_live_table
+from casario.streaming.validation import ValidationOutputs, start_landing_validation
+from tests.builders import deliver, file_row, flat, land, monday, record_row, rows_of
+from tests.compare import assert_matches_sql, shared_query
 
 
 def _reader(table=Table):
@@ -33,11 +37,15 @@ def _tally(spark, output):
     return ValidationOutputs.at(spark, output).tally()
 
 
+def _mirrored(spark, output):
+    columns = ("file_name", "file_id", "region", "url", "price", "floorSize AS size")
+    return read_mirrored_listings(spark, output).selectExpr(*columns)
+
+
 # Each stream with the query that states its final result, and how to read its output.
 RECORD_STREAMS = {
     "price-bins": ("stream_price_bin_counts", _reader()),
     "region-ranking": ("stream_region_rank", _reader()),
-    "ranking-snapshots": ("stream_report_snapshots", _reader()),
     "current-listings": ("stream_upsert_listings", _reader(listings.current_listings)),
     "sliding-prices": ("stream_sliding_prices", _reader()),
     "price-bands": ("stream_band_check", _reader()),
@@ -48,6 +56,7 @@ ORDERED_STREAMS = {
 }
 FILE_STREAMS = {
     "validation": ("stream_validation_split", _tally),
+    "mirror": ("stream_replace_overwritten_files", _mirrored),
     "hourly-intake": ("stream_hourly_intake", _reader()),
 }
 FETCH_STREAMS = {
@@ -103,6 +112,44 @@ def test_nothing_is_announced_twice_when_records_come_again(check_in_parts, name
     check_in_parts("page_records", name, *ORDERED_STREAMS[name], _in_order_of_landing)
 
 
+def test_a_crawl_may_reach_its_snapshot_in_parts(check_in_parts):
+    def by_crawl(rows: list[dict]) -> list[list[dict]]:
+        rows, third = sorted(rows, key=lambda row: row["crawl_date"]), len(rows) // 3
+        return [rows[:third], rows[third : 2 * third], rows[2 * third :]]
+
+    query = "stream_report_snapshots"
+    check_in_parts("page_records", "ranking-snapshots", query, _reader(), by_crawl)
+
+
+def test_a_backlog_runs_in_several_ordered_batches_without_state(spark, dirty_archive, folders):
+    _, output, checkpoint = folders
+    few_days = Order("landed_at", max_dates=3)
+    run_in_order(spark, dirty_archive, few_days, listings.start_first_sightings, output, checkpoint)
+    assert len(list(checkpoint.glob("commits/[0-9]*"))) >= 4 and not (checkpoint / "state").exists()
+    announced = listings.announcements(spark, output).read()
+    assert_matches_sql(announced, duckdb_statements()["stream_first_sightings"], dirty_archive)
+
+
+def test_an_ordered_stream_follows_the_archive_until_interrupted(spark, folders):
+    archive, output, checkpoint = folders
+    seen = []
+
+    def note(batch, _) -> None:
+        seen.extend(row.record_id for row in batch.collect())
+        if len(seen) < 2:
+            deliver(archive, "page_records", [record_row(2, flat(2), week=1)])
+        else:
+            Timer(0.3, signal.pthread_kill, [main_thread().ident, signal.SIGINT]).start()
+
+    def start_noting(records, _, checkpoint, interval):
+        return start_per_batch(records, note, checkpoint, interval)
+
+    deliver(archive, "page_records", [record_row(1, flat(1))])
+    with pytest.raises(KeyboardInterrupt):
+        run_in_order(spark, archive, BY_LANDING, start_noting, output, checkpoint, "1 second")
+    assert seen == [1, 2] and spark.streams.active == []
+
+
 @pytest.mark.parametrize("name", FILE_STREAMS)
 def test_files_may_arrive_in_any_order(check_in_parts, name):
     check_in_parts("landing_files", name, *FILE_STREAMS[name], _in_no_order)
@@ -146,16 +193,16 @@ def test_a_replay_on_a_new_checkpoint_loses_no_new_record(spark, folders):
     assert rows_of(listings.current_listings(spark, output).read(), "listing_id") == [(1,), (2,)]
 
 
-def test_sql_sees_the_listings_committed_so_far(spark, folders, tmp_path):
-    landing, store, _ = folders
-    live = LiveListings(spark, store, name="flats")
-    query = start_listing_stream(spark, *folders, interval="100 milliseconds")
+def test_plain_sql_sees_the_listings_committed_so_far(spark, folders):
+    settings = spark.conf.getAll
+    query = start_live_table(spark, *folders, interval="100 milliseconds", name="flats")
     with running(query):
         assert spark.table("flats").dtypes == list(LISTING_TYPES.items())
         for count in range(3):
-            assert live.sql("SELECT count(*) FROM flats").first()[0] == count
-            land(landing, f"results_sul_{count}.json", [flat()])
-            query.processAllAvailable()
+            assert spark.sql("SELECT count(*) FROM flats").first()[0] == count
+            land(folders[0], f"results_sul_{count}.json", [flat()])
+            catch_up(query)
+        assert spark.conf.getAll == settings
     assert not query.isActive
 
 
@@ -172,11 +219,13 @@ def test_live_reports_start_empty_follow_arrivals_and_end_on_interrupt(spark, fo
             else:
                 Timer(0.3, signal.pthread_kill, [main_thread().ident, signal.SIGINT]).start()
 
+    started, start = [], DataStreamWriter.start
+    monkeypatch.setattr(DataStreamWriter, "start", lambda one: started.append(one) or start(one))
     monkeypatch.setattr(Reports, "show", watch)
     deadline = time.monotonic() + 120
     reports = run_live_reports(spark, *folders, interval="100 milliseconds", seconds=120)
     assert time.monotonic() < deadline
-    assert shown == [0, 1, 2] and spark.streams.active == []
+    assert shown == [0, 1, 2] and len(started) == 2 and spark.streams.active == []
     assert rows_of(reports.combined()) == [("200K-300K", "sul", 2, "4,000.00", 1)]
     assert read_streamed_store(spark, store).count() == 2
 
@@ -197,27 +246,77 @@ def test_a_snapshot_is_taken_after_each_crawl_and_kept(spark, folders):
         expected.append((monday(week), so_far))
         assert rows_of(Table(spark, output).read(), "crawl_date", "listings") == expected
 
+    deliver(archive, "page_records", [record_row(9, flat(), week=0)])
+    run_to_end(start_ranking_snapshots(records, output, checkpoint))
+    with_late_row = rows_of(Table(spark, output).read(), "crawl_date", "listings")
+    assert with_late_row == [*expected[:2], (monday(2), 3)]
 
-@pytest.mark.parametrize(("max_delay", "sightings"), [(None, 2), ("7 days", 1)])
-def test_a_late_record_updates_its_windows_unless_a_limit_is_set(
-    spark, folders, max_delay, sightings
-):
+
+def test_a_late_record_updates_its_windows_and_a_late_copy_does_not(spark, folders):
     archive, output, checkpoint = folders
-    for record_id, week in enumerate([0, 5, 6, 0]):
-        deliver(archive, "page_records", [record_row(record_id, flat(), week=week)])
+    for arrivals in ([(1, 0)], [(2, 5), (3, 6)], [(1, 0), (4, 0)]):
+        deliver(archive, "page_records", [record_row(id, flat(), week) for id, week in arrivals])
         records = stream_archive(spark, archive, "page_records")
-        run_to_end(start_sliding_prices(records, output, checkpoint, max_delay=max_delay))
+        run_to_end(start_sliding_prices(records, output, checkpoint))
     windows = rows_of(Table(spark, output).read(), "window_start", "sightings")
-    assert [count for _, count in windows] == [sightings, sightings, 1, 2, 1]
+    assert [count for _, count in windows] == [2, 2, 1, 2, 1]
+    assert not (checkpoint / "state").exists()
 
 
 def test_validation_quarantines_landed_files_with_reason_and_name(spark, folders):
-    landing, output, checkpoint = folders
+    landing, output, _ = folders
+    land(landing, "2025-01-06/results_orla alta_3.json", "")
+    run_to_end(start_landing_validation(spark, *folders))
+    assert ValidationOutputs.at(spark, output).malformed.read().count() == 1
     land(landing, "2025-01-06/results_sul_1.json", [flat(), flat(price=""), flat(size="--m²")])
     land(landing, "2025-01-06/results_sul_2.json", "[{")
-    run_to_end(start_validation_split(stream_landed_texts(spark, landing), output, checkpoint))
+    run_to_end(start_landing_validation(spark, *folders))
 
     clean, rejected, malformed = (table.read() for table in ValidationOutputs.at(spark, output))
     assert rows_of(clean, "crawl_date", "region") == [(monday(0), "sul")]
     assert rows_of(rejected, "reason") == [("no_price",), ("size_placeholder",)]
-    assert rows_of(malformed, "file_name", "content") == [("results_sul_2.json", "[{")]
+    quarantined = [("results_orla alta_3.json", ""), ("results_sul_2.json", "[{")]
+    assert rows_of(malformed, "file_name", "content") == quarantined
+
+
+def test_only_a_newer_write_replaces_a_files_listings(spark, folders):
+    archive, output, checkpoint = folders
+    steps = [
+        (
+            [file_row(2, [flat(price=2)] * 2), file_row(3, [flat(price=3)], region="norte")],
+            [2, 2, 3],
+        ),
+        ([file_row(1, [flat(price=1)])], [2, 2, 3]),
+        ([file_row(0, "[{", week=1)], [3]),
+    ]
+    # A new checkpoint for each run also replays all earlier writes.
+    for run, (writes, prices) in enumerate(steps):
+        deliver(archive, "landing_files", writes)
+        main(["watch", "mirror", str(archive), str(output), f"{checkpoint}/{run}"])
+        assert rows_of(read_mirrored_listings(spark, output), "price") == list(zip(prices))
+
+
+_UNSEEN = """
+    FROM flats WHERE origin = 'landing' AND listing_id > 0 AND price > 0 AND size > 0
+    AND listing_id NOT IN (SELECT listing_id FROM measured)
+"""
+
+
+def test_new_listings_are_valued_better_than_by_the_rate_of_their_search(spark, large_archive):
+    found = stream_score_new_listings(spark, large_archive).collect()
+    by_search = "SELECT search_id, median(price_per_sqm) FROM measured GROUP BY 1"
+    rates = dict(shared_query(large_archive, by_search))
+    error = median(abs(row.predicted_price / row.price - 1) for row in found)
+    baseline = median(abs(row.size * rates[row.search_id] / row.price - 1) for row in found)
+    assert len(found) > 1_000 and error < 0.85 * baseline
+
+
+def test_each_new_sighting_is_scored_once_across_a_crash(spark, dirty_archive, folders):
+    model, output, checkpoint = map(str, folders)
+    main(["train", "price", dirty_archive, model])
+    for _ in range(2):
+        main(["serve", dirty_archive, model, output, checkpoint])
+        _crash_before_last_commit(folders[2])
+    sound = scored_listings(spark, output).read().where("predicted_price BETWEEN 1e-9 AND 1e18")
+    expected = shared_query(dirty_archive, f"SELECT file_id, listing_id, price {_UNSEEN}")
+    assert rows_of(sound, "file_id", "listing_id", "price") == sorted(expected) != []
