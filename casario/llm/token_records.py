@@ -84,10 +84,8 @@ def write_token_records(
         .sortWithinPartitions(*order)
         .mapInArrow(write_shard, "name string, records long, tokens long")
     )
-    manifest = json.dumps({"shards": [shard.asDict() for shard in shards.collect()]}, indent=1)
-    unfinished = f".{uuid.uuid4().hex}"
-    target.write_text(unfinished, manifest)
-    target.rename(unfinished, MANIFEST)
+    manifest = {"shards": [shard.asDict() for shard in shards.collect()]}
+    target.write_text(MANIFEST, json.dumps(manifest, indent=1))
 
 
 def read_token_records(
