@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from casario.llm.batches import balanced_runs, byte_lengths
 from casario.llm.documents import doc_id, whole_text
+from casario.llm.sharing import shared_with_workers
 from casario.sinks.scratch import materialize
 
 UNDETERMINED = "und"
@@ -225,7 +226,7 @@ def _first_of_each_language(
 
 def _guess(spark: SparkSession, model: LanguageModel) -> Column:
     # The model holds the n-grams of a fixed number of texts, whatever the size of the corpus.
-    shared = spark.sparkContext.broadcast(model)
+    shared = shared_with_workers(spark, model)
 
     @F.arrow_udf("lang_pred string, score double")
     def guess(texts: pa.Array) -> pa.Array:

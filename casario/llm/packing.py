@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from casario.llm.batches import binary_array, by_bytes, offsets_of, positions_in, raw_bytes
 from casario.llm.documents import doc_id, whole_text
 from casario.llm.hilbert import hilbert_keys
+from casario.llm.sharing import shared_with_workers
 from casario.llm.word_encoder import BATCH_BYTES, WordEncoder
 from casario.operators.ordered import with_offset
 from casario.sinks.scratch import materialize
@@ -57,7 +58,7 @@ def pack_documents(
     `doc_id`. Other columns are ignored, and an empty table gives no pieces.
     """
     encoder = WordEncoder(tokenizer_file, end_id)
-    shared, stored_type = encoder.shared(documents.sparkSession), encoder.id_type
+    shared, stored_type = shared_with_workers(documents.sparkSession, encoder), encoder.id_type
     signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), (2**_FEATURE_BITS, dimensions))
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

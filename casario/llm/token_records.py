@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from casario.llm.batches import balanced_runs, binary_array, by_bytes, offsets_of
 from casario.llm.crc32c import masked_crc32c
 from casario.llm.documents import doc_id, whole_text
+from casario.llm.sharing import shared_with_workers
 from casario.llm.word_encoder import BATCH_BYTES, WordEncoder
 from casario.sinks.folder import Folder
 
@@ -61,7 +62,8 @@ def write_token_records(
     if MANIFEST in target.names():
         raise FileExistsError(f"{folder} already holds a dataset")
     target.create()
-    uri, encoder = target.arrow_uri(), WordEncoder(tokenizer_file, end_id).shared(spark)
+    uri = target.arrow_uri()
+    encoder = shared_with_workers(spark, WordEncoder(tokenizer_file, end_id))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = f"part-{TaskContext.get().partitionId():05d}"

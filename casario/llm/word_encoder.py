@@ -12,8 +12,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
 from casario.llm.batches import balanced_runs, binary_array, byte_lengths, offsets_of, raw_bytes
@@ -65,10 +63,6 @@ class WordEncoder:
         self._ids_of_words = self._as_lists(np.empty(0), np.zeros(1))
         self._uses = np.empty(0)
 
-    def shared(self, spark: SparkSession) -> Broadcast:
-        """The encoder as a broadcast, whose value each Python worker keeps from task to task."""
-        return spark.sparkContext.broadcast(self)
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which each text starts and ends."""
         if self._tokenizer is None:

@@ -4,7 +4,6 @@ import random
 import re
 from collections import Counter
 from collections.abc import Iterable
-from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -13,7 +12,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casario import llm
 from casario.llm.documents import WORD
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -86,8 +84,8 @@ def bag(rows: Iterable[Iterable]) -> Counter:
     return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in rows)
 
 
-def sql_result(name: str, data_dir: str, table: str) -> Counter:
+def sql_result(statement: str, data_dir: str, table: str) -> Counter:
     """The rows of one of the package's DuckDB statements."""
     with duckdb.connect() as connection:
         connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return bag(connection.sql(Path(llm.__file__).with_name(name).read_text()).fetchall())
+        return bag(connection.sql(statement).fetchall())

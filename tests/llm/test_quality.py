@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from casario.llm.duckdb_sql import QUALITY_VERDICTS_SQL
 from casario.llm.quality import QualityLimits, judge_documents, keep_good_documents
 from casario.llm.queries import quality_verdicts
 from tests.llm.corpus import ODD_ROWS, bag, documents_of, prose, sql_result, words_of
@@ -81,4 +82,4 @@ def test_an_empty_table_gives_no_rows(no_documents):
 def test_verdicts_on_the_sample_equal_their_sql(spark, sample_archive):
     found = quality_verdicts(spark, sample_archive).collect()
     assert any(row.removed_lines for row in found)
-    assert bag(found) == sql_result("quality_verdicts.sql", sample_archive, "documents")
+    assert bag(found) == sql_result(QUALITY_VERDICTS_SQL, sample_archive, "documents")

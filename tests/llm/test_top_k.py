@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casario.llm import top_k
+from casario.llm.duckdb_sql import BEST_MATCHING_VECTORS_SQL
 from casario.llm.queries import best_matching_vectors
 from casario.llm.top_k import SearchLayout, quantized, top_inner_products
 from tests.llm.corpus import bag, sql_result
@@ -102,5 +103,5 @@ def test_matches_of_the_sample_equal_their_sql(spark, large_archive):
     found = best_matching_vectors(spark, large_archive)
     assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "bigint"]
     assert bag(found.collect()) == sql_result(
-        "best_matching_vectors.sql", large_archive, "embeddings"
+        BEST_MATCHING_VECTORS_SQL, large_archive, "embeddings"
     )
