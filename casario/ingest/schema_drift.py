@@ -68,12 +68,8 @@ def _leaves_per_file(files: DataFrame) -> DataFrame:
     content, node = F.col("content"), F.col("node")
     fits = json_objects(content, "struct<`@type`: string>").isNotNull() & _is_shallow(content)
     parsed = {"node": F.when(fits, F.try_parse_json(content))}
-    nodes = with_parsed(files.select("crawl_date", content), parsed).withColumns(
-        {
-            "file": F.monotonically_increasing_id(),
-            "content": F.when(node.isNull(), content),
-            "path": F.lit(""),
-        }
+    nodes = with_parsed(files.select("file_id", "crawl_date", content), parsed).withColumns(
+        {"content": F.when(node.isNull(), content), "path": F.lit("")}
     )
     for _ in range(_LEVELS):
         nodes = _opened(nodes)
@@ -81,7 +77,7 @@ def _leaves_per_file(files: DataFrame) -> DataFrame:
         "decode(schema_of_variant(node), "
         "'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', NULL, NULL, NULL, 'number')"
     )
-    groups = nodes.groupBy("file", "crawl_date", "content", "path", json_type.alias("json_type"))
+    groups = nodes.groupBy("file_id", "crawl_date", "content", "path", json_type.alias("json_type"))
     return groups.agg(F.count("*").alias("leaves"))
 
 
