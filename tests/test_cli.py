@@ -51,8 +51,11 @@ def test_stores_are_built_and_maintained(spark, casario, tmp_path):
         casario("append ./archive ./appended")
         casario("compact ./appended")
         casario("backfill ./archive ./backfilled")
-    stores = ("rebuilt", "rejected", "appended", "backfilled")
-    assert [Table(spark, tmp_path / store).read().count() for store in stores] == [8, 1, 8, 8]
+    assert spark.read.parquet(f"{tmp_path}/rebuilt").count() == 8
+    with pytest.raises(SystemExit, match="replaced as a whole"):
+        casario("append ./archive ./rebuilt")
+    stores = ("rejected", "appended", "backfilled")
+    assert [Table(spark, tmp_path / store).read().count() for store in stores] == [1, 8, 8]
     assert "stale: " in casario("show ./appended")
     assert casario("export ./archive ./export").startswith(str(tmp_path / "export"))
     assert "|sul|9|1|" in casario("merge ./archive ./current --load-archive").replace(" ", "")
