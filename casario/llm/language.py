@@ -207,9 +207,8 @@ def _sample(usable: DataFrame, available: dict[str, int], per_language: int) ->
     shares = {
         lang: _OVERSAMPLING * (per_language + 32) / texts for lang, texts in available.items()
     }
-    share = F.create_map(
-        *(F.lit(part) for entry in shares.items() for part in entry)
-    )[F.col("lang")]
+    entries = [F.lit(part) for entry in shares.items() for part in entry]
+    share = F.create_map(*entries)[F.col("lang")]
     drawn = usable.where(F.col("draw") / 2.0**64 + 0.5 <= share).dropDuplicates(["lang", "draw"])
     cores = usable.sparkSession.sparkContext.defaultParallelism
     return materialize(

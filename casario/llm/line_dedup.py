@@ -225,10 +225,8 @@ def _near_repeats(suspects: DataFrame, variants: _Variants) -> DataFrame:
         .agg(F.max("untouched").alias("untouched"))
     )
     earlier = suspects.select(F.col("line_id").alias("earlier_id"), F.col("line").alias("earlier"))
-    pairs = attach_salted(
-        candidates, earlier, ["earlier_id"], ["line_id"]
-    ).join(suspects, "line_id")
-    return pairs.where(_is_within(variants.holes)).select("line_id")
+    pairs = attach_salted(candidates, earlier, ["earlier_id"], ["line_id"])
+    return pairs.join(suspects, "line_id").where(_is_within(variants.holes)).select("line_id")
 
 
 def _is_within(max_edits: int) -> Column:

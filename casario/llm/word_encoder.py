@@ -84,9 +84,8 @@ class WordEncoder:
         word_offsets = _word_offsets(data, text_offsets)
         known = len(self._words)
         # Words are numbered as they first appear, so the remembered ones keep their numbers.
-        coded = pa.concat_arrays(
-            [self._words, binary_array(data, word_offsets)]
-        ).dictionary_encode()
+        words = pa.concat_arrays([self._words, binary_array(data, word_offsets)])
+        coded = words.dictionary_encode()
         numbers = coded.indices[known:]
         self._words = coded.dictionary
         new_ids = self._encode_words(self._words[known:])
