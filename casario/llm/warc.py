@@ -19,6 +19,9 @@ TRACKING_PARAMETERS = r"(?i)\A(?:utm_[a-z]+|gclid|fbclid|msclkid)(?:=|\z)"
 _BATCH_BYTES = 8 * 2**20
 _UP_TO_BLANK_LINE = r"(?:(?!\r?\n)[^\n]*+\n)*+(?:\r?\n|[^\n]*+\z)"
 _WARC_HEAD = rf"\AWARC/{_UP_TO_BLANK_LINE}"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
+# The escapes of letters, digits and "-._~", which mean the same as the characters themselves.
+_NEEDLESS_ESCAPE = "%(?:[46][1-9A-F]|[57][0-9A]|3[0-9]|2[DE]|5F|7E)"
 _URL_PARTS = r"(?s)\A([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
 
 
@@ -94,7 +97,8 @@ def canonical_url(url: Column) -> Column:
     """One spelling for the URLs that name the same resource; text that is no URL is only trimmed.
 
     Scheme and host go to lower case. Credentials, the default port, the fragment and tracking
-    parameters are dropped, an empty path becomes '/', and the other parameters are sorted.
+    parameters are dropped, an empty path becomes '/', and the other parameters are sorted. Escapes
+    get one spelling, and '.' and '..' in the path are resolved (RFC 3986, 6.2.2).
     """
     trimmed = F.trim(url)
     scheme, host, path, query = (
@@ -104,16 +108,48 @@ def canonical_url(url: Column) -> Column:
         F.lower(F.concat(scheme, host)), r"\A(?:(http://.*):80|(https://.*):443)\z", "$1$2"
     )
     parameters = F.filter(
-        F.split(query, "&"), lambda one: (one != "") & ~one.rlike(TRACKING_PARAMETERS)
+        F.split(_with_plain_escapes(query), "&"),
+        lambda one: (one != "") & ~one.rlike(TRACKING_PARAMETERS),
     )
     canonical = F.concat_ws(
         "?",
-        F.concat(without_port, F.when(path == "", "/").otherwise(path)),
+        F.concat(without_port, _resolved_path(_with_plain_escapes(path))),
         F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit("")),
     )
     return F.when(scheme != "", canonical).otherwise(trimmed)
 
 
+def _with_plain_escapes(text: Column) -> Column:
+    """Decode the escapes that aren't needed, and write the others in upper case."""
+
+    def respelled(part: Column) -> Column:
+        escape, rest = F.upper(F.substring(part, 1, 3)), F.substr(part, F.lit(4))
+        character = F.unhex(F.substring(part, 2, 2)).cast("string")
+        return (
+            F.when(escape.rlike(_NEEDLESS_ESCAPE), F.concat(character, rest))
+            .when(escape.rlike(_ESCAPE), F.concat(escape, rest))
+            .otherwise(part)
+        )
+
+    return F.array_join(F.transform(F.split(text, f"(?={_ESCAPE})"), respelled), "")
+
+
+def _resolved_path(path: Column) -> Column:
+    """The path without '.' and '..' segments; none leads above the root."""
+
+    def step(so_far: Column, segment: Column) -> Column:
+        parent = F.regexp_replace(so_far, r"/[^/]*+\z", "")
+        return (
+            F.when(segment == ".", so_far)
+            .when(segment == "..", parent)
+            .otherwise(F.concat(so_far, F.lit("/"), segment))
+        )
+
+    # An empty path, and one that ends in dots, names a folder.
+    with_slash = F.regexp_replace(path, r"(\A|/\.\.?)\z", "$1/")
+    return F.aggregate(F.split(F.substr(with_slash, F.lit(2)), "/"), F.lit(""), step)
+
+
 def _headers(http_head: Column) -> Column:
     unfolded = F.regexp_replace(http_head, r"\r?\n[ \t]+", " ")
 

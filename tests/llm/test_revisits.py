@@ -51,6 +51,11 @@ def test_spellings_of_one_url(spark):
         " https://example.org:443/Path/?gclid=1 ": "https://example.org/Path/",
         "https://example.org:80/a?": "https://example.org:80/a",
         "http://example.org:8080/a@b?utm=1": "http://example.org:8080/a@b?utm=1",
+        "http://example.org/%7eana/%41%2f%c3%a9%zz%": "http://example.org/~ana/A%2F%C3%A9%zz%",
+        "http://example.org/%2541?%62=%26&utm%5Fid=1&a=1": "http://example.org/%2541?a=1&b=%26",
+        "http://example.org/a/./b/../c/%2E%2e/d": "http://example.org/a/d",
+        "http://example.org/../../a/b/..": "http://example.org/a/",
+        "http://example.org/a//.b/.../.?up=/../": "http://example.org/a//.b/.../?up=/../",
         "dns:Example.org": "dns:Example.org",
         None: None,
     }
