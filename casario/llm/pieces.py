@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from casario.llm.batches import by_bytes, int_lists, offsets_of
 from casario.llm.documents import doc_id, whole_text
 from casario.llm.normalization import Normalizer
-from casario.llm.vocabularies import SPACE_MARK, PieceModel, cut_between_words
+from casario.llm.vocabularies import PieceModel
 
 _BATCH_BYTES = 2**20
 # Segmenting takes about a hundred bytes of memory per character, so long texts go in parts.
@@ -84,8 +84,7 @@ def _decoded(decoder: SentencePieceProcessor, rows: Sequence[np.ndarray | None])
 
 class _SpanEncoder:
     def __init__(self, model: PieceModel, add_end: bool):
-        self._normalizer = Normalizer(model)
-        self._may_cut = model.splits_at_spaces
+        self._model, self._normalizer = model, Normalizer(model)
         self._segmenter = segmenter = SentencePieceProcessor(model_proto=model.without_normalizer())
         every_id = list(range(segmenter.piece_size()))
         sizes = [len(piece.encode()) for piece in segmenter.id_to_piece(every_id)]
@@ -97,9 +96,7 @@ class _SpanEncoder:
     def encode(self, source: bytes) -> tuple[np.ndarray, np.ndarray]:
         """A text's ids, and the source offsets before, between and after them."""
         normalized, origins = self._normalizer.normalize(source)
-        text = normalized.decode()
-        part_size = _PART_CHARACTERS if self._may_cut else len(text)
-        parts = list(cut_between_words(text, part_size, SPACE_MARK))
+        parts = list(self._model.cut_between_pieces(normalized.decode(), _PART_CHARACTERS))
         ids = np.concatenate([*map(self._segmenter.encode_as_numpy, parts), self._end])
         sizes = self._piece_bytes[ids]
         if self._unknown_id in ids:

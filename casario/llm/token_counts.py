@@ -6,7 +6,9 @@ their tokens, and the parts are encoded in batches of equal bytes. Nothing is sh
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,13 @@ from casario.llm.word_encoder import load_tokenizer
 BATCH_BYTES = 2**18
 PART_CHARACTERS = 2**12
 
-BatchCounter = Callable[[list[str]], list[int]]
+
+class _Counter(Protocol):
+    def parts(self, text: str, size: int) -> list[str]:
+        """A text in parts of about `size` characters, whose counts add up to its own."""
+
+    def count(self, parts: list[str]) -> list[int]:
+        """The number of tokens in each part, encoded as one batch."""
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str | Path, limit: int = 4096) -> DataFrame:
@@ -48,57 +56,58 @@ def token_count(
     """The number of tokens in a text, without added special tokens; 0 for null.
 
     `tokenizer_file` is a SentencePiece `.model` or a `tokenizers` `.json`. Texts stay whole under a
-    tokenizer that isn't known to allow cuts, and so does a stretch of text without spaces.
+    tokenizer that isn't known to allow cuts, and so does a stretch that has no safe boundary.
     """
-    path = Path(tokenizer_file)
-    vocabulary = _PieceVocabulary(path) if path.suffix == ".model" else _JsonVocabulary(path)
+    new_counter = _counter_factory(Path(tokenizer_file))
 
-    def lengths_of(texts: pa.Array, count: BatchCounter) -> np.ndarray:
-        cut = [vocabulary.parts(text or "", part_characters) for text in texts.to_pylist()]
+    def lengths_of(texts: pa.Array, counter: _Counter) -> np.ndarray:
+        cut = [counter.parts(text or "", part_characters) for text in texts.to_pylist()]
         owners = np.repeat(np.arange(len(cut)), [len(parts) for parts in cut])
         parts = [part for of_text in cut for part in of_text]
         totals = np.zeros(len(cut), np.int64)
         for run in balanced_runs(np.array([len(part.encode()) for part in parts]), batch_bytes):
-            np.add.at(totals, owners[run], count(parts[run]))
+            np.add.at(totals, owners[run], counter.count(parts[run]))
         return totals
 
     @F.arrow_udf("long")
     def lengths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count = vocabulary.counter()
+        counter = new_counter()
         for texts in batches:
             totals = np.zeros(len(texts), np.int64)
             for run in balanced_runs(byte_lengths(texts), batch_bytes):
-                totals[run] = lengths_of(texts[run], count)
+                totals[run] = lengths_of(texts[run], counter)
             yield pa.array(totals)
 
     return lengths(text)
 
 
-class _PieceVocabulary:
-    def __init__(self, path: Path):
-        model = PieceModel.read(path)
-        self._serialized = model.serialized
-        starts_with_space = model.adds_dummy_space and not model.space_is_suffix
-        self._may_cut = model.splits_at_spaces and starts_with_space
+class _PieceCounter:
+    def __init__(self, model: PieceModel):
+        self._model = model
+        self._normalize = SentencePieceProcessor(model_proto=model.serialized).normalize
+        self._segmenter = SentencePieceProcessor(model_proto=model.without_normalizer())
 
     def parts(self, text: str, size: int) -> list[str]:
-        first, *later = cut_between_words(text, size) if self._may_cut else [text]
-        # The model puts a space before every text, which stands in for the one at the cut.
-        return [first, *(part[1:] for part in later)]
+        return list(self._model.cut_between_pieces(self._normalize(text), size))
 
-    def counter(self) -> BatchCounter:
-        processor = SentencePieceProcessor(model_proto=self._serialized)
-        return lambda parts: [len(ids) for ids in processor.encode_as_numpy(parts, num_threads=1)]
+    def count(self, parts: list[str]) -> list[int]:
+        return [len(ids) for ids in self._segmenter.encode_as_numpy(parts, num_threads=1)]
 
 
-class _JsonVocabulary:
-    def __init__(self, path: Path):
-        self._definition = path.read_text(encoding="utf-8")
-        self._may_cut = word_rules(self._definition) is not None
+class _JsonCounter:
+    def __init__(self, definition: str):
+        self._encode = load_tokenizer(definition).encode_batch_fast
+        self._may_cut = word_rules(definition) is not None
 
     def parts(self, text: str, size: int) -> list[str]:
         return list(cut_between_words(text, size)) if self._may_cut else [text]
 
-    def counter(self) -> BatchCounter:
-        encode = load_tokenizer(self._definition).encode_batch_fast
-        return lambda parts: [len(tokens) for tokens in encode(parts, add_special_tokens=False)]
+    def count(self, parts: list[str]) -> list[int]:
+        return [len(tokens) for tokens in self._encode(parts, add_special_tokens=False)]
+
+
+def _counter_factory(path: Path) -> Callable[[], _Counter]:
+    """Read the file now, and leave it to each task to build its tokenizer."""
+    if path.suffix == ".model":
+        return partial(_PieceCounter, PieceModel.read(path))
+    return partial(_JsonCounter, path.read_text(encoding="utf-8"))

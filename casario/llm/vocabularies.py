@@ -16,8 +16,8 @@ SPACE_MARK = "▁"
 
 # Field numbers and values in a SentencePiece model, which is a protocol buffer.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
-_PIECE_TEXT, _PIECE_KIND, _USER_DEFINED = 1, 3, 4
-_ALGORITHM, _SPACE_AS_SUFFIX, _BPE = 3, 24, 2
+_PIECE_TEXT, _PIECE_KIND, _USER_DEFINED, _SINGLE_BYTE = 1, 3, 4, 6
+_ALGORITHM, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _BPE = 3, 24, 35, 2
 _CHARACTER_MAP, _DUMMY_PREFIX, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 _VARINT, _BYTES, _FIXED_SIZES = 0, 2, {1: 8, 5: 4}
 
@@ -38,6 +38,7 @@ _SPLIT_DROPPING_SPACES = [
     },
     _BYTE_LEVEL | {"use_regex": False},
 ]
+_END_OF_WORD = re.compile(r"(?<=\S)[ \t\n\r]|(?<=[A-Za-z])[,.]")
 
 
 def tokenizer_file(name: str) -> Path:
@@ -45,11 +46,10 @@ def tokenizer_file(name: str) -> Path:
     return Path(os.environ[FOLDER_VARIABLE], name)
 
 
-def cut_between_words(text: str, size: int, space: str = " ") -> Iterator[str]:
-    """Parts of a little over `size` characters, cut before a lone space between two words."""
-    boundary = re.compile(rf"(?<=\w){space}(?=\w)")
+def cut_between_words(text: str, size: int) -> Iterator[str]:
+    """Parts of a little over `size` characters, cut where `word_rules` allows it."""
     start = 0
-    while found := boundary.search(text, start + size):
+    while found := _END_OF_WORD.search(text, start + size):
         yield text[start : found.start()]
         start = found.start()
     yield text[start:]
@@ -102,8 +102,11 @@ class PieceModel:
     removes_extra_spaces: bool
     escapes_spaces: bool
     space_is_suffix: bool
-    # Whether cutting normalised text before a lone space mark leaves its pieces as they are.
-    splits_at_spaces: bool
+    merges_pairs: bool
+    falls_back_to_bytes: bool
+    # The characters that are pieces, and the pairs of characters that stand side by side in one.
+    known_characters: frozenset[str]
+    joined_pairs: frozenset[str]
 
     @classmethod
     def read(cls, path: str | Path) -> "PieceModel":
@@ -115,9 +118,9 @@ class PieceModel:
 
         trainer, normalizer = section(_TRAINER), section(_NORMALIZER)
         pieces = [dict(_fields(value)) for number, value in fields if number == _PIECES]
-        texts = (piece[_PIECE_TEXT].decode() for piece in pieces)
-        spans_words = any(SPACE_MARK in text.lstrip(SPACE_MARK) or " " in text for text in texts)
-        escapes_spaces = bool(normalizer.get(_ESCAPE_SPACES, True))
+        spelled_out = (piece for piece in pieces if piece.get(_PIECE_KIND) != _SINGLE_BYTE)
+        texts = [piece[_PIECE_TEXT].decode() for piece in spelled_out]
+        pairs = (text[place : place + 2] for text in texts for place in range(len(text) - 1))
         return cls(
             serialized=serialized,
             character_map=normalizer.get(_CHARACTER_MAP, b""),
@@ -126,9 +129,33 @@ class PieceModel:
             ),
             adds_dummy_space=bool(normalizer.get(_DUMMY_PREFIX, True)),
             removes_extra_spaces=bool(normalizer.get(_REMOVE_EXTRA_SPACES, True)),
-            escapes_spaces=escapes_spaces,
+            escapes_spaces=bool(normalizer.get(_ESCAPE_SPACES, True)),
             space_is_suffix=bool(trainer.get(_SPACE_AS_SUFFIX, False)),
-            splits_at_spaces=trainer.get(_ALGORITHM) == _BPE and escapes_spaces and not spans_words,
+            merges_pairs=trainer.get(_ALGORITHM) == _BPE,
+            falls_back_to_bytes=bool(trainer.get(_BYTE_FALLBACK, False)),
+            known_characters=frozenset(text for text in texts if len(text) == 1),
+            joined_pairs=frozenset(pairs),
+        )
+
+    def cut_between_pieces(self, normalized: str, size: int) -> Iterator[str]:
+        """Parts of a little over `size` characters that give the same pieces as the whole text.
+
+        Every merge yields a piece, so none reaches over two characters that no piece joins. That
+        holds in any script, with or without spaces. A model that doesn't merge gets whole texts.
+        """
+        start, place = 0, size
+        while self.merges_pairs and place < len(normalized):
+            if self._separates(normalized[place - 1 : place + 1]):
+                yield normalized[start:place]
+                start, place = place, place + size
+            else:
+                place += 1
+        yield normalized[start:]
+
+    def _separates(self, pair: str) -> bool:
+        # Unless they are spelled in bytes, unknown characters in a row share a single id.
+        return pair not in self.joined_pairs and (
+            self.falls_back_to_bytes or not self.known_characters.isdisjoint(pair)
         )
 
     def without_normalizer(self) -> bytes:

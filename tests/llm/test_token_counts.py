@@ -1,6 +1,7 @@
 """Cutting texts into parts or words never changes their tokens."""
 
 import json
+from dataclasses import replace
 from functools import cache
 from itertools import pairwise
 
@@ -16,11 +17,12 @@ from tokenizers import Tokenizer
 from casario.llm.batches import balanced_runs
 from casario.llm.queries import PACKING_TOKENIZER, PIECE_MODEL, RECORD_TOKENIZER, token_counts
 from casario.llm.token_counts import count_tokens, token_count
-from casario.llm.vocabularies import tokenizer_file, word_rules
+from casario.llm.vocabularies import PieceModel, cut_between_words, tokenizer_file, word_rules
 from casario.llm.word_encoder import WordEncoder
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, bag, stored_rows
 
 FRAGMENTS = [*"aZé1 ,.'\n\t\r\x00\x1c\x85\u00a0\u0301\u2003\u3000Σ漢", "  ", "'s", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text()
 
 
 @cache
@@ -37,6 +39,13 @@ def forgetful_encoder(name):
     return WordEncoder(tokenizer_file(name), end_id=7, remembered=20)
 
 
+@cache
+def piece_model():
+    model = PieceModel.read(tokenizer_file(PIECE_MODEL))
+    normalize = SentencePieceProcessor(model_proto=model.serialized).normalize
+    return model, normalize, SentencePieceProcessor(model_proto=model.without_normalizer()).encode
+
+
 def encoded_by(encoder, texts):
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
     return [ids[first:last].tolist() for first, last in pairwise(offsets)]
@@ -49,6 +58,36 @@ def test_counts_are_the_librarys_however_finely_texts_are_cut(odd_documents, nam
     assert bag(odd_documents.select("doc_id", count).collect()) == bag(expected)
 
 
+@settings(max_examples=1_000, deadline=None, database=None, derandomize=True)
+@given(text=TEXTS)
+def test_cutting_between_pieces_keeps_the_ids(text):
+    model, normalize, segment = piece_model()
+    parts = model.cut_between_pieces(normalize(text), 1)
+    assert [one for part in parts for one in segment(part)] == library_encoder(PIECE_MODEL)(text)
+
+
+@pytest.mark.parametrize("unit", ["漢字かな。", "one\nper\nline\n", "QUJDRA+/09", "🫨", "12345"])
+def test_long_texts_without_spaces_are_cut_too(unit):
+    model, normalize, segment = piece_model()
+    text = unit * 3_000
+    parts = list(model.cut_between_pieces(normalize(text), 100))
+    assert max(map(len, parts)) <= 100 + len(unit)
+    assert [one for part in parts for one in segment(part)] == library_encoder(PIECE_MODEL)(text)
+
+
+def test_unknown_characters_stay_together_without_byte_fallback():
+    model = replace(piece_model()[0], falls_back_to_bytes=False)
+    assert list(model.cut_between_pieces("1🫨🫨🫨2", 1)) == ["1", "🫨🫨🫨", "2"]
+
+
+@pytest.mark.parametrize("name", [PACKING_TOKENIZER, RECORD_TOKENIZER])
+@settings(max_examples=1_000, deadline=None, database=None, derandomize=True)
+@given(text=TEXTS)
+def test_cutting_between_words_keeps_the_ids(name, text):
+    encode = library_encoder(name)
+    assert [one for part in cut_between_words(text, 1) for one in encode(part)] == encode(text)
+
+
 def test_a_text_exactly_at_the_limit_is_not_over_it(odd_documents, no_documents):
     path = tokenizer_file(PIECE_MODEL)
     counts = {row.doc_id: row[1:] for row in count_tokens(odd_documents, path, limit=1).collect()}
@@ -76,7 +115,7 @@ def test_batches_hold_about_equal_bytes():
 
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, RECORD_TOKENIZER])
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
+@given(texts=st.lists(TEXTS, min_size=1))
 def test_encoding_word_by_word_gives_the_librarys_ids(name, texts):
     expected = [[*library_encoder(name)(text), 7] for text in texts]
     assert encoded_by(forgetful_encoder(name), texts) == expected
