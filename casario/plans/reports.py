@@ -5,6 +5,7 @@ per square metre, and the `price_per_sqm_sum` over those. Totals add up across f
 groups, so one pass over the listings serves both reports, at rest or in a stream.
 """
 
+from functools import cache
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,17 +26,16 @@ def price_per_sqm() -> Column:
     return F.try_divide("price", "floorSize")
 
 
+@cache
+def _total_columns() -> tuple[Column, ...]:
+    totals = (F.count("*"), F.count("price_per_sqm"), F.sum("price_per_sqm"))
+    return tuple(total.alias(name) for name, total in zip(TOTALS, totals, strict=True))
+
+
 def totals_by(listings: DataFrame, *groups: str | Column) -> DataFrame:
     """The totals of clean listings per group."""
-    return (
-        listings.withColumn("price_per_sqm", price_per_sqm())
-        .groupBy(*groups)
-        .agg(
-            F.count("*").alias("listings"),
-            F.count("price_per_sqm").alias("measured"),
-            F.sum("price_per_sqm").alias("price_per_sqm_sum"),
-        )
-    )
+    measured = listings.withColumn("price_per_sqm", price_per_sqm())
+    return measured.groupBy(*groups).agg(*_total_columns())
 
 
 def add_up(totals: DataFrame, *groups: str) -> DataFrame:
