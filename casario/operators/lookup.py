@@ -34,3 +34,11 @@ def with_keys_not_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) ->
     """The rows that `with_keys_in` leaves out."""
     present = other.select(*keys).distinct().withColumn("_present", F.lit(True))
     return attach(rows, present, keys, "left").where(F.col("_present").isNull()).drop("_present")
+
+
+def not_yet_stored(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`with_keys_not_in` for `arrivals`, a written table, that are mostly far fewer than `stored`.
+
+    An outer join can't broadcast the side that it preserves, but the inner join before it can.
+    """
+    return with_keys_not_in(arrivals, with_keys_in(stored.select(*keys), arrivals, keys), keys)

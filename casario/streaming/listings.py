@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casario.operators.lookup import with_keys_in, with_keys_not_in
+from casario.operators.lookup import not_yet_stored, with_keys_in
 from casario.operators.ordered import Running, with_preceding
 from casario.plans.sightings import latest_sightings, measured_sightings, priced_sightings
 from casario.sinks.scratch import materialize
@@ -29,13 +29,14 @@ def start_first_sightings(
     """Announce each listing once, with the sighting that landed first.
 
     A much-shown listing is reduced to one row before the shuffle. It is new exactly if its id isn't
-    among the announced ones, so the output is all the state that the stream has.
+    among the announced ones, so the output is all the state that the stream has. Those are first
+    narrowed to the batch's ids, so a small batch scans their column but doesn't shuffle it.
     """
     table = announcements(records.sparkSession, output)
 
     def announce(batch: DataFrame, tag: Batch) -> None:
-        firsts = batch.groupBy("listing_id").agg(F.min("sighting").alias("first"))
-        new = with_keys_not_in(firsts, table.read(), ["listing_id"])
+        firsts = materialize(batch.groupBy("listing_id").agg(F.min("sighting").alias("first")))
+        new = not_yet_stored(firsts, table.read(), ["listing_id"])
         columns = ("first.record_id", "first.region", "first.price", "first.landed_at")
         table.append(new.select("listing_id", *columns), tag)
 

@@ -51,10 +51,9 @@ def start_landing_mirror(
     store, as_stored = _store(spark, output), Table(spark, output, schema=_SCHEMA)
 
     def replace(batch: DataFrame, tag: Batch) -> None:
-        stored = as_stored.read().where(~F.col("is_listing")).select(
-            *_WRITE, F.lit(True).alias("known")
-        )
-        writes = stored.union(batch.select(*_WRITE, F.lit(False)))
+        arrived = materialize(batch.select(*_WRITE, F.lit(False).alias("known")))
+        stored = as_stored.read().where(~F.col("is_listing")).select(*_WRITE, F.lit(True))
+        writes = arrived.union(with_keys_in(stored, arrived, ["file_name"]))
         latest = latest_per_key(
             writes, ["file_name"], [*_WRITE_ORDER, "known"], [*_WRITE_ORDER, "known"]
         )

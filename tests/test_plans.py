@@ -5,7 +5,9 @@ import re
 import pytest
 
 from casario.catalog import QUERIES
+from casario.operators.lookup import not_yet_stored
 from casario.session import session_settings
+from casario.sinks.scratch import materialize
 from casario.sources.archive import read_page_records
 from casario.store.listings import rebuild_store
 
@@ -84,3 +86,14 @@ def test_landed_pages_are_read_back_without_shuffling_their_text(spark, plan_of)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         plan = plan_of("extract_and_land_pages")
     assert "Join" not in plan and "content" not in plan[plan.index("Exchange") :]
+
+
+def test_few_arrivals_are_looked_up_without_shuffling_all_that_is_stored(spark, plan_of):
+    stored = materialize(spark.range(200_000))
+    arrivals = materialize(spark.range(199_998, 200_002, numPartitions=1))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        new = not_yet_stored(arrivals, stored, ["id"])
+        steps = re.findall(r"BroadcastHashJoin .*Inner|FileScan|Exchange", plan_of(new))
+        assert sorted(row.id for row in new.collect()) == [200_000, 200_001]
+    narrowing = next(place for place, step in enumerate(steps) if step.endswith("Inner"))
+    assert steps[narrowing + 1] == "FileScan"
