@@ -4,7 +4,8 @@ After Teflioudi et al., "LEMP: Fast Retrieval of Large Entries in a Matrix Produ
 a query's k-th best score, a vector of a bucket needs a cosine of at least that score divided by the
 query's length and by the bucket's greatest. That local threshold decides what to do with the
 bucket: above 1 it is skipped, near 1 single coordinates rule out most vectors, and below that only
-lengths are worth testing. What is left is verified by exact products.
+lengths are worth testing, as they are where much of the bucket lies close to the query. What is
+left is verified by exact products. Of equal vectors, only the few with the lowest ids can win.
 
 The vectors are range-partitioned by length into shards, and the queries dealt into blocks; a task
 holds one of each. The shard of the longest vectors is searched first. Its scores tell which other
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casario.llm.batches import positions_in
+from casario.operators.ranking import first_per_group
 from casario.sinks.scratch import materialize
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
@@ -41,6 +43,8 @@ class SearchLayout(NamedTuple):
     # From this local threshold on, a bucket is pruned by coordinates, and by this many of them.
     coordinates_from: float = 0.8
     focus_coordinates: int = 4
+    # If the first of them leaves a greater share of the bucket, one matrix product is cheaper.
+    crowded_share: float = 0.25
 
 
 DEFAULT_LAYOUT = SearchLayout()
@@ -65,7 +69,7 @@ def top_inner_products(
     zeros, and a score beyond 64 bits is held at their limit. A repeated vector takes a rank for
     each of its rows, while a repeated query is answered once. An empty table gives no rows.
     """
-    copies = materialize(_usable(vectors).groupBy("vec_id", "vector", "length").count())
+    copies = materialize(_contenders(_usable(vectors), k))
     shard_count = copies.count() // layout.shard_vectors + 1
     by_length = copies.repartitionByRange(shard_count, F.desc("length"), "vec_id")
     shards = materialize(by_length.withColumn("shard", F.spark_partition_id()))
@@ -114,6 +118,16 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.select(*(value.alias(name) for name, value in named.items())).dropna()
 
 
+def _contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """The distinct rows that can take a rank, each with the `count` of its repeats.
+
+    Equal vectors tie for every query. The k lowest ids beat the others, and one more stands by for
+    the query that owns one of them.
+    """
+    distinct = vectors.groupBy("vec_id", "vector", "length").count()
+    return first_per_group(distinct, ["length", "vector"], ["vec_id"], k + 1).drop("place")
+
+
 def _shards_in_reach(longest: dict[int, float], searched: int) -> Column:
     """The other shards whose longest vector could reach the `floor` of a query of that `length`."""
     entries = ", ".join(
@@ -147,10 +161,15 @@ class _Leaders:
     """The best matches so far of each query of a block, and the score that a better one needs."""
 
     def __init__(self, floors: np.ndarray, k: int):
-        self.floors = floors.copy()
+        self.floors, self._floor_ids = floors.copy(), np.full(len(floors), _HIGHEST)
         self.scores, self.ids = np.zeros((2, len(floors), k), np.int64)
         self.filled = np.zeros((len(floors), k), bool)
 
+    def admits(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Which matches would take a rank: those above the floor, or on it with a lower id."""
+        floors = self.floors[query]
+        return (scores > floors) | ((scores == floors) & (ids <= self._floor_ids[query]))
+
     def offer(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         touched = np.unique(query)
         row, rank = np.nonzero(self.filled[touched])
@@ -165,7 +184,7 @@ class _Leaders:
         order, slots = order[is_leading], (query[order[is_leading]], rank[is_leading])
         self.ids[slots], self.scores[slots], self.filled[slots] = ids[order], scores[order], True
         full = touched[self.filled[touched, -1]]
-        self.floors[full] = self.scores[full, -1]
+        self.floors[full], self._floor_ids[full] = self.scores[full, -1], self.ids[full, -1]
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, layout: SearchLayout) -> pa.Table:
@@ -201,12 +220,12 @@ def _search_bucket(
 
     for chosen in _portions(np.flatnonzero(in_reach & is_narrow), _QUERIES_AT_A_TIME):
         some = queries.at(chosen)
-        pairs = _by_coordinates(some, thresholds[chosen], bucket, layout.focus_coordinates)
+        pairs, is_crowded = _by_coordinates(some, thresholds[chosen], bucket, layout)
+        is_narrow[chosen[is_crowded]] = False
         for query, vector in (portion.T for portion in _portions(pairs, _PAIRS_AT_A_TIME)):
             scores = _products(some.at(query), bucket.at(vector), "qd,qd->q")
-            passes = (scores >= leaders.floors[chosen[query]]) & (
-                some.ids[query] != bucket.ids[vector]
-            )
+            is_own = some.ids[query] == bucket.ids[vector]
+            passes = leaders.admits(chosen[query], bucket.ids[vector], scores) & ~is_own
             leaders.offer(chosen[query[passes]], bucket.ids[vector[passes]], scores[passes])
 
     # A threshold is also the share of the greatest length that a vector needs. Queries that need
@@ -217,7 +236,7 @@ def _search_bucket(
         long_enough = bucket.at(bucket.lengths >= thresholds[chosen[0]] * bucket.lengths[0])
         scores = _products(some, long_enough, "qd,vd->qv")
         is_own = some.ids[:, None] == long_enough.ids
-        passes = (scores >= leaders.floors[chosen, None]) & ~is_own
+        passes = leaders.admits(chosen[:, None], long_enough.ids, scores) & ~is_own
         if np.count_nonzero(passes) > 2 * k * len(chosen):
             passes &= scores >= np.partition(np.where(is_own, _LOWEST, scores), -k)[:, [-k]]
         query, vector = np.nonzero(passes)
@@ -225,32 +244,35 @@ def _search_bucket(
 
 
 def _by_coordinates(
-    queries: _Vectors, thresholds: np.ndarray, bucket: _Vectors, focus: int
-) -> np.ndarray:
+    queries: _Vectors, thresholds: np.ndarray, bucket: _Vectors, layout: SearchLayout
+) -> tuple[np.ndarray, np.ndarray]:
     """The pairs (query, vector) that could reach the cosine, going by the query's largest axes.
 
     The angles of two vectors to an axis differ by no more than the angle between them. The largest
-    axis gives a range of the bucket as sorted along it, and the others thin that range out.
+    axis gives a range of the bucket as sorted along it, and the others thin that range out. The
+    second result marks the queries whose range is crowded; they get no pairs.
     """
     aims, directions = queries.directions(), bucket.directions()
-    axes = np.argsort(-np.abs(aims), axis=1)[:, :focus]
+    axes = np.argsort(-np.abs(aims), axis=1)[:, : layout.focus_coordinates]
     to_axis = np.arccos(np.take_along_axis(aims, axes, axis=1).clip(-1, 1))
     leeway = np.arccos(thresholds)[:, None]
     lowest = np.cos(np.minimum(to_axis + leeway, np.pi)) - _SLACK
     highest = np.cos(np.maximum(to_axis - leeway, 0)) + _SLACK
 
-    pairs = []
+    pairs, is_crowded = [], np.zeros(len(aims), bool)
     for axis in np.unique(axes[:, 0]):
         led = np.flatnonzero(axes[:, 0] == axis)
         order = np.argsort(directions[:, axis])
         first, last = np.searchsorted(directions[order, axis], (lowest[led, 0], highest[led, 0]))
-        query, vector = np.repeat(led, last - first), order[positions_in(first, last - first)]
+        is_crowded[led] = last - first > layout.crowded_share * len(directions)
+        sizes = np.where(is_crowded[led], 0, last - first)
+        query, vector = np.repeat(led, sizes), order[positions_in(first, sizes)]
         for further in range(1, axes.shape[1]):
             value = directions[vector, axes[query, further]]
             is_feasible = (lowest[query, further] <= value) & (value <= highest[query, further])
             query, vector = query[is_feasible], vector[is_feasible]
         pairs.append(np.column_stack((query, vector)))
-    return np.concatenate(pairs)
+    return np.concatenate(pairs), is_crowded
 
 
 def _products(queries: _Vectors, vectors: _Vectors, pairing: str) -> np.ndarray:

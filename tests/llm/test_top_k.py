@@ -72,6 +72,41 @@ def test_either_kind_of_pruning_spares_most_products(
     assert sum(scores.size for scores in verified) < 0.35 * 50 * len(table)
 
 
+def test_only_the_lowest_ids_of_equal_vectors_are_searched(spark):
+    rows = [(key, [5, 5]) for key in range(60)] + [(60, [5, 4]), (61, [0, 0]), (0, [5, 5])]
+    contenders = top_k._contenders(top_k._usable(vectors_of(spark, rows)), 3)
+    assert sorted(row.vec_id for row in contenders.collect()) == [0, 1, 2, 3, 60, 61]
+    found = top_inner_products(vectors_of(spark, rows), vectors_of(spark, rows), 3)
+    assert bag(found.collect()) == bag(full_search(rows[:-1], rows, 3))
+
+
+def test_near_copies_and_ties_are_not_handled_pair_by_pair(monkeypatch):
+    vectors = (1_000 + np.random.default_rng(2).integers(3, size=(4_000, 8))).tolist()
+    vectors[:10] = [[0] * 8] * 10
+    ids = list(range(len(vectors)))
+    table = pa.table(
+        {
+            "vec_id": ids,
+            "query": ids,
+            "vector": vectors,
+            "length": np.linalg.norm(vectors, axis=1),
+            "count": [1] * len(ids),
+            "floor": [-(2**63)] * len(ids),
+        }
+    )
+    offer, offered = top_k._Leaders.offer, []
+
+    def counted(leaders, query, *matches):
+        offered.append(len(query))
+        offer(leaders, query, *matches)
+
+    monkeypatch.setattr(top_k._Leaders, "offer", counted)
+    found = top_k._search_shard(table[:60], table, 5, SearchLayout(bucket_vectors=200))
+    expected = full_search(list(enumerate(vectors))[:60], list(enumerate(vectors)), 5)
+    assert found["vec_id"].to_pylist() == [key for _, _, key, _ in expected]
+    assert len(offered) <= 20 and sum(offered) < 0.05 * 60 * len(table)
+
+
 def test_odd_vectors(spark):
     ordinary = [(1, [3, 4]), (2, [4, 3]), (3, [-3, -4]), (4, [0, 0]), (5, []), (6, [1, 1, 9])]
     repeated_and_huge = [(2, [4, 3]), (2, [9, 9]), (7, [2**30 + 1, 2**30]), (8, [2**62, -1])]
