@@ -2,13 +2,14 @@
 
 From Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of steps
 grows with the logarithm of a component's size, not with the length of its chains. Each step is a
-minimum per node and a join, so a node's neighbours are never gathered in one place.
+minimum per node and a join, so a node's neighbours are never gathered in one place. All links of a
+component end up at its centre, so the joins split such nodes over many tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casario.operators.lookup import attach
+from casario.operators.hot_keys import attach_salted, with_group_values
 from casario.sinks.scratch import materialize
 
 
@@ -24,19 +25,15 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(materialize(_large_star(links))))
     centres = links.select(F.col("high").alias(node), F.col("low").alias("component"))
     return nodes.join(centres, node, "left").withColumn("component", F.coalesce("component", node))
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("lowest"))
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of each link on to that node's own lowest neighbour, if it has one."""
-    onward = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    moved = attach(links, onward, ["low"], "left")
+    onward = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
+    moved = attach_salted(links, onward, ["low"], ["high"], "left")
     return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
@@ -44,7 +41,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and all of its lower neighbours to the lowest of them."""
     tied = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return (
-        attach(links, _lowest_neighbours(links), ["high"])
+        with_group_values(links, ["high"], {"lowest": F.min("low")})
         .select(tied.alias("high"), F.col("lowest").alias("low"))
         .distinct()
     )
