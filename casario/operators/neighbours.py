@@ -7,8 +7,8 @@ Joining all points within the full radius would be quadratic in a city centre. I
 * The search starts at a radius at which no block (a cube of space and a band of sizes) is
   crowded. A site that finds enough neighbours within a radius is finished. The rest, which by
   then are known to lie in sparse surroundings, try again with a wider one.
-* Even a single metre may be crowded. There distances round to 0 and only ids decide, so sites first
-  try the lowest ids of each block, which settles nearly all of them.
+* Even a single metre may be crowded. There distances round to 0 and only ids decide, so sites try
+  the lowest ids of ever smaller cells, and enter only those that may still hide a lower one.
 """
 
 import math
@@ -33,6 +33,9 @@ _AXES = ["x", "y", "z"]
 _BLOCK = [*(f"block_{axis}" for axis in _AXES), "band"]
 _RADIUS_STEP = 4
 _BAND_RATIO = 1.5
+# A crowded metre is cut in four along each dimension, level by level, down to under a micrometre.
+_BITS_PER_LEVEL = 2
+_LEVELS = 12
 
 
 def nearest_of_similar_size(
@@ -67,7 +70,8 @@ def nearest_of_similar_size(
         return materialize(searching.join(finished[-1], _SITE, "left_anti"))
 
     radii, is_metre_crowded = _narrower_radii(offered, radius_m, crowded_block)
-    for ids in (crowded_block // 4, 3 * crowded_block) if is_metre_crowded else ():
+    if is_metre_crowded:
+        ids = crowded_block // 4
         searching = settle(_nearest_of_lowest_ids(searching, offered, ids, size_tolerance, wanted))
     for radius in radii:
         searching = settle(_nearest_within(searching, offered, radius, size_tolerance, wanted))
@@ -85,15 +89,15 @@ def nearest_of_similar_size(
 
 def _reach(radius: int | Column) -> float | Column:
     """Metres that cover, with room for float error, every distance that rounds to `radius`."""
-    return radius + 0.51
+    return radius + 0.500001
 
 
-def _cube(metres: Column, radius: int | Column) -> Column:
-    return F.floor(metres / (3 * _reach(radius))).cast("int")
+def _cube(metres: Column, radius: int | Column, parts: int = 1) -> Column:
+    return F.floor(metres / (3 * _reach(radius)) * parts)
 
 
-def _band(size: Column) -> Column:
-    return F.floor(F.log(size) / math.log(_BAND_RATIO)).cast("int")
+def _band(size: Column, parts: int = 1) -> Column:
+    return F.floor(F.log(size) / math.log(_BAND_RATIO) * parts)
 
 
 def _in_own_block(offered: DataFrame, radius: int | Column) -> DataFrame:
@@ -139,20 +143,77 @@ def _nearest_within(
 def _nearest_of_lowest_ids(
     sites: DataFrame, offered: DataFrame, ids: int, size_tolerance: Fraction, wanted: int
 ) -> DataFrame:
-    """`_nearest_within` a radius of 0, as far as the lowest `ids` of each block can tell.
+    """`_nearest_within` a radius of 0, without comparing all the points of a crowd.
 
-    The next point of a block stands in for all that were left out, as if it were a match. A site
-    among whose nearest it ranks comes out short, and so has to look further.
+    A site tries the lowest `ids` of each cell in its reach. It enters a cell only if the next id in
+    there would rank among its matches so far, which rules out all cells but some on the rim of its
+    reach. A site that the smallest cells don't settle is left out, and so has to look further.
     """
-    lowest = first_per_group(_in_own_block(offered, 0), _BLOCK, ["id"], ids + 1)
-    candidates = _as_neighbours(lowest.withColumn("stands_in", F.col("place") > ids))
-    probes = _in_reachable_blocks(on_all_cores(sites), 0, size_tolerance)
-    near = (
-        attach_salted(probes, candidates, _BLOCK, _SITE)
-        .where(F.col("stands_in") | (_may_qualify(0) & (_distance() == 0)))
-        .withColumn("distance_m", F.lit(0))
+    searcher = [*_SITE, *_AXES, "slack"]
+    probes = _in_reachable_blocks(sites, 0, size_tolerance).select(
+        *searcher, F.array(_BLOCK).alias("parent"), F.lit(None).alias("untried_id")
     )
-    return _nearest_of(near, wanted, counts=~F.col("stands_in"))
+    is_untried = F.coalesce(F.col("neighbour_id") >= F.col("untried_id"), F.lit(True))
+    last_id = F.get("nearest", wanted - 1)["neighbour_id"]
+    next_id = F.get("lowest", ids)["neighbour_id"]
+    found = None
+    for level in range(_LEVELS):
+        cells = materialize(_cells(offered, level, ids + 1))
+        visits = attach_salted(on_all_cores(probes), cells, ["parent"], _SITE).where(_is_in_reach())
+        matches = (
+            visits.select("*", F.inline(F.slice("lowest", 1, ids)))
+            .where(is_untried & _may_qualify(0) & (_distance() == 0))
+            .select(*_SITE, F.lit(0).alias("distance_m"), "neighbour_id", "payload")
+        )
+        if found is not None:
+            matches = matches.unionByName(found.select(*_SITE, F.inline("nearest")))
+        found = materialize(_nearest_of(matches, wanted))
+        probes = materialize(
+            visits.where(next_id.isNotNull())
+            .select(*searcher, F.col("cell").alias("parent"), next_id.alias("untried_id"))
+            .join(found, _SITE, "left")
+            .where(last_id.isNull() | (F.col("untried_id") < last_id))
+            .drop("nearest")
+        )
+        if probes.isEmpty():
+            return found
+    return found.join(probes, _SITE, "left_anti")
+
+
+def _cells(offered: DataFrame, level: int, ids: int) -> DataFrame:
+    """Each `cell` of a level with its `parent`, its extent, and its points of `lowest` id.
+
+    The cells of level 0 are the blocks, which count as their own parents.
+    """
+
+    def cell_at(depth: int) -> Column:
+        parts = 2 ** (_BITS_PER_LEVEL * depth)
+        cube = (_cube(F.col(axis), 0, parts) for axis in _AXES)
+        return F.array(*cube, _band(F.col("size"), parts))
+
+    placed = offered.withColumns({"cell": cell_at(level), "parent": cell_at(max(level - 1, 0))})
+    extents = placed.groupBy("cell", "parent").agg(
+        *(F.min(name).alias(f"min_{name}") for name in [*_AXES, "size"]),
+        *(F.max(name).alias(f"max_{name}") for name in [*_AXES, "size"]),
+    )
+    point = F.struct(*(f"neighbour_{name}" for name in ["id", *_SITE, *_AXES]), "payload")
+    return (
+        _as_neighbours(first_per_group(placed, ["cell"], ["id"], ids))
+        .groupBy("cell")
+        .agg(F.sort_array(F.collect_list(point)).alias("lowest"))
+        .join(extents, "cell")
+    )
+
+
+def _is_in_reach() -> Column:
+    """Whether a cell's extent leaves room for a point of similar size at a distance of 0."""
+
+    def gap(name: str) -> Column:
+        own = F.col(name)
+        return F.greatest(F.col(f"min_{name}") - own, own - F.col(f"max_{name}"), F.lit(0))
+
+    squared = reduce(add, (gap(axis) * gap(axis) for axis in _AXES))
+    return (gap("size") <= F.col("slack")) & (squared <= _reach(0) ** 2)
 
 
 def _as_neighbours(offered: DataFrame) -> DataFrame:
@@ -172,7 +233,7 @@ def _distance() -> Column:
     return F.floor(metres + 0.5).cast("int")
 
 
-def _nearest_of(near: DataFrame, wanted: int, counts: Column | str = "true") -> DataFrame:
+def _nearest_of(near: DataFrame, wanted: int) -> DataFrame:
     nearest = F.sort_array(F.collect_list(F.struct("distance_m", "neighbour_id", "payload")))
     first = first_per_group(near, _SITE, ["distance_m", "neighbour_id"], wanted)
-    return first.where(counts).groupBy(*_SITE).agg(nearest.alias("nearest"))
+    return first.groupBy(*_SITE).agg(nearest.alias("nearest"))

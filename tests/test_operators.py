@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from casario.operators import neighbours
 from casario.operators.clipping import clipped_means
 from casario.operators.components import with_component
 from casario.operators.hot_keys import attach_salted, is_hot_key, salted, with_group_values
@@ -71,7 +72,7 @@ def test_clipping_is_exact_whatever_the_histogram(spark, groups, bins_per_unit):
     }
 
 
-def test_components_follow_long_chains_and_large_stars(spark):
+def test_components_follow_long_chains_and_large_stars(spark, low_hot_key_limit):
     draw, nodes = random.Random(5), list(range(-100, 800))
     draw.shuffle(nodes)
     chain, star, rest = nodes[:300], nodes[300:600], nodes[600:]
@@ -96,17 +97,7 @@ def _metres(one: tuple, other: tuple) -> int:
     return round(2 * 6_371_000 * math.asin(math.sqrt(math.sin((lat2 - lat1) / 2) ** 2 + across)))
 
 
-@pytest.mark.parametrize("crowded_block", [12, 10_000])
-def test_nearest_neighbours_are_those_of_a_full_comparison(spark, crowded_block):
-    draw = random.Random(8)
-    places = [(-23.5, -46.6)] * 150
-    places += [(draw.gauss(-23.5, 0.0005), draw.gauss(-46.6, 0.0005)) for _ in range(150)]
-    places += [(draw.gauss(-23.5, 0.02), draw.gauss(-46.6, 0.02)) for _ in range(150)]
-    places += [(draw.gauss(-23.51, 4e-6), draw.gauss(-46.6, 4e-6)) for _ in range(300)]
-    places += [(10.0, 179.999), (10.0, -179.999), (89.999, 0.0), (89.999, 180.0)] * 3
-    draw.shuffle(places)
-    points = [(id, *at, draw.choice([40, 48, 50, 60, 61]), -id) for id, at in enumerate(places)]
-
+def _check_neighbours(spark, points: list[tuple], crowded_block: int) -> None:
     expected = []
     for id, lat, lon, size, _ in points:
         similar = [other for other in points if other[0] != id and 5 * abs(other[3] - size) <= size]
@@ -121,6 +112,28 @@ def test_nearest_neighbours_are_those_of_a_full_comparison(spark, crowded_block)
     assert rows_of(found, "id", "place", "neighbour_id", "distance_m", "payload") == expected
 
 
+@pytest.mark.parametrize("crowded_block", [12, 10_000])
+def test_nearest_neighbours_are_those_of_a_full_comparison(spark, crowded_block):
+    draw = random.Random(8)
+    places = [(-23.5, -46.6)] * 150
+    places += [(draw.gauss(-23.5, 0.0005), draw.gauss(-46.6, 0.0005)) for _ in range(150)]
+    places += [(draw.gauss(-23.5, 0.02), draw.gauss(-46.6, 0.02)) for _ in range(150)]
+    places += [(draw.gauss(-23.51, 4e-6), draw.gauss(-46.6, 4e-6)) for _ in range(300)]
+    places += [(10.0, 179.999), (10.0, -179.999), (89.999, 0.0), (89.999, 180.0)] * 3
+    draw.shuffle(places)
+    points = [(id, *at, draw.choice([40, 48, 50, 60, 61]), -id) for id, at in enumerate(places)]
+    _check_neighbours(spark, points, crowded_block)
+
+
+@pytest.mark.parametrize("levels", [1, neighbours._LEVELS])
+def test_a_crowd_whose_ids_follow_position_is_searched_exactly(spark, monkeypatch, levels):
+    monkeypatch.setattr(neighbours, "_LEVELS", levels)
+    in_a_row = [(-23.5 + step * 7e-8, -46.6) for step in range(300)]
+    on_a_grid = [(48.1 + step // 20 * 7e-7, 11.5 + step % 20 * 7e-7) for step in range(400)]
+    points = [(id, *at, 50 + id % 3 * 6, -id) for id, at in enumerate(in_a_row + on_a_grid)]
+    _check_neighbours(spark, points, crowded_block=32)
+
+
 def test_running_aggregates_carry_across_the_slices_of_hot_keys(spark, low_hot_key_limit):
     draw = random.Random(2)
     keys = ["hot"] * 200 + [None] * 50 + [f"cold {draw.randrange(80)}" for _ in range(100)]
