@@ -18,6 +18,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.files.minPartitionNum": "8",
+        # Tests of recovery lose shuffle output more often in a row than Spark would put up with.
+        "spark.stage.maxConsecutiveAttempts": "20",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
