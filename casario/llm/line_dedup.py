@@ -12,9 +12,13 @@ therefore emitted from coarse to fine: first with the whole part around each hol
 the line, for one edit), then with a short stretch, then with the hole alone. Lines that share a
 variant also share its coarser forms, so refining only the shared ones loses no match.
 
+The join runs over characters, and in the same way over words, by which near copies of a paragraph
+mostly differ. Neither covers the other: a lost space is one edit of characters, but two of words.
+
 Everything is built-in expressions. Variants travel as hashes, and only suspect lines as text.
 """
 
+from abc import ABC, abstractmethod
 from itertools import accumulate, combinations_with_replacement, pairwise, product
 
 from pyspark.sql import Column, DataFrame
@@ -37,35 +41,52 @@ from casario.sinks.scratch import materialize
 # A variant is cut into cells of fan-out ** level places; the cells with a hole are deleted.
 _COARSE, _MIDDLE, _EXACT = 2, 1, 0
 
+# In a shorter line one word is too much of the meaning: "the cat sat" is not "the dog sat".
+MIN_WORDS = 4
+
 
-def find_repeated_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
+def find_repeated_lines(
+    documents: DataFrame, max_edits: int = 1, max_word_edits: int = 1, min_words: int = MIN_WORDS
+) -> DataFrame:
     """For each row its `doc_id`, the numbers of its `removed_lines` from 0, and the `text` left.
 
     A line goes if any earlier line, kept or not, is within `max_edits` insertions, deletions or
-    substitutions of characters. Lines are ordered by `doc_id`, null last, then by a hash of their
-    document's text, then by their place in it. Work on a suspect line grows with its length to the
-    power of `max_edits`, so a bound above 1 suits short lines only.
+    substitutions of characters. If both have `min_words` or more, it also goes within
+    `max_word_edits` such edits of whole words, whatever white space lies between them.
+
+    Lines are ordered by `doc_id`, null last, then by a hash of their document's text, then by their
+    place in it. Results are exact for any bounds, but the variants of a suspect line can grow with
+    its characters to the power of `max_edits`, and its words to the power of `max_word_edits`.
 
     Lines without a word always stay, as do null and empty texts. Long lines are compared in full.
     Rows that repeat id and text are one document, and each gets its result. No row is dropped, even
     if it loses every line. Other columns are ignored, and an empty table gives no rows.
     """
-    deduplicated = _deduplicated(documents.select(document_key(), "text"), documents, max_edits)
+    working = documents.select(document_key(), "text")
+    variants = _CharacterVariants(max_edits), _WordVariants(max_word_edits, min_words)
+    deduplicated = _deduplicated(working, documents, *variants)
     return deduplicated.select("document.doc_id", "removed_lines", "text")
 
 
-def remove_repeated_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
+def remove_repeated_lines(
+    documents: DataFrame, max_edits: int = 1, max_word_edits: int = 1, min_words: int = MIN_WORDS
+) -> DataFrame:
     """All rows, with the text that `find_repeated_lines` leaves and all their other columns."""
     working = set_aside(documents, document_key(), "text")
-    return restored_with_text(_deduplicated(working, documents, max_edits), documents)
+    variants = _CharacterVariants(max_edits), _WordVariants(max_word_edits, min_words)
+    return restored_with_text(_deduplicated(working, documents, *variants), documents)
 
 
-def _deduplicated(working: DataFrame, documents: DataFrame, max_edits: int) -> DataFrame:
-    variants = _Variants(max_edits)
-    firsts = _first_occurrences(documents, variants)
-    suspects = _suspects(documents, firsts, variants)
+def _deduplicated(
+    working: DataFrame, documents: DataFrame, by_character: "_Variants", by_word: "_Variants"
+) -> DataFrame:
+    firsts = _first_occurrences(documents, by_character, by_word)
+    suspects = _suspects(documents, firsts)
+    repeats = _near_repeats(by_character.among(suspects, 0), by_character).union(
+        _reworded(by_word.among(suspects, by_character.coarse_count), by_word)
+    )
     kept = (
-        firsts.join(_near_repeats(suspects, variants), "line_id", "left_anti")
+        firsts.join(repeats, "line_id", "left_anti")
         .groupBy(F.col("place.document").alias("document"))
         .agg(F.collect_list("place.line_number").alias("kept_lines"))
     )
@@ -82,8 +103,8 @@ def _deduplicated(working: DataFrame, documents: DataFrame, max_edits: int) -> D
     )
 
 
-class _Variants:
-    """Expressions on rows with a `line`, its `size`, and a variant's `cell_n` and `gaps_n`.
+class _Variants(ABC):
+    """Expressions on rows with a line's `units`, its `size` in them, and `cell_n` and `gaps_n`.
 
     Hole n lies in cell `cell_n`. Holes take up a place each, and `gaps_n` of those up to hole n are
     gaps, so that is how far the text behind it has moved.
@@ -91,7 +112,7 @@ class _Variants:
 
     def __init__(self, holes: int):
         if holes < 1:
-            raise ValueError("max_edits must be at least 1")
+            raise ValueError("max_edits and max_word_edits must be at least 1")
         self.holes = holes
         self._cell_names = [f"cell_{hole}" for hole in range(holes)]
         self._gap_names = [f"gaps_{hole}" for hole in range(holes)]
@@ -104,6 +125,34 @@ class _Variants:
             for cells in combinations_with_replacement(range(holes + 1), holes)
             for are_gaps in product((0, 1), repeat=holes)
         ]
+        self.coarse_count = len(self._coarse)
+
+    @abstractmethod
+    def units(self, line: Column) -> Column:
+        """A line as the sequence of what an edit inserts, deletes or substitutes."""
+
+    @abstractmethod
+    def size(self, units: Column) -> Column:
+        """How many units there are."""
+
+    @abstractmethod
+    def part(self, units: Column, start: Column, length: Column) -> Column:
+        """Up to `length` units from `start` on, which counts from 1."""
+
+    @abstractmethod
+    def are_within(self, one: Column, other: Column, edits: int) -> Column:
+        """Whether the edit distance of two sequences of units is at most `edits`."""
+
+    def with_units(self, lines: DataFrame) -> DataFrame:
+        """Add the `units` and `size` of each `line`."""
+        split = lines.withColumn("units", self.units(F.col("line")))
+        return split.withColumn("size", self.size(F.col("units")))
+
+    def among(self, suspects: DataFrame, first: int) -> DataFrame:
+        """The suspects by these variants, whose `coarse` numbers begin at `first`."""
+        numbers = F.transform("coarse", lambda number: number - first)
+        own = F.filter(numbers, lambda number: number.between(0, self.coarse_count - 1))
+        return suspects.withColumn("coarse", own).where(F.size("coarse") > 0)
 
     def coarse_keys(self) -> Column:
         """The keys of all of a line's coarse variants."""
@@ -130,7 +179,7 @@ class _Variants:
         return variants.withColumn("key", self._key(level, self._cells, self._gaps))
 
     def untouched_ends(self) -> Column:
-        """How many characters lie before an exact variant's first hole and behind its last."""
+        """How many units lie before an exact variant's first hole and behind its last."""
         head, tail = self._cells[0], self._places(self._gaps) - 1 - self._cells[-1]
         return F.struct((head + tail).alias("both"), head.alias("head"), tail.alias("tail"))
 
@@ -151,7 +200,7 @@ class _Variants:
         ]
         lengths = [(following - cell - 1) * width for cell, following in pairwise(cells)]
         remains = [
-            F.substr("line", start, length)
+            self.part(F.col("units"), start, length)
             for start, length in zip(
                 [F.lit(1), *resumes_at], [cells[0] * width, *lengths, F.col("size")], strict=True
             )
@@ -159,17 +208,70 @@ class _Variants:
         return F.xxhash64(self._places(gaps), *cells, *remains)
 
 
-def _first_occurrences(documents: DataFrame, variants: _Variants) -> DataFrame:
+class _CharacterVariants(_Variants):
+    def units(self, line: Column) -> Column:
+        return line
+
+    def size(self, units: Column) -> Column:
+        return F.length(units)
+
+    def part(self, units: Column, start: Column, length: Column) -> Column:
+        return F.substr(units, start, length)
+
+    def are_within(self, one: Column, other: Column, edits: int) -> Column:
+        return F.levenshtein(one, other, edits) >= 0
+
+
+class _WordVariants(_Variants):
+    def __init__(self, holes: int, min_words: int):
+        super().__init__(holes)
+        self._min_words = min_words
+
+    def coarse_keys(self) -> Column:
+        return F.when(F.col("size") >= self._min_words, super().coarse_keys()).otherwise(F.array())
+
+    def units(self, line: Column) -> Column:
+        return F.regexp_extract_all(line, F.lit(WORD), 0)
+
+    def size(self, units: Column) -> Column:
+        return F.size(units)
+
+    def part(self, units: Column, start: Column, length: Column) -> Column:
+        # Holes in one cell can give a start or a length that `slice` refuses.
+        return F.slice(units, F.greatest(start, F.lit(1)), F.greatest(length, F.lit(0)))
+
+    def are_within(self, one: Column, other: Column, edits: int) -> Column:
+        """`levenshtein` takes no arrays, so try each kind of edit on the first unequal word."""
+        if edits == 0:
+            return one == other
+        are_equal = F.zip_with(one, other, lambda word, other_word: word.eqNullSafe(other_word))
+        unequal = F.array_position(are_equal, False).cast("int")
+        rests = (
+            F.struct(
+                self.part(one, unequal + skip, F.size(one)).alias("one"),
+                self.part(other, unequal + other_skip, F.size(other)).alias("other"),
+            )
+            for skip, other_skip in ((1, 1), (1, 0), (0, 1))
+        )
+        return F.exists(
+            F.array(*rests), lambda rest: self.are_within(rest["one"], rest["other"], edits - 1)
+        )
+
+
+def _first_occurrences(
+    documents: DataFrame, by_character: _Variants, by_word: _Variants
+) -> DataFrame:
     """Each distinct line's `line_id`, first `place` and `coarse_keys`, without its text."""
     # Two hashes, since 64 bits would confuse some of a hundred billion lines.
-    identity = (F.xxhash64("line").alias("one"), F.xxhash64("size", "line").alias("other"))
+    one, other = F.xxhash64("line"), F.xxhash64(F.octet_length("line"), "line")
+    lines = by_character.with_units(numbered_lines(documents))
     return materialize(
-        numbered_lines(documents)
-        .withColumn("size", F.length("line"))
+        by_word.with_units(lines.withColumn("character_keys", by_character.coarse_keys()))
         .select(
-            *identity,
+            one.alias("one"),
+            other.alias("other"),
             F.struct("document", "line_number").alias("place"),
-            variants.coarse_keys().alias("coarse_keys"),
+            F.concat("character_keys", by_word.coarse_keys()).alias("coarse_keys"),
         )
         .groupBy("one", "other")
         .agg(F.min("place").alias("place"), F.first("coarse_keys").alias("coarse_keys"))
@@ -183,7 +285,7 @@ def _shared(keyed: DataFrame) -> DataFrame:
     return with_group_values(keyed, ["key"], span).where("lowest < highest").drop("key", *span)
 
 
-def _suspects(documents: DataFrame, firsts: DataFrame, variants: _Variants) -> DataFrame:
+def _suspects(documents: DataFrame, firsts: DataFrame) -> DataFrame:
     """The lines that share `coarse` variants with others, now with their text."""
     keyed = firsts.select("line_id", F.posexplode("coarse_keys").alias("number", "key"))
     wanted = (
@@ -203,18 +305,31 @@ def _suspects(documents: DataFrame, firsts: DataFrame, variants: _Variants) -> D
         with_parsed(texts, {"lines": F.split("text", "\n")})
         .select(F.inline(F.transform("wanted", with_line)))
         .dropDuplicates(["line_id"])
-        .withColumn("size", F.length("line"))
     )
 
 
+def _reworded(suspects: DataFrame, by_word: _Variants) -> DataFrame:
+    """`_near_repeats` of words. Lines of equal words share all variants, so just one is refined."""
+    wordings = materialize(
+        suspects.groupBy(F.array_join(by_word.units(F.col("line")), " ").alias("line"))
+        .agg(F.min_by(F.struct("line_id", "place", "coarse"), "place").alias("earliest"))
+        .select("line", "earliest.*")
+    )
+    respaced = suspects.select("line_id").join(wordings, "line_id", "left_anti")
+    return respaced.union(_near_repeats(wordings, by_word))
+
+
 def _near_repeats(suspects: DataFrame, variants: _Variants) -> DataFrame:
     """The `line_id` of each suspect that is within the edit bound of an earlier one."""
-    coarse = suspects.select("*", F.inline(F.transform("coarse", variants.coarse_variant)))
+    coarse = variants.with_units(suspects).select(
+        "*", F.inline(F.transform("coarse", variants.coarse_variant))
+    )
     middle = materialize(
         variants.refined(coarse, _MIDDLE).select("key", "line_id", *variants.names)
     )
+    shared = variants.with_units(_shared(middle).join(suspects, "line_id"))
     exact = materialize(
-        variants.refined(_shared(middle).join(suspects, "line_id"), _EXACT).select(
+        variants.refined(shared, _EXACT).select(
             "key", "line_id", "place", variants.untouched_ends().alias("untouched")
         )
     )
@@ -226,17 +341,29 @@ def _near_repeats(suspects: DataFrame, variants: _Variants) -> DataFrame:
     )
     earlier = suspects.select(F.col("line_id").alias("earlier_id"), F.col("line").alias("earlier"))
     pairs = attach_salted(candidates, earlier, ["earlier_id"], ["line_id"])
-    return pairs.join(suspects, "line_id").where(_is_within(variants.holes)).select("line_id")
+    return pairs.join(suspects, "line_id").where(_is_within(variants)).select("line_id")
 
 
-def _is_within(max_edits: int) -> Column:
+def _is_within(variants: _Variants) -> Column:
     """Verify on the texts what hashes suggested. Equal ends add nothing to an edit distance."""
     head, tail = F.col("untouched.head"), F.col("untouched.tail")
-    middles = (
-        F.substr(text, head + 1, F.length(text) - head - tail) for text in ("line", "earlier")
-    )
-    return (
-        (F.left("line", head) == F.left("earlier", head))
-        & (F.right("line", tail) == F.right("earlier", tail))
-        & (F.levenshtein(*middles, max_edits) >= 0)
-    )
+
+    def cut(units: Column) -> Column:
+        size = variants.size(units)
+        return F.struct(
+            variants.part(units, F.lit(1), head).alias("head"),
+            variants.part(units, head + 1, size - head - tail).alias("middle"),
+            variants.part(units, size - tail + 1, tail).alias("tail"),
+        )
+
+    def is_near(pair: Column) -> Column:
+        one, other = pair[0], pair[1]
+        return (
+            (one["head"] == other["head"])
+            & (one["tail"] == other["tail"])
+            & variants.are_within(one["middle"], other["middle"], variants.holes)
+        )
+
+    both = F.array(variants.units(F.col("line")), variants.units(F.col("earlier")))
+    # The one-element array binds the pair to a name, so that its lines are split only once.
+    return F.exists(F.array(F.transform(both, cut)), is_near)

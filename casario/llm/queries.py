@@ -88,7 +88,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that are within one edit of an earlier line of the corpus."""
+    """Each document without the lines within one character or one word of any earlier line."""
     return find_repeated_lines(read_documents(spark, data_dir))
 
 

@@ -33,7 +33,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that are within one edit of an earlier line of the corpus.
+    """Remove the lines within one character or one word of an earlier line of the corpus.
 
     Every row stays, also one that is left without text, and repeated rows keep the same lines.
     """

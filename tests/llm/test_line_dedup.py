@@ -19,17 +19,22 @@ def is_within(one, other, edits):
     )
 
 
-def plainly_deduplicated(rows, edits):
-    by_length, results = {}, []
+def plainly_deduplicated(rows, edits, word_edits=1):
+    def repeats(units, by_length, bound):
+        lengths = range(len(units) - bound, len(units) + bound + 1)
+        earlier = (other for length in lengths for other in by_length.get(length, ()))
+        found = any(is_within(units, other, bound) for other in earlier)
+        by_length.setdefault(len(units), set()).add(units)
+        return found
+
+    seen_lines, seen_words, results = {}, {}, []
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), []
         for number, line in enumerate(lines):
-            if words_of(line):
-                lengths = range(len(line) - edits, len(line) + edits + 1)
-                earlier = (other for length in lengths for other in by_length.get(length, ()))
-                if any(is_within(line, other, edits) for other in earlier):
+            if words := tuple(words_of(line)):
+                by_word = len(words) >= 4 and repeats(words, seen_words, word_edits)
+                if repeats(line, seen_lines, edits) or by_word:
                     removed.append(number)
-                by_length.setdefault(len(line), set()).add(line)
         left = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         results.append((doc_id, removed, left))
     return results
@@ -52,6 +57,46 @@ def test_randomly_edited_lines(spark, low_hot_key_limit, edits):
     assert bag(found) == bag(plainly_deduplicated(rows, edits))
 
 
+@pytest.mark.parametrize("edits", [1, 2])
+def test_randomly_reworded_lines(spark, low_hot_key_limit, edits):
+    draw, vocabulary = random.Random(edits), ["one", "three", "été", "漢字かな", "😀😀"]
+
+    def reworded(words):
+        for _ in range(draw.randint(0, edits + 2)):
+            at = draw.randint(0, len(words))
+            new = draw.choices(vocabulary, k=draw.randint(0, 1))
+            words = words[:at] + new + words[at + draw.randint(0, 1) :]
+        return draw.choice([" ", " ", " \t"]).join(words)
+
+    originals = [draw.choices(vocabulary, k=length) for length in [*range(1, 35), 50, 72]]
+    texts = ("\n".join(map(reworded, draw.choices(originals, k=6))) for _ in range(80))
+    rows = list(zip(draw.sample(range(1000), 80), texts, strict=True))
+    found = find_repeated_lines(documents_of(spark, rows), max_word_edits=edits).collect()
+    assert bag(found) == bag(plainly_deduplicated(rows, 1, edits))
+
+
+def test_a_long_line_goes_if_one_word_differs(spark):
+    # All lines are made up for the test.
+    words = prose(2, 300).split()
+    lines_and_fates = [
+        (" ".join(words), "stays"),
+        (" ".join([*words[:150], "replacement", *words[151:]]), "goes"),
+        (" ".join(["insertion", *words]), "goes"),
+        (" ".join(words[:-1]), "goes"),
+        ("  ".join(words), "goes"),
+        # A lost space changes two words, but only one character.
+        (" ".join(words).replace(" ", "", 1), "goes"),
+        (" ".join([*words[:9], "double", *words[10:200], "change", *words[201:]]), "stays"),
+        ("the old cat sat", "stays"),
+        ("the old dog sat", "goes"),
+        ("the cat sat", "stays"),
+        ("the dog sat", "stays"),
+    ]
+    lines, fates = zip(*lines_and_fates, strict=True)
+    found = sorted(find_repeated_lines(documents_of(spark, enumerate(lines))).collect())
+    assert tuple("goes" if row.removed_lines else "stays" for row in found) == fates
+
+
 def test_odd_rows(spark):
     long_line = prose(1, 20_000)
     before_and_after = [
@@ -62,7 +107,9 @@ def test_odd_rows(spark):
         (4, "", ""),
         (5, long_line, long_line),
         (6, f"{long_line[:70_000]}é{long_line[70_000:]}", ""),
-        (7, f"{long_line}!?", f"{long_line}!?"),
+        # Two characters away: within one word, and in two.
+        (7, f"{long_line}!?", ""),
+        (9, f"¿{long_line}?", f"¿{long_line}?"),
         (8, "a repeated row", "a repeated row"),
         (8, "a repeated row", "a repeated row"),
         (8, "a reused id\nthe cat sat", "a reused id"),
