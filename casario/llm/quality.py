@@ -41,7 +41,7 @@ class QualityLimits:
     # A line goes if it is in more than this many documents of a host,
     max_documents: int = 50
     # or in more than this share of the host's documents that have a word,
-    max_host_percent: int = 5
+    max_host_percent: int = 1
     # provided that those are more than this many.
     harmless_documents: int = 4
     # A document goes if it loses more than this share of its words that way,

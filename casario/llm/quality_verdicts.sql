@@ -17,7 +17,7 @@ WITH texts AS (
 ), frequencies AS (
     SELECT source, normalised, count(DISTINCT doc_id) AS n FROM lines GROUP BY source, normalised
 ), marked AS (
-    SELECT l.*, n > 50 OR (n > 4 AND 100 * n > 5 * of_host) AS is_removed
+    SELECT l.*, n > 50 OR (n > 4 AND 100 * n > 1 * of_host) AS is_removed
     FROM lines l
     JOIN frequencies f ON f.source IS NOT DISTINCT FROM l.source AND f.normalised = l.normalised
     JOIN hosts h ON h.source IS NOT DISTINCT FROM l.source

@@ -66,6 +66,15 @@ def test_lines_go_above_either_limit_of_their_host(spark, low_hot_key_limit):
     assert all(row.kept for row in found)
 
 
+def test_a_footer_goes_above_one_percent_of_a_mid_sized_host(spark):
+    # The footers are made up for the test.
+    footers = ["\nSubscribe to our newsletter"] * 6 + ["\nThanks for reading"] * 5 + [""] * 489
+    rows = [(number, prose(number, 60) + footer) for number, footer in enumerate(footers)]
+    found = judge_documents(documents_of(spark, rows)).collect()
+    removed = {row.doc_id: row.removed_lines for row in found if row.removed_lines}
+    assert removed == {number: [1] for number in range(6)}
+
+
 def test_a_document_that_loses_over_half_of_its_words_goes(spark):
     notice = prose(0, 60)
     bodies = {1: prose(1, 60), 2: prose(2, 59), 3: prose(3, 200), 4: "", 5: prose(5, 61)}
