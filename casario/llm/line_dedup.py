@@ -44,6 +44,9 @@ _COARSE, _MIDDLE, _EXACT = 2, 1, 0
 # In a shorter line one word is too much of the meaning: "the cat sat" is not "the dog sat".
 MIN_WORDS = 4
 
+# What ends a `WORD` within a line, besides a space.
+_OTHER_WHITE_SPACE = "\t\v\f\r"
+
 
 def find_repeated_lines(
     documents: DataFrame, max_edits: int = 1, max_word_edits: int = 1, min_words: int = MIN_WORDS
@@ -136,8 +139,12 @@ class _Variants(ABC):
         """How many units there are."""
 
     @abstractmethod
-    def part(self, units: Column, start: Column, length: Column) -> Column:
-        """Up to `length` units from `start` on, which counts from 1."""
+    def first(self, units: Column, count: Column) -> Column:
+        """Up to `count` units from the start; none if that is negative."""
+
+    @abstractmethod
+    def last(self, units: Column, count: Column) -> Column:
+        """Up to `count` units from the end; none if that is negative."""
 
     @abstractmethod
     def are_within(self, one: Column, other: Column, edits: int) -> Column:
@@ -194,18 +201,14 @@ class _Variants(ABC):
         return {_COARSE: fan_out * fan_out, _MIDDLE: fan_out, _EXACT: F.lit(1)}[level]
 
     def _key(self, level: int, cells: list[Column], gaps: list[Column]) -> Column:
-        width = self._width(level, gaps)
-        resumes_at = [
-            (cell + 1) * width - moved + 1 for cell, moved in zip(cells, gaps, strict=True)
+        units, width = F.col("units"), self._width(level, gaps)
+        *behind_holes, tail = [
+            self.last(units, F.col("size") + moved - (cell + 1) * width)
+            for cell, moved in zip(cells, gaps, strict=True)
         ]
         lengths = [(following - cell - 1) * width for cell, following in pairwise(cells)]
-        remains = [
-            self.part(F.col("units"), start, length)
-            for start, length in zip(
-                [F.lit(1), *resumes_at], [cells[0] * width, *lengths, F.col("size")], strict=True
-            )
-        ]
-        return F.xxhash64(self._places(gaps), *cells, *remains)
+        remains = map(self.first, [units, *behind_holes], [cells[0] * width, *lengths])
+        return F.xxhash64(self._places(gaps), *cells, *remains, tail)
 
 
 class _CharacterVariants(_Variants):
@@ -215,14 +218,23 @@ class _CharacterVariants(_Variants):
     def size(self, units: Column) -> Column:
         return F.length(units)
 
-    def part(self, units: Column, start: Column, length: Column) -> Column:
-        return F.substr(units, start, length)
+    def first(self, units: Column, count: Column) -> Column:
+        return F.left(units, count)
+
+    def last(self, units: Column, count: Column) -> Column:
+        return F.right(units, count)
 
     def are_within(self, one: Column, other: Column, edits: int) -> Column:
         return F.levenshtein(one, other, edits) >= 0
 
 
 class _WordVariants(_Variants):
+    """The units are one string: the words with single spaces between them.
+
+    An array would cost a regex match and an object for each word of the corpus, and a copy and a
+    hash of each word for every variant.
+    """
+
     def __init__(self, holes: int, min_words: int):
         super().__init__(holes)
         self._min_words = min_words
@@ -231,31 +243,42 @@ class _WordVariants(_Variants):
         return F.when(F.col("size") >= self._min_words, super().coarse_keys()).otherwise(F.array())
 
     def units(self, line: Column) -> Column:
-        return F.regexp_extract_all(line, F.lit(WORD), 0)
+        for character in _OTHER_WHITE_SPACE:
+            line = F.replace(line, F.lit(character), F.lit(" "))
+        line = F.trim(line)
+        return F.when(line.contains("  "), F.regexp_replace(line, "  +", " ")).otherwise(line)
 
     def size(self, units: Column) -> Column:
-        return F.size(units)
+        return F.octet_length(units) - F.octet_length(F.replace(units, F.lit(" "))) + 1
+
+    def first(self, units: Column, count: Column) -> Column:
+        return F.call_function("substring_index", units, F.lit(" "), F.greatest(count, F.lit(0)))
 
-    def part(self, units: Column, start: Column, length: Column) -> Column:
-        # Holes in one cell can give a start or a length that `slice` refuses.
-        return F.slice(units, F.greatest(start, F.lit(1)), F.greatest(length, F.lit(0)))
+    def last(self, units: Column, count: Column) -> Column:
+        return F.call_function("substring_index", units, F.lit(" "), -F.greatest(count, F.lit(0)))
 
     def are_within(self, one: Column, other: Column, edits: int) -> Column:
-        """`levenshtein` takes no arrays, so try each kind of edit on the first unequal word."""
-        if edits == 0:
-            return one == other
-        are_equal = F.zip_with(one, other, lambda word, other_word: word.eqNullSafe(other_word))
-        unequal = F.array_position(are_equal, False).cast("int")
-        rests = (
-            F.struct(
-                self.part(one, unequal + skip, F.size(one)).alias("one"),
-                self.part(other, unequal + other_skip, F.size(other)).alias("other"),
-            )
-            for skip, other_skip in ((1, 1), (1, 0), (0, 1))
-        )
-        return F.exists(
-            F.array(*rests), lambda rest: self.are_within(rest["one"], rest["other"], edits - 1)
-        )
+        # No words split into one empty word, which is as many edits from any others as none are.
+        return _arrays_within(F.split(one, " "), F.split(other, " "), edits)
+
+
+def _arrays_within(one: Column, other: Column, edits: int) -> Column:
+    """`levenshtein` takes no arrays, so try each kind of edit on the first unequal word."""
+    if edits == 0:
+        return one == other
+    are_equal = F.zip_with(one, other, lambda word, other_word: word.eqNullSafe(other_word))
+    unequal = F.array_position(are_equal, False).cast("int")
+
+    def rest_of(words: Column, skip: int) -> Column:
+        return F.slice(words, F.greatest(unequal + skip, F.lit(1)), F.size(words))
+
+    rests = (
+        F.struct(rest_of(one, skip).alias("one"), rest_of(other, other_skip).alias("other"))
+        for skip, other_skip in ((1, 1), (1, 0), (0, 1))
+    )
+    return F.exists(
+        F.array(*rests), lambda rest: _arrays_within(rest["one"], rest["other"], edits - 1)
+    )
 
 
 def _first_occurrences(
@@ -311,7 +334,7 @@ def _suspects(documents: DataFrame, firsts: DataFrame) -> DataFrame:
 def _reworded(suspects: DataFrame, by_word: _Variants) -> DataFrame:
     """`_near_repeats` of words. Lines of equal words share all variants, so just one is refined."""
     wordings = materialize(
-        suspects.groupBy(F.array_join(by_word.units(F.col("line")), " ").alias("line"))
+        suspects.groupBy(by_word.units(F.col("line")).alias("line"))
         .agg(F.min_by(F.struct("line_id", "place", "coarse"), "place").alias("earliest"))
         .select("line", "earliest.*")
     )
@@ -349,11 +372,11 @@ def _is_within(variants: _Variants) -> Column:
     head, tail = F.col("untouched.head"), F.col("untouched.tail")
 
     def cut(units: Column) -> Column:
-        size = variants.size(units)
+        rest = variants.size(units) - head
         return F.struct(
-            variants.part(units, F.lit(1), head).alias("head"),
-            variants.part(units, head + 1, size - head - tail).alias("middle"),
-            variants.part(units, size - tail + 1, tail).alias("tail"),
+            variants.first(units, head).alias("head"),
+            variants.first(variants.last(units, rest), rest - tail).alias("middle"),
+            variants.last(units, tail).alias("tail"),
         )
 
     def is_near(pair: Column) -> Column:

@@ -6,6 +6,7 @@ import pytest
 
 from casario.llm.line_dedup import find_repeated_lines, remove_repeated_lines
 from casario.llm.queries import deduplicated_lines
+from casario.sinks.scratch import materialize
 from tests.llm.corpus import bag, documents_of, prose, stored_rows, words_of
 
 
@@ -97,6 +98,32 @@ def test_a_long_line_goes_if_one_word_differs(spark):
     assert tuple("goes" if row.removed_lines else "stays" for row in found) == fates
 
 
+def test_only_ascii_white_space_parts_words(spark):
+    # All lines are made up for the test.
+    gaps = ["\t", "\v", "\f", "\r", "   ", " \t\r ", "\x00", "\x1c", "\x85", "\u00a0", "\u2028"]
+    rows = []
+    for number, gap in enumerate(gaps):
+        line = prose(number, 12)
+        reworded = gap.join(["", "replacement", *line.split()[1:], ""])
+        rows.append((number, f"{line}\n{reworded}"))
+    found = sorted(find_repeated_lines(documents_of(spark, rows)).collect())
+    assert [row.removed_lines for row in found] == 6 * [[1]] + 5 * [[]]
+    assert bag(found) == bag(plainly_deduplicated(rows, 1))
+
+
+def test_variants_are_hashed_without_arrays_of_words(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr("casario.llm.line_dedup.materialize", explained)
+    find_repeated_lines(documents_of(spark, [(1, prose(1, 30)), (2, prose(1, 31))]))
+    plans = capsys.readouterr().out
+    assert "coarse_keys" in plans
+    assert "regexp_extract_all(" not in plans
+    assert "slice(" not in plans
+
+
 def test_odd_rows(spark):
     long_line = prose(1, 20_000)
     before_and_after = [
