poll_live_table: list the store's folders in one job

Symptom: After each commit, the live table started a separate listing job for every folder it held, up to four.
Evidence: On 9,280 landed files in six micro-batches, 12 of the 47 stages, with 71 tasks, only listed the store.
Fix: A listing store now lists all its folders in one job, as it already did from five folders on. Other tables are listed as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 841 -> 248 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.08 GB, longest task 9 -> 2 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 1726 -> 1048 s, shuffle 3.82 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 19.49 -> 19.48 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 271 -> 251 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.08 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -42,16 +42,19 @@ def with_settings(rows: DataFrame, settings: Mapping[str, object]) -> DataFrame:
     return in_session(rows, private_session(rows.sparkSession, settings))
 
 
-def for_small_files(spark: SparkSession) -> SparkSession:
+def for_small_files(spark: SparkSession, *, list_together: bool = False) -> SparkSession:
     """A private session for scans of very many small files.
 
     Left to itself, Spark lists a dozen partitioned folders in a job each, with a task for every
     path. It also counts each file as 4 MB, and so gives a task just 32 landed files of 30 KB.
+
+    Up to four folders are still listed in turn, which takes no job if they have few partitions,
+    but one each if they have many. With `list_together` they share one job, as more folders do.
     """
     cores = spark.sparkContext.defaultParallelism
     settings = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": 4,
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": 1 if list_together else 4,
         "spark.sql.files.openCostInBytes": "128k",
     }
     return private_session(spark, settings)

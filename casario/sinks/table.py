@@ -89,7 +89,10 @@ def write_partitioned(
 
 
 class Table:
-    """A Parquet table. `schema` is only needed to read it before its first write."""
+    """A Parquet table. `schema` is only needed to read it before its first write.
+
+    If a write usually fills `many_partitions`, a read lists all the subfolders in one job.
+    """
 
     def __init__(
         self,
@@ -97,12 +100,14 @@ class Table:
         path: str,
         *,
         partition_by: Sequence[str] = (),
+        many_partitions: bool = False,
         schema: str | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._commits = Folder(spark, f"{self._folder.path}/_commits")
         self._partition_by = list(partition_by)
+        self._many_partitions = many_partitions
         self._schema = schema
         self._own_folders: set[str] = set()
         self._own_commits: deque[str] = deque()
@@ -178,7 +183,8 @@ class Table:
             raise FileNotFoundError(f"nothing has been committed to {self._folder.path}")
         if not names:
             return no_rows(self._spark, schema)
-        reader = for_small_files(self._spark).read.schema(schema)
+        together = self._many_partitions and len(names) > 1
+        reader = for_small_files(self._spark, list_together=together).read.schema(schema)
         paths = [f"{self._folder.path}/{name}" for name in names]
         rows = in_session(
             reader.load(paths, "parquet", ignoreInvalidPartitionPaths=True), self._spark

@@ -13,7 +13,9 @@ from casario.sources.archive import read_page_records
 
 def listing_store(spark: SparkSession, folder: str) -> Table:
     """A Parquet table of clean listings, partitioned by region, that grows by appends."""
-    return Table(spark, folder, partition_by=["region"], schema=LISTING_SCHEMA)
+    return Table(
+        spark, folder, partition_by=["region"], many_partitions=True, schema=LISTING_SCHEMA
+    )
 
 
 def rebuild_store(records: DataFrame, folder: str) -> PublishedFolder:

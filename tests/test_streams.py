@@ -23,7 +23,12 @@ from casario.streaming.prices import start_sliding_prices
 from casario.streaming.reports import run_live_reports, start_ranking_snapshots
 from casario.streaming.runner import catch_up, run_to_end, running, start_per_batch
 from casario.streaming.scoring import scored_listings, stream_score_new_listings
-from casario.streaming.store import read_streamed_store, start_listing_stream, start_live_table
+from casario.streaming.store import (
+    poll_live_table,
+    read_streamed_store,
+    start_listing_stream,
+    start_live_table,
+)
 from casario.streaming.validation import ValidationOutputs, start_landing_validation
 from tests.builders import deliver, file_row, flat, land, monday, record_row, rows_of
 from tests.compare import assert_matches_sql, shared_query
@@ -206,6 +211,48 @@ def test_plain_sql_sees_the_listings_committed_so_far(spark, folders):
     assert not query.isActive
 
 
+def test_moving_the_live_name_on_takes_no_more_jobs_as_commits_pile_up(spark, folders):
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+    for page in range(4):
+        for region in "abcdef":
+            land(folders[0], f"results_{region}_{page}.json", [flat()])
+        query = start_live_table(spark, *folders, name="flats")
+        run_to_end(query)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs.append(len(tracker.getJobIdsForGroup(query.runId)))
+    assert spark.table("flats").count() == 24
+    # The first run differs, as it has no earlier batch to look at again.
+    assert jobs[1] == jobs[2] == jobs[3] > 0
+
+
+@pytest.fixture
+def odd_deliveries(tmp_path) -> str:
+    """An archive of four crawls. Its broken and repeated files are made up for the tests."""
+    twice = file_row(2, [flat(price=5)] * 2, week=1, region="015")
+    files = [
+        file_row(1, [flat(price=1)], region="orla alta"),
+        twice,
+        twice,
+        file_row(3, [flat(price=2**31)], week=1, region=""),
+        file_row(4, "[{", week=2),
+        file_row(5, "", week=2),
+        file_row(6, [], week=2),
+        file_row(7, [flat(price=7), flat(size=None), flat(url=None)], week=3, region="orla alta"),
+    ]
+    deliver(tmp_path / "archive", "landing_files", files)
+    return str(tmp_path / "archive")
+
+
+def test_polls_count_null_regions_and_repeats_and_outlast_an_empty_crawl(spark, odd_deliveries):
+    assert rows_of(poll_live_table(spark, odd_deliveries)) == [
+        (0, None, 0, 0, None),
+        (1, monday(0), 1, 1, 1),
+        (2, monday(1), 4, 2, 11),
+        (3, monday(2), 4, 2, 11),
+        (4, monday(3), 5, 2, 18),
+    ]
+
+
 def test_live_reports_start_empty_follow_arrivals_and_end_on_interrupt(spark, folders, monkeypatch):
     landing, store, _ = folders
     shown = []
