@@ -1,6 +1,6 @@
 """Spark session helpers. Jobs run on any session; `build_session` serves the command line."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,12 +60,17 @@ def for_small_files(spark: SparkSession, *, list_together: bool = False) -> Spar
     return private_session(spark, settings)
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The `file_path`, spelled as in `_metadata`, of each file that Spark has listed for a scan."""
+def listed_files(scan: DataFrame, not_in: Sequence[DataFrame] = ()) -> DataFrame:
+    """The `file_path`, spelled as in `_metadata`, of each file that Spark has listed for a scan.
+
+    Files that it has also listed for one of the scans `not_in` are left out.
+    """
     spark = scan.sparkSession
     # The list stays in the JVM, as fetching it into Python would take a call for each path.
     as_sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
     paths = as_sequence(scan._jdf.inputFiles())
+    for other in not_in:
+        paths = paths.diff(as_sequence(other._jdf.inputFiles()))
     as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     listed = DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
     return listed.selectExpr("regexp_replace(value, '^([^/]+):///', '$1:/') AS file_path")

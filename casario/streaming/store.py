@@ -90,10 +90,11 @@ def growth_by_run(snapshots: list[DataFrame]) -> DataFrame:
 
     Only the last is scanned. A file belongs to the first run after which the store listed it.
     """
-    listed = [
-        listed_files(one).withColumn("run", F.lit(run)) for run, one in enumerate(snapshots, 1)
+    added = [
+        listed_files(one, not_in=snapshots[: run - 1]).withColumn("run", F.lit(run))
+        for run, one in enumerate(snapshots, 1)
     ]
-    runs = reduce(DataFrame.union, listed).groupBy("file_path").agg(F.min("run").alias("run"))
+    runs = reduce(DataFrame.union, added)
     return (
         snapshots[-1]
         .groupBy("region", "_metadata.file_path")

@@ -88,6 +88,12 @@ def test_landed_pages_are_read_back_without_shuffling_their_text(spark, plan_of)
     assert "Join" not in plan and "content" not in plan[plan.index("Exchange") :]
 
 
+def test_runs_are_told_apart_in_one_scan_without_grouping_their_file_lists(plan_of):
+    plan = plan_of("stream_restart_from_checkpoint")
+    assert plan.count("FileScan") == 1
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["run", "region"]
+
+
 def test_few_arrivals_are_looked_up_without_shuffling_all_that_is_stored(spark, plan_of):
     stored = materialize(spark.range(200_000))
     arrivals = materialize(spark.range(199_998, 200_002, numPartitions=1))

@@ -24,10 +24,12 @@ from casario.streaming.reports import run_live_reports, start_ranking_snapshots
 from casario.streaming.runner import catch_up, run_to_end, running, start_per_batch
 from casario.streaming.scoring import scored_listings, stream_score_new_listings
 from casario.streaming.store import (
+    growth_by_run,
     poll_live_table,
     read_streamed_store,
     start_listing_stream,
     start_live_table,
+    stream_restart_from_checkpoint,
 )
 from casario.streaming.validation import ValidationOutputs, start_landing_validation
 from tests.builders import deliver, file_row, flat, land, monday, record_row, rows_of
@@ -253,6 +255,28 @@ def test_polls_count_null_regions_and_repeats_and_outlast_an_empty_crawl(spark,
     ]
 
 
+def test_runs_count_null_regions_and_repeats(spark, odd_deliveries):
+    assert rows_of(stream_restart_from_checkpoint(spark, odd_deliveries)) == [
+        (1, "orla alta", 1, 1),
+        (2, "015", 2, 10),
+        (2, "orla alta", 1, 7),
+        (2, None, 1, None),
+    ]
+
+
+def test_a_stored_file_counts_for_the_first_run_that_lists_it(spark, folders):
+    landing, store, _ = folders
+    snapshots = [read_streamed_store(spark, store)]
+    for price in (1, 2, 3):
+        land(landing, f"results_sul_{price}.json", [flat(price=price)])
+        run_to_end(start_listing_stream(spark, *folders))
+        snapshots.append(read_streamed_store(spark, store))
+    empty, one, two, three = snapshots
+    growth = growth_by_run([empty, one, one, empty, two, three])
+    assert rows_of(growth) == [(2, "sul", 1, 1), (5, "sul", 1, 2), (6, "sul", 1, 3)]
+    assert rows_of(growth_by_run([empty, empty])) == []
+
+
 def test_live_reports_start_empty_follow_arrivals_and_end_on_interrupt(spark, folders, monkeypatch):
     landing, store, _ = folders
     shown = []
