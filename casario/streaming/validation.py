@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casario.functions.json_text import json_objects
 from casario.operators.lookup import with_keys_not_in
-from casario.plans.listings import NO_PRICE, NO_SIZE, clean_listings
-from casario.schema import RECORD_SCHEMA
+from casario.plans.listings import NO_PRICE, NO_SIZE, clean_listings, is_record
+from casario.schema import RECORD_SCHEMA, SELL_ACTION
 from casario.sinks.table import Batch, Table
 from casario.sources.archive import stream_archive
 from casario.sources.landing import read_empty_files, stream_landed_texts
@@ -49,9 +49,19 @@ class ValidationOutputs(NamedTuple):
         return counts.withColumnRenamed("count", "total")
 
 
-def _split(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    records = parsed.withColumn("jsonld", F.explode("records")).drop("records", "content")
-    malformed = parsed.where(F.col("records").isNull()).drop("records")
+def _unnested(parsed: DataFrame) -> DataFrame:
+    """One row per flat for sale and per malformed file; no output holds any other record."""
+    return (
+        parsed.withColumn("is_malformed", F.col("records").isNull())
+        .withColumn("jsonld", F.explode_outer("records"))
+        .where(F.col("is_malformed") | is_record(SELL_ACTION))
+        .drop("records")
+    )
+
+
+def _split(unnested: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    records = unnested.where(~F.col("is_malformed")).drop("is_malformed", "content")
+    malformed = unnested.where(F.col("is_malformed")).drop("is_malformed", "jsonld")
     return clean_listings(records, "crawl_date"), rejected_listings(records), malformed
 
 
@@ -69,8 +79,9 @@ def start_validation_split(
     parsed = files.withColumn("records", json_objects(F.col("content"), RECORD_SCHEMA)).withColumn(
         "content", F.when(F.col("records").isNull(), F.col("content"))
     )
+    unnested = _unnested(parsed)
     outputs = ValidationOutputs.at(files.sparkSession, output)
-    for table, rows in zip(outputs, _split(parsed), strict=True):
+    for table, rows in zip(outputs, _split(unnested), strict=True):
         table.create(rows.schema)
 
     def write(batch: DataFrame, tag: Batch) -> None:
@@ -84,7 +95,7 @@ def start_validation_split(
             for table, rows in zip(outputs, (clean, rejected, malformed), strict=True):
                 table.append(rows, tag)
 
-    return start_per_batch(parsed, write, checkpoint, interval)
+    return start_per_batch(unnested, write, checkpoint, interval)
 
 
 def start_landing_validation(

@@ -21,7 +21,7 @@ from casario.streaming.mirror import read_mirrored_listings
 from casario.streaming.ordering import BY_LANDING, Order, run_in_order
 from casario.streaming.prices import start_sliding_prices
 from casario.streaming.reports import run_live_reports, start_ranking_snapshots
-from casario.streaming.runner import catch_up, run_to_end, running, start_per_batch
+from casario.streaming.runner import cached, catch_up, run_to_end, running, start_per_batch
 from casario.streaming.scoring import scored_listings, stream_score_new_listings
 from casario.streaming.store import (
     growth_by_run,
@@ -31,7 +31,12 @@ from casario.streaming.store import (
     start_live_table,
     stream_restart_from_checkpoint,
 )
-from casario.streaming.validation import ValidationOutputs, start_landing_validation
+from casario.streaming.validation import (
+    ValidationOutputs,
+    start_landing_validation,
+    start_validation_split,
+    stream_validation_split,
+)
 from tests.builders import deliver, file_row, flat, land, monday, record_row, rows_of
 from tests.compare import assert_matches_sql, shared_query
 
@@ -350,6 +355,41 @@ def test_validation_quarantines_landed_files_with_reason_and_name(spark, folders
     assert rows_of(malformed, "file_name", "content") == quarantined
 
 
+def test_validation_unnests_once_and_caches_only_what_it_writes(spark, tmp_path, monkeypatch):
+    held = []
+
+    def noting(batch):
+        held.extend(rows_of(batch, "file_id"))
+        return cached(batch)
+
+    # The broken file is made up for the test.
+    contents = [[flat(), {"@type": "Product"}, flat(price="")], [{"@type": "Product"}], [], "[{"]
+    deliver(tmp_path, "landing_files", [file_row(*file) for file in enumerate(contents)])
+    monkeypatch.setattr("casario.streaming.validation.cached", noting)
+    totals = rows_of(stream_validation_split(spark, tmp_path), "outcome", "total")
+    assert totals == [("clean", 1), ("malformed_file", 1), ("no_price", 1)]
+    assert held == [(0,), (0,), (3,)]
+
+
+def test_validation_keeps_null_texts_null_keys_and_repeats(spark, folders):
+    archive, output, checkpoint = folders
+    # The broken and repeated files are made up for the test.
+    twice = file_row(1, [flat(), flat(size=None), {"@type": "SellAction"}, {}])
+    unnamed = file_row(2, flat(), crawl_date=None, file_name=None)
+    broken = [file_row(3, "") | {"content": None}, file_row(4, ""), file_row(5, "[null]")]
+    deliver(archive, "landing_files", [twice, twice, unnamed, *broken, file_row(6, [])])
+    files = stream_archive(spark, archive, "landing_files")
+    run_to_end(start_validation_split(files, output, checkpoint))
+
+    clean, rejected, malformed = (table.read() for table in ValidationOutputs.at(spark, output))
+    assert rows_of(clean, "crawl_date", "region") == [(monday(0), "sul")] * 2 + [(None, None)]
+    assert rows_of(rejected, "file_id", "reason") == [(1, "no_price")] * 2 + [(1, "no_size")] * 2
+    assert rows_of(malformed, "file_id", "content") == [(3, None), (4, ""), (5, "[null]")]
+    assert clean.columns == ["crawl_date", *LISTING_TYPES]
+    assert rejected.columns == [*files.drop("content").columns, "jsonld", "region", "reason"]
+    assert malformed.dtypes == files.dtypes
+
+
 def test_only_a_newer_write_replaces_a_files_listings(spark, folders):
     archive, output, checkpoint = folders
     steps = [
