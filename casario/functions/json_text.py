@@ -17,10 +17,14 @@ _MARK = uuid.uuid4().hex
 _MARKED_RECORD = f'{{"@type":"{_MARK}"}}'
 _TYPED_RECORD = "struct<`@type`: variant>"
 
-JSON_STRING = r'"(?:(?>[^"\\]+)|\\.)*+"'
-_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
-# From the end of the last match, over all strings, to the next number that is a whole value.
-_UP_TO_NUMBER = rf'\G((?:(?>[^"0-9-]+)|{JSON_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
+JSON_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
+# A number that is a whole value.
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+(?=\s*+[,\]}])"
+# What lies between strings and numbers. Java tests the listed digits faster than their range.
+_BETWEEN = r'[^"0123456789-]*'
+# Over all strings to the next number, or else to the end of the text. It must not fail there, as
+# the search would then start anew at each character that it has just passed.
+_UP_TO_NUMBER = rf"(?!\z){_BETWEEN}(?:{JSON_STRING}{_BETWEEN})*+(?:(?={_NUMBER})|(?s:.*))"
 # The escape of a character beyond ASCII; half of a surrogate pair is no character.
 _WIDE_ESCAPE = (
     r"\\u(?:[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
@@ -67,7 +71,9 @@ def _parse_strictly(text: Column, record_schema: str, in_array: bool) -> Column:
 
 def _with_numbers_as_text(text: Column) -> Column:
     """Quote bare numbers, which Spark would respell ('2.50' as '2.5'). Broken JSON stays broken."""
-    return F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
+    # Numbers and the stretches around them take turns, so a quote belongs at every joint.
+    pieces = F.regexp_extract_all(text, F.lit(f"{_NUMBER}|{_UP_TO_NUMBER}"), 0)
+    return F.array_join(pieces, '"')
 
 
 def json_object(text: Column, record_schema: str) -> Column:

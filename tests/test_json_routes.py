@@ -6,8 +6,15 @@ The broken texts are corrupted on purpose for the tests.
 import json
 
 import pytest
-
-from casario.functions.json_text import inspect_record, is_json, without_unicode_escapes
+from pyspark.sql import functions as F
+
+from casario.functions.json_text import (
+    _UP_TO_NUMBER,
+    inspect_record,
+    is_json,
+    json_objects,
+    without_unicode_escapes,
+)
 from casario.ingest.landed_files import with_file_status
 from casario.ingest.pages import page_records
 from casario.ingest.schema_drift import field_census
@@ -79,6 +86,26 @@ def test_every_check_calls_the_same_texts_broken(spark):
     assert field_census(_files(spark)).where("path = '@type'").first().files == len(BARE_SIZES)
 
 
+def test_the_search_for_numbers_passes_a_text_without_any_in_one_match(spark):
+    texts = [FLAT, f"[\n{FLAT}\n]\n", FLAT[:-5], '{"a": 050,\n"b": null}']
+    assert evaluate(spark, lambda text: F.regexp_extract(text, _UP_TO_NUMBER, 0), texts) == texts
+
+
+def test_numbers_are_quoted_at_any_depth_but_never_inside_strings(spark):
+    values = {
+        '[1,-2.50 ,{"b":3e0}]': '["1","-2.50",{"b":"3e0"}]',
+        r'"\": 1, [2] \\", "b": 3': '": 1, [2] \\',
+        "9" * 2_000: "9" * 2_000,
+        f'1.0, "b": [{"0," * 100_000}0]': "1.0",
+        '"' + r"\n1," * 100_000 + '"': "\n1," * 100_000,
+    }
+    cases = {f'{{"a": {value}}}': [read] for value, read in values.items()}
+    cases |= dict.fromkeys([None, "", "7", "7,", '7,"', "7]", '{"a": 1, "b": "', '{"a": 1 2}'])
+    record = "struct<`@type`: string, a: string>"
+    found = evaluate(spark, lambda text: json_objects(text, record)["a"], list(cases))
+    assert found == list(cases.values())
+
+
 def test_landing_spells_out_wide_characters_and_changes_nothing_else(spark):
     rest = f', "a": 1e400, "b": {"9" * 42}, "c": "\\\\u00e9 \\u0022 \\u000a \\ud83d"}}'
     escaped = '{"a": "S\\u00E3o \\ud83c\\udfe0\\u00e9"' + rest
